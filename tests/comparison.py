@@ -1,0 +1,44 @@
+"""Comparing a job's rows with what DuckDB computes from the same folder of tables."""
+
+import math
+from pathlib import Path
+
+import duckdb
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+
+def run_sql(data_dir: str, statement: str) -> pa.Table:
+    with duckdb.connect() as connection:
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.sql(f"CREATE VIEW {table.stem} AS SELECT * FROM '{table}'")
+        return pa.table(connection.sql(statement).arrow())
+
+
+def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None:
+    """The same column names and the same rows, in any order; floats up to rounding."""
+    expected = run_sql(data_dir, statement)
+    assert result.columns == expected.column_names
+    assert_same_rows(as_tuples(result.toArrow()), as_tuples(expected))
+
+
+def as_tuples(table: pa.Table) -> list[tuple]:
+    return list(zip(*[column.to_pylist() for column in table.columns], strict=True))
+
+
+def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
+    for got, wanted in zip(sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)):
+        assert got == wanted or _is_close(got, wanted), f"got {got}, expected {wanted}"
+    assert len(actual) == len(expected)
+
+
+def _sort_key(row: tuple) -> str:
+    return repr([value for value in row if not isinstance(value, float | list)])
+
+
+def _is_close(got, wanted) -> bool:
+    if isinstance(got, float) and isinstance(wanted, float):
+        return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-11)
+    if isinstance(got, list | tuple) and isinstance(wanted, list | tuple):
+        return len(got) == len(wanted) and all(map(_is_close, got, wanted))
+    return got == wanted
