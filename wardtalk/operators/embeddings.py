@@ -9,9 +9,20 @@ from wardtalk.operators.tokens import text_tokens
 DIMENSIONS = 16
 
 
-def attach_vectors(tokens: DataFrame, word_vectors: DataFrame, how: str = "left") -> DataFrame:
+def attach_vectors(
+    tokens: DataFrame,
+    word_vectors: DataFrame,
+    how: str = "left",
+    word: str = "word",
+    embedding: str = "embedding",
+) -> DataFrame:
     """Add the ``embedding`` of each row's ``word``; it is null for an unknown word."""
-    return lookup(tokens, broadcast_if_small(word_vectors.select("word", "embedding")), "word", how)
+    vectors = word_vectors.select("word", "embedding").toDF(word, embedding)
+    return lookup(tokens, broadcast_if_small(vectors), word, how)
+
+
+def or_zeros(embedding: str) -> Column:
+    return F.coalesce(embedding, F.array_repeat(F.lit(0).cast("float"), DIMENSIONS))
 
 
 def mean_vector(embedding: str, dimensions: int = DIMENSIONS) -> Column:

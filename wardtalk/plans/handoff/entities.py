@@ -6,6 +6,8 @@ whose posts no longer have any chunk.
 
 from collections.abc import Mapping, Sequence
 from datetime import date
+from functools import partial
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +26,11 @@ from wardtalk.sources.tables import Days, read_table
 REQUIRED_COLUMNS = ("handle", "contents")
 
 
+class Tagger(Protocol):
+    def __call__(self, texts: DataFrame, *, key: Sequence[str]) -> DataFrame:
+        """Replace ``text`` by ``model_name``, ``chunk`` and ``ner_label``, one row per chunk."""
+
+
 def extract_entities_daily(
     spark: SparkSession,
     data_dir: str,
@@ -38,15 +45,24 @@ def extract_entities_daily(
     ``entities/export=<folder>/batch_date=<day>``; ``export_folders`` maps a model to its folder,
     which is otherwise named like the model.
     """
-    output_dir = output_dir or new_folder(spark, "entities")
     lexicon, models = _choose_models(read_table(spark, data_dir, "entity_lexicon"), models)
-    files = read_table(spark, data_dir, "post_files", days)
+    return tag_files(
+        read_table(spark, data_dir, "post_files", days),
+        partial(find_chunks, lexicon=lexicon),
+        {model: (export_folders or {}).get(model, model) for model in models},
+        output_dir or new_folder(spark, "entities"),
+    )
+
+
+def tag_files(
+    files: DataFrame, tagger: Tagger, folders: Mapping[str, str], output_dir: str
+) -> DataFrame:
+    """Run the daily job with any tagger. ``folders`` maps each of its models to an export folder."""
     records = file_records(files, REQUIRED_COLUMNS, separator="|")
     posts = accepted(records).withColumn("contents", strip_quotes("contents"))
-    folders = {model: (export_folders or {}).get(model, model) for model in models}
 
     def extract() -> DataFrame:
-        entities = materialize(_entity_rows(posts, lexicon, "batch_date"))
+        entities = materialize(_entity_rows(posts, tagger, "batch_date"))
         write_entities(entities, f"{output_dir}/entities", files, folders)
         return entities
 
@@ -54,7 +70,7 @@ def extract_entities_daily(
         path = f"{output_dir}/entities_quarantine"
         write_quarantine(records, path, "file_id", partitions_of(files, "batch_date"))
 
-    return run_together(spark, extract, quarantine)[0]
+    return run_together(files.sparkSession, extract, quarantine)[0]
 
 
 def write_entities(
@@ -96,7 +112,7 @@ def extract_entities_by_day_hash(
     records = file_records(files, REQUIRED_COLUMNS, separator=",")
 
     def extract() -> DataFrame:
-        rows = _entity_rows(accepted(records), lexicon, "stamp")
+        rows = _entity_rows(accepted(records), partial(find_chunks, lexicon=lexicon), "stamp")
         folder = F.concat("stamp", "model_name").alias("folder")
         entities = materialize(rows.select("file_id", folder, "model_name", *ENTITY_HEADER))
         models = model_names(lexicon)
@@ -112,9 +128,9 @@ def extract_entities_by_day_hash(
     return run_together(spark, extract, quarantine)[0]
 
 
-def _entity_rows(posts: DataFrame, lexicon: DataFrame, day: str) -> DataFrame:
+def _entity_rows(posts: DataFrame, tagger: Tagger, day: str) -> DataFrame:
     texts = posts.select(*RECORD_KEY, day, "handle", "contents").repartition(*RECORD_KEY)
-    chunks = find_chunks(texts.withColumn("text", F.col("contents")), lexicon, RECORD_KEY)
+    chunks = tagger(texts.withColumn("text", F.col("contents")), key=RECORD_KEY)
     return chunks.select("file_id", day, "model_name", *ENTITY_HEADER)
 
 

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardtalk.functions.evaluation import once
 from wardtalk.functions.json_values import is_complete, member, parse_enclosed, score
 from wardtalk.functions.labels import join_categories
 from wardtalk.functions.text import null_to_empty
@@ -138,9 +139,8 @@ def parse_responses(responses: DataFrame, feed: Feed) -> DataFrame:
         .when(~is_complete(document), "not_json")
         .when(F.col("records").isNull(), "no_array")
     )
-    # The one-element explode keeps later filters from being pushed down as further parses.
     return (
-        responses.withColumn("document", F.explode(F.array(parse_enclosed(body))))
+        responses.withColumn("document", once(parse_enclosed(body)))
         .withColumn("records", F.when(is_complete(document), records))
         .withColumn("problem", problem)
         .drop("document")
@@ -162,7 +162,7 @@ def explode_records(parsed: DataFrame, feed: Feed) -> DataFrame:
             "body",
             F.posexplode_outer(F.when(usable, F.col("records"))).alias("record_no", "json"),
         )
-        .withColumn("record", F.explode(F.array(member("json", "", feed.record_schema))))
+        .withColumn("record", once(member("json", "", feed.record_schema)))
     )
 
 
