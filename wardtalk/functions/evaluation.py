@@ -1,5 +1,7 @@
 """Keeping a costly expression from being computed more than once."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,3 +13,8 @@ def once(value: Column | str) -> Column:
     would parse a body or run a model a second time. It pushes nothing below a generator.
     """
     return F.explode(F.array(value))
+
+
+def given(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once. Spark shares no work inside array functions."""
+    return F.transform(F.array(value), use)[0]

@@ -4,44 +4,62 @@ Offsets count code points from 0 and include both ends. Each function takes time
 length of the text.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wardtalk.functions.text import SENTENCE, TOKEN, WHITE_SPACE, matches, trim_white_space
+from wardtalk.functions.evaluation import given
+from wardtalk.functions.text import SENTENCE, WHITE_SPACE, matches, spaced_tokens, trim_white_space
 
 _BETWEEN_SENTENCES = ".!?\n"
+_MOST_PIECES_TO_FOLD = 200
 
 
 def document_spans(text: Column) -> Column:
     """One span for the whole text; none for an empty text."""
-    return F.filter(F.array(_span(text, F.length(text) - 1)), lambda span: span["result"] != "")
+    return F.filter(F.array(_span(text, F.length(text) - 1)), _is_filled)
 
 
 def sentence_spans(text: Column) -> Column:
     """One span for each trimmed sentence."""
 
-    def trimmed(piece: Column, last_char: Column) -> Column:
+    def sentence(piece: Column, last_char: Column) -> Column:
         trailing = F.length(piece) - F.length(F.rtrim(piece, F.lit(WHITE_SPACE)))
-        sentence = trim_white_space(F.ltrim(piece, F.lit(_BETWEEN_SENTENCES)))
-        return _span(sentence, last_char - trailing)
+        trimmed = trim_white_space(F.ltrim(piece, F.lit(_BETWEEN_SENTENCES)))
+        return _span(trimmed, last_char - trailing)
 
     pieces = matches(text, rf"\G[{_BETWEEN_SENTENCES}]*+{SENTENCE}")
-    spans = F.zip_with(pieces, _last_chars(pieces), trimmed)
-    return F.filter(spans, lambda span: span["result"] != "")
+    return F.filter(_spans_of(pieces, sentence), _is_filled)
 
 
 def token_spans(sentence: Column) -> Column:
     """One span for each token of a sentence span, with offsets into the whole text."""
-    pieces = matches(sentence["result"], rf"\s*+(?:{TOKEN})")
-    return F.zip_with(
-        pieces,
-        _last_chars(pieces),
-        lambda piece, last_char: _span(trim_white_space(piece), sentence["first_char"] + last_char),
-    )
+
+    def token(piece: Column, last_char: Column) -> Column:
+        return _span(F.ltrim(piece, F.lit(WHITE_SPACE)), sentence["first_char"] + last_char)
+
+    return _spans_of(spaced_tokens(sentence["result"]), token)
+
+
+def last_chars(pieces: Column) -> Column:
+    """The offset at which each of a text's consecutive, non-empty pieces ends.
+
+    Folding running totals into an array is quickest, but copies that array for every piece. Where
+    there are many, each piece counts its characters down to 1, and the ones mark the offsets.
+    """
+
+    def add_end(ends: Column, piece: Column) -> Column:
+        return F.array_append(ends, F.element_at(ends, -1) + F.length(piece))
+
+    folded = F.array_remove(F.aggregate(pieces, F.array(F.lit(-1)), add_end), -1)
+    countdown = F.flatten(F.transform(pieces, lambda piece: F.sequence(F.length(piece), F.lit(1))))
+    counted = F.array_compact(F.transform(countdown, lambda left, at: F.when(left == 1, at)))
+    return F.when(F.size(pieces) <= _MOST_PIECES_TO_FOLD, folded).otherwise(counted)
 
 
-def span_text(text: Column, first_char: Column, last_char: Column) -> Column:
-    return text.substr(first_char + 1, last_char - first_char + 1)
+def _spans_of(pieces: Column, span: Callable[[Column, Column], Column]) -> Column:
+    return given(pieces, lambda found: F.zip_with(found, last_chars(found), span))
 
 
 def _span(result: Column, last_char: Column) -> Column:
@@ -52,11 +70,5 @@ def _span(result: Column, last_char: Column) -> Column:
     )
 
 
-def _last_chars(pieces: Column) -> Column:
-    """The offset at which each of a text's consecutive, non-empty pieces ends.
-
-    Each piece counts its characters down to 1, so the places of the ones are the offsets. Folding
-    running totals into an array instead would copy that array once for every piece.
-    """
-    countdown = F.flatten(F.transform(pieces, lambda piece: F.sequence(F.length(piece), F.lit(1))))
-    return F.array_compact(F.transform(countdown, lambda left, offset: F.when(left == 1, offset)))
+def _is_filled(span: Column) -> Column:
+    return span["result"] != ""

@@ -5,13 +5,16 @@ from pyspark.sql import functions as F
 
 # What counts as each unit of text. \s is ASCII white space: the characters of WHITE_SPACE.
 SENTENCE = r"[^.!?\n]+[.!?]*"
-TOKEN = r"[\p{L}\p{N}]+|[^\s\p{L}\p{N}]"
+TOKEN = r"[\p{L}\p{N}]+|\S"
 WORD = r"[\p{L}\p{N}]+"
 HASHTAG = r"#[\p{L}\p{N}_]+"
 HANDLE = r"@[A-Za-z0-9_]+"
 URL = r"https?://\S*[^\s.,!?)]"
 WHITE_SPACE = " \t\n\x0b\f\r"
 
+# Matches just what SENTENCE does, and captures it without its leading white space.
+_SENTENCE_AFTER_SPACE = r"(?=[^.!?\n])[^\S\n]*+([^.!?\n]*[.!?]*)"
+
 
 def strip_quotes(text: Column | str) -> Column:
     """The text without straight double quotes. Curly quotes and apostrophes stay."""
@@ -41,8 +44,13 @@ def lower_matches(text: Column | str, pattern: str) -> Column:
 
 
 def sentences(text: Column | str) -> Column:
-    """The trimmed sentences of a text, without those that are only white space."""
-    return F.array_remove(F.transform(matches(text, SENTENCE), trim_white_space), "")
+    """The sentences that are more than white space, each from its first token on."""
+    return F.array_remove(F.regexp_extract_all(text, F.lit(_SENTENCE_AFTER_SPACE), 1), "")
+
+
+def spaced_tokens(text: Column | str) -> Column:
+    """The tokens, each with the white space before it, so that they join up to the text again."""
+    return matches(text, rf"\G\s*+(?:{TOKEN})")
 
 
 def one_edit_keys(word: Column) -> Column:

@@ -37,8 +37,9 @@ class Classifier:
 
     @classmethod
     def fit(cls, architecture: Architecture, examples: DataFrame, word_vectors: DataFrame) -> Self:
-        """Learn the non-null ``label`` of the examples."""
-        training = architecture.featurize(examples, word_vectors).select("features", "label")
+        """Learn the non-null ``label`` of the examples, which may have a ``weight``."""
+        given = [column for column in ("label", "weight") if column in examples.columns]
+        training = architecture.featurize(examples, word_vectors).select("features", *given)
         training = training.persist()
         try:
             distinct = training.select("label").distinct().limit(MAX_LABELS + 1)
@@ -54,7 +55,7 @@ class Classifier:
             training.unpersist()
 
     def predict(self, rows: DataFrame, word_vectors: DataFrame) -> DataFrame:
-        """Add the likeliest ``label`` and its probability, ``confidence``; null if none is known."""
+        """Add the likeliest ``label`` and its probability, ``confidence``; null without labels."""
         if self.model is None:
             label = F.get(_label_array(self.labels), 0)
             return rows.withColumns({"label": label, "confidence": F.when(label.isNotNull(), 1.0)})

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from wardtalk.learning.taggers import predict_chunks
 from wardtalk.learning.text_labels import predict_sentiment
 from wardtalk.operators.chunks import MODELS
-from wardtalk.plans.handoff.entities import tag_files
-from wardtalk.plans.handoff.sentiment import label_files
+from wardtalk.plans.handoff import entities, sentiment
+from wardtalk.sources.partitions import partitions_of
+from wardtalk.sources.post_files import file_records
 from wardtalk.sources.storage import new_folder
 from wardtalk.sources.tables import Days, read_table
 
@@ -27,12 +28,14 @@ def pretrained_entities(
     models: Sequence[str] = tuple(MODELS.values()),
     export_folders: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Run the saved taggers of ``model_dir`` over the pipe CSV files; one row per model and chunk."""
+    """Tag the posts of the uploaded pipe CSV files with the taggers saved in ``model_dir``."""
+    files = read_table(spark, data_dir, "post_files", days)
     word_vectors = read_table(spark, data_dir, "word_vectors")
-    return tag_files(
-        read_table(spark, data_dir, "post_files", days),
+    return entities.tag_records(
+        file_records(files, entities.REQUIRED_COLUMNS, separator="|"),
+        partitions_of(files, "batch_date"),
         partial(predict_chunks, model_dir=model_dir, models=models, word_vectors=word_vectors),
-        {model: (export_folders or {}).get(model, model) for model in models},
+        entities.folders_for(models, export_folders),
         output_dir or new_folder(spark, "entities"),
     )
 
@@ -44,10 +47,12 @@ def pretrained_sentiment(
     output_dir: str | None = None,
     days: Days = None,
 ) -> DataFrame:
-    """Label each text of the pipe CSV files with the sentiment model saved in ``model_dir``."""
+    """Label the texts of the uploaded pipe CSV files with the model saved in ``model_dir``."""
+    files = read_table(spark, data_dir, "post_files", days)
     word_vectors = read_table(spark, data_dir, "word_vectors")
-    return label_files(
-        read_table(spark, data_dir, "post_files", days),
+    return sentiment.label_records(
+        file_records(files, sentiment.REQUIRED_COLUMNS, separator="|"),
+        partitions_of(files, "batch_date"),
         partial(predict_sentiment, model_dir=model_dir, word_vectors=word_vectors),
         output_dir or new_folder(spark, "sentiment"),
     )

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardtalk.functions.evaluation import once
+from wardtalk.functions.text import trim_white_space
 from wardtalk.learning.classifier import Architecture, Classifier
 from wardtalk.learning.reporting import report_scores
 from wardtalk.operators.annotations import (
@@ -28,10 +29,10 @@ from wardtalk.operators.annotations import (
     gold_spans,
     span_scores,
 )
-from wardtalk.operators.chunks import cut_chunks, model_names
+from wardtalk.operators.chunks import model_names
 from wardtalk.operators.embeddings import DIMENSIONS, attach_vectors, or_zeros
 from wardtalk.operators.joins import union_all
-from wardtalk.operators.tokens import located_tokens
+from wardtalk.operators.tokens import located_text_tokens
 from wardtalk.session import run_together
 from wardtalk.sources.storage import materialize, new_folder
 from wardtalk.sources.tables import read_table
@@ -45,11 +46,10 @@ _NEIGHBOURS = {"previous": -1, "next": 1}
 
 
 def tokens_in_context(texts: DataFrame, key: Sequence[str]) -> DataFrame:
-    """``located_tokens`` with the ``previous`` and ``next`` word, and ``position`` in the text."""
-    in_order = Window.partitionBy(*key).orderBy("first_char")
-    neighbours = {name: F.lead("word", step, "").over(in_order) for name, step in _NEIGHBOURS.items()}
-    context = {**neighbours, "position": F.row_number().over(in_order)}
-    return located_tokens(texts).withColumns(context).drop("sentence_no", "token_no")
+    """``located_text_tokens`` with the ``previous`` and the ``next`` word."""
+    in_order = Window.partitionBy(*key).orderBy("token_no")
+    context = {name: F.lead("word", step, "").over(in_order) for name, step in _NEIGHBOURS.items()}
+    return located_text_tokens(texts).withColumns(context)
 
 
 def _shape(token: str) -> Column:
@@ -92,7 +92,9 @@ def _context_vectors(tokens: DataFrame, word_vectors: DataFrame) -> DataFrame:
 TOKEN_REGRESSION = Architecture(
     "token_regression",
     _hashed_context,
-    lambda _: LogisticRegression(maxIter=30, regParam=3e-5, standardization=False),
+    lambda _: LogisticRegression(
+        maxIter=30, regParam=3e-5, standardization=False, weightCol="weight"
+    ),
     LogisticRegressionModel,
 )
 TOKEN_NETWORK = Architecture(
@@ -109,7 +111,7 @@ TOKEN_ARCHITECTURES = (TOKEN_REGRESSION, TOKEN_NETWORK)
 def train_taggers(
     spark: SparkSession, data_dir: str, model_dir: str, neural: bool = False
 ) -> DataFrame:
-    """Fit a tagger for each model on the ``train`` fold and save it; return F1 on the ``test`` fold.
+    """Fit and save each model's tagger on the ``train`` fold; return F1 on the ``test`` fold.
 
     Taggers are logistic regressions or, with ``neural``, networks over word vectors.
     """
@@ -129,34 +131,39 @@ def learned_entities(
 
 
 def predict_chunks(
-    texts: DataFrame, key: Sequence[str], model_dir: str, models: Sequence[str], word_vectors: DataFrame
+    texts: DataFrame,
+    key: Sequence[str],
+    model_dir: str,
+    models: Sequence[str],
+    word_vectors: DataFrame,
 ) -> DataFrame:
     """The saved taggers' chunks, with ``model_name``, ``ner_label`` and character offsets.
 
     A text that brings a ``model_name`` of its own is tagged by that model alone. ``text`` is used
     up, and the other columns are carried along.
     """
+    spark = texts.sparkSession
     own_model = [column for column in texts.columns if column == "model_name"]
     tokens = materialize(tokens_in_context(texts.select(*key, *own_model, "text"), key))
 
     def tagged(model_name: str) -> DataFrame:
-        tagger = Classifier.load(texts.sparkSession, f"{model_dir}/{model_name}", TOKEN_ARCHITECTURES)
+        tagger = Classifier.load(spark, f"{model_dir}/{model_name}", TOKEN_ARCHITECTURES)
         chosen = tokens.where(F.col("model_name") == model_name) if own_model else tokens
         tags = tagger.predict(chosen, word_vectors).drop("confidence")
         return tags.withColumn("model_name", F.lit(model_name))
 
     none = tokens.limit(0).withColumns({"label": F.lit(OUTSIDE), "model_name": F.lit("")})
-    parts = run_together(texts.sparkSession, *[partial(tagged, model) for model in models])
+    parts = run_together(spark, *[partial(tagged, model) for model in models])
     spans = merge_tags(union_all([none, *parts]), key)
-    documents = texts.drop("model_name").withColumnRenamed("text", "document")
-    return cut_chunks(spans.join(documents, list(key)))
+    return spans.join(texts.drop("model_name", "text"), list(key))
 
 
 def merge_tags(tagged: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Spans from tags. An ``I-`` tag that doesn't continue its entity opens a span like a ``B-``."""
+    """Chunks from tags. An ``I-`` tag that doesn't continue its entity opens one like a ``B-``."""
     line = [*key, "model_name", "ner_label"]
-    in_order = Window.partitionBy(*line).orderBy("position")
-    follows_on = F.lag("position").over(in_order).eqNullSafe(F.col("position") - 1)
+    in_order = Window.partitionBy(*line).orderBy("token_no")
+    follows_on = F.lag("token_no").over(in_order).eqNullSafe(F.col("token_no") - 1)
+    pieces = F.sort_array(F.collect_list(F.struct("token_no", "spaced")))["spaced"]
     return (
         tagged.withColumn("label", once("label"))
         .where(F.col("label") != OUTSIDE)
@@ -164,7 +171,11 @@ def merge_tags(tagged: DataFrame, key: Sequence[str]) -> DataFrame:
         .withColumn("opens", F.col("label").startswith("B-") | ~follows_on)
         .withColumn("span_no", F.count_if("opens").over(in_order))
         .groupBy(*line, "span_no")
-        .agg(F.min("first_char").alias("first_char"), F.max("last_char").alias("last_char"))
+        .agg(
+            F.min("first_char").alias("first_char"),
+            F.max("last_char").alias("last_char"),
+            trim_white_space(F.array_join(pieces, "")).alias("chunk"),
+        )
         .drop("span_no")
     )
 
@@ -194,7 +205,13 @@ def _fit_taggers(
 ) -> None:
     annotated = read_table(spark, data_dir, "annotated_posts")
     word_vectors = read_table(spark, data_dir, "word_vectors")
-    examples = materialize(_gold_tags(checked(annotated).where(F.col("fold") == "train")))
+    # Tokens with the same neighbours look alike to a tagger, so they are one weighted example. Its
+    # tag is their commonest, which also outvotes the spans that were missed or mislabelled.
+    examples = materialize(
+        _gold_tags(checked(annotated).where(F.col("fold") == "train"))
+        .groupBy("model_name", "token", "word", *_NEIGHBOURS)
+        .agg(F.mode("label", deterministic=True).alias("label"), F.count("*").alias("weight"))
+    )
 
     def fit(model_name: str) -> None:
         own = examples.where(F.col("model_name") == model_name)
@@ -208,11 +225,16 @@ def _test_fold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _tag_test_fold(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
-    held_out, word_vectors = _test_fold(spark, data_dir), read_table(spark, data_dir, "word_vectors")
-    texts = annotation_texts(held_out)
-    return predict_chunks(texts, ANNOTATION_KEY, model_dir, model_names(held_out), word_vectors).select(
-        *ANNOTATION_KEY, "first_char", "last_char", "model_name", "chunk", "ner_label"
+    held_out = _test_fold(spark, data_dir)
+    spans = predict_chunks(
+        annotation_texts(held_out),
+        ANNOTATION_KEY,
+        model_dir,
+        model_names(held_out),
+        read_table(spark, data_dir, "word_vectors"),
     )
+    columns = ["first_char", "last_char", "model_name", "chunk", "ner_label"]
+    return spans.select(*ANNOTATION_KEY, *columns)
 
 
 def _report_f1(spark: SparkSession, data_dir: str, spans: DataFrame, model_dir: str) -> DataFrame:

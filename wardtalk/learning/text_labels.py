@@ -47,7 +47,7 @@ def _text_vector(texts: DataFrame, word_vectors: DataFrame) -> DataFrame:
     """The mean word vector, scaled up with length so that it doesn't fade in long texts."""
     encoded = encode_texts(texts.withColumn("kept_text", F.col("text")), word_vectors)
     scaled = F.transform(or_zeros("embedding"), lambda value: value * F.sqrt("known_tokens"))
-    return encoded.withColumnRenamed("kept_text", "text").withColumn("features", array_to_vector(scaled))
+    return encoded.withColumns({"text": F.col("kept_text"), "features": array_to_vector(scaled)})
 
 
 TERM_REGRESSION = Architecture(
@@ -105,7 +105,7 @@ def learned_sentiment(
 def learned_stakeholders(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Learn the author's first stakeholder category from the wording, and predict it for all posts."""
+    """Learn the author's first stakeholder category from the wording; predict it for all posts."""
     model_dir = f"{output_dir or new_folder(spark, 'models')}/stakeholder_model"
     first = F.substring_index("stakeholder_categories", CATEGORY_SEPARATOR, 1)
     known = empty_to_null(first).alias("known_category")
@@ -136,10 +136,11 @@ def _train(
     classifier.save(spark, model_dir)
 
     held_out = post_texts(labelled.where(is_recent), label.alias("truth"))
+    is_hit = F.col("label") == F.col("truth")
     by_truth = (
         classifier.predict(held_out, word_vectors)
         .groupBy("truth")
-        .agg(F.count("*").alias("posts"), F.count_if(F.col("label") == F.col("truth")).alias("hits"))
+        .agg(F.count("*").alias("posts"), F.count_if(is_hit).alias("hits"))
     )
     scores = by_truth.agg(
         F.coalesce(F.sum("posts"), F.lit(0)).alias("posts"),

@@ -26,7 +26,10 @@ def learned_post_themes(
         themed = vectors.withColumn("theme", F.lit(0))
     else:
         vectors = vectors.withColumn("features", array_to_vector(F.col("embedding")))
-        clustering = KMeans(k=themes, maxIter=MAX_ITERATIONS, seed=0, predictionCol="theme")
+        # The block solver fails if there are fewer distinct vectors than themes.
+        clustering = KMeans(
+            k=themes, maxIter=MAX_ITERATIONS, solver="row", seed=0, predictionCol="theme"
+        )
         themed = clustering.fit(vectors).transform(vectors)
     # The fitted centres lag one step behind the last assignment, so the means are taken afresh.
     means = [mean_vector("embedding").alias("centre"), F.count("*").alias("posts")]

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardtalk.functions.text import WORD, lower_matches
-from wardtalk.operators.chunks import DRUG, POSOLOGY, model_terms
+from wardtalk.operators.chunks import drug_terms
 from wardtalk.operators.embeddings import DIMENSIONS
 from wardtalk.operators.joins import broadcast_if_small, lookup
 from wardtalk.operators.posts import post_texts
@@ -42,12 +42,13 @@ def fit_word_vectors(texts: DataFrame, min_occurrences: int) -> DataFrame:
 
 def _context_profiles(texts: DataFrame, min_occurrences: int) -> DataFrame:
     neighbour = F.get("words", F.col("position") + F.col("offset"))
+    bucket = F.pmod(F.hash("offset", neighbour), F.lit(CONTEXT_BUCKETS))
     counts = (
         texts.select(lower_matches("text", WORD).alias("words"))
         .select("words", F.posexplode_outer("words").alias("position", "word"))
         .where(F.col("word").isNotNull())
         .withColumn("offset", F.explode(F.lit(list(CONTEXT_OFFSETS))))
-        .groupBy("word", F.pmod(F.hash("offset", neighbour), F.lit(CONTEXT_BUCKETS)).alias("bucket"))
+        .groupBy("word", bucket.alias("bucket"))
         .count()
     )
     profile = F.transform(
@@ -79,7 +80,7 @@ def learned_word_vectors(
     vectors = fit_word_vectors(post_texts(read_table(spark, data_dir, "posts")), min_occurrences)
     PARQUET.writer(vectors).save(path)
 
-    drugs = model_terms(read_table(spark, data_dir, "entity_lexicon"), POSOLOGY, DRUG)
+    drugs = drug_terms(read_table(spark, data_dir, "entity_lexicon"))
     drugs = broadcast_if_small(drugs.select(F.col("term").alias("word"), "entity"))
     return lookup(PARQUET.read(spark, path, vectors.schema.toDDL()), drugs, "word").select(
         "word", "occurrences", F.col("entity").isNotNull().alias("is_drug"), "embedding"

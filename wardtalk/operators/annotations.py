@@ -14,9 +14,9 @@ def checked(annotated: DataFrame) -> DataFrame:
     return annotated.where(F.col("ner_chunk").isNotNull())
 
 
-def annotation_texts(annotated: DataFrame, *columns: str) -> DataFrame:
-    """The key, ``model_name``, the given columns and ``text``, partitioned by the key."""
-    texts = annotated.select(*ANNOTATION_KEY, "model_name", *columns, F.col("contents").alias("text"))
+def annotation_texts(annotated: DataFrame) -> DataFrame:
+    """The key, ``model_name`` and ``text``, partitioned by the key."""
+    texts = annotated.select(*ANNOTATION_KEY, "model_name", F.col("contents").alias("text"))
     return texts.repartition(*ANNOTATION_KEY)
 
 
@@ -27,7 +27,7 @@ def gold_spans(annotated: DataFrame) -> DataFrame:
 
 
 def span_scores(predicted: DataFrame, gold: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Counts, precision, recall and F1 by the given columns. A match has equal offsets and label."""
+    """Counts, precision, recall and F1 by some columns. A match has equal offsets and label."""
     sides = predicted.select(*_SPAN, F.lit(False).alias("is_gold")).unionByName(
         gold.select(*_SPAN, F.lit(True).alias("is_gold"))
     )

@@ -9,12 +9,12 @@ more than one text, and texts that are already partitioned by ``key`` are not sh
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wardtalk.functions.spans import span_text
+from wardtalk.functions.text import trim_white_space
 from wardtalk.operators.joins import broadcast_if_small, lookup
-from wardtalk.operators.tokens import located_tokens, sentence_tokens
+from wardtalk.operators.tokens import located_sentence_tokens, sentence_tokens
 
 DISEASES = "ner_diseases"
 POSOLOGY = "ner_posology"
@@ -24,18 +24,25 @@ MODELS = {"disease": DISEASES, "posology": POSOLOGY, "clinical": CLINICAL}
 DRUG = "DRUG"
 PROBLEM = "PROBLEM"
 
+# Within a text, only tokens that agree in these columns can be in one run.
+_LINE = ("sentence_no", "model_name", "ner_label")
+
 
 def model_names(lexicon: DataFrame) -> list[str]:
     return sorted(row.model_name for row in lexicon.select("model_name").distinct().collect())
 
 
 def model_terms(lexicon: DataFrame, model_name: str, entity: str | None = None) -> DataFrame:
-    """One model's entries, or those of one of its entities. Their chunks are the same either way."""
+    """One model's entries, or those of one of its entities; an entity's chunks stay the same."""
     entries = lexicon.where(F.col("model_name") == model_name)
     return entries if entity is None else entries.where(F.col("entity") == entity)
 
 
-def label_tokens(tokens: DataFrame, lexicon: DataFrame) -> DataFrame:
+def drug_terms(lexicon: DataFrame) -> DataFrame:
+    return model_terms(lexicon, POSOLOGY, DRUG)
+
+
+def label_tokens(tokens: DataFrame, lexicon: DataFrame, how: str = "inner") -> DataFrame:
     """The tokens that are terms, once for each model that lists them, with their ``ner_label``.
 
     Tokens that bring a ``model_name`` of their own are looked up in that model alone.
@@ -44,38 +51,18 @@ def label_tokens(tokens: DataFrame, lexicon: DataFrame) -> DataFrame:
         F.col("term").alias("word"), "model_name", F.col("entity").alias("ner_label")
     )
     on = ["word", "model_name"] if "model_name" in tokens.columns else ["word"]
-    return lookup(tokens, broadcast_if_small(terms), on, "inner")
+    return lookup(tokens, broadcast_if_small(terms), on, how)
 
 
 def merge_runs(labelled: DataFrame, key: Sequence[str]) -> DataFrame:
     """Merge neighbouring tokens of one model and label into chunks.
 
     A chunk has ``first_token`` and ``last_token`` within its sentence, ``chunk`` (its tokens as
-    written, joined by one space) and ``mention`` (the same in lower case). If the tokens have
-    character offsets, so do the chunks.
+    written, joined by one space) and ``mention`` (the same in lower case).
     """
-    line = [*key, "sentence_no", "model_name", "ner_label"]
-    # Along a run, token_no and the row number rise together, so their difference names the run.
-    run = F.col("token_no") - F.row_number().over(Window.partitionBy(*line).orderBy("token_no"))
-    whole_run = (
-        Window.partitionBy(*line, "run")
-        .orderBy("token_no")
-        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    )
-    merged = {
-        "first_token": F.min("token_no").over(whole_run),
-        "last_token": F.max("token_no").over(whole_run),
-        "chunk": F.array_join(F.collect_list("token").over(whole_run), " "),
-        "mention": F.array_join(F.collect_list("word").over(whole_run), " "),
-    }
-    if "last_char" in labelled.columns:
-        merged["last_char"] = F.max("last_char").over(whole_run)
-    return (
-        labelled.withColumn("run", run)
-        .withColumns(merged)
-        .where(F.col("token_no") == F.col("first_token"))
-        .drop("run", "token_no", "token", "word")
-    )
+    run = _whole_run(key)
+    merged = {"chunk": F.array_join(F.collect_list("token").over(run), " ")}
+    return _first_of_runs(labelled, key, merged).withColumn("mention", F.lower("chunk"))
 
 
 def find_chunks(texts: DataFrame, lexicon: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -84,15 +71,14 @@ def find_chunks(texts: DataFrame, lexicon: DataFrame, key: Sequence[str]) -> Dat
 
 
 def find_chunk_spans(texts: DataFrame, lexicon: DataFrame, key: Sequence[str]) -> DataFrame:
-    """``find_chunks`` with character offsets; ``chunk`` is the text between them, unchanged."""
-    tokens = located_tokens(texts.withColumn("document", F.col("text")))
-    return cut_chunks(merge_runs(label_tokens(tokens, lexicon), key))
-
-
-def cut_chunks(chunks: DataFrame) -> DataFrame:
-    """Replace ``chunk`` by the piece of ``document`` between the chunk's offsets."""
-    piece = span_text(F.col("document"), F.col("first_char"), F.col("last_char"))
-    return chunks.withColumn("chunk", piece).drop("document")
+    """The chunks with ``first_char`` and ``last_char``; ``chunk`` is the text between them."""
+    run = _whole_run(key)
+    merged = {
+        "last_char": F.max("last_char").over(run),
+        "chunk": trim_white_space(F.array_join(F.collect_list("spaced").over(run), "")),
+    }
+    labelled = label_tokens(located_sentence_tokens(texts), lexicon)
+    return _first_of_runs(labelled, key, merged).drop("spaced")
 
 
 def find_mentions(texts: DataFrame, lexicon: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -124,3 +110,26 @@ def bio_tags(
         prefix = F.when(F.lag(column).over(sentence) == F.col(column), "I-").otherwise("B-")
         tags[column] = F.coalesce(F.concat(prefix, column), F.lit("O"))
     return lookup(sentence_tokens(texts), broadcast_if_small(entities), "word").withColumns(tags)
+
+
+def _whole_run(key: Sequence[str]) -> WindowSpec:
+    run = Window.partitionBy(*key, *_LINE, "run").orderBy("token_no")
+    return run.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
+def _first_of_runs(
+    labelled: DataFrame, key: Sequence[str], merged: Mapping[str, Column]
+) -> DataFrame:
+    """The row of each run's first token, with ``merged`` computed over ``_whole_run``."""
+    # Along a run, token_no and the row number rise together, so their difference names the run.
+    row_no = F.row_number().over(Window.partitionBy(*key).orderBy(*_LINE, "token_no"))
+    ends = {
+        "first_token": F.min("token_no").over(_whole_run(key)),
+        "last_token": F.max("token_no").over(_whole_run(key)),
+    }
+    return (
+        labelled.withColumn("run", F.col("token_no") - row_no)
+        .withColumns({**ends, **merged})
+        .where(F.col("token_no") == F.col("first_token"))
+        .drop("run", "token_no", "token", "word")
+    )

@@ -25,10 +25,11 @@ def or_zeros(embedding: str) -> Column:
     return F.coalesce(embedding, F.array_repeat(F.lit(0).cast("float"), DIMENSIONS))
 
 
-def mean_vector(embedding: str, dimensions: int = DIMENSIONS) -> Column:
+def mean_vector(embedding: str) -> Column:
     """An aggregate: the mean of the non-null vectors, null if there are none."""
-    means = F.array(*[F.avg(F.col(embedding)[index]) for index in range(dimensions)])
-    return F.when(F.count(embedding) > 0, means)
+    vectors = F.count(embedding)
+    means = [F.sum(F.col(embedding)[axis]) / vectors for axis in range(DIMENSIONS)]
+    return F.when(vectors > 0, F.array(*means))
 
 
 def has_direction(embedding: str) -> Column:

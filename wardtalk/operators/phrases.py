@@ -5,31 +5,31 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardtalk.functions.text import TOKEN, lower_matches
+from wardtalk.functions.text import TOKEN, matches
 from wardtalk.operators.joins import broadcast_if_small, lookup
 from wardtalk.operators.tokens import sentence_rows
 
 
 def find_phrases(texts: DataFrame, lexicon: DataFrame, key: Sequence[str]) -> DataFrame:
-    """``key``, ``sentence_no``, ``model_name`` and each match taken, with its token range."""
-    line = [*key, "sentence_no", "model_name"]
-    before = (
-        Window.partitionBy(*line)
-        .orderBy("first_token", F.desc("last_token"))
-        .rowsBetween(Window.unboundedPreceding, -1)
+    """``key``, ``sentence_no``, ``model_name`` and each match taken, with its token range.
+
+    Only matches that overlap compete, so each cluster of them is settled on its own.
+    """
+    line, order = [*key, "sentence_no", "model_name"], ["first_token", F.desc("last_token")]
+    in_order = Window.partitionBy(*line).orderBy(*order)
+    reach = F.max("last_token").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    whole_cluster = (
+        Window.partitionBy(*line, "cluster")
+        .orderBy(*order)
+        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     )
-    # Only matches that overlap compete, so each cluster of them is settled on its own.
-    overlaps = F.col("first_token") <= F.max("last_token").over(before)
-    so_far = before.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     match = F.struct("first_token", "last_token", "term", "ner_label")
     return (
         _all_matches(texts, lexicon)
-        .withColumn("opens", ~F.coalesce(overlaps, F.lit(False)))
-        .withColumn("shorter", F.max("first_token").over(before).eqNullSafe(F.col("first_token")))
-        .where(~F.col("shorter"))
-        .withColumn("cluster", F.count_if("opens").over(so_far))
-        .groupBy(*line, "cluster")
-        .agg(F.sort_array(F.collect_list(match)).alias("rivals"))
+        .withColumn("opens", F.col("first_token") > F.coalesce(reach, F.lit(-1)))
+        .withColumn("cluster", F.count_if("opens").over(in_order))
+        .withColumn("rivals", F.collect_list(match).over(whole_cluster))
+        .where("opens")
         .select(*line, F.inline(_without_overlaps(F.col("rivals"))))
     )
 
@@ -41,25 +41,28 @@ def _all_matches(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
     entries = lexicon.select("term", "model_name", F.col("entity").alias("ner_label"))
     starts = (
         sentence_rows(texts)
-        .withColumn("words", lower_matches("sentence", TOKEN))
-        .select("*", F.posexplode_outer("words").alias("first_token", "word"))
+        .withColumn("tokens", matches("sentence", TOKEN))
+        .select("*", F.posexplode_outer("tokens").alias("first_token", "word"))
+        .withColumn("word", F.lower("word"))
     )
     first, length = F.col("first_token"), F.col("length")
+    phrase = F.lower(F.concat_ws(" ", F.slice("tokens", first + 1, length)))
     tried = (
         lookup(starts, broadcast_if_small(openings.distinct()), "word", "inner")
-        .where(first + length <= F.size("words"))
+        .where(first + length <= F.size("tokens"))
         .withColumn("last_token", first + length - 1)
-        .withColumn("term", F.concat_ws(" ", F.slice("words", first + 1, length)))
-        .drop("sentence", "words", "word", "length")
+        .withColumn("term", F.when(length == 1, F.col("word")).otherwise(phrase))
+        .drop("sentence", "tokens", "word", "length")
     )
     return lookup(tried, broadcast_if_small(entries), "term", "inner")
 
 
 def _without_overlaps(rivals: Column) -> Column:
-    """From matches in text order, take the first and then each that starts after the last taken."""
+    """From matches in order, take the first and then each that starts after the last one taken."""
 
     def consider(taken: Column, match: Column) -> Column:
         is_free = match["first_token"] > F.element_at(taken, -1)["last_token"]
         return F.when(is_free, F.array_append(taken, match)).otherwise(taken)
 
-    return F.aggregate(rivals, F.slice(rivals, 1, 1), consider)
+    settled = F.aggregate(rivals, F.slice(rivals, 1, 1), consider)
+    return F.when(F.size(rivals) == 1, rivals).otherwise(settled)

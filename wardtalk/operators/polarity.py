@@ -11,6 +11,11 @@ from wardtalk.operators.joins import broadcast_if_small, lookup
 from wardtalk.operators.tokens import text_tokens
 
 
+def attach_polarity(tokens: DataFrame, polarity_lexicon: DataFrame) -> DataFrame:
+    """Add the ``polarity`` of each row's ``word``; it is null for an unlisted word."""
+    return lookup(tokens, broadcast_if_small(polarity_lexicon.select("word", "polarity")), "word")
+
+
 def score_texts(texts: DataFrame, polarity_lexicon: DataFrame) -> DataFrame:
     """Replace ``text`` by ``positive_tokens``, ``negative_tokens``, ``score`` and ``sentiment``.
 
@@ -18,11 +23,10 @@ def score_texts(texts: DataFrame, polarity_lexicon: DataFrame) -> DataFrame:
     columns are carried along, and together they must identify the text.
     """
     polarity = F.col("polarity")
-    polarities = broadcast_if_small(polarity_lexicon.select("word", "polarity"))
     # Of the unlisted tokens only the first goes on, to stand for a text that has no listed one.
     is_first = F.coalesce("token_no", F.lit(0)) == 0
     return (
-        lookup(text_tokens(texts), polarities, "word")
+        attach_polarity(text_tokens(texts), polarity_lexicon)
         .where(polarity.isNotNull() | is_first)
         .groupBy(texts.drop("text").columns)
         .agg(
@@ -39,5 +43,5 @@ def scored_mentions(
 ) -> DataFrame:
     """``find_mentions`` with the ``score`` and ``sentiment`` of each mention's whole text."""
     scored = score_texts(texts.withColumn("document", F.col("text")), polarity_lexicon)
-    scored = scored.withColumnRenamed("document", "text").select(*texts.columns, "score", "sentiment")
-    return find_mentions(scored, lexicon, key)
+    scored = scored.withColumnRenamed("document", "text")
+    return find_mentions(scored.select(*texts.columns, "score", "sentiment"), lexicon, key)

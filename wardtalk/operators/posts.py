@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from wardtalk.functions.text import strip_quotes
 
 POST_KEY = ("post_id",)
+DAY_AND_POST = ("batch_date", *POST_KEY)
 
 
 def distinct_posts(posts: DataFrame, *columns: Column | str) -> DataFrame:

@@ -23,13 +23,13 @@ TILE_ROWS = 100_000
 
 
 def nearest_rows(vocabulary: DataFrame, rows: DataFrame, count: int) -> DataFrame:
-    """For each ``entry_id``, the ``count`` nearest ``row_id``, with ``similarity`` and ``place``."""
+    """Each ``entry_id`` with its ``count`` nearest ``row_id``, ``similarity`` and ``place``."""
     matches = _best_matches(vocabulary, rows, count, for_each_entry=True)
     return top_rows(matches, ["entry_id"], [F.desc("similarity"), "row_id"], count)
 
 
 def nearest_entry(vocabulary: DataFrame, rows: DataFrame) -> DataFrame:
-    """For each ``row_id``, the nearest ``entry_id``, with ``similarity``; the least on a tie."""
+    """Each ``row_id`` with its nearest ``entry_id``, the least on a tie, and ``similarity``."""
     matches = _best_matches(vocabulary, rows, 1, for_each_entry=False)
     return top_rows(matches, ["row_id"], [F.desc("similarity"), "entry_id"], 1).drop("place")
 
@@ -39,7 +39,7 @@ def _best_matches(
 ) -> DataFrame:
     """The best matches within each block. The vocabulary is broadcast if it measures small."""
     vocabulary, rows = vocabulary.select("id", "embedding"), rows.select("id", "embedding")
-    entry_type, row_type = (side.schema["id"].dataType.simpleString() for side in (vocabulary, rows))
+    entry_type, row_type = (dict(side.dtypes)["id"] for side in (vocabulary, rows))
     schema = f"entry_id {entry_type}, row_id {row_type}, similarity double"
 
     def match(entries: pa.Table, block: pa.Table) -> pa.Table:

@@ -4,49 +4,48 @@ Every function takes rows with a ``text`` column, uses that column up, and carri
 A token row has ``token`` as written and ``word``, its lower-case form.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardtalk.functions.spans import document_spans, sentence_spans, token_spans
-from wardtalk.functions.text import TOKEN, WORD, matches, sentences
+from wardtalk.functions.spans import document_spans, last_chars, sentence_spans, token_spans
+from wardtalk.functions.text import TOKEN, WHITE_SPACE, WORD, matches, sentences, spaced_tokens
 
 
 def sentence_rows(texts: DataFrame) -> DataFrame:
-    """``sentence`` and its ``sentence_no`` within the text."""
-    exploded = F.posexplode(sentences("text")).alias("sentence_no", "sentence")
-    return texts.select("*", exploded).drop("text")
+    """The trimmed ``sentence`` and its ``sentence_no`` within the text."""
+    return _sentences(texts).withColumn("sentence", F.rtrim("sentence", F.lit(WHITE_SPACE)))
 
 
 def sentence_tokens(texts: DataFrame) -> DataFrame:
     """The tokens inside sentences, with ``sentence_no`` and ``token_no`` within the sentence."""
     exploded = F.posexplode(matches("sentence", TOKEN)).alias("token_no", "token")
-    tokens = sentence_rows(texts).select("*", exploded).drop("sentence")
+    tokens = _sentences(texts).select("*", exploded).drop("sentence")
     return tokens.withColumn("word", F.lower("token"))
 
 
-def located_tokens(texts: DataFrame) -> DataFrame:
-    """``sentence_tokens`` with each token's ``first_char`` and ``last_char`` in the text."""
-    return (
-        texts.select("*", F.posexplode(sentence_spans(F.col("text"))).alias("sentence_no", "span"))
-        .select("*", F.posexplode(token_spans(F.col("span"))).alias("token_no", "token"))
-        .withColumns(
-            {
-                "first_char": F.col("token.first_char"),
-                "last_char": F.col("token.last_char"),
-                "word": F.lower("token.result"),
-                "token": F.col("token.result"),
-            }
-        )
-        .drop("text", "span")
-    )
-
-
 def text_tokens(texts: DataFrame) -> DataFrame:
     """All tokens, with ``token_no`` within the text. A text without any keeps one row of nulls."""
     exploded = F.posexplode_outer(matches("text", TOKEN)).alias("token_no", "token")
     return texts.select("*", exploded).drop("text").withColumn("word", F.lower("token"))
 
 
+def located_sentence_tokens(texts: DataFrame) -> DataFrame:
+    """``sentence_tokens`` with the columns of ``located_text_tokens``."""
+    spans = texts.withColumn("spans", sentence_spans(F.col("text")))
+    exploded = F.posexplode_outer("spans").alias("sentence_no", "span")
+    rows = spans.select("*", exploded).withColumn("text", F.col("span.result"))
+    return _locate(rows, F.col("span.first_char")).drop("spans", "span")
+
+
+def located_text_tokens(texts: DataFrame) -> DataFrame:
+    """All tokens, with their ``first_char`` and ``last_char`` in the text.
+
+    ``spaced`` is a token with the white space before it. Joining those of neighbouring tokens gives
+    back that stretch of the text, so the text itself needn't travel with every token.
+    """
+    return _locate(texts, F.lit(0))
+
+
 def word_rows(texts: DataFrame) -> DataFrame:
     """``word`` for each run of letters and numbers."""
     words = texts.withColumn("word", F.explode(matches("text", WORD))).drop("text")
@@ -61,3 +60,28 @@ def annotation_columns(texts: DataFrame) -> DataFrame:
         .withColumn("token", F.flatten(F.transform("sentence", token_spans)))
         .drop("text")
     )
+
+
+def _sentences(texts: DataFrame) -> DataFrame:
+    exploded = F.posexplode(sentences("text")).alias("sentence_no", "sentence")
+    return texts.select("*", exploded).drop("text")
+
+
+def _locate(texts: DataFrame, start: Column) -> DataFrame:
+    exploded = F.posexplode(F.arrays_zip("spaced", "last_char")).alias("token_no", "piece")
+    token = F.col("token")
+    return (
+        texts.withColumn("spaced", spaced_tokens("text"))
+        .withColumn("last_char", last_chars(F.col("spaced")))
+        .select("*", exploded)
+        .withColumns(
+            {
+                "spaced": F.col("piece.spaced"),
+                "last_char": start + F.col("piece.last_char"),
+                "token": F.ltrim("piece.spaced", F.lit(WHITE_SPACE)),
+            }
+        )
+        .withColumn("first_char", F.col("last_char") - F.length(token) + 1)
+        .withColumn("word", F.lower(token))
+        .drop("text", "piece")
+    )

@@ -13,7 +13,7 @@ from wardtalk.operators.chunks import MODELS, bio_tags, find_chunk_spans
 from wardtalk.operators.embeddings import attach_vectors, encode_texts
 from wardtalk.operators.phrases import find_phrases
 from wardtalk.operators.polarity import score_texts
-from wardtalk.operators.posts import POST_KEY, distinct_posts, post_texts
+from wardtalk.operators.posts import DAY_AND_POST, POST_KEY, distinct_posts, post_texts
 from wardtalk.operators.tokens import (
     annotation_columns,
     sentence_rows,
@@ -21,7 +21,7 @@ from wardtalk.operators.tokens import (
     text_tokens,
 )
 from wardtalk.sources.formats import PARQUET
-from wardtalk.sources.partitions import replace_partitions
+from wardtalk.sources.partitions import replace_partitions, spread_by_day
 from wardtalk.sources.storage import new_folder
 from wardtalk.sources.tables import Days, on_days, read_table
 
@@ -38,8 +38,7 @@ def annotate_posts(
     path = f"{output_dir or new_folder(spark, 'annotations')}/annotations"
     posts = read_table(spark, data_dir, "posts", days)
     texts = distinct_posts(posts, "batch_date", strip_quotes("contents").alias("text"))
-    # Spans are many times the size of their text, so it is the texts that are grouped by day.
-    annotated = annotation_columns(texts.hint("rebalance", "batch_date"))
+    annotated = annotation_columns(spread_by_day(texts, *DAY_AND_POST))
     replace_partitions(annotated, path, ["batch_date"], rebalance=False)
     return on_days(PARQUET.read(spark, path, ANNOTATIONS_SCHEMA), days).drop("batch_date")
 

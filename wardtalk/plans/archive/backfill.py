@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardtalk.operators.chunks import find_chunks, model_names
-from wardtalk.operators.posts import POST_KEY, post_texts
+from wardtalk.operators.posts import DAY_AND_POST, post_texts
 from wardtalk.sources.formats import PARQUET
-from wardtalk.sources.partitions import partitions_of, replace_partitions
+from wardtalk.sources.partitions import partitions_of, replace_partitions, spread_by_day
 from wardtalk.sources.storage import new_folder
 from wardtalk.sources.tables import Days, on_days, read_table
 
@@ -32,8 +32,9 @@ def chunks_path(output_dir: str) -> str:
 
 
 def stored_chunks(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """The posts' chunks in the layout of ``CHUNK_SCHEMA``."""
-    return find_chunks(post_texts(posts, "batch_date"), lexicon, POST_KEY).select(
+    """The posts' chunks in the layout of ``CHUNK_SCHEMA``, spread by day."""
+    texts = spread_by_day(post_texts(posts, "batch_date"), *DAY_AND_POST)
+    return find_chunks(texts, lexicon, DAY_AND_POST).select(
         "post_id", "sentence_no", "first_token", "chunk", "ner_label", *CHUNK_PARTITIONS
     )
 
@@ -58,7 +59,8 @@ def backfill_entities(
         step = [date.fromisoformat(day) for day in pending[start : start + days_per_step]]
         posts = on_days(archive, step)
         owned = [(str(day), model) for day in step for model in models]
-        replace_partitions(stored_chunks(posts, lexicon), path, CHUNK_PARTITIONS, owned)
+        found = stored_chunks(posts, lexicon)
+        replace_partitions(found, path, CHUNK_PARTITIONS, owned, rebalance=False)
         chunks = on_days(PARQUET.read(spark, path, CHUNK_SCHEMA), step)
         # One row for each day and model, in one file, so that a step is recorded whole or not.
         _ledger_rows(posts, chunks, models).repartition(1).write.mode("append").parquet(ledger_path)

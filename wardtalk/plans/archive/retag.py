@@ -41,10 +41,11 @@ def apply_release(
     affected = materialize(_affected_posts(posts, old_lexicon, new_lexicon))
     retagged = materialize(_chunks(posts.join(affected, "post_id", "left_semi"), new_lexicon))
     changes = materialize(_changes(table.read().join(affected, "post_id", "left_semi"), retagged))
-    table.merge(
-        affected,
-        lambda stored, outdated: stored.join(outdated, "post_id", "left_anti").unionByName(retagged),
-    )
+
+    def swap_chunks(stored: DataFrame, outdated: DataFrame) -> DataFrame:
+        return stored.join(outdated, "post_id", "left_anti").unionByName(retagged)
+
+    table.merge(affected, swap_chunks)
     return changes
 
 

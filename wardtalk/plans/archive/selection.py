@@ -40,7 +40,7 @@ def select_yesterday_posts(
 
 
 def clean_post_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each post once, with quotes stripped and the hand label set aside; empty texts are dropped."""
+    """Each post that has text, once, with quotes stripped and the hand label set aside."""
     posts = read_table(spark, data_dir, "posts")
     raw_length = F.length("contents").alias("raw_length")
     return post_texts(posts, "batch_date", "handle", "sentiment", raw_length).select(

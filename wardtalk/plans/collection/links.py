@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardtalk.sources.arrivals import DEFAULT_BATCHES, arrival_batches
+from wardtalk.sources.arrivals import DEFAULT_BATCHES, arrival_periods
 from wardtalk.sources.feeds import LINKS, RECENCY, flatten
 from wardtalk.sources.quarantine import accepted
 from wardtalk.sources.storage import new_folder
@@ -24,21 +24,27 @@ def catalogue_table(spark: SparkSession, output_dir: str) -> StoredTable:
     return StoredTable(spark, f"{output_dir}/link_catalogue", schema, "bucket")
 
 
-def load_into_catalogue(catalogue: StoredTable, responses: DataFrame) -> None:
-    """Merge responses field by field, in any order and any number of times. Gaps erase nothing."""
+def link_sightings(responses: DataFrame) -> DataFrame:
+    """Each accepted record that has a url as a catalogue row of its own, with ``fetched_at``."""
 
     def dated(field: str) -> Column:
         return F.when(F.col(field) != "", F.struct(*RECENCY, F.col(field).alias("value")))
 
     links = accepted(flatten(responses, LINKS)).where(F.col("url") != "")
-    sightings = links.select(
+    return links.select(
         "url",
         key_bucket("url").alias("bucket"),
         *[dated(field).alias(field) for field in FIELDS],
         F.col("batch_date").alias("first_day"),
         F.col("batch_date").alias("last_day"),
+        "fetched_at",
     )
-    catalogue.merge(_newest_fields(sightings), lambda old, new: _newest_fields(old.unionByName(new)))
+
+
+def load_into_catalogue(catalogue: StoredTable, sightings: DataFrame) -> None:
+    """Merge sightings field by field, in any order and any number of times. Gaps erase nothing."""
+    incoming = _newest_fields(sightings)
+    catalogue.merge(incoming, lambda stored, new: _newest_fields(stored.unionByName(new)))
 
 
 def _newest_fields(sightings: DataFrame) -> DataFrame:
@@ -59,7 +65,8 @@ def upsert_links(
     """Merge the link pulls, batch by batch, into a catalogue with one row for each url."""
     catalogue = catalogue_table(spark, output_dir or new_folder(spark, "link-catalogue"))
     responses = read_table(spark, data_dir, LINKS.table, days)
-    for batch in arrival_batches(responses, "fetched_at", batches):
-        load_into_catalogue(catalogue, batch)
+    sightings = link_sightings(responses)
+    for period in arrival_periods(responses, "fetched_at", batches):
+        load_into_catalogue(catalogue, sightings.where(period))
     values = [F.col(field)["value"].alias(field) for field in FIELDS]
     return catalogue.read().select("url", *values, "first_day", "last_day")

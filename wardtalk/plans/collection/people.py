@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardtalk.operators.ranking import greatest_rows
-from wardtalk.sources.arrivals import DEFAULT_BATCHES, arrival_batches
+from wardtalk.sources.arrivals import DEFAULT_BATCHES, arrival_periods
 from wardtalk.sources.feeds import PEOPLE, RECENCY, flatten
 from wardtalk.sources.quarantine import accepted
 from wardtalk.sources.storage import new_folder
@@ -31,12 +31,11 @@ def registry_table(spark: SparkSession, output_dir: str) -> StoredTable:
     return StoredTable(spark, f"{output_dir}/people_registry", schema, "bucket")
 
 
-def load_into_registry(registry: StoredTable, responses: DataFrame) -> None:
-    """Insert the new people of some responses and update the known ones."""
+def load_into_registry(registry: StoredTable, people: DataFrame) -> None:
+    """Insert the new ones of some ``named_people`` and update the known ones."""
     newest = F.max(F.struct(*RECENCY, *_PROFILE)).alias("newest")
     incoming = (
-        _named_people(responses)
-        .groupBy(*_PERSON)
+        people.groupBy(*_PERSON)
         .agg(newest, F.collect_set("batch_date").alias("days"))
         .select(*_PERSON, "newest.*", "days")
     )
@@ -58,8 +57,7 @@ def upsert_people(
 ) -> DataFrame:
     """Merge the people pulls, batch by batch, into a registry with one current row per person."""
     registry = registry_table(spark, output_dir or new_folder(spark, "people-registry"))
-    responses = read_table(spark, data_dir, PEOPLE.table, days)
-    for batch in arrival_batches(responses, "fetched_at", batches):
+    for batch in _batches(read_table(spark, data_dir, PEOPLE.table, days), batches):
         load_into_registry(registry, batch)
     return registry.read().select(
         "influencer_name",
@@ -79,8 +77,8 @@ def history_table(spark: SparkSession, output_dir: str) -> StoredTable:
     return StoredTable(spark, f"{output_dir}/people_history", schema, "bucket")
 
 
-def load_into_history(history: StoredTable, responses: DataFrame) -> None:
-    """Add some responses to the history, closing or splitting versions as they require.
+def load_into_history(history: StoredTable, people: DataFrame) -> None:
+    """Add some ``named_people`` to the history, closing or splitting versions as they require.
 
     A late day can fall inside a version, and versions alone don't tell on which day the person was
     listed next. So the daily states are stored too, and versions are derived from them.
@@ -91,7 +89,7 @@ def load_into_history(history: StoredTable, responses: DataFrame) -> None:
     def newest_of_day(records: DataFrame) -> DataFrame:
         return greatest_rows(records, [*_PERSON, "batch_date"], RECENCY)
 
-    incoming = newest_of_day(_named_people(responses).select(*_PERSON, *RECENCY, *_STATE))
+    incoming = newest_of_day(people.select(*_PERSON, *RECENCY, *_STATE))
     buckets = daily_states.merge(incoming, lambda old, new: newest_of_day(old.unionByName(new)))
     history.replace(_versions(daily_states.read(buckets)), buckets)
 
@@ -119,12 +117,17 @@ def people_history(
 ) -> DataFrame:
     """Turn the daily people snapshots, batch by batch, into profile versions with their dates."""
     history = history_table(spark, output_dir or new_folder(spark, "people-history"))
-    responses = read_table(spark, data_dir, PEOPLE.table, days)
-    for batch in arrival_batches(responses, "fetched_at", batches):
+    for batch in _batches(read_table(spark, data_dir, PEOPLE.table, days), batches):
         load_into_history(history, batch)
     return history.read().drop("bucket")
 
 
-def _named_people(responses: DataFrame) -> DataFrame:
+def named_people(responses: DataFrame) -> DataFrame:
+    """The accepted people records that have a name, with their ``bucket``."""
     people = accepted(flatten(responses, PEOPLE)).where(F.col("influencer_name") != "")
     return people.withColumn("bucket", key_bucket("influencer_name"))
+
+
+def _batches(responses: DataFrame, batches: int) -> list[DataFrame]:
+    people = named_people(responses)
+    return [people.where(period) for period in arrival_periods(responses, "fetched_at", batches)]

@@ -162,7 +162,8 @@ daily AS (
 ),
 changes AS (
     SELECT * FROM daily
-    QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY influencer_name ORDER BY batch_date)
+    QUALIFY state IS DISTINCT FROM
+            lag(state) OVER (PARTITION BY influencer_name ORDER BY batch_date)
 )
 SELECT influencer_name, (row_number() OVER person)::INT AS version_no, profile_image,
        stakeholder_categories, batch_date AS valid_from, lead(batch_date) OVER person AS valid_to

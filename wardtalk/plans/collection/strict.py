@@ -31,7 +31,7 @@ def flatten_strictly(responses: DataFrame, feed: Feed, fields: Fields) -> DataFr
 
     problem = F.coalesce("problem", *[lacking(path) for path, _ in fields.values()])
     judged = parse_responses(responses, feed).withColumn("problem", problem)
-    return explode_records(judged, feed).select(
+    return explode_records(judged).select(
         *RESPONSE_COLUMNS,
         "record_no",
         *[read(member("json", path)).alias(name) for name, (path, read) in fields.items()],

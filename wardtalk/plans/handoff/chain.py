@@ -1,14 +1,17 @@
 """The whole daily chain: responses to CSV posts, and from those to entities and sentiment.
 
 The CSV files have the columns of the single jobs, followed by ``response_id`` and ``record_no``, so
-that every output row can be traced to its post. A stage leaves a marker in ``chain/_finished``
-when it is done with the days asked for, and a run for the same days skips the marked stages.
+that every output row can be traced to its post. Each stage notes in ``chain/_finished`` which days
+it has finished, and from what input. A later run gives it only the days that are missing there, or
+whose responses or lexicon have changed since.
 """
 
-from collections.abc import Callable
-from hashlib import sha256
+import json
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardtalk.functions.text import strip_quotes
@@ -22,102 +25,130 @@ from wardtalk.sources.formats import (
     HEADERLESS_PIPE_CSV,
     PIPE_CSV,
     POST_HEADER,
+    Format,
     under_header,
 )
-from wardtalk.sources.partitions import partitions_of, replace_partitions
+from wardtalk.sources.partitions import Partition, replace_partitions, spread_by_day
 from wardtalk.sources.quarantine import accepted, write_quarantine
-from wardtalk.sources.storage import exists, materialize, new_folder, write_note
+from wardtalk.sources.storage import exists, materialize, new_folder, read_note, write_note
 from wardtalk.sources.tables import Days, on_days, read_table
 
 KEY = ("response_id", "record_no")
-_KEY_HEADER = {name: name for name in KEY}
-_KEY_AND_DAY = "response_id bigint, record_no int, batch_date date"
+_DAY_AND_KEY = ("batch_date", *KEY)
 
 
 class DailyChain:
     """The chain's stages. Each reads only what the stages before it stored."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, output_dir: str, days: Days = None):
+    def __init__(self, spark: SparkSession, data_dir: str, output_dir: str):
         self.spark = spark
         self.data_dir = data_dir
         self.folder = f"{output_dir}/chain"
-        self.days = days
-        self.responses = read_table(spark, data_dir, POSTS.table, days)
-
-    def run(self) -> None:
-        """Run the stages that haven't finished on exactly these responses."""
-        # Responses are only ever added, so their ids tell whether the input is still the same.
-        ids = self.responses.agg(F.count("*"), F.bit_xor(F.xxhash64("response_id"))).first()
-        input_id = sha256(repr(tuple(ids)).encode()).hexdigest()
-
-        def once(stage: Callable[[], None]) -> None:
-            marker = f"{self.folder}/_finished/{stage.__name__}-{input_id}"
-            if not exists(self.spark, marker):
-                stage()
-                write_note(self.spark, marker)
-
-        once(self.collect)
-        run_together(self.spark, lambda: once(self.extract), lambda: once(self.score))
-
-    def collect(self) -> None:
-        rows = materialize(flatten(self.responses, POSTS))
+
+    def run(self, days: Days = None) -> None:
+        """Bring every stage up to date for the days."""
+        by_day = read_table(self.spark, self.data_dir, POSTS.table, days).groupBy("batch_date")
+        inputs = {str(day): ids for day, ids in by_day.agg(_fingerprint("response_id")).collect()}
+
+        def annotate(stage: Callable[[Sequence[date]], None], lexicon_table: str) -> None:
+            lexicon = read_table(self.spark, self.data_dir, lexicon_table)
+            entries = lexicon.agg(_fingerprint(*lexicon.columns)).first()[0]
+            self._catch_up(stage, {day: f"{ids} {entries}" for day, ids in inputs.items()})
+
+        self._catch_up(self.collect, inputs)
+        run_together(
+            self.spark,
+            partial(annotate, self.extract, "entity_lexicon"),
+            partial(annotate, self.score, "polarity_lexicon"),
+        )
+
+    def collect(self, days: Sequence[date]) -> None:
+        rows = materialize(flatten(read_table(self.spark, self.data_dir, POSTS.table, days), POSTS))
         posts = accepted(rows).select(*under_header(POST_HEADER), *KEY, "batch_date")
-        path, quarantine = f"{self.folder}/posts", f"{self.folder}/quarantine"
+        path, owned = f"{self.folder}/posts", _partitions(days)
         run_together(
             self.spark,
-            lambda: replace_partitions(posts, path, ["batch_date"], self._owned_days(), PIPE_CSV),
-            lambda: write_quarantine(rows, quarantine, "response_id", self._owned_days()),
+            lambda: replace_partitions(posts, path, ["batch_date"], owned, PIPE_CSV),
+            lambda: write_quarantine(rows, f"{self.folder}/quarantine", "response_id", owned),
         )
 
-    def extract(self) -> None:
-        lexicon = read_table(self.spark, self.data_dir, "entity_lexicon")
+    def extract(self, days: Sequence[date]) -> None:
         folders = {model: model for model in MODELS.values()}
-        chunks = find_chunks(self._texts(), lexicon.where(F.col("model_name").isin(*folders)), KEY)
-        header = ENTITY_HEADER | _KEY_HEADER
-        write_entities(chunks, f"{self.folder}/entities", self.responses, folders, header)
+        lexicon = read_table(self.spark, self.data_dir, "entity_lexicon")
+        lexicon = lexicon.where(F.col("model_name").isin(*folders))
+        chunks = find_chunks(self._texts(days), lexicon, _DAY_AND_KEY)
+        header = ENTITY_HEADER | {name: name for name in KEY}
+        write_entities(chunks, f"{self.folder}/entities", _partitions(days), folders, header)
 
-    def score(self) -> None:
+    def score(self, days: Sequence[date]) -> None:
         lexicon = read_table(self.spark, self.data_dir, "polarity_lexicon")
-        rows = score_texts(self._texts(), lexicon).select("contents", "sentiment", *KEY, "batch_date")
-        path = f"{self.folder}/sentiment"
-        replace_partitions(rows, path, ["batch_date"], self._owned_days(), HEADERLESS_PIPE_CSV)
+        scored = score_texts(self._texts(days), lexicon)
+        replace_partitions(
+            scored.select("contents", "sentiment", *KEY, "batch_date"),
+            f"{self.folder}/sentiment",
+            ["batch_date"],
+            _partitions(days),
+            HEADERLESS_PIPE_CSV,
+            rebalance=False,
+        )
 
-    def summary(self) -> DataFrame:
+    def summary(self, days: Days = None) -> DataFrame:
         """Each post's chunk counts and sentiment, from the stored outputs."""
-        schema = f"{_strings(ENTITY_HEADER.values())}, {_KEY_AND_DAY}, export string"
-        entities = PIPE_CSV.read(self.spark, f"{self.folder}/entities", schema)
-        schema = f"document string, sentiment string, {_KEY_AND_DAY}"
-        sentiments = HEADERLESS_PIPE_CSV.read(self.spark, f"{self.folder}/sentiment", schema)
-        counts = [
-            F.count_if(F.col("export") == model).cast("int").alias(f"{short_name}_chunks")
-            for short_name, model in MODELS.items()
-        ]
-        outputs = on_days(entities.unionByName(sentiments, allowMissingColumns=True), self.days)
-        return outputs.groupBy(*KEY, "batch_date").agg(*counts, F.max("sentiment").alias("sentiment"))
-
-    def _texts(self) -> DataFrame:
-        schema = f"{_strings(POST_HEADER.values())}, {_KEY_AND_DAY}"
-        posts = on_days(PIPE_CSV.read(self.spark, f"{self.folder}/posts", schema), self.days)
-        handle, contents = F.col(POST_HEADER["handle"]), strip_quotes(POST_HEADER["contents"])
-        return (
-            posts.select(*KEY, "batch_date", handle.alias("handle"), contents.alias("contents"))
-            .where(F.col("contents") != "")
-            .repartition(*KEY)
-            .withColumn("text", F.col("contents"))
+        entities = self._stored("entities", PIPE_CSV, [*ENTITY_HEADER.values(), "export"], days)
+        sentiments = self._stored("sentiment", HEADERLESS_PIPE_CSV, ["document", "sentiment"], days)
+        counts = {f"{name}_chunks": F.col("export") == model for name, model in MODELS.items()}
+        chunks = entities.groupBy(*KEY).agg(
+            *[F.count_if(is_own).cast("int").alias(name) for name, is_own in counts.items()]
         )
+        posts = sentiments.join(chunks, list(KEY), "left").fillna(0, list(counts))
+        return posts.select(*KEY, "batch_date", *counts, "sentiment")
+
+    def _catch_up(self, stage: Callable[[Sequence[date]], None], inputs: Mapping[str, str]) -> None:
+        """Run a stage on the days that it hasn't finished with the input they have now."""
+        note = f"{self.folder}/_finished/{stage.__name__}.json"
+        finished = self._finished_days(note)
+        pending = {day: current for day, current in inputs.items() if finished.get(day) != current}
+        if pending:
+            # While a day is being replaced, it is finished with neither input.
+            write_note(self.spark, note, json.dumps(finished | dict.fromkeys(pending)))
+            stage(sorted(map(date.fromisoformat, pending)))
+            write_note(self.spark, note, json.dumps(finished | pending))
+
+    def _finished_days(self, note: str) -> dict[str, str | None]:
+        """What a stage's note says. One that a stop cut short vouches for no day."""
+        try:
+            return json.loads(read_note(self.spark, note)) if exists(self.spark, note) else {}
+        except json.JSONDecodeError:
+            return {}
+
+    def _texts(self, days: Sequence[date]) -> DataFrame:
+        posts = self._stored("posts", PIPE_CSV, POST_HEADER.values(), days).select(
+            *_DAY_AND_KEY,
+            F.col(POST_HEADER["handle"]).alias("handle"),
+            strip_quotes(POST_HEADER["contents"]).alias("contents"),
+        )
+        texts = spread_by_day(posts.where(F.col("contents") != ""), *_DAY_AND_KEY)
+        return texts.withColumn("text", F.col("contents"))
+
+    def _stored(self, name: str, layout: Format, strings: Iterable[str], days: Days) -> DataFrame:
+        schema = "".join(f"{column} string, " for column in strings)
+        schema += "response_id bigint, record_no int, batch_date date"
+        return on_days(layout.read(self.spark, f"{self.folder}/{name}", schema), days)
+
 
-    def _owned_days(self):
-        return partitions_of(self.responses, "batch_date")
+def _fingerprint(*columns: str) -> Column:
+    """An aggregate that changes when distinct rows are added, removed or altered."""
+    return F.concat_ws(":", F.count("*"), F.bit_xor(F.xxhash64(*columns)))
 
 
-def _strings(names) -> str:
-    return ", ".join(f"{name} string" for name in names)
+def _partitions(days: Sequence[date]) -> list[Partition]:
+    return [(day.isoformat(),) for day in days]
 
 
 def collect_and_annotate(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, days: Days = None
 ) -> DataFrame:
     """Run or resume the daily chain, and return each post's chunk counts and sentiment."""
-    chain = DailyChain(spark, data_dir, output_dir or new_folder(spark, "chain"), days)
-    chain.run()
-    return chain.summary()
+    chain = DailyChain(spark, data_dir, output_dir or new_folder(spark, "chain"))
+    chain.run(days)
+    return chain.summary(days)

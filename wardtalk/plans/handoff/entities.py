@@ -1,10 +1,11 @@
 """The daily entity jobs: CSV posts in, ``IDs|Contents|chunk|ner_label`` out, by model and day.
 
-All models share one pass over the text. A rerun replaces the folders it covers, and empties one
-whose posts no longer have any chunk.
+All models share one pass over the text. Every chunk repeats its post's text, so the output is many
+times the input; only the posts are shuffled, never the chunks. A rerun replaces the folders it
+covers, and empties one whose posts no longer have any chunk.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 from functools import partial
 from typing import Protocol
@@ -17,8 +18,8 @@ from wardtalk.functions.text import strip_quotes
 from wardtalk.operators.chunks import find_chunks, model_names
 from wardtalk.session import run_together
 from wardtalk.sources.formats import ENTITY_HEADER, PIPE_CSV, under_header
-from wardtalk.sources.partitions import partitions_of, replace_partitions
-from wardtalk.sources.post_files import RECORD_KEY, file_records
+from wardtalk.sources.partitions import Partition, partitions_of, replace_partitions, spread_by_day
+from wardtalk.sources.post_files import RECORD_KEY, file_records, read_csv_records
 from wardtalk.sources.quarantine import accepted, write_quarantine
 from wardtalk.sources.storage import materialize, new_folder
 from wardtalk.sources.tables import Days, read_table
@@ -39,55 +40,42 @@ def extract_entities_daily(
     models: Sequence[str] | None = None,
     export_folders: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Tag the posts of the pipe CSV files, quotes stripped, and write each model's days.
+    """Tag the posts of the uploaded pipe CSV files, quotes stripped, and write each model's days.
 
     ``models`` defaults to all models of the lexicon. A model's output goes to
     ``entities/export=<folder>/batch_date=<day>``; ``export_folders`` maps a model to its folder,
     which is otherwise named like the model.
     """
-    lexicon, models = _choose_models(read_table(spark, data_dir, "entity_lexicon"), models)
-    return tag_files(
-        read_table(spark, data_dir, "post_files", days),
-        partial(find_chunks, lexicon=lexicon),
-        {model: (export_folders or {}).get(model, model) for model in models},
+    tagger, models = _lexicon_tagger(spark, data_dir, models)
+    files = read_table(spark, data_dir, "post_files", days)
+    return tag_records(
+        file_records(files, REQUIRED_COLUMNS, separator="|"),
+        partitions_of(files, "batch_date"),
+        tagger,
+        folders_for(models, export_folders),
         output_dir or new_folder(spark, "entities"),
     )
 
 
-def tag_files(
-    files: DataFrame, tagger: Tagger, folders: Mapping[str, str], output_dir: str
+def extract_entities_from_csv(
+    spark: SparkSession,
+    data_dir: str,
+    csv_path: str,
+    day: date,
+    output_dir: str | None = None,
+    separator: str = "|",
+    models: Sequence[str] | None = None,
+    export_folders: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Run the daily job with any tagger. ``folders`` maps each of its models to an export folder."""
-    records = file_records(files, REQUIRED_COLUMNS, separator="|")
-    posts = accepted(records).withColumn("contents", strip_quotes("contents"))
-
-    def extract() -> DataFrame:
-        entities = materialize(_entity_rows(posts, tagger, "batch_date"))
-        write_entities(entities, f"{output_dir}/entities", files, folders)
-        return entities
-
-    def quarantine() -> None:
-        path = f"{output_dir}/entities_quarantine"
-        write_quarantine(records, path, "file_id", partitions_of(files, "batch_date"))
-
-    return run_together(files.sparkSession, extract, quarantine)[0]
-
-
-def write_entities(
-    entities: DataFrame,
-    path: str,
-    source: DataFrame,
-    folders: Mapping[str, str],
-    header: Mapping[str, str] = ENTITY_HEADER,
-) -> None:
-    """Replace each model's folder for the days of ``source``, the job's input."""
-    export = F.create_map(*[F.lit(name) for pair in folders.items() for name in pair])
-    rows = entities.select(
-        *under_header(header), export[F.col("model_name")].cast("string").alias("export"), "batch_date"
+    """Run the daily entity job on one day's CSV file or folder, such as the collector's output."""
+    tagger, models = _lexicon_tagger(spark, data_dir, models)
+    return tag_records(
+        read_csv_records(spark, csv_path, day, REQUIRED_COLUMNS, separator),
+        [(day.isoformat(),)],
+        tagger,
+        folders_for(models, export_folders),
+        output_dir or new_folder(spark, "entities"),
     )
-    days = partitions_of(source, "batch_date")
-    owned = ((folder, day) for (day,) in days for folder in folders.values())
-    replace_partitions(rows, path, ["export", "batch_date"], owned, PIPE_CSV)
 
 
 def extract_entities_by_day_hash(
@@ -100,25 +88,29 @@ def extract_entities_by_day_hash(
     files do when read with commas, go to the quarantine.
     """
     output_dir = output_dir or new_folder(spark, "dated-entities")
-    lexicon = read_table(spark, data_dir, "entity_lexicon")
-    day = F.col("run_day")
-    files = read_table(spark, data_dir, "post_files")
-    files = files.withColumn("run_day", F.col("landed_at").cast("date"))
-    if run_day is not None:
-        day = F.lit(run_day)
-        files = files.where(F.col("run_day") == day)
-    files = files.where(F.col("file_name") == day_file_name(F.date_sub(day, 1)))
-    files = files.withColumn("stamp", F.date_format("run_day", "yyyyMMdd"))
-    records = file_records(files, REQUIRED_COLUMNS, separator=",")
+    tagger, models = _lexicon_tagger(spark, data_dir, None)
+    day = F.col("run_day") if run_day is None else F.lit(run_day)
+    files = (
+        read_table(spark, data_dir, "post_files")
+        .withColumn("run_day", F.col("landed_at").cast("date"))
+        .where(F.col("run_day") == day)
+        .where(F.col("file_name") == day_file_name(F.date_sub(day, 1)))
+        .withColumn("stamp", F.date_format("run_day", "yyyyMMdd"))
+    )
+    records = materialize(file_records(files, REQUIRED_COLUMNS, separator=","))
 
     def extract() -> DataFrame:
-        rows = _entity_rows(accepted(records), partial(find_chunks, lexicon=lexicon), "stamp")
+        rows = _entity_rows(accepted(records), tagger, "stamp")
         folder = F.concat("stamp", "model_name").alias("folder")
         entities = materialize(rows.select("file_id", folder, "model_name", *ENTITY_HEADER))
-        models = model_names(lexicon)
-        owned = ((stamp + model,) for (stamp,) in partitions_of(files, "stamp") for model in models)
-        written = entities.select(*under_header(ENTITY_HEADER), "folder")
-        replace_partitions(written, f"{output_dir}/dated_entities", ["folder"], owned, PIPE_CSV)
+        replace_partitions(
+            entities.select(*under_header(ENTITY_HEADER), "folder"),
+            f"{output_dir}/dated_entities",
+            ["folder"],
+            ((stamp + model,) for (stamp,) in partitions_of(files, "stamp") for model in models),
+            PIPE_CSV,
+            rebalance=False,
+        )
         return entities
 
     def quarantine() -> None:
@@ -128,18 +120,68 @@ def extract_entities_by_day_hash(
     return run_together(spark, extract, quarantine)[0]
 
 
+def tag_records(
+    records: DataFrame,
+    days: Iterable[Partition],
+    tagger: Tagger,
+    folders: Mapping[str, str],
+    output_dir: str,
+) -> DataFrame:
+    """Run the daily job with any tagger, on CSV records that are all the input of ``days``."""
+    spark = records.sparkSession
+    read = records.select(*RECORD_KEY, "batch_date", *REQUIRED_COLUMNS, "reason", "raw")
+    records, days = run_together(spark, partial(materialize, read), partial(list, days))
+    posts = accepted(records).withColumn("contents", strip_quotes("contents"))
+
+    def extract() -> DataFrame:
+        entities = materialize(_entity_rows(posts, tagger, "batch_date"))
+        write_entities(entities, f"{output_dir}/entities", days, folders)
+        return entities
+
+    def quarantine() -> None:
+        write_quarantine(records, f"{output_dir}/entities_quarantine", "file_id", days)
+
+    return run_together(spark, extract, quarantine)[0]
+
+
+def write_entities(
+    entities: DataFrame,
+    path: str,
+    days: Iterable[Partition],
+    folders: Mapping[str, str],
+    header: Mapping[str, str] = ENTITY_HEADER,
+) -> None:
+    """Replace each model's folder for the days, with chunks of texts that were spread by day."""
+    exports = F.create_map(*[F.lit(name) for pair in folders.items() for name in pair])
+    export = exports[F.col("model_name")].cast("string").alias("export")
+    rows = entities.select(*under_header(header), export, "batch_date")
+    owned = ((folder, day) for (day,) in days for folder in folders.values())
+    replace_partitions(rows, path, ["export", "batch_date"], owned, PIPE_CSV, rebalance=False)
+
+
+def folders_for(models: Sequence[str], export_folders: Mapping[str, str] | None) -> dict[str, str]:
+    """Each model's export folder: the one given for it, or else its own name."""
+    folders = {model: model for model in models} | dict(export_folders or {})
+    if unused := sorted(set(folders) - set(models)):
+        raise ValueError(f"There is an export folder for {', '.join(unused)}, which isn't run.")
+    if len(set(folders.values())) < len(folders):
+        raise ValueError("Two models can't share an export folder.")
+    return folders
+
+
 def _entity_rows(posts: DataFrame, tagger: Tagger, day: str) -> DataFrame:
-    texts = posts.select(*RECORD_KEY, day, "handle", "contents").repartition(*RECORD_KEY)
-    chunks = tagger(texts.withColumn("text", F.col("contents")), key=RECORD_KEY)
+    key = (day, *RECORD_KEY)
+    texts = spread_by_day(posts.select(*key, *REQUIRED_COLUMNS), *key)
+    chunks = tagger(texts.withColumn("text", F.col("contents")), key=key)
     return chunks.select("file_id", day, "model_name", *ENTITY_HEADER)
 
 
-def _choose_models(
-    lexicon: DataFrame, models: Sequence[str] | None
-) -> tuple[DataFrame, Sequence[str]]:
+def _lexicon_tagger(
+    spark: SparkSession, data_dir: str, models: Sequence[str] | None
+) -> tuple[Tagger, Sequence[str]]:
+    lexicon = read_table(spark, data_dir, "entity_lexicon")
     known = model_names(lexicon)
-    if models is None:
-        return lexicon, known
+    models = known if models is None else list(models)
     if unknown := sorted(set(models) - set(known)):
         raise ValueError(f"The lexicon has no model {', '.join(unknown)}, only {', '.join(known)}.")
-    return lexicon.where(F.col("model_name").isin(list(models))), models
+    return partial(find_chunks, lexicon=lexicon.where(F.col("model_name").isin(models))), models

@@ -1,6 +1,7 @@
 """The daily sentiment job: pipe CSV posts in, headerless ``document|sentiment`` out, by day."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +11,8 @@ from wardtalk.functions.text import strip_quotes
 from wardtalk.operators.polarity import score_texts
 from wardtalk.session import run_together
 from wardtalk.sources.formats import HEADERLESS_PIPE_CSV
-from wardtalk.sources.partitions import partitions_of, replace_partitions
-from wardtalk.sources.post_files import RECORD_KEY, file_records
+from wardtalk.sources.partitions import Partition, partitions_of, replace_partitions, spread_by_day
+from wardtalk.sources.post_files import RECORD_KEY, file_records, read_csv_records
 from wardtalk.sources.quarantine import accepted, write_quarantine
 from wardtalk.sources.storage import materialize, new_folder
 from wardtalk.sources.tables import SCHEMAS, Days, read_table, table_path
@@ -19,6 +20,9 @@ from wardtalk.sources.tables import SCHEMAS, Days, read_table, table_path
 # A sentiment model replaces the ``text`` of rows by ``sentiment`` and carries the rest along.
 SentimentModel = Callable[[DataFrame], DataFrame]
 
+REQUIRED_COLUMNS = ("contents",)
+WRITTEN_COLUMNS = ("document", "sentiment")
+
 
 def score_sentiment_daily(
     spark: SparkSession,
@@ -27,44 +31,65 @@ def score_sentiment_daily(
     days: Days = None,
     model: str = "polarity_lexicon",
 ) -> DataFrame:
-    """Label each non-empty text of the pipe CSV files by word polarity and write the days.
+    """Label each non-empty text of the uploaded pipe CSV files by word polarity; write the days.
 
     ``model`` names the table of ``word`` and ``polarity`` to use, in ``data_dir``.
     """
-    lexicon = spark.read.schema(SCHEMAS["polarity_lexicon"]).parquet(table_path(data_dir, model))
     files = read_table(spark, data_dir, "post_files", days)
-    output_dir = output_dir or new_folder(spark, "sentiment")
-    return label_files(files, partial(score_texts, polarity_lexicon=lexicon), output_dir)
-
-
-def label_files(files: DataFrame, model: SentimentModel, output_dir: str) -> DataFrame:
-    """Run the job with any model. A file's own ``Sentiment`` is kept apart, and never used."""
-    records = file_records(files, required=["contents"], separator="|")
-    carried = [*RECORD_KEY, "batch_date", "original_sentiment"]
-    texts = (
-        accepted(records)
-        .select(*carried, strip_quotes("contents").alias("document"))
-        .where(F.col("document") != "")
-        .repartition(*RECORD_KEY)
-        .withColumn("text", F.col("document"))
+    return label_records(
+        file_records(files, REQUIRED_COLUMNS, separator="|"),
+        partitions_of(files, "batch_date"),
+        _polarity_model(spark, data_dir, model),
+        output_dir or new_folder(spark, "sentiment"),
+    )
+
+
+def score_sentiment_from_csv(
+    spark: SparkSession,
+    data_dir: str,
+    csv_path: str,
+    day: date,
+    output_dir: str | None = None,
+    separator: str = "|",
+    model: str = "polarity_lexicon",
+) -> DataFrame:
+    """Run the daily sentiment job on one day's CSV file or folder with a ``Contents`` column."""
+    return label_records(
+        read_csv_records(spark, csv_path, day, REQUIRED_COLUMNS, separator),
+        [(day.isoformat(),)],
+        _polarity_model(spark, data_dir, model),
+        output_dir or new_folder(spark, "sentiment"),
     )
 
+
+def label_records(
+    records: DataFrame, days: Iterable[Partition], model: SentimentModel, output_dir: str
+) -> DataFrame:
+    """Run the job with any model, on CSV records that are all the input of ``days``.
+
+    A file's own ``Sentiment`` is kept apart as ``original_sentiment``, and never used.
+    """
+    spark, key = records.sparkSession, ("batch_date", *RECORD_KEY)
+    document = strip_quotes("contents").alias("document")
+    read = records.select(*key, document, "original_sentiment", "reason", "raw")
+    records, days = run_together(spark, partial(materialize, read), partial(list, days))
+
     def label() -> DataFrame:
-        written = ["document", "sentiment"]
+        texts = spread_by_day(accepted(records).where(F.col("document") != ""), *key)
+        scored = model(texts.withColumn("text", F.col("document")))
         labelled = materialize(
-            model(texts).select("file_id", "batch_date", *written, "original_sentiment")
-        )
-        replace_partitions(
-            labelled.select(*written, "batch_date"),
-            f"{output_dir}/sentiment",
-            ["batch_date"],
-            partitions_of(files, "batch_date"),
-            HEADERLESS_PIPE_CSV,
+            scored.select("file_id", "batch_date", *WRITTEN_COLUMNS, "original_sentiment")
         )
+        rows, path = labelled.select(*WRITTEN_COLUMNS, "batch_date"), f"{output_dir}/sentiment"
+        replace_partitions(rows, path, ["batch_date"], days, HEADERLESS_PIPE_CSV, rebalance=False)
         return labelled
 
     def quarantine() -> None:
-        path = f"{output_dir}/sentiment_quarantine"
-        write_quarantine(records, path, "file_id", partitions_of(files, "batch_date"))
+        write_quarantine(records, f"{output_dir}/sentiment_quarantine", "file_id", days)
+
+    return run_together(spark, label, quarantine)[0]
+
 
-    return run_together(files.sparkSession, label, quarantine)[0]
+def _polarity_model(spark: SparkSession, data_dir: str, table: str) -> SentimentModel:
+    lexicon = spark.read.schema(SCHEMAS["polarity_lexicon"]).parquet(table_path(data_dir, table))
+    return partial(score_texts, polarity_lexicon=lexicon)

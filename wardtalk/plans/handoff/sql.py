@@ -26,7 +26,7 @@ lines AS (
            list(nullif(replace(coalesce(quoted, ''), '""', '"') || rest, '') ORDER BY place)
            AS fields
     FROM (
-        SELECT *, count(*) FILTER (contains(ending, chr(10))) OVER (
+        SELECT *, count(*) FILTER (ending NOT IN ('|', ',')) OVER (
             PARTITION BY file_id ORDER BY place ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
         ) AS line
         FROM cells
@@ -112,7 +112,8 @@ texts AS (
     SELECT *, replace({_field("Contents")}, '"', '') AS text
     FROM file_records WHERE {_usable("IDs", "Contents")}
 ),{CHUNKS}
-SELECT file_id, batch_date, model_name, {_field("IDs")} AS handle, text AS contents, chunk, ner_label
+SELECT file_id, batch_date, model_name,
+       {_field("IDs")} AS handle, text AS contents, chunk, ner_label
 FROM chunks JOIN texts USING (id)
 """
 

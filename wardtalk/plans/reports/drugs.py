@@ -4,38 +4,37 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardtalk.functions.days import time_slot, week_start
-from wardtalk.functions.labels import author, collection, sentiment_counts
+from wardtalk.functions.labels import author, collection, sentiment_counts, sentiment_of
 from wardtalk.operators.chunks import (
     CLINICAL,
     DRUG,
     POSOLOGY,
     PROBLEM,
+    drug_terms,
     find_chunks,
     find_mentions,
+    label_tokens,
+    merge_runs,
     model_terms,
 )
 from wardtalk.operators.joins import lookup
-from wardtalk.operators.polarity import scored_mentions
+from wardtalk.operators.polarity import attach_polarity
 from wardtalk.operators.posts import POST_KEY, post_texts
 from wardtalk.operators.sequences import with_previous
-from wardtalk.operators.tokens import sentence_rows
+from wardtalk.operators.tokens import sentence_tokens
 from wardtalk.sources.storage import materialize
 from wardtalk.sources.tables import Days, read_table
 
 REGIMEN_PARTS = ("strength", "dosage", "form", "route", "frequency", "duration")
 
 
-def read_drug_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    return model_terms(read_table(spark, data_dir, "entity_lexicon"), POSOLOGY, DRUG)
-
-
 def drug_share_of_voice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each drug's weekly share of its collection's drug talk, beside that of the week before."""
     week = week_start("batch_date").alias("week_start")
     texts = post_texts(read_table(spark, data_dir, "posts"), week, collection())
     market = ["week_start", "collection_name"]
     counts = materialize(
-        find_mentions(texts, read_drug_terms(spark, data_dir), POST_KEY)
+        find_mentions(texts, _drug_terms(spark, data_dir), POST_KEY)
         .groupBy(*market, F.col("mention").alias("drug"))
         .agg(F.count("*").alias("posts"))
     )
@@ -55,18 +54,28 @@ def drug_share_of_voice(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drug_sentiment(spark: SparkSession, data_dir: str, days: Days = None) -> DataFrame:
     """The sentiment of the sentences that name each drug, every sentence scored on its own."""
-    sentences = sentence_rows(post_texts(read_table(spark, data_dir, "posts", days)))
-    # After a space, a sentence that is only closing marks is still read as a sentence.
-    text = F.concat(F.lit(" "), "sentence").alias("text")
-    texts = sentences.select(*POST_KEY, F.col("sentence_no").alias("part"), text)
-    mentions = scored_mentions(
-        texts,
-        read_drug_terms(spark, data_dir),
-        read_table(spark, data_dir, "polarity_lexicon"),
-        [*POST_KEY, "part"],
+    tokens = sentence_tokens(post_texts(read_table(spark, data_dir, "posts", days)))
+    tokens = attach_polarity(tokens, read_table(spark, data_dir, "polarity_lexicon"))
+    sentence = [*POST_KEY, "sentence_no"]
+    score = F.coalesce(F.sum("polarity").over(Window.partitionBy(*sentence)), F.lit(0))
+    is_drug = F.col("ner_label").isNotNull()
+    drug_tokens = (
+        label_tokens(tokens, _drug_terms(spark, data_dir), "left")
+        .where(is_drug | F.col("polarity").isNotNull())
+        .withColumn("score", score)
+        .where(is_drug)
     )
-    return mentions.groupBy(F.col("mention").alias("drug")).agg(
-        F.count("*").alias("sentences"), *sentiment_counts(), F.avg("score").alias("mean_score")
+    return (
+        merge_runs(drug_tokens, POST_KEY)
+        .select(*sentence, F.col("mention").alias("drug"), "score")
+        .distinct()
+        .withColumn("sentiment", sentiment_of(F.col("score")))
+        .groupBy("drug")
+        .agg(
+            F.count("*").alias("sentences"),
+            *sentiment_counts(),
+            F.avg("score").alias("mean_score"),
+        )
     )
 
 
@@ -79,16 +88,16 @@ def drug_problem_signals(
     drug, over its rate in the posts that name only other drugs.
     """
     lexicon = read_table(spark, data_dir, "entity_lexicon")
-    terms = model_terms(lexicon, POSOLOGY, DRUG).unionByName(model_terms(lexicon, CLINICAL, PROBLEM))
-    named = [
-        F.sort_array(F.collect_set(F.when(F.col("ner_label") == label, F.col("mention")))).alias(name)
-        for name, label in (("drugs", DRUG), ("problems", PROBLEM))
-    ]
+    terms = drug_terms(lexicon).unionByName(model_terms(lexicon, CLINICAL, PROBLEM))
+
+    def named(label: str) -> Column:
+        return F.sort_array(F.collect_set(F.when(F.col("ner_label") == label, F.col("mention"))))
+
     # Posts that name the same drugs and problems, as reposts do, become one weighted report.
     reports = materialize(
         find_chunks(post_texts(read_table(spark, data_dir, "posts", days)), terms, POST_KEY)
         .groupBy(*POST_KEY)
-        .agg(*named)
+        .agg(named(DRUG).alias("drugs"), named(PROBLEM).alias("problems"))
         .where(F.size("drugs") > 0)
         .groupBy("drugs", "problems")
         .agg(F.count("*").alias("posts"))
@@ -155,7 +164,7 @@ def drug_switches(spark: SparkSession, data_dir: str) -> DataFrame:
     posts = posts.where((F.col("handle") != "") & F.col("posted_at").isNotNull())
     texts = post_texts(posts, author(), "posted_at")
     single_drug = (
-        find_chunks(texts, read_drug_terms(spark, data_dir), POST_KEY)
+        find_chunks(texts, _drug_terms(spark, data_dir), POST_KEY)
         .groupBy(*POST_KEY, "author", "posted_at")
         .agg(F.min("mention").alias("drug"), F.max("mention").alias("last_drug"))
         .where(F.col("drug") == F.col("last_drug"))
@@ -169,3 +178,7 @@ def drug_switches(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(F.col("previous").alias("from_drug"), F.col("drug").alias("to_drug"))
         .agg(F.count("*").alias("switches"), F.count_distinct("author").alias("authors"))
     )
+
+
+def _drug_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    return drug_terms(read_table(spark, data_dir, "entity_lexicon"))

@@ -114,7 +114,7 @@ def reach_summaries_table(spark: SparkSession, output_dir: str) -> StoredTable:
 
 
 def combine_reach(summaries: DataFrame) -> DataFrame:
-    """Each mention's days and estimated distinct authors, from the summaries of any span of days."""
+    """Each mention's days and estimated distinct authors, from the summaries of any days."""
     return summaries.groupBy("model_name", "mention").agg(
         F.count("*").cast("int").alias("days_seen"),
         F.hll_sketch_estimate(F.hll_union_agg("authors")).alias("authors"),

@@ -38,7 +38,7 @@ def influencer_posts(spark: SparkSession, data_dir: str, days: Days = None) -> D
 
 
 def approx_score_quantiles(spark: SparkSession, data_dir: str, days: Days = None) -> DataFrame:
-    """Estimated median, 90th and 99th percentile of the influence ranks in each stakeholder group."""
+    """Estimated median, 90th and 99th percentile of each stakeholder group's influence ranks."""
     records = feed_records(read_table(spark, data_dir, PEOPLE.table, days), PEOPLE)
     names = F.col("record.user.stakeholder_categories.name")
     estimates = F.percentile_approx("rank", list(QUANTILES.values()), QUANTILE_ACCURACY)

@@ -1,5 +1,7 @@
 """Looking after the lookups: how good the lexicon is, what it lacks, and searching by its terms."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,13 +13,19 @@ from wardtalk.operators.annotations import (
     gold_spans,
     span_scores,
 )
-from wardtalk.operators.chunks import DISEASES, find_chunk_spans, model_names, model_terms
+from wardtalk.operators.chunks import (
+    DISEASES,
+    drug_terms,
+    find_chunk_spans,
+    model_names,
+    model_terms,
+)
 from wardtalk.operators.embeddings import attach_vectors, encode_texts, has_direction
 from wardtalk.operators.joins import broadcast_if_small, union_all
 from wardtalk.operators.posts import POST_KEY, post_texts
 from wardtalk.operators.similarity import nearest_entry, nearest_rows
 from wardtalk.operators.tokens import word_rows
-from wardtalk.plans.reports.drugs import read_drug_terms
+from wardtalk.session import run_together
 from wardtalk.sources.storage import materialize
 from wardtalk.sources.tables import Days, empty_table, read_table
 
@@ -46,7 +54,7 @@ def vocabulary_gaps(spark: SparkSession, data_dir: str, min_posts: int = 2) -> D
         .where(F.col("posts") >= min_posts)
     )
     word, term = F.col("word"), F.col("term")
-    drugs = read_drug_terms(spark, data_dir)
+    drugs = drug_terms(read_table(spark, data_dir, "entity_lexicon"))
     drug_keys = drugs.select("term", F.explode(one_edit_keys(term)).alias("key"))
     # A word far longer than every drug can't be one edit from any, and would have many keys.
     could_match = F.length(word) <= F.lit(drugs.agg(F.max(F.length(term)) + 1).first()[0])
@@ -84,8 +92,9 @@ def lexicon_candidates(
         )
 
     none = empty_table(spark, "model_name string, word string, term string, similarity double")
+    searches = [partial(nearest_terms, model_name) for model_name in model_names(lexicon)]
     return (
-        union_all([none, *map(nearest_terms, model_names(lexicon))])
+        union_all([none, *run_together(spark, *searches)])
         .where(F.col("similarity") >= min_similarity)
         .join(broadcast_if_small(lexicon), ["model_name", "term"])
         .join(words, "word")

@@ -144,7 +144,9 @@ single AS (
     QUALIFY count(*) OVER (PARTITION BY id) = 1
 )
 SELECT from_drug, drug AS to_drug, count(*) AS switches, count(DISTINCT author) AS authors
-FROM (SELECT *, lag(drug) OVER (PARTITION BY author ORDER BY posted_at, id) AS from_drug FROM single)
+FROM (
+    SELECT *, lag(drug) OVER (PARTITION BY author ORDER BY posted_at, id) AS from_drug FROM single
+)
 WHERE from_drug <> drug
 GROUP BY ALL
 """
@@ -212,7 +214,8 @@ daily_ranks AS (
 
 RANK_MOVES = f"""
 WITH {_DAILY_RANKS}
-SELECT *, lag(batch_date) OVER person AS previous_day, lag(place) OVER person - place AS places_gained
+SELECT *, lag(batch_date) OVER person AS previous_day,
+       lag(place) OVER person - place AS places_gained
 FROM (
     SELECT *, rank() OVER (PARTITION BY batch_date ORDER BY influence_rank DESC) AS place
     FROM daily_ranks

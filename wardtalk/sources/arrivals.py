@@ -1,25 +1,24 @@
 """Cutting a table's history into the batches in which it is loaded or replayed."""
 
-from pyspark.sql import DataFrame
+from itertools import pairwise
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_BATCHES = 3
 
 
-def arrival_batches(rows: DataFrame, arrived_at: str, batches: int) -> list[DataFrame]:
-    """Split the rows into periods of equal length, oldest first. Each row is in exactly one.
+def arrival_periods(rows: DataFrame, arrived_at: str, batches: int) -> list[Column]:
+    """Filters for periods of equal length, oldest first. Each row passes exactly one.
 
-    The periods are plain range filters, so a table stored in order of arrival is read only once.
+    They are plain ranges, so a table stored in order of arrival is read only once in all.
     """
     if batches < 1:
         raise ValueError("There must be at least one batch.")
     first, last = rows.agg(F.min(arrived_at), F.max(arrived_at)).first()
     if first == last:
-        return [rows]
-    parts = []
-    for number in range(1, batches):
-        end = first + (last - first) * number / batches
-        is_earlier = F.col(arrived_at) < F.lit(end.isoformat()).cast("timestamp_ntz")
-        parts.append(rows.where(is_earlier))
-        rows = rows.where(~is_earlier)
-    return [*parts, rows]
+        return [F.lit(True)]
+    cuts = [first + (last - first) * number / batches for number in range(1, batches)]
+    is_before = [F.col(arrived_at) < F.lit(cut.isoformat()).cast("timestamp_ntz") for cut in cuts]
+    bounds = pairwise([F.lit(False), *is_before, F.lit(True)])
+    return [~before_start & before_end for before_start, before_end in bounds]

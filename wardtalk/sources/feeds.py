@@ -147,35 +147,40 @@ def parse_responses(responses: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
-def explode_records(parsed: DataFrame, feed: Feed) -> DataFrame:
-    """One row for each record, as ``json`` (variant) and as ``record`` (the declared schema).
+def explode_records(parsed: DataFrame) -> DataFrame:
+    """One row for each record, as ``json`` (variant).
 
     A response without records keeps one row with a null ``record_no``; if it has a ``problem``,
     that row holds its ``body``.
     """
     usable = F.col("problem").isNull()
-    return (
-        parsed.withColumn("body", F.when(~usable, F.col("body")))
-        .select(
-            *RESPONSE_COLUMNS,
-            "problem",
-            "body",
-            F.posexplode_outer(F.when(usable, F.col("records"))).alias("record_no", "json"),
-        )
-        .withColumn("record", once(member("json", "", feed.record_schema)))
+    return parsed.withColumn("body", F.when(~usable, F.col("body"))).select(
+        *RESPONSE_COLUMNS,
+        "problem",
+        "body",
+        F.posexplode_outer(F.when(usable, F.col("records"))).alias("record_no", "json"),
     )
 
 
-def feed_records(responses: DataFrame, feed: Feed) -> DataFrame:
+def json_records(responses: DataFrame, feed: Feed) -> DataFrame:
     """Every record of every usable response, whether or not a collector would accept it."""
-    rows = explode_records(parse_responses(responses, feed), feed)
+    rows = explode_records(parse_responses(responses, feed))
     return rows.where(F.col("record_no").isNotNull()).drop("problem", "body")
 
 
+def feed_records(responses: DataFrame, feed: Feed) -> DataFrame:
+    """``json_records`` with each ``record`` in the feed's declared schema."""
+    return _with_record(json_records(responses, feed), feed)
+
+
+def _with_record(rows: DataFrame, feed: Feed) -> DataFrame:
+    return rows.withColumn("record", once(member("json", "", feed.record_schema)))
+
+
 def flatten(responses: DataFrame, feed: Feed) -> DataFrame:
     """The feed's flat columns for each record, marked for ``quarantine.accepted``/``rejected``."""
     record = F.col("record")
-    rows = explode_records(parse_responses(responses, feed), feed)
+    rows = _with_record(explode_records(parse_responses(responses, feed)), feed)
     rows = rows.withColumn(
         "reason",
         F.when(F.col("record_no").isNull(), F.col("problem")).otherwise(feed.reject_reason(record)),

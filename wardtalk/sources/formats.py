@@ -11,6 +11,16 @@ from wardtalk.sources.tables import empty_table
 
 # A CSV file with line breaks inside its fields can't be split between tasks, so files stay small.
 CSV_RECORDS_PER_FILE = 500_000
+# RFC 4180 in UTF-8. Spark's defaults would escape with backslashes, drop NUL characters beside
+# quotes, trim values and split records at line breaks.
+LOSSLESS_CSV = {
+    "encoding": "UTF-8",
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "multiLine": True,
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 
 @dataclass(frozen=True)
@@ -34,22 +44,15 @@ class Format:
 
 
 def _csv(separator: str, header: bool) -> Format:
-    """RFC 4180 in UTF-8. Null and the empty string are both an empty field and read as null.
-
-    Spark's defaults would escape with backslashes, trim values and split records at line breaks.
-    """
+    """Null and the empty string are both written as an empty field, which reads as null."""
     return Format(
         "csv",
         {
+            **LOSSLESS_CSV,
             "sep": separator,
             "header": header,
-            "encoding": "UTF-8",
-            "escape": '"',
             "lineSep": "\n",
-            "multiLine": True,
             "emptyValue": "",
-            "ignoreLeadingWhiteSpace": False,
-            "ignoreTrailingWhiteSpace": False,
             "enforceSchema": False,
             "mode": "FAILFAST",
             "maxRecordsPerFile": CSV_RECORDS_PER_FILE,

@@ -1,4 +1,4 @@
-"""Turning folders of landed files into the input tables.
+"""Reading folders of landed files in the layout of the input tables.
 
 Files lie at ``<folder>/account_id=<id>/batch_date=<yyyy-MM-dd>/<any name>``. Each becomes one row:
 its id is a hash of its path, and its arrival time is when it was last written.
@@ -7,12 +7,6 @@ its id is a hash of its path, and its arrival time is when it was last written.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardtalk.sources.feeds import FEEDS
-from wardtalk.sources.partitions import replace_partitions
-from wardtalk.sources.tables import Days, on_days, read_table, table_path
-
-LANDED_TABLES = (*(feed.table for feed in FEEDS), "post_files")
-
 
 def read_landed_files(spark: SparkSession, folder: str) -> DataFrame:
     """One row for each non-empty file, in the layout of ``post_files``."""
@@ -34,15 +28,3 @@ def read_landed_responses(spark: SparkSession, folder: str) -> DataFrame:
     """One row for each non-empty file, in the layout of the response tables."""
     files = read_landed_files(spark, folder).drop("file_name")
     return files.withColumnsRenamed({"file_id": "response_id", "landed_at": "fetched_at"})
-
-
-def ingest_landed_files(
-    spark: SparkSession, data_dir: str, landing_dir: str, table: str, days: Days = None
-) -> DataFrame:
-    """Pack landed files into an input table by day, in place of what it held for those days."""
-    if table not in LANDED_TABLES:
-        raise ValueError(f"{table!r} is not one of {', '.join(LANDED_TABLES)}.")
-    read = read_landed_files if table == "post_files" else read_landed_responses
-    rows = on_days(read(spark, landing_dir), days)
-    replace_partitions(rows, table_path(data_dir, table), ["batch_date"])
-    return read_table(spark, data_dir, table, days)

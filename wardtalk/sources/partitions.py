@@ -1,8 +1,9 @@
 """Replacing some partitions of an output, so that a rerun leaves nothing of the run before."""
 
+import re
 from collections.abc import Iterable, Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardtalk.sources.formats import PARQUET, Format
@@ -10,6 +11,9 @@ from wardtalk.sources.storage import exists, list_names
 
 Partition = tuple[str, ...]
 
+# The characters that Spark writes as %XX in the name of a partition's folder.
+_ESCAPED = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\[\\\]^{]""")
+
 
 def partitions_of(rows: DataFrame, *columns: str) -> Iterator[Partition]:
     """The distinct values of partition columns, as text. Nothing runs until they are asked for."""
@@ -17,6 +21,15 @@ def partitions_of(rows: DataFrame, *columns: str) -> Iterator[Partition]:
     yield from sorted(map(tuple, values.collect()))
 
 
+def spread_by_day(rows: DataFrame, day: str, *key: str) -> DataFrame:
+    """Share rows out evenly among tasks that each hold few days. A busy day gets many tasks.
+
+    This is for texts that grow many times over before they are written. Windows and groups on
+    ``day`` and ``key`` then need no shuffle, and nor does a write by day.
+    """
+    return rows.repartitionByRange(day, *key)
+
+
 def replace_partitions(
     rows: DataFrame,
     path: str,
@@ -31,12 +44,12 @@ def replace_partitions(
     filled and that gets no rows now is overwritten with an empty table.
 
     Rows are rebalanced first: a small partition becomes one file, and a large one is shared out
-    among many tasks. A caller that has done so at a cheaper point turns ``rebalance`` off.
+    among many tasks. Rows that come from ``spread_by_day`` need no ``rebalance``.
     """
     spark = rows.sparkSession
     earlier = {}
     if exists(spark, path):
-        folders = [_folder(spark, path, columns, partition) for partition in owned]
+        folders = [partition_folder(path, columns, partition) for partition in owned]
         earlier = {folder: list_names(spark, folder) for folder in folders}
 
     writer = file_format.writer(rows.hint("rebalance", *columns) if rebalance else rows)
@@ -47,6 +60,7 @@ def replace_partitions(
             file_format.writer(rows.drop(*columns).limit(0)).save(folder)
 
 
-def _folder(spark: SparkSession, path: str, columns: Sequence[str], partition: Partition) -> str:
-    naming = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
-    return "/".join([path, *map(naming.getPartitionPathString, columns, partition)])
+def partition_folder(path: str, columns: Sequence[str], partition: Partition) -> str:
+    """Where a table keeps the rows that have the given values in its partition columns."""
+    values = [_ESCAPED.sub(lambda found: f"%{ord(found[0]):02X}", value) for value in partition]
+    return "/".join([path, *map("{}={}".format, columns, values)])

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardtalk.session import session_settings
-from wardtalk.sources.arrivals import DEFAULT_BATCHES, arrival_batches
+from wardtalk.sources.arrivals import DEFAULT_BATCHES, arrival_periods
 from wardtalk.sources.partitions import replace_partitions
 from wardtalk.sources.storage import new_folder
 from wardtalk.sources.tables import SCHEMAS, read_table
@@ -61,7 +61,7 @@ class StreamJob(ABC):
     def start(
         self, inbox: str, every: str | None = None, files_per_batch: int | None = None
     ) -> StreamingQuery:
-        """Process what the inbox holds and end, or keep polling at an interval like ``1 minute``."""
+        """Process what the inbox holds and end, or poll it at an interval like ``1 minute``."""
         reader = self.spark.readStream.schema(SCHEMAS[self.table])
         # By default Spark passes over files that are a week older than the newest it has seen.
         reader = reader.option("maxFileAge", "36500d")
@@ -85,8 +85,8 @@ class StreamJob(ABC):
         """
         inbox = f"{self.folder}/inbox"
         history = read_table(self.spark, self.data_dir, self.table)
-        for batch in arrival_batches(history, self.arrived_at, batches):
-            batch.select(*self.columns).write.mode("append").parquet(inbox)
+        for period in arrival_periods(history, self.arrived_at, batches):
+            history.where(period).select(*self.columns).write.mode("append").parquet(inbox)
             self.start(inbox).awaitTermination()
         return self.result()
 
@@ -102,4 +102,5 @@ class StreamJob(ABC):
 
 def append_batch(rows: DataFrame, path: str, batch_id: int) -> None:
     """Append to a table by day. A micro-batch has folders of its own, which a replay overwrites."""
-    replace_partitions(rows.withColumn("batch_id", F.lit(batch_id)), path, ["batch_date", "batch_id"])
+    rows = rows.withColumn("batch_id", F.lit(batch_id))
+    replace_partitions(rows, path, ["batch_date", "batch_id"])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wardtalk.functions.days import time_slot
 from wardtalk.functions.text import strip_quotes
-from wardtalk.operators.chunks import DRUG, POSOLOGY, find_chunks, model_terms
+from wardtalk.operators.chunks import drug_terms, find_chunks
 from wardtalk.operators.polarity import score_texts, scored_mentions
 from wardtalk.operators.posts import POST_KEY, post_texts
 from wardtalk.operators.sequences import merge_intervals
@@ -101,7 +101,7 @@ class NegativeAlerts(PostStreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         mentions = scored_mentions(
             post_texts(batch, "posted_at"),
-            model_terms(self.lookup_table("entity_lexicon"), POSOLOGY, DRUG),
+            drug_terms(self.lookup_table("entity_lexicon")),
             self.lookup_table("polarity_lexicon"),
             POST_KEY,
         )
