@@ -43,6 +43,8 @@ HIDDEN_UNITS = 32
 # A token's shape is which of these it starts with: a capital, a letter, a number.
 SHAPES = (r"\A\p{Lu}", r"\A\p{L}", r"\A\p{N}")
 _NEIGHBOURS = {"previous": -1, "next": 1}
+# All that a tagger sees of a token.
+_CONTEXT = ("token", "word", *_NEIGHBOURS)
 
 
 def tokens_in_context(texts: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -140,22 +142,24 @@ def predict_chunks(
     """The saved taggers' chunks, with ``model_name``, ``ner_label`` and character offsets.
 
     A text that brings a ``model_name`` of its own is tagged by that model alone. ``text`` is used
-    up, and the other columns are carried along.
+    up, and the other columns are carried along. Running a model costs far more than a join, so it
+    sees each distinct context once, and the tags are joined back to the tokens.
     """
     spark = texts.sparkSession
     own_model = [column for column in texts.columns if column == "model_name"]
     tokens = materialize(tokens_in_context(texts.select(*key, *own_model, "text"), key))
+    contexts = materialize(tokens.select(*own_model, *_CONTEXT).distinct())
 
     def tagged(model_name: str) -> DataFrame:
         tagger = Classifier.load(spark, f"{model_dir}/{model_name}", TOKEN_ARCHITECTURES)
-        chosen = tokens.where(F.col("model_name") == model_name) if own_model else tokens
-        tags = tagger.predict(chosen, word_vectors).drop("confidence")
-        return tags.withColumn("model_name", F.lit(model_name))
+        chosen = contexts.where(F.col("model_name") == model_name) if own_model else contexts
+        tags = tagger.predict(chosen, word_vectors).select(*_CONTEXT, once("label").alias("label"))
+        return tags.where(F.col("label") != OUTSIDE).withColumn("model_name", F.lit(model_name))
 
-    none = tokens.limit(0).withColumns({"label": F.lit(OUTSIDE), "model_name": F.lit("")})
+    none = contexts.limit(0).withColumns({"label": F.lit(OUTSIDE), "model_name": F.lit("")})
     parts = run_together(spark, *[partial(tagged, model) for model in models])
-    spans = merge_tags(union_all([none, *parts]), key)
-    return spans.join(texts.drop("model_name", "text"), list(key))
+    inside = lookup(tokens, materialize(union_all([none, *parts])), contexts.columns, "inner")
+    return merge_tags(inside, key).join(texts.drop("model_name", "text"), list(key))
 
 
 def merge_tags(tagged: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -165,8 +169,7 @@ def merge_tags(tagged: DataFrame, key: Sequence[str]) -> DataFrame:
     follows_on = F.lag("token_no").over(in_order).eqNullSafe(F.col("token_no") - 1)
     pieces = F.sort_array(F.collect_list(F.struct("token_no", "spaced")))["spaced"]
     return (
-        tagged.withColumn("label", once("label"))
-        .where(F.col("label") != OUTSIDE)
+        tagged.where(F.col("label") != OUTSIDE)
         .withColumn("ner_label", F.substr("label", F.lit(3)))
         .withColumn("opens", F.col("label").startswith("B-") | ~follows_on)
         .withColumn("span_no", F.count_if("opens").over(in_order))
@@ -205,11 +208,11 @@ def _fit_taggers(
 ) -> None:
     annotated = read_table(spark, data_dir, "annotated_posts")
     word_vectors = read_table(spark, data_dir, "word_vectors")
-    # Tokens with the same neighbours look alike to a tagger, so they are one weighted example. Its
-    # tag is their commonest, which also outvotes the spans that were missed or mislabelled.
+    # Tokens in the same context are one weighted example. Its tag is their commonest, which also
+    # outvotes the spans that were missed or mislabelled.
     examples = materialize(
         _gold_tags(checked(annotated).where(F.col("fold") == "train"))
-        .groupBy("model_name", "token", "word", *_NEIGHBOURS)
+        .groupBy("model_name", *_CONTEXT)
         .agg(F.mode("label", deterministic=True).alias("label"), F.count("*").alias("weight"))
     )
 

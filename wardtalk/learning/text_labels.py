@@ -3,6 +3,8 @@
 The archive's last seven days are held out of training. Accuracy on them is stored with the model.
 """
 
+from functools import partial
+
 from pyspark.ml.classification import (
     LogisticRegression,
     LogisticRegressionModel,
@@ -30,17 +32,15 @@ HASHED_FEATURES = 2**15
 HIDDEN_UNITS = 16
 
 
-def _hashed_terms(texts: DataFrame, word_vectors: DataFrame) -> DataFrame:
-    """Which tokens and pairs of tokens a text has. The pairs let a model learn negation."""
-    pairs = F.zip_with(
-        "words",
-        F.slice("words", 2, F.size("words")),
-        lambda word, following: F.concat_ws(" ", word, following),
-    )
-    terms = texts.withColumn("words", matches(F.lower("text"), TOKEN))
+def _hashed_terms(texts: DataFrame, word_vectors: DataFrame, with_pairs: bool) -> DataFrame:
+    """Which tokens a text has. Pairs of tokens double the work, but let a model learn negation."""
+    texts = texts.withColumn("terms", matches(F.lower("text"), TOKEN))
+    if with_pairs:
+        following = F.slice("terms", 2, F.size("terms"))
+        pairs = F.zip_with("terms", following, lambda one, other: F.concat_ws(" ", one, other))
+        texts = texts.withColumn("terms", F.concat("terms", pairs))
     hashing = HashingTF(numFeatures=HASHED_FEATURES, binary=True)
-    hashing.setParams(inputCol="terms", outputCol="features")
-    return hashing.transform(terms.withColumn("terms", F.concat("words", pairs)))
+    return hashing.setParams(inputCol="terms", outputCol="features").transform(texts)
 
 
 def _text_vector(texts: DataFrame, word_vectors: DataFrame) -> DataFrame:
@@ -52,13 +52,16 @@ def _text_vector(texts: DataFrame, word_vectors: DataFrame) -> DataFrame:
 
 TERM_REGRESSION = Architecture(
     "term_regression",
-    _hashed_terms,
+    partial(_hashed_terms, with_pairs=True),
     lambda _: LogisticRegression(maxIter=25, regParam=3e-4, standardization=False),
     LogisticRegressionModel,
 )
 # Fitted in a single pass, which suits a label that most of the archive has.
 TERM_BAYES = Architecture(
-    "term_bayes", _hashed_terms, lambda _: NaiveBayes(smoothing=0.3), NaiveBayesModel
+    "term_bayes",
+    partial(_hashed_terms, with_pairs=False),
+    lambda _: NaiveBayes(smoothing=0.3),
+    NaiveBayesModel,
 )
 TEXT_NETWORK = Architecture(
     "text_network",

@@ -153,7 +153,7 @@ def write_entities(
 ) -> None:
     """Replace each model's folder for the days, with chunks of texts that were spread by day."""
     exports = F.create_map(*[F.lit(name) for pair in folders.items() for name in pair])
-    export = exports[F.col("model_name")].cast("string").alias("export")
+    export = exports.cast("map<string, string>")[F.col("model_name")].alias("export")
     rows = entities.select(*under_header(header), export, "batch_date")
     owned = ((folder, day) for (day,) in days for folder in folders.values())
     replace_partitions(rows, path, ["export", "batch_date"], owned, PIPE_CSV, rebalance=False)
