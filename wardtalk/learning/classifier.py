@@ -10,7 +10,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardtalk.sources.storage import read_note, write_note
+from wardtalk.sources.storage import materialize, read_note, write_note
 
 # Every executor holds one weight for each label and feature, so their number must be bounded.
 MAX_LABELS = 1000
@@ -38,21 +38,19 @@ class Classifier:
     @classmethod
     def fit(cls, architecture: Architecture, examples: DataFrame, word_vectors: DataFrame) -> Self:
         """Learn the non-null ``label`` of the examples, which may have a ``weight``."""
-        given = [column for column in ("label", "weight") if column in examples.columns]
-        training = architecture.featurize(examples, word_vectors).select("features", *given)
-        training = training.persist()
-        try:
-            distinct = training.select("label").distinct().limit(MAX_LABELS + 1)
-            labels = sorted(row.label for row in distinct.collect())
-            if len(labels) > MAX_LABELS:
-                raise ValueError(f"The examples have more than {MAX_LABELS} distinct labels.")
-            if len(labels) < 2:
-                return cls(architecture, labels, None)
-            index = F.array_position(_label_array(labels), F.col("label")) - 1.0
-            estimator = architecture.estimator(len(labels))
-            return cls(architecture, labels, estimator.fit(training.withColumn("label", index)))
-        finally:
-            training.unpersist()
+        distinct = examples.select("label").distinct().limit(MAX_LABELS + 1)
+        labels = sorted(row.label for row in distinct.collect())
+        if len(labels) > MAX_LABELS:
+            raise ValueError(f"The examples have more than {MAX_LABELS} distinct labels.")
+        if len(labels) < 2:
+            return cls(architecture, labels, None)
+        training = architecture.featurize(examples, word_vectors).select(
+            "features",
+            (F.array_position(_label_array(labels), F.col("label")) - 1.0).alias("label"),
+            *[column for column in examples.columns if column == "weight"],
+        )
+        estimator = architecture.estimator(len(labels))
+        return cls(architecture, labels, estimator.fit(materialize(training)))
 
     def predict(self, rows: DataFrame, word_vectors: DataFrame) -> DataFrame:
         """Add the likeliest ``label`` and its probability, ``confidence``; null without labels."""
