@@ -44,6 +44,11 @@ def test_chunk_spans_keep_the_text_between_their_offsets(spark, lexicon):
     assert rows_of(found, *columns) == expected
 
 
+def test_a_huge_run_is_one_chunk(spark, lexicon):
+    found = chunks.find_chunk_spans(numbered_texts(spark, ["a " * 200_000]), lexicon, ["id"])
+    assert rows_of(found, "first_char", "last_char", "last_token") == [(0, 399_998, 199_999)]
+
+
 def test_the_leftmost_longest_phrase_wins(spark, lexicon):
     found = find_phrases(numbered_texts(spark, TEXTS), lexicon, ["id"])
     expected = sorted(

@@ -1,7 +1,7 @@
 from tests.support.comparison import rows_of
 from tests.support.tables import POLARITIES, frame, numbered_texts
 from wardtalk.operators.embeddings import DIMENSIONS, encode_texts
-from wardtalk.operators.polarity import score_texts
+from wardtalk.operators.polarity import score_documents, score_texts
 from wardtalk.sources.tables import SCHEMAS
 
 
@@ -15,6 +15,13 @@ def test_sentiment_is_the_sign_of_the_summed_polarity(spark):
     ]
 
 
+def test_a_huge_document_is_scored_to_its_last_word_and_kept_whole(spark):
+    huge = "good good good awful awful " * 40_000 + "awful"
+    lexicon = frame(spark, SCHEMAS["polarity_lexicon"], POLARITIES)
+    scored = score_documents(numbered_texts(spark, [huge, " "]), lexicon)
+    assert rows_of(scored, "id", "document", "score") == [(0, huge, -3), (1, " ", 0)]
+
+
 def test_a_text_vector_is_the_mean_over_known_tokens(spark):
     known = [("up", [3.0] * DIMENSIONS), ("flat", [0.0] * DIMENSIONS)]
     texts = numbered_texts(spark, ["Up up flat unknown!", "unknown", " "])

@@ -1,10 +1,12 @@
 """Keeping a costly expression from being computed more than once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
+_BEYOND_ANY_INT = 2**32
+
 
 def once(value: Column | str) -> Column:
     """The value itself, as a generator of one row.
@@ -18,3 +20,15 @@ def once(value: Column | str) -> Column:
 def given(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with the value computed once. Spark shares no work inside array functions."""
     return F.transform(F.array(value), use)[0]
+
+
+def once_per_group(group: Sequence[str], order: str, is_last: str) -> WindowSpec:
+    """A window that shows a whole group to its last row, in ``order``, and nothing to the others.
+
+    A plain frame would copy what it collects into each row of the group, which is quadratic, and
+    ``groupBy`` takes twice as long on tiny groups. Here each frame ends before all numbered rows.
+    The last row has null for a number, and a frame counted from null ends at that row itself.
+    """
+    number = F.when(~F.col(is_last), F.col(order).cast("long"))
+    in_order = Window.partitionBy(*group).orderBy(number.asc_nulls_last())
+    return in_order.rangeBetween(Window.unboundedPreceding, -_BEYOND_ANY_INT)

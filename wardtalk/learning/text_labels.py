@@ -86,13 +86,14 @@ def train_sentiment(
 
 
 def predict_sentiment(texts: DataFrame, model_dir: str, word_vectors: DataFrame) -> DataFrame:
-    """Replace ``text`` by a saved model's ``sentiment`` and ``confidence``.
+    """Add a saved model's ``sentiment`` and ``confidence``, and rename ``text`` to ``document``.
 
     A model that had nothing to learn from calls every text neutral, as one of three equal guesses.
     """
     classifier = Classifier.load(texts.sparkSession, model_dir, TEXT_ARCHITECTURES)
-    labelled = classifier.predict(texts, word_vectors).withColumnRenamed("label", "sentiment")
-    return labelled.drop("text").fillna({"sentiment": "neutral", "confidence": 1 / 3})
+    labelled = classifier.predict(texts, word_vectors)
+    labelled = labelled.withColumnsRenamed({"text": "document", "label": "sentiment"})
+    return labelled.fillna({"sentiment": "neutral", "confidence": 1 / 3})
 
 
 def learned_sentiment(
@@ -102,7 +103,8 @@ def learned_sentiment(
     model_dir = f"{output_dir or new_folder(spark, 'models')}/sentiment_model"
     train_sentiment(spark, data_dir, model_dir)
     texts = _dated_texts(read_table(spark, data_dir, "posts"), hand_label())
-    return predict_sentiment(texts, model_dir, read_table(spark, data_dir, "word_vectors"))
+    word_vectors = read_table(spark, data_dir, "word_vectors")
+    return predict_sentiment(texts, model_dir, word_vectors).drop("document")
 
 
 def learned_stakeholders(

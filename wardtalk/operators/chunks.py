@@ -12,6 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from wardtalk.functions.evaluation import once_per_group
 from wardtalk.functions.text import trim_white_space
 from wardtalk.operators.joins import broadcast_if_small, lookup
 from wardtalk.operators.tokens import located_sentence_tokens, sentence_tokens
@@ -62,7 +63,7 @@ def merge_runs(labelled: DataFrame, key: Sequence[str]) -> DataFrame:
     """
     run = _whole_run(key)
     merged = {"chunk": F.array_join(F.collect_list("token").over(run), " ")}
-    return _first_of_runs(labelled, key, merged).withColumn("mention", F.lower("chunk"))
+    return _runs(labelled, key, merged).withColumn("mention", F.lower("chunk"))
 
 
 def find_chunks(texts: DataFrame, lexicon: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -74,11 +75,11 @@ def find_chunk_spans(texts: DataFrame, lexicon: DataFrame, key: Sequence[str]) -
     """The chunks with ``first_char`` and ``last_char``; ``chunk`` is the text between them."""
     run = _whole_run(key)
     merged = {
-        "last_char": F.max("last_char").over(run),
+        "first_char": F.min("first_char").over(run),
         "chunk": trim_white_space(F.array_join(F.collect_list("spaced").over(run), "")),
     }
     labelled = label_tokens(located_sentence_tokens(texts), lexicon)
-    return _first_of_runs(labelled, key, merged).drop("spaced")
+    return _runs(labelled, key, merged).drop("spaced")
 
 
 def find_mentions(texts: DataFrame, lexicon: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -113,23 +114,21 @@ def bio_tags(
 
 
 def _whole_run(key: Sequence[str]) -> WindowSpec:
-    run = Window.partitionBy(*key, *_LINE, "run").orderBy("token_no")
-    return run.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return once_per_group([*key, *_LINE, "run"], "token_no", "closes")
 
 
-def _first_of_runs(
-    labelled: DataFrame, key: Sequence[str], merged: Mapping[str, Column]
-) -> DataFrame:
-    """The row of each run's first token, with ``merged`` computed over ``_whole_run``."""
-    # Along a run, token_no and the row number rise together, so their difference names the run.
-    row_no = F.row_number().over(Window.partitionBy(*key).orderBy(*_LINE, "token_no"))
-    ends = {
-        "first_token": F.min("token_no").over(_whole_run(key)),
-        "last_token": F.max("token_no").over(_whole_run(key)),
+def _runs(labelled: DataFrame, key: Sequence[str], merged: Mapping[str, Column]) -> DataFrame:
+    """The row of each run's last token, with ``merged`` computed over ``_whole_run``."""
+    token_no, line = F.col("token_no"), Window.partitionBy(*key, *_LINE).orderBy("token_no")
+    runs = {
+        "closes": ~F.lead(token_no).over(line).eqNullSafe(token_no + 1),
+        # Along a run, token_no and the row number rise together, so their difference names it.
+        "run": token_no - F.row_number().over(line),
     }
     return (
-        labelled.withColumn("run", F.col("token_no") - row_no)
-        .withColumns({**ends, **merged})
-        .where(F.col("token_no") == F.col("first_token"))
-        .drop("run", "token_no", "token", "word")
+        labelled.withColumns(runs)
+        .withColumns({"first_token": F.min(token_no).over(_whole_run(key)), **merged})
+        .where("closes")
+        .withColumnRenamed("token_no", "last_token")
+        .drop(*runs, "token", "word")
     )

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardtalk.functions.evaluation import once_per_group
 from wardtalk.functions.text import TOKEN, matches
 from wardtalk.operators.joins import broadcast_if_small, lookup
 from wardtalk.operators.tokens import sentence_rows
@@ -15,21 +16,22 @@ def find_phrases(texts: DataFrame, lexicon: DataFrame, key: Sequence[str]) -> Da
 
     Only matches that overlap compete, so each cluster of them is settled on its own.
     """
-    line, order = [*key, "sentence_no", "model_name"], ["first_token", F.desc("last_token")]
-    in_order = Window.partitionBy(*line).orderBy(*order)
+    line = [*key, "sentence_no", "model_name"]
+    in_order = Window.partitionBy(*line).orderBy("first_token", F.desc("last_token"))
     reach = F.max("last_token").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    whole_cluster = (
-        Window.partitionBy(*line, "cluster")
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    )
+    clusters = {
+        "cluster": F.count_if("opens").over(in_order),
+        "match_no": F.row_number().over(in_order),
+        "closes": F.lead("opens", default=True).over(in_order),
+    }
+    whole_cluster = once_per_group([*line, "cluster"], "match_no", "closes")
     match = F.struct("first_token", "last_token", "term", "ner_label")
     return (
         _all_matches(texts, lexicon)
         .withColumn("opens", F.col("first_token") > F.coalesce(reach, F.lit(-1)))
-        .withColumn("cluster", F.count_if("opens").over(in_order))
+        .withColumns(clusters)
         .withColumn("rivals", F.collect_list(match).over(whole_cluster))
-        .where("opens")
+        .where("closes")
         .select(*line, F.inline(_without_overlaps(F.col("rivals"))))
     )
 

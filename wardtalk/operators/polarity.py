@@ -1,12 +1,16 @@
-"""Sentiment from word polarity. A polarity lexicon has ``word`` and ``polarity``."""
+"""Sentiment from word polarity. A polarity lexicon has ``word`` and ``polarity``.
+
+A text's score is the sum of its tokens' polarities, and the sign of that is its sentiment. Columns
+other than ``text`` are carried along, and together they must identify the text.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardtalk.functions.evaluation import once
 from wardtalk.functions.labels import sentiment_of
-from wardtalk.operators.chunks import find_mentions
 from wardtalk.operators.joins import broadcast_if_small, lookup
 from wardtalk.operators.tokens import text_tokens
 
@@ -17,17 +21,10 @@ def attach_polarity(tokens: DataFrame, polarity_lexicon: DataFrame) -> DataFrame
 
 
 def score_texts(texts: DataFrame, polarity_lexicon: DataFrame) -> DataFrame:
-    """Replace ``text`` by ``positive_tokens``, ``negative_tokens``, ``score`` and ``sentiment``.
-
-    The score is the sum of the tokens' polarities, and its sign is the sentiment. The other
-    columns are carried along, and together they must identify the text.
-    """
+    """Replace ``text`` by ``positive_tokens``, ``negative_tokens``, ``score`` and ``sentiment``."""
     polarity = F.col("polarity")
-    # Of the unlisted tokens only the first goes on, to stand for a text that has no listed one.
-    is_first = F.coalesce("token_no", F.lit(0)) == 0
     return (
-        attach_polarity(text_tokens(texts), polarity_lexicon)
-        .where(polarity.isNotNull() | is_first)
+        _telling_tokens(texts, polarity_lexicon)
         .groupBy(texts.drop("text").columns)
         .agg(
             F.count_if(polarity > 0).cast("int").alias("positive_tokens"),
@@ -38,10 +35,29 @@ def score_texts(texts: DataFrame, polarity_lexicon: DataFrame) -> DataFrame:
     )
 
 
-def scored_mentions(
-    texts: DataFrame, lexicon: DataFrame, polarity_lexicon: DataFrame, key: Sequence[str]
-) -> DataFrame:
-    """``find_mentions`` with the ``score`` and ``sentiment`` of each mention's whole text."""
-    scored = score_texts(texts.withColumn("document", F.col("text")), polarity_lexicon)
-    scored = scored.withColumnRenamed("document", "text")
-    return find_mentions(scored.select(*texts.columns, "score", "sentiment"), lexicon, key)
+def score_documents(texts: DataFrame, polarity_lexicon: DataFrame) -> DataFrame:
+    """Add ``score`` and ``sentiment``, and rename ``text`` to ``document``.
+
+    Grouping by the text would copy it for every token, so it travels with its first token alone.
+    """
+    tokens = _telling_tokens(texts.withColumn("document", F.col("text")), polarity_lexicon)
+    tokens = tokens.withColumn("document", once(F.when(_is_first(), F.col("document"))))
+    carried = texts.drop("text").columns
+    scored = with_sentiment(tokens, carried).where(_is_first())
+    return scored.select(*carried, "document", "score", "sentiment")
+
+
+def with_sentiment(tokens: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Add the ``score`` and ``sentiment`` of all tokens that share a token's ``key``."""
+    score = F.coalesce(F.sum("polarity").over(Window.partitionBy(*key)), F.lit(0))
+    return tokens.withColumn("score", score).withColumn("sentiment", sentiment_of(F.col("score")))
+
+
+def _telling_tokens(texts: DataFrame, polarity_lexicon: DataFrame) -> DataFrame:
+    """The listed tokens, and each text's first one to stand for a text that has none."""
+    tokens = attach_polarity(text_tokens(texts), polarity_lexicon)
+    return tokens.where(F.col("polarity").isNotNull() | _is_first())
+
+
+def _is_first() -> Column:
+    return F.coalesce("token_no", F.lit(0)) == 0

@@ -22,9 +22,9 @@ from wardtalk.session import run_together
 from wardtalk.sources import feeds
 from wardtalk.sources.feeds import Feed
 from wardtalk.sources.formats import PIPE_CSV, POST_HEADER, Format, under_header
-from wardtalk.sources.partitions import partitions_of, replace_partitions
+from wardtalk.sources.partitions import partition_folder, partitions_of, replace_partitions
 from wardtalk.sources.quarantine import accepted, write_quarantine
-from wardtalk.sources.storage import materialize, new_folder
+from wardtalk.sources.storage import exists, materialize, new_folder
 from wardtalk.sources.tables import Days, read_table
 
 
@@ -46,14 +46,6 @@ class Collector:
         rows = materialize(self.flatten(responses, self.feed)).withColumns(
             {"window_start": window_start(day), "file_name": self.file_name(day)}
         )
-        write_csv = partial(
-            replace_partitions,
-            accepted(rows).select(*under_header(self.header), "file_name"),
-            f"{output_dir}/{self.name}",
-            ["file_name"],
-            partitions_of(rows, "file_name"),
-            self.file_format,
-        )
         write_rejects = partial(
             write_quarantine,
             rows,
@@ -61,7 +53,7 @@ class Collector:
             "response_id",
             partitions_of(rows, "batch_date"),
         )
-        run_together(spark, write_csv, write_rejects)
+        run_together(spark, partial(self._write_csv, rows, output_dir), write_rejects)
         return rows
 
     def collect(
@@ -71,6 +63,16 @@ class Collector:
         output_dir = output_dir or new_folder(spark, f"collect-{self.name}")
         return accepted(self.run(spark, data_dir, output_dir, days))
 
+    def _write_csv(self, rows: DataFrame, output_dir: str) -> None:
+        """A day without records gets a header alone, so that later jobs still find it by name."""
+        path, names = f"{output_dir}/{self.name}", list(partitions_of(rows, "file_name"))
+        records = accepted(rows).select(*under_header(self.header), "file_name")
+        replace_partitions(records, path, ["file_name"], names, self.file_format)
+        for name in names:
+            folder = partition_folder(path, ["file_name"], name)
+            if not exists(rows.sparkSession, folder):
+                self.file_format.writer(records.drop("file_name").limit(0)).save(folder)
+
 
 PEOPLE_HEADER = {
     "window_start": "date",

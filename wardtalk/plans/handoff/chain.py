@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from wardtalk.functions.text import strip_quotes
 from wardtalk.operators.chunks import MODELS, find_chunks
-from wardtalk.operators.polarity import score_texts
+from wardtalk.operators.polarity import score_documents
 from wardtalk.plans.handoff.entities import write_entities
 from wardtalk.session import run_together
 from wardtalk.sources.feeds import POSTS, flatten
@@ -76,15 +76,16 @@ class DailyChain:
         folders = {model: model for model in MODELS.values()}
         lexicon = read_table(self.spark, self.data_dir, "entity_lexicon")
         lexicon = lexicon.where(F.col("model_name").isin(*folders))
-        chunks = find_chunks(self._texts(days), lexicon, _DAY_AND_KEY)
+        texts = self._texts(days).withColumn("contents", F.col("text"))
+        chunks = find_chunks(texts, lexicon, _DAY_AND_KEY)
         header = ENTITY_HEADER | {name: name for name in KEY}
         write_entities(chunks, f"{self.folder}/entities", _partitions(days), folders, header)
 
     def score(self, days: Sequence[date]) -> None:
         lexicon = read_table(self.spark, self.data_dir, "polarity_lexicon")
-        scored = score_texts(self._texts(days), lexicon)
+        scored = score_documents(self._texts(days), lexicon)
         replace_partitions(
-            scored.select("contents", "sentiment", *KEY, "batch_date"),
+            scored.select("document", "sentiment", *KEY, "batch_date"),
             f"{self.folder}/sentiment",
             ["batch_date"],
             _partitions(days),
@@ -125,10 +126,9 @@ class DailyChain:
         posts = self._stored("posts", PIPE_CSV, POST_HEADER.values(), days).select(
             *_DAY_AND_KEY,
             F.col(POST_HEADER["handle"]).alias("handle"),
-            strip_quotes(POST_HEADER["contents"]).alias("contents"),
+            strip_quotes(POST_HEADER["contents"]).alias("text"),
         )
-        texts = spread_by_day(posts.where(F.col("contents") != ""), *_DAY_AND_KEY)
-        return texts.withColumn("text", F.col("contents"))
+        return spread_by_day(posts.where(F.col("text") != ""), *_DAY_AND_KEY)
 
     def _stored(self, name: str, layout: Format, strings: Iterable[str], days: Days) -> DataFrame:
         schema = "".join(f"{column} string, " for column in strings)

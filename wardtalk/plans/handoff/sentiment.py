@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardtalk.functions.text import strip_quotes
-from wardtalk.operators.polarity import score_texts
+from wardtalk.operators.polarity import score_documents
 from wardtalk.session import run_together
 from wardtalk.sources.formats import HEADERLESS_PIPE_CSV
 from wardtalk.sources.partitions import Partition, partitions_of, replace_partitions, spread_by_day
@@ -17,7 +17,7 @@ from wardtalk.sources.quarantine import accepted, write_quarantine
 from wardtalk.sources.storage import materialize, new_folder
 from wardtalk.sources.tables import SCHEMAS, Days, read_table, table_path
 
-# A sentiment model replaces the ``text`` of rows by ``sentiment`` and carries the rest along.
+# A sentiment model adds ``sentiment`` to rows, and renames their ``text`` to ``document``.
 SentimentModel = Callable[[DataFrame], DataFrame]
 
 REQUIRED_COLUMNS = ("contents",)
@@ -70,15 +70,14 @@ def label_records(
     A file's own ``Sentiment`` is kept apart as ``original_sentiment``, and never used.
     """
     spark, key = records.sparkSession, ("batch_date", *RECORD_KEY)
-    document = strip_quotes("contents").alias("document")
-    read = records.select(*key, document, "original_sentiment", "reason", "raw")
+    text = strip_quotes("contents").alias("text")
+    read = records.select(*key, text, "original_sentiment", "reason", "raw")
     records, days = run_together(spark, partial(materialize, read), partial(list, days))
 
     def label() -> DataFrame:
-        texts = spread_by_day(accepted(records).where(F.col("document") != ""), *key)
-        scored = model(texts.withColumn("text", F.col("document")))
+        texts = spread_by_day(accepted(records).where(F.col("text") != ""), *key)
         labelled = materialize(
-            scored.select("file_id", "batch_date", *WRITTEN_COLUMNS, "original_sentiment")
+            model(texts).select("file_id", "batch_date", *WRITTEN_COLUMNS, "original_sentiment")
         )
         rows, path = labelled.select(*WRITTEN_COLUMNS, "batch_date"), f"{output_dir}/sentiment"
         replace_partitions(rows, path, ["batch_date"], days, HEADERLESS_PIPE_CSV, rebalance=False)
@@ -92,4 +91,4 @@ def label_records(
 
 def _polarity_model(spark: SparkSession, data_dir: str, table: str) -> SentimentModel:
     lexicon = spark.read.schema(SCHEMAS["polarity_lexicon"]).parquet(table_path(data_dir, table))
-    return partial(score_texts, polarity_lexicon=lexicon)
+    return partial(score_documents, polarity_lexicon=lexicon)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardtalk.functions.days import time_slot, week_start
-from wardtalk.functions.labels import author, collection, sentiment_counts, sentiment_of
+from wardtalk.functions.labels import author, collection, sentiment_counts
 from wardtalk.operators.chunks import (
     CLINICAL,
     DRUG,
@@ -18,7 +18,7 @@ from wardtalk.operators.chunks import (
     model_terms,
 )
 from wardtalk.operators.joins import lookup
-from wardtalk.operators.polarity import attach_polarity
+from wardtalk.operators.polarity import attach_polarity, with_sentiment
 from wardtalk.operators.posts import POST_KEY, post_texts
 from wardtalk.operators.sequences import with_previous
 from wardtalk.operators.tokens import sentence_tokens
@@ -57,19 +57,13 @@ def drug_sentiment(spark: SparkSession, data_dir: str, days: Days = None) -> Dat
     tokens = sentence_tokens(post_texts(read_table(spark, data_dir, "posts", days)))
     tokens = attach_polarity(tokens, read_table(spark, data_dir, "polarity_lexicon"))
     sentence = [*POST_KEY, "sentence_no"]
-    score = F.coalesce(F.sum("polarity").over(Window.partitionBy(*sentence)), F.lit(0))
     is_drug = F.col("ner_label").isNotNull()
-    drug_tokens = (
-        label_tokens(tokens, _drug_terms(spark, data_dir), "left")
-        .where(is_drug | F.col("polarity").isNotNull())
-        .withColumn("score", score)
-        .where(is_drug)
-    )
+    tokens = label_tokens(tokens, _drug_terms(spark, data_dir), "left")
+    scored = with_sentiment(tokens.where(is_drug | F.col("polarity").isNotNull()), sentence)
     return (
-        merge_runs(drug_tokens, POST_KEY)
-        .select(*sentence, F.col("mention").alias("drug"), "score")
+        merge_runs(scored.where(is_drug), POST_KEY)
+        .select(*sentence, F.col("mention").alias("drug"), "score", "sentiment")
         .distinct()
-        .withColumn("sentiment", sentiment_of(F.col("score")))
         .groupBy("drug")
         .agg(
             F.count("*").alias("sentences"),

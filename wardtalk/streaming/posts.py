@@ -7,9 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardtalk.functions.days import time_slot
-from wardtalk.functions.text import strip_quotes
-from wardtalk.operators.chunks import drug_terms, find_chunks
-from wardtalk.operators.polarity import score_texts, scored_mentions
+from wardtalk.operators.chunks import drug_terms, find_chunks, find_mentions
+from wardtalk.operators.polarity import score_documents
 from wardtalk.operators.posts import POST_KEY, post_texts
 from wardtalk.operators.sequences import merge_intervals
 from wardtalk.sources.formats import PARQUET
@@ -48,8 +47,8 @@ class PostSentiment(PostStreamJob):
     columns = ("post_id", "batch_date", "contents")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        texts = post_texts(batch, "batch_date", strip_quotes("contents").alias("document"))
-        scored = score_texts(texts, self.lookup_table("polarity_lexicon"))
+        texts = post_texts(batch, "batch_date")
+        scored = score_documents(texts, self.lookup_table("polarity_lexicon"))
         labelled = scored.select("post_id", "batch_date", "document", "sentiment")
         append_batch(labelled, f"{self.folder}/sentiment", batch_id)
 
@@ -99,12 +98,10 @@ class NegativeAlerts(PostStreamJob):
     schema = "window_start timestamp_ntz, drug string, posts bigint, negative_posts bigint"
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        mentions = scored_mentions(
-            post_texts(batch, "posted_at"),
-            drug_terms(self.lookup_table("entity_lexicon")),
-            self.lookup_table("polarity_lexicon"),
-            POST_KEY,
-        )
+        texts = post_texts(batch, "posted_at")
+        scored = score_documents(texts, self.lookup_table("polarity_lexicon"))
+        texts = scored.select(*POST_KEY, "posted_at", "sentiment", F.col("document").alias("text"))
+        mentions = find_mentions(texts, drug_terms(self.lookup_table("entity_lexicon")), POST_KEY)
         by_post = mentions.select(
             F.window("posted_at", ALERT_WINDOW, ALERT_SLIDE)["start"].alias("window_start"),
             F.col("mention").alias("drug"),
