@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 from tests.support.odd_rows import ODD_ROWS
 from tests.support.tables import extend_tables, write_tables
-from wardtalk.session import build_session
+from wardtalk.session import build_session, session_settings
 
 
 @pytest.fixture(scope="session")
@@ -45,6 +45,13 @@ def make_tables(spark, tmp_path_factory) -> Callable[..., str]:
     return lambda **tables: write_tables(tmp_path_factory.mktemp("tables"), **tables)
 
 
+@pytest.fixture
+def many_tasks(spark) -> Iterator[None]:
+    """Keeps small shuffles spread over several tasks, as large ones are."""
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield
+
+
 @pytest.fixture
 def output_dir(tmp_path) -> str:
     return str(tmp_path / "output")

@@ -1,10 +1,11 @@
 import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 
 from tests.support.comparison import in_order, rows_of
 from tests.support.tables import frame
-from wardtalk.operators.ranking import greatest_rows, top_rows, with_shared_places
+from wardtalk.operators.ranking import greatest_rows, top_rows, with_shared_places, with_slices
 
 
 def test_the_greatest_row_keeps_its_nulls(spark):
@@ -20,7 +21,14 @@ def test_top_rows_number_ties_without_gaps(spark):
     assert rows_of(top, "day", "place", "name") == [(1, 1, "b"), (1, 2, "c"), (2, 1, "a")]
 
 
-def test_shared_places_count_the_rows_above(spark):
+def test_slices_are_even_although_one_key_holds_most_rows(spark, many_tasks):
+    rows = spark.range(24_000).withColumn("key", F.greatest(F.col("id"), F.lit(20_000)))
+    slices = [number for _, number in rows_of(with_slices(rows, ["key", "id"]), "id", "slice")]
+    assert slices == sorted(slices)
+    assert max(Counter(slices).values()) < 1.5 * 24_000 / 8
+
+
+def test_shared_places_count_the_rows_above(spark, many_tasks):
     chance = random.Random(2)
     values = [0.0, -3.5, 1e-9, 50.0, 50.0001, 50.0002, 1e12, *[chance.random() for _ in range(50)]]
     rows = [(number, number % 3, chance.choice(values)) for number in range(600)]

@@ -1,20 +1,17 @@
 import random
 from datetime import timedelta
 
-from pyspark.sql import functions as F
-
 from tests.support.comparison import rows_of
 from tests.support.tables import MONDAY, at, frame
 from wardtalk.operators.sequences import join_as_of, merge_intervals, with_previous
 
 
-def test_previous_values_carry_across_the_slices_of_a_busy_key(spark):
+def test_previous_values_carry_across_the_slices_of_a_busy_key(spark, many_tasks):
     chance = random.Random(3)
     rows = [(time, chance.choice("aaaabc"), chance.randrange(5)) for time in range(0, 3000, 3)]
-    slices = [F.floor(F.col("time") / 20), F.floor(F.col("time") / 400)]
 
     events = frame(spark, "time int, key string, value int", rows)
-    found = with_previous(events, "key", ["time"], "value", slices)
+    found = with_previous(events, "key", ["time"], "value")
 
     expected, last = [], {}
     for time, key, value in rows:

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tests.support.comparison import rows_of
 from tests.support.tables import MONDAY, at, frame
-from wardtalk.session import session_settings
 from wardtalk.sources.arrivals import arrival_periods
 from wardtalk.sources.formats import PARQUET
 from wardtalk.sources.partitions import partition_folder, replace_partitions, spread_by_day
@@ -30,11 +29,10 @@ def test_folders_are_named_as_spark_names_them(spark, output_dir):
     assert all(Path(partition_folder(output_dir, ["part"], (value,))).is_dir() for value in values)
 
 
-def test_a_busy_day_is_spread_over_several_tasks(spark):
+def test_a_busy_day_is_spread_over_several_tasks(spark, many_tasks):
     day = F.when(F.col("id") % 3 == 0, 7).otherwise(F.col("id") % 28)
     spread = spread_by_day(spark.range(24_000).withColumn("day", day), "day", "id")
-    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        placed = rows_of(spread.select(F.spark_partition_id(), "day"))
+    placed = rows_of(spread.select(F.spark_partition_id(), "day"))
 
     rows_per_task = Counter(task for task, _ in placed)
     assert max(rows_per_task.values()) < 1.3 * 24_000 / 8

@@ -6,9 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardtalk.operators.joins import lookup
-
-# Values within a thousandth of each other share a band, whatever their magnitude.
-_BANDS_PER_LOG_UNIT = 1000
+from wardtalk.sources.storage import materialize
 
 
 def greatest_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -29,25 +27,30 @@ def top_rows(
     return rows.withColumn("place", place).where(F.col("place") <= count)
 
 
+def with_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add ``slice``, which rises with ``order`` and cuts the rows into parts of about equal size.
+
+    The cuts come from a sample, so they follow the data however it is skewed, and differ from one
+    evaluation to the next. ``rows`` is read twice.
+    """
+    return rows.repartitionByRange(*order).withColumn("slice", F.spark_partition_id())
+
+
 def with_shared_places(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     """Add ``place``: 1 plus the number of the group's rows with a greater ``value``.
 
-    Rows are counted by value, and values by band. A place is then the rows of the higher bands
-    plus those of the higher values in the same band. ``rows`` is read more than once.
+    Rows are counted by value, and values are cut into slices. A place is then the rows of the
+    higher slices plus those of the higher values in the same one. ``rows`` is read more than once.
     """
-    size = F.floor(F.log1p(F.least(F.abs(value), F.lit(1e300))) * _BANDS_PER_LOG_UNIT)
-    by_value = (
-        rows.groupBy(*group, value)
-        .agg(F.count("*").alias("rows"))
-        .withColumn("band", F.when(F.col(value) < 0, -size).otherwise(size))
-    )
-    by_band = (
-        by_value.groupBy(*group, "band")
+    counts = rows.groupBy(*group, value).agg(F.count("*").alias("rows"))
+    by_value = materialize(with_slices(counts, [*group, value]))
+    by_slice = (
+        by_value.groupBy(*group, "slice")
         .agg(F.sum("rows").alias("rows"))
-        .select(*group, "band", _rows_above(group, "band").alias("in_higher_bands"))
+        .select(*group, "slice", _rows_above(group, "slice").alias("in_higher_slices"))
     )
-    place = 1 + F.col("in_higher_bands") + _rows_above([*group, "band"], value)
-    places = by_value.join(by_band, [*group, "band"]).select(*group, value, place.alias("place"))
+    place = 1 + F.col("in_higher_slices") + _rows_above([*group, "slice"], value)
+    places = by_value.join(by_slice, [*group, "slice"]).select(*group, value, place.alias("place"))
     return lookup(rows, places, [*group, value])
 
 

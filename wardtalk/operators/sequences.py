@@ -3,35 +3,30 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardtalk.operators.joins import lookup
+from wardtalk.operators.ranking import with_slices
 
 
-def with_previous(
-    rows: DataFrame, key: str, order: Sequence[str], value: str, slices: Sequence[Column]
-) -> DataFrame:
+def with_previous(rows: DataFrame, key: str, order: Sequence[str], value: str) -> DataFrame:
     """Add ``previous``: the non-null ``value`` of the key's row before this one, like ``lag``.
 
-    Each of ``slices`` cuts a key's ordered rows into consecutive stretches, the finest first. Rows
-    inside a stretch find their predecessor there. Only a stretch's first and last row meet those
-    of the other stretches, at the next level.
+    A key's ordered rows are cut into slices, and most find their predecessor in their own. Only
+    the first and last row of each slice meet those of the others. ``rows`` is read twice.
     """
-    no_value = F.lit(None).cast(rows.schema[value].dataType)
-    rows = rows.withColumns({"previous": no_value, "is_edge": F.lit(True)})
-    for stretch in [*slices, F.lit(0)]:
-        # A row that is done gets a window of its own.
-        apart = F.when(~F.col("is_edge"), F.struct(*order))
-        window = Window.partitionBy(key, stretch, apart).orderBy(*order)
-        before, after = F.lag(value).over(window), F.lead(value).over(window)
-        rows = rows.withColumns(
-            {
-                "previous": F.coalesce("previous", before),
-                "is_edge": F.col("is_edge") & (before.isNull() | after.isNull()),
-            }
-        )
-    return rows.drop("is_edge")
+    in_slice = Window.partitionBy(key, "slice").orderBy(*order)
+    before, after = F.lag(value).over(in_slice), F.lead(value).over(in_slice)
+    # A row that is done gets a window of its own.
+    apart = F.when(before.isNotNull() & after.isNotNull(), F.struct(*order))
+    across_slices = Window.partitionBy(key, "apart").orderBy(*order)
+    return (
+        with_slices(rows, [key, *order])
+        .withColumns({"previous": before, "apart": apart})
+        .withColumn("previous", F.coalesce("previous", F.lag(value).over(across_slices)))
+        .drop("slice", "apart")
+    )
 
 
 def merge_intervals(

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardtalk.functions.days import time_slot, week_start
+from wardtalk.functions.days import week_start
 from wardtalk.functions.labels import author, collection, sentiment_counts
 from wardtalk.operators.chunks import (
     CLINICAL,
@@ -157,17 +157,15 @@ def drug_switches(spark: SparkSession, data_dir: str) -> DataFrame:
     posts = read_table(spark, data_dir, "posts")
     posts = posts.where((F.col("handle") != "") & F.col("posted_at").isNotNull())
     texts = post_texts(posts, author(), "posted_at")
-    single_drug = (
+    single_drug = materialize(
         find_chunks(texts, _drug_terms(spark, data_dir), POST_KEY)
         .groupBy(*POST_KEY, "author", "posted_at")
         .agg(F.min("mention").alias("drug"), F.max("mention").alias("last_drug"))
         .where(F.col("drug") == F.col("last_drug"))
         .drop("last_drug")
     )
-    # A busy author's time line is cut into hours, and a busy instant into ranges of post ids.
-    slices = [F.struct("posted_at", F.shiftright("post_id", 16)), time_slot("posted_at", 60)]
     return (
-        with_previous(single_drug, "author", ["posted_at", "post_id"], "drug", slices)
+        with_previous(single_drug, "author", ["posted_at", "post_id"], "drug")
         .where(F.col("previous") != F.col("drug"))
         .groupBy(F.col("previous").alias("from_drug"), F.col("drug").alias("to_drug"))
         .agg(F.count("*").alias("switches"), F.count_distinct("author").alias("authors"))

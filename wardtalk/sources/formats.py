@@ -5,6 +5,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wardtalk.sources.storage import exists
 from wardtalk.sources.tables import empty_table
@@ -36,11 +37,10 @@ class Format:
 
     def read(self, spark: SparkSession, path: str, schema: str) -> DataFrame:
         """Read a job's output against a declared schema. Output never written has no rows."""
-        empty = empty_table(spark, schema)
         if not exists(spark, path):
-            return empty
+            return empty_table(spark, schema)
         reader = spark.read.format(self.source).options(**self.options).schema(schema)
-        return reader.load(path).select(empty.columns)
+        return reader.load(path).select(StructType.fromDDL(schema).names)
 
 
 def _csv(separator: str, header: bool) -> Format:
