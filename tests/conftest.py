@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 from tests.support.odd_rows import ODD_ROWS
 from tests.support.tables import extend_tables, write_tables
-from wardtalk.session import build_session, session_settings
+from wardtalk.session import build_session
 
 
 @pytest.fixture(scope="session")
@@ -46,10 +46,23 @@ def make_tables(spark, tmp_path_factory) -> Callable[..., str]:
 
 
 @pytest.fixture
-def many_tasks(spark) -> Iterator[None]:
+def configure(spark) -> Iterator[Callable[[str, object], None]]:
+    """Changes settings that the session leaves at their default, until the test ends."""
+    changed = []
+
+    def change(name: str, value: object) -> None:
+        changed.append(name)
+        spark.conf.set(name, value)
+
+    yield change
+    for name in changed:
+        spark.conf.unset(name)
+
+
+@pytest.fixture
+def many_tasks(configure) -> None:
     """Keeps small shuffles spread over several tasks, as large ones are."""
-    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        yield
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
 
 
 @pytest.fixture

@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support.comparison import rows_of
 from tests.support.tables import frame
@@ -13,3 +14,16 @@ def test_a_lookup_gives_the_rows_of_a_plain_join(spark, how):
     table = frame(spark, "one string, two string, n int", [(*key, 1) for key in keys])
     on = ["one", "two"]
     assert rows_of(lookup(rows, table, on, how)) == rows_of(rows.join(table, on, how))
+
+
+def test_a_hot_key_is_split_even_against_a_table_grouped_by_it(spark, configure, capsys):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    rows = spark.range(0, 50_000, 1, 8).withColumn("key", F.least(F.col("id"), F.lit(1000)))
+
+    joined = lookup(rows, rows.groupBy("key").count(), "key")
+
+    assert joined.toArrow().num_rows == 50_000
+    joined.explain()
+    assert "skew=true" in capsys.readouterr().out

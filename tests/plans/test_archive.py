@@ -79,3 +79,15 @@ def test_a_release_that_adds_removes_and_relabels_terms_equals_a_full_run(spark,
         (2, "FREQUENCY", "daily", 1, 0),
         (3, "PROBLEM", "rash", 1, 0),
     ]
+
+
+def test_skipped_releases_are_caught_up_with(spark, make_tables, output_dir):
+    terms = ["itch", "rash", "cough", "fever"]
+    releases = [entry("clinical", term, "PROBLEM", number) for number, term in enumerate(terms)]
+
+    def retag_with(lexicon):
+        data_dir = make_tables(posts=map(post, range(4), terms), entity_lexicon=lexicon)
+        return rows_of(retag.retag_after_lexicon_release(spark, data_dir, output_dir), "mention")
+
+    assert retag_with(releases[:2]) == [("rash",)]
+    assert retag_with(releases) == [("cough",), ("fever",)]

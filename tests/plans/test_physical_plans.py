@@ -9,17 +9,17 @@ from tests.support.tables import MONDAY, TUESDAY
 from wardtalk.operators.joins import BROADCAST_LIMIT_SETTING
 from wardtalk.plans.archive import annotation, selection, sql
 from wardtalk.plans.reports import drugs
-from wardtalk.session import session_settings
 from wardtalk.sources import feeds
 from wardtalk.sources.quarantine import accepted
 from wardtalk.sources.tables import read_table
 
 
 @pytest.fixture
-def plan_of(spark, capsys):
+def plan_of(configure, capsys):
+    configure("spark.sql.maxMetadataStringLength", 1000)
+
     def explain(rows):
-        with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-            rows.explain()
+        rows.explain()
         return capsys.readouterr().out
 
     return explain
@@ -45,12 +45,12 @@ def test_posts_are_read_and_shuffled_once_and_stay_in_the_jvm(spark, sample_dir,
     assert not re.search("SortMergeJoin|NestedLoop|Cartesian|Python|Arrow", plan)
 
 
-def test_a_lexicon_over_the_limit_is_not_broadcast(spark, sample_dir, plan_of):
-    limits = {BROADCAST_LIMIT_SETTING: "100", "spark.sql.autoBroadcastJoinThreshold": "100"}
-    with session_settings(spark, limits):
-        chunks = annotation.entity_chunks(spark, sample_dir)
-        assert "Broadcast" not in plan_of(chunks)
-        assert_matches_sql(chunks, sample_dir, sql.ENTITY_CHUNKS)
+def test_a_lexicon_over_the_limit_is_not_broadcast(spark, sample_dir, configure, plan_of):
+    configure(BROADCAST_LIMIT_SETTING, 100)
+    configure("spark.sql.autoBroadcastJoinThreshold", 100)
+    chunks = annotation.entity_chunks(spark, sample_dir)
+    assert "Broadcast" not in plan_of(chunks)
+    assert_matches_sql(chunks, sample_dir, sql.ENTITY_CHUNKS)
 
 
 def test_the_daily_request_is_pushed_into_the_scan(spark, sample_dir, plan_of):

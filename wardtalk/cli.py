@@ -131,7 +131,7 @@ def _add_stream_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--data-dir", required=True, help="the folder with the lexicons")
     command.add_argument("--inbox", required=True, help="the folder in which Parquet files land")
     command.add_argument("--output-dir", required=True)
-    command.add_argument("--every", help="poll at an interval like '1 minute'; else end when done")
+    command.add_argument("--every", help="poll at an interval like '1 hour'; else end when done")
     command.add_argument("--files-per-batch", type=int)
     command.set_defaults(run=_run_stream)
 

@@ -8,8 +8,10 @@ logger = logging.getLogger(__name__)
 
 
 def report_scores(scores: DataFrame, model_dir: str) -> DataFrame:
-    """Store scores as JSON in the model's ``held_out`` folder, and return them from there."""
+    """Log one row of scores for each model, and store them as JSON in ``held_out``."""
     path = f"{model_dir}/held_out"
     scores.write.mode("overwrite").json(path)
-    logger.info("Held-out scores are in %s", path)
-    return scores.sparkSession.read.schema(scores.schema).json(path)
+    stored = scores.sparkSession.read.schema(scores.schema).json(path)
+    for row in stored.collect():
+        logger.info("Held-out scores of %s: %s", model_dir, row.asDict())
+    return stored

@@ -7,21 +7,20 @@ A tagger classifies each token, seen with its neighbours, as ``B-<entity>``, ``I
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.ml.classification import (
-    LogisticRegression,
-    LogisticRegressionModel,
-    MultilayerPerceptronClassificationModel,
-    MultilayerPerceptronClassifier,
-)
-from pyspark.ml.feature import HashingTF, VectorAssembler, VectorSizeHint
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardtalk.functions.evaluation import once
 from wardtalk.functions.text import trim_white_space
 from wardtalk.learning.classifier import Architecture, Classifier
 from wardtalk.learning.reporting import report_scores
+from wardtalk.learning.token_models import (
+    CONTEXT,
+    TOKEN_ARCHITECTURES,
+    TOKEN_NETWORK,
+    TOKEN_REGRESSION,
+    tokens_in_context,
+)
 from wardtalk.operators.annotations import (
     ANNOTATION_KEY,
     annotation_texts,
@@ -30,84 +29,12 @@ from wardtalk.operators.annotations import (
     span_scores,
 )
 from wardtalk.operators.chunks import model_names
-from wardtalk.operators.embeddings import DIMENSIONS, attach_vectors, or_zeros
 from wardtalk.operators.joins import lookup, union_all
-from wardtalk.operators.tokens import located_text_tokens
 from wardtalk.session import run_together
 from wardtalk.sources.storage import materialize, new_folder
 from wardtalk.sources.tables import read_table
 
 OUTSIDE = "O"
-HASHED_FEATURES = 2**13
-HIDDEN_UNITS = 32
-# A token's shape is which of these it starts with: a capital, a letter, a number.
-SHAPES = (r"\A\p{Lu}", r"\A\p{L}", r"\A\p{N}")
-_NEIGHBOURS = {"previous": -1, "next": 1}
-# All that a tagger sees of a token.
-_CONTEXT = ("token", "word", *_NEIGHBOURS)
-
-
-def tokens_in_context(texts: DataFrame, key: Sequence[str]) -> DataFrame:
-    """``located_text_tokens`` with the ``previous`` and the ``next`` word."""
-    in_order = Window.partitionBy(*key).orderBy("token_no")
-    context = {name: F.lead("word", step, "").over(in_order) for name, step in _NEIGHBOURS.items()}
-    return located_text_tokens(texts).withColumns(context)
-
-
-def _shape(token: str) -> Column:
-    return F.array(*[F.col(token).rlike(shape).cast("float") for shape in SHAPES])
-
-
-def _hashed_context(tokens: DataFrame, word_vectors: DataFrame) -> DataFrame:
-    """The word, its ending, its neighbours and its pairs with them; and its vector and shape."""
-    clues = {
-        "word": ["word"],
-        "ending": [F.right("word", F.lit(3))],
-        "previous": ["previous"],
-        "next": ["next"],
-        "previous_ending": [F.right("previous", F.lit(3))],
-        "next_ending": [F.right("next", F.lit(3))],
-        "with_previous": ["previous", "word"],
-        "with_next": ["word", "next"],
-    }
-    terms = F.array(*[F.concat_ws(" ", F.lit(name), *parts) for name, parts in clues.items()])
-    dense = array_to_vector(F.concat(or_zeros("embedding"), _shape("token")))
-    rows = attach_vectors(tokens, word_vectors).withColumns({"terms": terms, "dense": dense})
-    for stage in (
-        HashingTF(numFeatures=HASHED_FEATURES, inputCol="terms", outputCol="hashed"),
-        VectorSizeHint(inputCol="dense", size=DIMENSIONS + len(SHAPES), handleInvalid="optimistic"),
-        VectorAssembler(inputCols=["hashed", "dense"], outputCol="features"),
-    ):
-        rows = stage.transform(rows)
-    return rows
-
-
-def _context_vectors(tokens: DataFrame, word_vectors: DataFrame) -> DataFrame:
-    """The vectors and shapes of the token and of its two neighbours, side by side."""
-    parts = [_shape(column) for column in ("token", *_NEIGHBOURS)]
-    for column in ("word", *_NEIGHBOURS):
-        tokens = attach_vectors(tokens, word_vectors, word=column, embedding=f"{column}_embedding")
-        parts.append(or_zeros(f"{column}_embedding"))
-    return tokens.withColumn("features", array_to_vector(F.concat(*parts)))
-
-
-TOKEN_REGRESSION = Architecture(
-    "token_regression",
-    _hashed_context,
-    lambda _: LogisticRegression(
-        maxIter=30, regParam=3e-5, standardization=False, weightCol="weight"
-    ),
-    LogisticRegressionModel,
-)
-TOKEN_NETWORK = Architecture(
-    "token_network",
-    _context_vectors,
-    lambda tags: MultilayerPerceptronClassifier(
-        layers=[3 * (DIMENSIONS + len(SHAPES)), HIDDEN_UNITS, tags], maxIter=80, seed=0
-    ),
-    MultilayerPerceptronClassificationModel,
-)
-TOKEN_ARCHITECTURES = (TOKEN_REGRESSION, TOKEN_NETWORK)
 
 
 def train_taggers(
@@ -148,12 +75,12 @@ def predict_chunks(
     spark = texts.sparkSession
     own_model = [column for column in texts.columns if column == "model_name"]
     tokens = materialize(tokens_in_context(texts.select(*key, *own_model, "text"), key))
-    contexts = materialize(tokens.select(*own_model, *_CONTEXT).distinct())
+    contexts = materialize(tokens.select(*own_model, *CONTEXT).distinct())
 
     def tagged(model_name: str) -> DataFrame:
         tagger = Classifier.load(spark, f"{model_dir}/{model_name}", TOKEN_ARCHITECTURES)
         chosen = contexts.where(F.col("model_name") == model_name) if own_model else contexts
-        tags = tagger.predict(chosen, word_vectors).select(*_CONTEXT, once("label").alias("label"))
+        tags = tagger.predict(chosen, word_vectors).select(*CONTEXT, once("label").alias("label"))
         return tags.where(F.col("label") != OUTSIDE).withColumn("model_name", F.lit(model_name))
 
     none = contexts.limit(0).withColumns({"label": F.lit(OUTSIDE), "model_name": F.lit("")})
@@ -212,7 +139,7 @@ def _fit_taggers(
     # outvotes the spans that were missed or mislabelled.
     examples = materialize(
         _gold_tags(checked(annotated).where(F.col("fold") == "train"))
-        .groupBy("model_name", *_CONTEXT)
+        .groupBy("model_name", *CONTEXT)
         .agg(F.mode("label", deterministic=True).alias("label"), F.count("*").alias("weight"))
     )
 

@@ -3,75 +3,24 @@
 The archive's last seven days are held out of training. Accuracy on them is stored with the model.
 """
 
-from functools import partial
-
-from pyspark.ml.classification import (
-    LogisticRegression,
-    LogisticRegressionModel,
-    MultilayerPerceptronClassificationModel,
-    MultilayerPerceptronClassifier,
-    NaiveBayes,
-    NaiveBayesModel,
-)
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardtalk.functions.labels import CATEGORY_SEPARATOR, hand_label
-from wardtalk.functions.text import TOKEN, empty_to_null, matches
+from wardtalk.functions.text import empty_to_null
 from wardtalk.learning.classifier import Architecture, Classifier
 from wardtalk.learning.reporting import report_scores
-from wardtalk.operators.embeddings import DIMENSIONS, encode_texts, or_zeros
+from wardtalk.learning.text_models import (
+    TERM_BAYES,
+    TERM_REGRESSION,
+    TEXT_ARCHITECTURES,
+    TEXT_NETWORK,
+)
 from wardtalk.operators.posts import post_texts
 from wardtalk.sources.storage import new_folder
 from wardtalk.sources.tables import day_range, read_table
 
 HELD_OUT_DAYS = 7
-HASHED_FEATURES = 2**15
-HIDDEN_UNITS = 16
-
-
-def _hashed_terms(texts: DataFrame, word_vectors: DataFrame, with_pairs: bool) -> DataFrame:
-    """Which tokens a text has. Pairs of tokens double the work, but let a model learn negation."""
-    texts = texts.withColumn("terms", matches(F.lower("text"), TOKEN))
-    if with_pairs:
-        following = F.slice("terms", 2, F.size("terms"))
-        pairs = F.zip_with("terms", following, lambda one, other: F.concat_ws(" ", one, other))
-        texts = texts.withColumn("terms", F.concat("terms", pairs))
-    hashing = HashingTF(numFeatures=HASHED_FEATURES, binary=True)
-    return hashing.setParams(inputCol="terms", outputCol="features").transform(texts)
-
-
-def _text_vector(texts: DataFrame, word_vectors: DataFrame) -> DataFrame:
-    """The mean word vector, scaled up with length so that it doesn't fade in long texts."""
-    encoded = encode_texts(texts.withColumn("kept_text", F.col("text")), word_vectors)
-    scaled = F.transform(or_zeros("embedding"), lambda value: value * F.sqrt("known_tokens"))
-    return encoded.withColumns({"text": F.col("kept_text"), "features": array_to_vector(scaled)})
-
-
-TERM_REGRESSION = Architecture(
-    "term_regression",
-    partial(_hashed_terms, with_pairs=True),
-    lambda _: LogisticRegression(maxIter=25, regParam=3e-4, standardization=False),
-    LogisticRegressionModel,
-)
-# Fitted in a single pass, which suits a label that most of the archive has.
-TERM_BAYES = Architecture(
-    "term_bayes",
-    partial(_hashed_terms, with_pairs=False),
-    lambda _: NaiveBayes(smoothing=0.3),
-    NaiveBayesModel,
-)
-TEXT_NETWORK = Architecture(
-    "text_network",
-    _text_vector,
-    lambda labels: MultilayerPerceptronClassifier(
-        layers=[DIMENSIONS, HIDDEN_UNITS, labels], maxIter=60, seed=0
-    ),
-    MultilayerPerceptronClassificationModel,
-)
-TEXT_ARCHITECTURES = (TERM_REGRESSION, TERM_BAYES, TEXT_NETWORK)
 
 
 def train_sentiment(

@@ -5,6 +5,7 @@ in ``backfill/ledger``, which is written after its chunks. A restart skips the f
 replaces whatever a stopped run left of the others.
 """
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,8 @@ from wardtalk.sources.partitions import partitions_of, replace_partitions, sprea
 from wardtalk.sources.storage import new_folder
 from wardtalk.sources.tables import Days, on_days, read_table
 
+logger = logging.getLogger(__name__)
+
 CHUNK_SCHEMA = (
     "post_id bigint, sentence_no int, first_token int, chunk string, ner_label string, "
     "batch_date date, model_name string"
@@ -57,6 +60,7 @@ def backfill_entities(
     pending = [day for (day,) in partitions_of(archive, "batch_date") if (day,) not in finished]
     for start in range(0, len(pending), days_per_step):
         step = [date.fromisoformat(day) for day in pending[start : start + days_per_step]]
+        logger.info("Backfilling from %s; %d days are left", step[0], len(pending) - start)
         posts = on_days(archive, step)
         owned = [(str(day), model) for day in step for model in models]
         found = stored_chunks(posts, lexicon)

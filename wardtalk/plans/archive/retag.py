@@ -8,10 +8,11 @@ from wardtalk.operators.chunks import find_chunks
 from wardtalk.operators.joins import broadcast_if_small, lookup
 from wardtalk.operators.posts import POST_KEY, post_texts
 from wardtalk.operators.tokens import text_tokens
+from wardtalk.sources.formats import PARQUET
 from wardtalk.sources.partitions import partitions_of
-from wardtalk.sources.storage import materialize, new_folder
+from wardtalk.sources.storage import exists, materialize, new_folder
 from wardtalk.sources.stored_table import StoredTable
-from wardtalk.sources.tables import read_table
+from wardtalk.sources.tables import SCHEMAS, read_table
 
 _MENTION = ("post_id", "model_name", "ner_label", "mention")
 _ENTRY = ("model_name", "term", "entity")
@@ -52,20 +53,28 @@ def apply_release(
 def retag_after_lexicon_release(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Apply the lexicon's latest release to the stored chunks, and report what it changed.
+    """Bring the stored chunks up to the current lexicon, and report what that changed.
 
-    Days that aren't stored yet are first tagged with the entries of the earlier releases.
+    A copy of the lexicon that the chunks were made with lies beside them, so releases may be
+    skipped. On a first run that is the lexicon before its latest release. Days that aren't stored
+    yet are tagged with it first, so that the report covers them too.
     """
     table = chunk_table(spark, output_dir or new_folder(spark, "retag"))
     posts = read_table(spark, data_dir, "posts")
     lexicon = read_table(spark, data_dir, "entity_lexicon")
-    latest_release = lexicon.agg(F.max("added_in")).first()[0]
-    old_lexicon = lexicon.where(F.col("added_in") < F.lit(latest_release))
+    copy_path = f"{table.path}_lexicon"
+    if exists(spark, copy_path):
+        old_lexicon = PARQUET.read(spark, copy_path, SCHEMAS["entity_lexicon"])
+    else:
+        latest_release = lexicon.agg(F.max("added_in")).first()[0]
+        old_lexicon = lexicon.where(F.col("added_in") < F.lit(latest_release))
 
     table.recover()
     stored_days = [day for (day,) in partitions_of(table.read(), "batch_date")]
     tag_posts(table, posts.where(~F.col("batch_date").isin(stored_days)), old_lexicon)
-    return apply_release(table, posts, old_lexicon, lexicon)
+    changes = apply_release(table, posts, old_lexicon, lexicon)
+    PARQUET.writer(lexicon).save(copy_path)
+    return changes
 
 
 def _chunks(posts: DataFrame, lexicon: DataFrame) -> DataFrame:

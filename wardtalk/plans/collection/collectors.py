@@ -22,7 +22,12 @@ from wardtalk.session import run_together
 from wardtalk.sources import feeds
 from wardtalk.sources.feeds import Feed
 from wardtalk.sources.formats import PIPE_CSV, POST_HEADER, Format, under_header
-from wardtalk.sources.partitions import partition_folder, partitions_of, replace_partitions
+from wardtalk.sources.partitions import (
+    partition_folder,
+    partitions_of,
+    replace_partitions,
+    spread_by_day,
+)
 from wardtalk.sources.quarantine import accepted, write_quarantine
 from wardtalk.sources.storage import exists, materialize, new_folder
 from wardtalk.sources.tables import Days, read_table
@@ -42,6 +47,7 @@ class Collector:
     def run(self, spark: SparkSession, data_dir: str, output_dir: str, days: Days) -> DataFrame:
         """Write the CSV output and the quarantine. Returns all rows, accepted or not."""
         responses = read_table(spark, data_dir, self.feed.table, days)
+        responses = spread_by_day(responses, "batch_date", "response_id")
         day = F.col("batch_date")
         rows = materialize(self.flatten(responses, self.feed)).withColumns(
             {"window_start": window_start(day), "file_name": self.file_name(day)}
@@ -67,7 +73,7 @@ class Collector:
         """A day without records gets a header alone, so that later jobs still find it by name."""
         path, names = f"{output_dir}/{self.name}", list(partitions_of(rows, "file_name"))
         records = accepted(rows).select(*under_header(self.header), "file_name")
-        replace_partitions(records, path, ["file_name"], names, self.file_format)
+        replace_partitions(records, path, ["file_name"], names, self.file_format, rebalance=False)
         for name in names:
             folder = partition_folder(path, ["file_name"], name)
             if not exists(rows.sparkSession, folder):

@@ -7,6 +7,7 @@ whose responses or lexicon have changed since.
 """
 
 import json
+import logging
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date
 from functools import partial
@@ -33,6 +34,8 @@ from wardtalk.sources.quarantine import accepted, write_quarantine
 from wardtalk.sources.storage import exists, materialize, new_folder, read_note, write_note
 from wardtalk.sources.tables import Days, on_days, read_table
 
+logger = logging.getLogger(__name__)
+
 KEY = ("response_id", "record_no")
 _DAY_AND_KEY = ("batch_date", *KEY)
 
@@ -48,7 +51,8 @@ class DailyChain:
     def run(self, days: Days = None) -> None:
         """Bring every stage up to date for the days."""
         by_day = read_table(self.spark, self.data_dir, POSTS.table, days).groupBy("batch_date")
-        inputs = {str(day): ids for day, ids in by_day.agg(_fingerprint("response_id")).collect()}
+        pulls = by_day.agg(_fingerprint("response_id", "fetched_at"))
+        inputs = {str(day): ids for day, ids in pulls.collect()}
 
         def annotate(stage: Callable[[Sequence[date]], None], lexicon_table: str) -> None:
             lexicon = read_table(self.spark, self.data_dir, lexicon_table)
@@ -63,13 +67,14 @@ class DailyChain:
         )
 
     def collect(self, days: Sequence[date]) -> None:
-        rows = materialize(flatten(read_table(self.spark, self.data_dir, POSTS.table, days), POSTS))
+        responses = read_table(self.spark, self.data_dir, POSTS.table, days)
+        rows = materialize(flatten(spread_by_day(responses, "batch_date", "response_id"), POSTS))
         posts = accepted(rows).select(*under_header(POST_HEADER), *KEY, "batch_date")
-        path, owned = f"{self.folder}/posts", _partitions(days)
+        quarantine = f"{self.folder}/quarantine"
         run_together(
             self.spark,
-            lambda: replace_partitions(posts, path, ["batch_date"], owned, PIPE_CSV),
-            lambda: write_quarantine(rows, f"{self.folder}/quarantine", "response_id", owned),
+            lambda: self._store(posts, "posts", PIPE_CSV, days),
+            lambda: write_quarantine(rows, quarantine, "response_id", _partitions(days)),
         )
 
     def extract(self, days: Sequence[date]) -> None:
@@ -84,14 +89,8 @@ class DailyChain:
     def score(self, days: Sequence[date]) -> None:
         lexicon = read_table(self.spark, self.data_dir, "polarity_lexicon")
         scored = score_documents(self._texts(days), lexicon)
-        replace_partitions(
-            scored.select("document", "sentiment", *KEY, "batch_date"),
-            f"{self.folder}/sentiment",
-            ["batch_date"],
-            _partitions(days),
-            HEADERLESS_PIPE_CSV,
-            rebalance=False,
-        )
+        rows = scored.select("document", "sentiment", *KEY, "batch_date")
+        self._store(rows, "sentiment", HEADERLESS_PIPE_CSV, days)
 
     def summary(self, days: Days = None) -> DataFrame:
         """Each post's chunk counts and sentiment, from the stored outputs."""
@@ -109,6 +108,7 @@ class DailyChain:
         note = f"{self.folder}/_finished/{stage.__name__}.json"
         finished = self._finished_days(note)
         pending = {day: current for day, current in inputs.items() if finished.get(day) != current}
+        logger.info("Stage %s has %d of %d days to do", stage.__name__, len(pending), len(inputs))
         if pending:
             # While a day is being replaced, it is finished with neither input.
             write_note(self.spark, note, json.dumps(finished | dict.fromkeys(pending)))
@@ -130,6 +130,10 @@ class DailyChain:
         )
         return spread_by_day(posts.where(F.col("text") != ""), *_DAY_AND_KEY)
 
+    def _store(self, rows: DataFrame, name: str, layout: Format, days: Sequence[date]) -> None:
+        path = f"{self.folder}/{name}"
+        replace_partitions(rows, path, ["batch_date"], _partitions(days), layout, rebalance=False)
+
     def _stored(self, name: str, layout: Format, strings: Iterable[str], days: Days) -> DataFrame:
         schema = "".join(f"{column} string, " for column in strings)
         schema += "response_id bigint, record_no int, batch_date date"

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardtalk.functions.text import one_edit_keys
+from wardtalk.functions.text import WORD, lower_matches, one_edit_keys
 from wardtalk.operators.annotations import (
     ANNOTATION_KEY,
     annotation_texts,
@@ -74,8 +74,8 @@ def lexicon_candidates(
     lexicon = read_table(spark, data_dir, "entity_lexicon")
     vectors = read_table(spark, data_dir, "word_vectors").where(has_direction("embedding"))
     counts = (
-        word_rows(post_texts(read_table(spark, data_dir, "posts")))
-        .distinct()
+        post_texts(read_table(spark, data_dir, "posts"))
+        .select(F.explode(F.array_distinct(lower_matches("text", WORD))).alias("word"))
         .groupBy("word")
         .agg(F.count("*").alias("posts"))
     )

@@ -1,13 +1,17 @@
 """Replacing some partitions of an output, so that a rerun leaves nothing of the run before."""
 
+import logging
 import re
 from collections.abc import Iterable, Iterator, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardtalk.sources.formats import PARQUET, Format
 from wardtalk.sources.storage import exists, list_names
+from wardtalk.sources.tables import empty_table
+
+logger = logging.getLogger(__name__)
 
 Partition = tuple[str, ...]
 
@@ -21,10 +25,21 @@ def partitions_of(rows: DataFrame, *columns: str) -> Iterator[Partition]:
     yield from sorted(map(tuple, values.collect()))
 
 
+def read_partitions(
+    spark: SparkSession, path: str, schema: str, column: str, values: Iterable[str]
+) -> DataFrame:
+    """Some partitions of a Parquet table, without listing the files of all the others."""
+    folders = [partition_folder(path, [column], (value,)) for value in values]
+    folders = [folder for folder in folders if exists(spark, folder)]
+    if not folders:
+        return empty_table(spark, schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(*folders)
+
+
 def spread_by_day(rows: DataFrame, day: str, *key: str) -> DataFrame:
     """Share rows out evenly among tasks that each hold few days. A busy day gets many tasks.
 
-    This is for texts that grow many times over before they are written. Windows and groups on
+    A job does this before it parses or tags, while its rows are still few. Windows and groups on
     ``day`` and ``key`` then need no shuffle, and nor does a write by day.
     """
     return rows.repartitionByRange(day, *key)
@@ -52,11 +67,13 @@ def replace_partitions(
         folders = [partition_folder(path, columns, partition) for partition in owned]
         earlier = {folder: list_names(spark, folder) for folder in folders}
 
+    logger.info("Writing %s", path)
     writer = file_format.writer(rows.hint("rebalance", *columns) if rebalance else rows)
     writer.option("partitionOverwriteMode", "dynamic").partitionBy(*columns).save(path)
 
     for folder, files in earlier.items():
         if files and list_names(spark, folder) == files:
+            logger.info("Emptying %s, which got no rows this time", folder)
             file_format.writer(rows.drop(*columns).limit(0)).save(folder)
 
 

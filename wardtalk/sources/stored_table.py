@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardtalk.sources.formats import PARQUET
-from wardtalk.sources.partitions import partitions_of, replace_partitions
+from wardtalk.sources.partitions import partitions_of, read_partitions, replace_partitions
 from wardtalk.sources.storage import list_names, read_note, write_note
 
 # Part of the layout of tables already stored: changing it means rebuilding them.
@@ -32,10 +32,10 @@ class StoredTable:
     partition_column: str
 
     def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
-        rows = PARQUET.read(self.spark, self.path, self.schema)
         if partitions is None:
-            return rows
-        return rows.where(F.col(self.partition_column).cast("string").isin(list(partitions)))
+            return PARQUET.read(self.spark, self.path, self.schema)
+        column = self.partition_column
+        return read_partitions(self.spark, self.path, self.schema, column, partitions)
 
     def replace(self, rows: DataFrame, partitions: Iterable[str]) -> None:
         """Make the table's columns of ``rows`` the whole content of the given partitions."""

@@ -1,8 +1,9 @@
 """What all streaming jobs share: reading an inbox, dropping repeats, restarting and replaying.
 
-Rows count however late they come, so there is no watermark. Spark's state holds nothing but the
-keys already seen, on disk in RocksDB. Results live in partitioned tables, of which a micro-batch
-rewrites only the partitions that it touches.
+Rows count however late they come, so no watermark could ever clear Spark's own state, and its
+streaming ``dropDuplicates`` would send all copies of a row to one task. The keys already seen and
+the results live in tables by day instead. A micro-batch reads and rewrites only the days that it
+touches, so its cost doesn't grow with the history.
 """
 
 from abc import ABC, abstractmethod
@@ -13,20 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wardtalk.session import session_settings
+from wardtalk.session import run_together
 from wardtalk.sources.arrivals import DEFAULT_BATCHES, arrival_periods
-from wardtalk.sources.partitions import replace_partitions
+from wardtalk.sources.partitions import partitions_of, read_partitions, replace_partitions
 from wardtalk.sources.storage import new_folder
 from wardtalk.sources.tables import SCHEMAS, read_table
 
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 class StreamJob(ABC):
     """A job over arriving rows of one input table. Lookups come from ``data_dir``.
@@ -40,15 +33,18 @@ class StreamJob(ABC):
     # The column that tells when a row arrived, and the columns that the job reads.
     arrived_at: ClassVar[str]
     columns: ClassVar[Sequence[str]] = ("*",)
+    # The column in which copies of a prepared row agree, as they do in ``batch_date``. Only the
+    # first copy is applied. A job that repeats can't harm has none.
+    key: ClassVar[str | None] = None
 
     def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None = None):
         self.spark = spark
         self.data_dir = data_dir
         self.folder = f"{output_dir or new_folder(spark, 'stream')}/{self.name}"
 
+    @abstractmethod
     def prepare(self, arrivals: DataFrame) -> DataFrame:
-        """The streaming part of the job: filters, and state that drops repeated rows."""
-        return arrivals
+        """The part of the job that works row by row, on the stream itself."""
 
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -61,21 +57,20 @@ class StreamJob(ABC):
     def start(
         self, inbox: str, every: str | None = None, files_per_batch: int | None = None
     ) -> StreamingQuery:
-        """Process what the inbox holds and end, or poll it at an interval like ``1 minute``."""
+        """Process what the inbox holds and end, or poll it at an interval like ``15 minutes``."""
         reader = self.spark.readStream.schema(SCHEMAS[self.table])
         # By default Spark passes over files that are a week older than the newest it has seen.
         reader = reader.option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = (
+        return (
             self.prepare(reader.parquet(inbox).select(*self.columns))
             .writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
-            .foreachBatch(self._stage_and_apply)
+            .foreachBatch(self._apply_unseen if self.key else self.apply)
+            .start()
         )
-        with session_settings(self.spark, STATE_SETTINGS):
-            return writer.start()
 
     def replay(self, batches: int = DEFAULT_BATCHES) -> DataFrame:
         """Build the job's tables from history: land the input table in order of arrival.
@@ -90,14 +85,22 @@ class StreamJob(ABC):
             self.start(inbox).awaitTermination()
         return self.result()
 
-    def _stage_and_apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Run the stream's plan exactly once, and do the rest as an ordinary batch job.
+    def _apply_unseen(self, batch: DataFrame, batch_id: int) -> None:
+        """Store a micro-batch's keys, and apply the rows whose key no earlier one had."""
+        staged, seen_keys = f"{self.folder}/current_batch", f"{self.folder}/seen_keys"
+        batch.dropDuplicates([self.key]).write.mode("overwrite").parquet(staged)
+        arrived = self.spark.read.schema(batch.schema).parquet(staged)
+        keys = arrived.select(self.key, "batch_date")
+        days, _ = run_together(
+            self.spark,
+            lambda: [day for (day,) in partitions_of(keys, "batch_date")],
+            lambda: append_batch(keys, seen_keys, batch_id),
+        )
 
-        A stateful stream's own session has adaptive execution off, and with it skew handling.
-        """
-        path = f"{self.folder}/current_batch"
-        batch.write.mode("overwrite").parquet(path)
-        self.apply(self.spark.read.schema(batch.schema).parquet(path), batch_id)
+        schema = f"{keys.schema.toDDL()}, batch_id bigint"
+        seen = read_partitions(self.spark, seen_keys, schema, "batch_date", days)
+        earlier = seen.where(F.col("batch_id") < batch_id)
+        self.apply(arrived.join(earlier, self.key, "left_anti"), batch_id)
 
 
 def append_batch(rows: DataFrame, path: str, batch_id: int) -> None:

@@ -27,10 +27,11 @@ class PostStreamJob(StreamJob):
 
     table = "posts"
     arrived_at = "received_at"
+    key = "post_id"
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
-        # Every job needs all the columns it reads, so other posts are kept out of the state.
-        return arrivals.dropna().dropDuplicates(list(POST_KEY))
+        """Every job needs all the columns that it reads."""
+        return arrivals.dropna()
 
     def lookup_table(self, name: str) -> DataFrame:
         """Read anew for every micro-batch, so that a new release takes effect without a restart."""
@@ -61,7 +62,7 @@ class EntityCounts(PostStreamJob):
     """Keeps chunk and post counts by hour, model and label. A late post corrects its hour."""
 
     name = "entity_counts"
-    columns = ("post_id", "posted_at", "contents")
+    columns = ("post_id", "batch_date", "posted_at", "contents")
 
     @property
     def counts(self) -> StoredTable:
@@ -94,7 +95,7 @@ class NegativeAlerts(PostStreamJob):
     """
 
     name = "negative_alerts"
-    columns = ("post_id", "posted_at", "contents")
+    columns = ("post_id", "batch_date", "posted_at", "contents")
     schema = "window_start timestamp_ntz, drug string, posts bigint, negative_posts bigint"
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -128,7 +129,7 @@ class AuthorBursts(PostStreamJob):
     """
 
     name = "author_bursts"
-    columns = ("post_id", "posted_at", "handle")
+    columns = ("post_id", "batch_date", "posted_at", "handle")
 
     @property
     def pieces(self) -> StoredTable:

@@ -20,6 +20,7 @@ class PostCollector(StreamJob):
     name = "collected_posts"
     table = POSTS.table
     arrived_at = "fetched_at"
+    key = "digest"
     identity = ("account_id", "batch_date", "handle", "posted", "contents")
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
@@ -27,11 +28,9 @@ class PostCollector(StreamJob):
         identity = F.when(is_post, F.to_json(F.struct(*self.identity))).otherwise(
             F.to_json(F.struct("response_id", "record_no"))
         )
-        # The state keeps 32 bytes for a post, not its text.
-        rows = flatten(arrivals, POSTS).withColumn("digest", F.unhex(F.sha2(identity, 256)))
-        return rows.dropDuplicates(["digest"]).select(
-            *self.identity, "response_id", "record_no", "reason", "raw"
-        )
+        # What is remembered of a post is 32 bytes, not its text.
+        rows = flatten(arrivals, POSTS).withColumn(self.key, F.unhex(F.sha2(identity, 256)))
+        return rows.select(self.key, *self.identity, "response_id", "record_no", "reason", "raw")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         posts = accepted(batch).select(*self.identity)
@@ -73,12 +72,14 @@ class InfluencerBoard(StreamJob):
         )
         return StoredTable(self.spark, f"{self.folder}/board", schema, "bucket")
 
+    def prepare(self, arrivals: DataFrame) -> DataFrame:
+        return ranked_people(arrivals).withColumn("bucket", key_bucket("account_id"))
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         def newest(ranks: DataFrame) -> DataFrame:
             return greatest_rows(ranks, ["account_id", "influencer_name", "bucket"], RECENCY)
 
-        incoming = newest(ranked_people(batch).withColumn("bucket", key_bucket("account_id")))
-        buckets = self.ranks.merge(incoming, lambda old, new: newest(old.unionByName(new)))
+        buckets = self.ranks.merge(newest(batch), lambda old, new: newest(old.unionByName(new)))
         order = [F.desc("influence_rank"), "influencer_name"]
         top = top_rows(self.ranks.read(buckets), ["account_id"], order, BOARD_PLACES)
         self.board.replace(top.withColumnRenamed("batch_date", "rank_day"), buckets)
