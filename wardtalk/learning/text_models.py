@@ -34,11 +34,19 @@ def _hashed_terms(texts: DataFrame, word_vectors: DataFrame, with_pairs: bool) -
     return hashing.setParams(inputCol="terms", outputCol="features").transform(texts)
 
 
-def _text_vector(texts: DataFrame, word_vectors: DataFrame) -> DataFrame:
-    """The mean word vector, scaled up with length so that it doesn't fade in long texts."""
-    encoded = encode_texts(texts.withColumn("kept_text", F.col("text")), word_vectors)
-    scaled = F.transform(or_zeros("embedding"), lambda value: value * F.sqrt("known_tokens"))
-    return encoded.withColumns({"text": F.col("kept_text"), "features": array_to_vector(scaled)})
+def _pooled_vectors(texts: DataFrame, word_vectors: DataFrame) -> DataFrame:
+    """The mean, greatest and least value of the word vectors on each axis.
+
+    The extremes let one strong word show in a long text. The mean is scaled up with length, so
+    that it doesn't fade either.
+    """
+    values = [F.col("embedding")[axis] for axis in range(DIMENSIONS)]
+    extremes = [F.coalesce(pick(value), F.lit(0.0)) for pick in (F.max, F.min) for value in values]
+    texts = texts.withColumn("kept_text", F.col("text"))
+    encoded = encode_texts(texts, word_vectors, F.array(*extremes).alias("extremes"))
+    mean = F.transform(or_zeros("embedding"), lambda value: value * F.sqrt("known_tokens"))
+    features = array_to_vector(F.concat(mean, "extremes"))
+    return encoded.withColumns({"text": F.col("kept_text"), "features": features})
 
 
 TERM_REGRESSION = Architecture(
@@ -56,9 +64,9 @@ TERM_BAYES = Architecture(
 )
 TEXT_NETWORK = Architecture(
     "text_network",
-    _text_vector,
+    _pooled_vectors,
     lambda labels: MultilayerPerceptronClassifier(
-        layers=[DIMENSIONS, HIDDEN_UNITS, labels], maxIter=60, seed=0
+        layers=[3 * DIMENSIONS, HIDDEN_UNITS, labels], maxIter=60, seed=0
     ),
     MultilayerPerceptronClassificationModel,
 )

@@ -37,10 +37,11 @@ def has_direction(embedding: str) -> Column:
     return (F.array_max(embedding) > 0) | (F.array_min(embedding) < 0)
 
 
-def encode_texts(texts: DataFrame, word_vectors: DataFrame) -> DataFrame:
+def encode_texts(texts: DataFrame, word_vectors: DataFrame, *more: Column) -> DataFrame:
     """Replace ``text`` by ``tokens``, ``known_tokens`` and ``embedding``, their mean vector.
 
-    The other columns are carried along, and together they must identify the text.
+    The other columns are carried along, and together they must identify the text. ``more`` are
+    further aggregates over the ``embedding`` of a text's tokens.
     """
     return (
         attach_vectors(text_tokens(texts), word_vectors)
@@ -49,5 +50,6 @@ def encode_texts(texts: DataFrame, word_vectors: DataFrame) -> DataFrame:
             F.count("token_no").cast("int").alias("tokens"),
             F.count("embedding").cast("int").alias("known_tokens"),
             mean_vector("embedding").alias("embedding"),
+            *more,
         )
     )

@@ -80,6 +80,7 @@ class Collector:
                 self.file_format.writer(records.drop("file_name").limit(0)).save(folder)
 
 
+# The columns of the people and link files: ours, and their names in the file, in file order.
 PEOPLE_HEADER = {
     "window_start": "date",
     "influencer_name": "influencer_name",
