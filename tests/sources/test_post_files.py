@@ -9,8 +9,16 @@ from wardtalk.sources.quarantine import accepted, rejected
 from wardtalk.sources.storage import materialize
 from wardtalk.sources.tables import SCHEMAS
 
-BODY = 'Contents|Sentiment|IDs\n"a|""b""\nc\\"|good|@ann\n\nshort\n1|2|3|4\n x |""|\n'
-GOOD_RECORDS = [(None, " x ", None), ("@ann", 'a|"b"\nc\\', "good")]
+LINES = [
+    "Contents|Sentiment|IDs",
+    '"a|""b""\nc\r\nd\\"|good|@ann',
+    "",
+    "short",
+    "1|2|3|4",
+    ' x |""|',
+]
+BODY = "\n".join(LINES)
+GOOD_RECORDS = [(None, " x ", None), ("@ann", 'a|"b"\nc\r\nd\\', "good")]
 READ = ("handle", "contents", "original_sentiment")
 
 
@@ -42,10 +50,14 @@ def test_unusable_files_are_rejected_whole(spark):
     ]
 
 
-def test_a_file_read_in_place_gives_the_same_records(spark, tmp_path):
-    (tmp_path / "posts.csv").write_text(BODY)
+@pytest.mark.parametrize("start", ["", "\ufeff"], ids=["plain", "byte order mark"])
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"], ids=["LF", "CRLF"])
+def test_a_file_read_in_place_differs_only_in_its_line_ends(spark, tmp_path, start, line_end):
+    (tmp_path / "posts.csv").write_bytes(f"{start}{line_end.join(LINES)}".encode())
     records = materialize(read_csv_records(spark, str(tmp_path), MONDAY, ["contents"], "|"))
-    assert rows_of(accepted(records), *READ) == GOOD_RECORDS
+    assert rows_of(accepted(records), *READ) == [
+        (handle, text.replace(line_end, "\n"), label) for handle, text, label in GOOD_RECORDS
+    ]
     assert rows_of(rejected(records), "raw") == [("1|2|3|4",), ("short",)]
 
 

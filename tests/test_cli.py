@@ -1,6 +1,8 @@
 """All posts and responses here are made up."""
 
+import inspect
 import json
+from pathlib import Path
 
 import pytest
 
@@ -49,6 +51,22 @@ def test_incomplete_or_contradictory_options_are_refused(command_line):
         options_of(command_line)
 
 
+def is_scheduled(job):
+    parameters = inspect.signature(job).parameters
+    required = [name for name, given in parameters.items() if given.default is given.empty]
+    return {"output_dir", "days"} <= set(parameters) and required == ["spark", "data_dir"]
+
+
+@pytest.mark.parametrize("job", list(filter(is_scheduled, cli.find_jobs().values())))
+def test_a_scheduled_job_gets_through_a_day_without_input(spark, make_tables, output_dir, job):
+    assert job(spark, make_tables(entity_lexicon=[]), output_dir, [MONDAY]).isEmpty()
+
+
+def test_the_readme_names_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in cli.find_jobs() if f"`{name}`" not in readme] == []
+
+
 def test_from_a_landed_response_to_entity_and_sentiment_files(spark, tmp_path):
     data, out, landing = tmp_path, tmp_path / "out", tmp_path / "landing"
     for name, rows in LOOKUPS.items():

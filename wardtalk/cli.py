@@ -63,9 +63,8 @@ def find_jobs() -> dict[str, Job]:
     for package in JOB_PACKAGES:
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
             module = importlib.import_module(found.name)
-            for name, function in inspect.getmembers(module, inspect.isfunction):
-                leading = list(inspect.signature(function).parameters)[:2]
-                if leading == ["spark", "data_dir"] and not name.startswith("_"):
+            for name, function in inspect.getmembers(module, _is_job):
+                if function.__module__ == module.__name__:
                     jobs[name] = function
     return dict(sorted(jobs.items()))
 
@@ -90,6 +89,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options.pop("run")(build_session(), **options)
 
 
+def _is_job(member: object) -> bool:
+    is_public = inspect.isfunction(member) and not member.__name__.startswith("_")
+    return is_public and list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]
+
+
 def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
     """A job that stores by day is taken to be scheduled: by default it makes today's run."""
     parameters = inspect.signature(job).parameters

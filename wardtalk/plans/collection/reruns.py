@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wardtalk.operators.ranking import greatest_rows
 from wardtalk.sources.feeds import POSTS, RESPONSE_COLUMNS, flatten
-from wardtalk.sources.storage import new_folder
+from wardtalk.sources.storage import materialize, new_folder
 from wardtalk.sources.stored_table import StoredTable
 from wardtalk.sources.tables import Days, read_table
 
@@ -25,16 +25,20 @@ def current_posts_table(spark: SparkSession, output_dir: str) -> StoredTable:
     return StoredTable(spark, f"{output_dir}/current_posts", schema, "batch_date")
 
 
-def load_post_responses(table: StoredTable, responses: DataFrame) -> None:
-    """Apply responses in any order, any number of times. Only their days are rewritten."""
+def pulled_posts(responses: DataFrame) -> DataFrame:
+    """The rows that each usable response would leave in the table."""
     is_record, passed = F.col("record_no").isNotNull(), F.col("reason").isNull()
-    incoming = (
+    return (
         flatten(responses, POSTS)
         .where(passed | (F.col("record_no") == 0))
         .withColumn("is_post", is_record & passed)
         .select(*RESPONSE_COLUMNS, "record_no", "handle", "contents", "is_post")
     )
-    table.merge(incoming, _newest_responses)
+
+
+def load_pulls(table: StoredTable, pulled: DataFrame) -> None:
+    """Apply ``pulled_posts`` in any order, any number of times. Only their days are rewritten."""
+    table.merge(pulled, _newest_responses)
 
 
 def _newest_responses(stored: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -51,14 +55,13 @@ def replace_rerun_days(
 ) -> DataFrame:
     """Store each account day's first pull, apply the reruns to it, and return the stored posts."""
     table = current_posts_table(spark, output_dir or new_folder(spark, "current-posts"))
-    responses = read_table(spark, data_dir, POSTS.table, days)
+    pulled = materialize(pulled_posts(read_table(spark, data_dir, POSTS.table, days)))
     first_pulls = (
-        responses.groupBy(*ACCOUNT_DAY)
+        pulled.groupBy(*ACCOUNT_DAY)
         .agg(F.min(F.struct("fetched_at", "response_id")).alias("first"))
         .select("first.response_id")
     )
-    reruns = responses.select("response_id").join(first_pulls, "response_id", "left_anti")
-    load_post_responses(table, responses.join(reruns, "response_id", "left_anti"))
-    load_post_responses(table, responses.join(reruns, "response_id", "left_semi"))
+    load_pulls(table, pulled.join(first_pulls, "response_id", "left_semi"))
+    load_pulls(table, pulled.join(first_pulls, "response_id", "left_anti"))
     posts = table.read().where("is_post")
     return posts.select(*ACCOUNT_DAY, "record_no", "response_id", "handle", "contents")
