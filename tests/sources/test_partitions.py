@@ -7,7 +7,12 @@ from tests.support.comparison import rows_of
 from tests.support.tables import MONDAY, at, frame
 from wardtalk.sources.arrivals import arrival_periods
 from wardtalk.sources.formats import PARQUET
-from wardtalk.sources.partitions import partition_folder, replace_partitions, spread_by_day
+from wardtalk.sources.partitions import (
+    partition_folder,
+    replace_partitions,
+    spread_by_day,
+    use_all_cores,
+)
 
 SCHEMA = "part string, value int"
 
@@ -39,6 +44,13 @@ def test_a_busy_day_is_spread_over_several_tasks(spark, many_tasks):
     assert len(set(placed)) < 28 + 8
 
 
+def test_only_a_small_scan_is_shuffled_to_use_all_cores(spark):
+    cores = spark.sparkContext.defaultParallelism
+    small, large = (spark.range(0, 1000, 1, splits) for splits in (1, cores + 1))
+    assert use_all_cores(small, "id").rdd.getNumPartitions() == cores
+    assert use_all_cores(large, "id") is large
+
+
 def test_every_row_arrives_in_exactly_one_period(spark):
     rows = frame(spark, "hour int, at timestamp_ntz", [(n, at(MONDAY, n)) for n in range(7)])
     batches = [rows_of(rows.where(period), "hour") for period in arrival_periods(rows, "at", 3)]

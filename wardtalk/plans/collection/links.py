@@ -4,11 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardtalk.sources.arrivals import DEFAULT_BATCHES, arrival_periods
-from wardtalk.sources.feeds import LINKS, RECENCY, flatten
+from wardtalk.sources.feeds import LINKS, RECENCY, flatten, read_responses
 from wardtalk.sources.quarantine import accepted
 from wardtalk.sources.storage import new_folder
 from wardtalk.sources.stored_table import StoredTable, key_bucket
-from wardtalk.sources.tables import Days, read_table
+from wardtalk.sources.tables import Days
 
 FIELDS = ("resolved_url", "title", "description")
 
@@ -64,7 +64,7 @@ def upsert_links(
 ) -> DataFrame:
     """Merge the link pulls, batch by batch, into a catalogue with one row for each url."""
     catalogue = catalogue_table(spark, output_dir or new_folder(spark, "link-catalogue"))
-    responses = read_table(spark, data_dir, LINKS.table, days)
+    responses = read_responses(spark, data_dir, LINKS, days)
     sightings = link_sightings(responses)
     for period in arrival_periods(responses, "fetched_at", batches):
         load_into_catalogue(catalogue, sightings.where(period))

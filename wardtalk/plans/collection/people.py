@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from wardtalk.operators.ranking import greatest_rows
 from wardtalk.sources.arrivals import DEFAULT_BATCHES, arrival_periods
-from wardtalk.sources.feeds import PEOPLE, RECENCY, flatten
+from wardtalk.sources.feeds import PEOPLE, RECENCY, flatten, read_responses
 from wardtalk.sources.quarantine import accepted
 from wardtalk.sources.storage import new_folder
 from wardtalk.sources.stored_table import StoredTable, key_bucket
-from wardtalk.sources.tables import Days, read_table
+from wardtalk.sources.tables import Days
 
 _PERSON = ("influencer_name", "bucket")
 _STATE = ("profile_image", "stakeholder_categories")
@@ -57,7 +57,7 @@ def upsert_people(
 ) -> DataFrame:
     """Merge the people pulls, batch by batch, into a registry with one current row per person."""
     registry = registry_table(spark, output_dir or new_folder(spark, "people-registry"))
-    for batch in _batches(read_table(spark, data_dir, PEOPLE.table, days), batches):
+    for batch in _batches(read_responses(spark, data_dir, PEOPLE, days), batches):
         load_into_registry(registry, batch)
     return registry.read().select(
         "influencer_name",
@@ -117,7 +117,7 @@ def people_history(
 ) -> DataFrame:
     """Turn the daily people snapshots, batch by batch, into profile versions with their dates."""
     history = history_table(spark, output_dir or new_folder(spark, "people-history"))
-    for batch in _batches(read_table(spark, data_dir, PEOPLE.table, days), batches):
+    for batch in _batches(read_responses(spark, data_dir, PEOPLE, days), batches):
         load_into_history(history, batch)
     return history.read().drop("bucket")
 

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardtalk.operators.ranking import greatest_rows
-from wardtalk.sources.feeds import POSTS, RESPONSE_COLUMNS, flatten
+from wardtalk.sources.feeds import POSTS, RESPONSE_COLUMNS, flatten, read_responses
 from wardtalk.sources.storage import materialize, new_folder
 from wardtalk.sources.stored_table import StoredTable
-from wardtalk.sources.tables import Days, read_table
+from wardtalk.sources.tables import Days
 
 ACCOUNT_DAY = ("account_id", "batch_date")
 
@@ -55,7 +55,7 @@ def replace_rerun_days(
 ) -> DataFrame:
     """Store each account day's first pull, apply the reruns to it, and return the stored posts."""
     table = current_posts_table(spark, output_dir or new_folder(spark, "current-posts"))
-    pulled = materialize(pulled_posts(read_table(spark, data_dir, POSTS.table, days)))
+    pulled = materialize(pulled_posts(read_responses(spark, data_dir, POSTS, days)))
     first_pulls = (
         pulled.groupBy(*ACCOUNT_DAY)
         .agg(F.min(F.struct("fetched_at", "response_id")).alias("first"))

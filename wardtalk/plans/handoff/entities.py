@@ -18,7 +18,13 @@ from wardtalk.functions.text import strip_quotes
 from wardtalk.operators.chunks import find_chunks, model_names
 from wardtalk.session import run_together
 from wardtalk.sources.formats import ENTITY_HEADER, PIPE_CSV, under_header
-from wardtalk.sources.partitions import Partition, partitions_of, replace_partitions, spread_by_day
+from wardtalk.sources.partitions import (
+    Partition,
+    partitions_of,
+    replace_partitions,
+    spread_by_day,
+    use_all_cores,
+)
 from wardtalk.sources.post_files import RECORD_KEY, file_records, read_csv_records
 from wardtalk.sources.quarantine import accepted, write_quarantine
 from wardtalk.sources.storage import materialize, new_folder
@@ -49,7 +55,7 @@ def extract_entities_daily(
     tagger, models = _lexicon_tagger(spark, data_dir, models)
     files = read_table(spark, data_dir, "post_files", days)
     return tag_records(
-        file_records(files, REQUIRED_COLUMNS, separator="|"),
+        file_records(use_all_cores(files, "file_id"), REQUIRED_COLUMNS, separator="|"),
         partitions_of(files, "batch_date"),
         tagger,
         folders_for(models, export_folders),
@@ -97,7 +103,8 @@ def extract_entities_by_day_hash(
         .where(F.col("file_name") == day_file_name(F.date_sub(day, 1)))
         .withColumn("stamp", F.date_format("run_day", "yyyyMMdd"))
     )
-    records = materialize(file_records(files, REQUIRED_COLUMNS, separator=","))
+    spread = use_all_cores(files, "file_id")
+    records = materialize(file_records(spread, REQUIRED_COLUMNS, separator=","))
 
     def extract() -> DataFrame:
         rows = _entity_rows(accepted(records), tagger, "stamp")

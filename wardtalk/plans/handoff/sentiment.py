@@ -11,7 +11,13 @@ from wardtalk.functions.text import strip_quotes
 from wardtalk.operators.polarity import score_documents
 from wardtalk.session import run_together
 from wardtalk.sources.formats import HEADERLESS_PIPE_CSV
-from wardtalk.sources.partitions import Partition, partitions_of, replace_partitions, spread_by_day
+from wardtalk.sources.partitions import (
+    Partition,
+    partitions_of,
+    replace_partitions,
+    spread_by_day,
+    use_all_cores,
+)
 from wardtalk.sources.post_files import RECORD_KEY, file_records, read_csv_records
 from wardtalk.sources.quarantine import accepted, write_quarantine
 from wardtalk.sources.storage import materialize, new_folder
@@ -37,7 +43,7 @@ def score_sentiment_daily(
     """
     files = read_table(spark, data_dir, "post_files", days)
     return label_records(
-        file_records(files, REQUIRED_COLUMNS, separator="|"),
+        file_records(use_all_cores(files, "file_id"), REQUIRED_COLUMNS, separator="|"),
         partitions_of(files, "batch_date"),
         _polarity_model(spark, data_dir, model),
         output_dir or new_folder(spark, "sentiment"),

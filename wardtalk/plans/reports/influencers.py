@@ -8,7 +8,7 @@ from wardtalk.functions.labels import distinct_categories
 from wardtalk.operators.posts import distinct_posts
 from wardtalk.operators.ranking import greatest_rows, with_shared_places
 from wardtalk.operators.sequences import join_as_of
-from wardtalk.sources.feeds import PEOPLE, RECENCY, feed_records, ranked_people
+from wardtalk.sources.feeds import PEOPLE, RECENCY, feed_records, ranked_people, read_responses
 from wardtalk.sources.storage import materialize
 from wardtalk.sources.tables import Days, read_table
 
@@ -39,7 +39,7 @@ def influencer_posts(spark: SparkSession, data_dir: str, days: Days = None) -> D
 
 def approx_score_quantiles(spark: SparkSession, data_dir: str, days: Days = None) -> DataFrame:
     """Estimated median, 90th and 99th percentile of each stakeholder group's influence ranks."""
-    records = feed_records(read_table(spark, data_dir, PEOPLE.table, days), PEOPLE)
+    records = feed_records(read_responses(spark, data_dir, PEOPLE, days), PEOPLE)
     names = F.col("record.user.stakeholder_categories.name")
     estimates = F.percentile_approx("rank", list(QUANTILES.values()), QUANTILE_ACCURACY)
     return (
@@ -57,6 +57,6 @@ def approx_score_quantiles(spark: SparkSession, data_dir: str, days: Days = None
 
 def _daily_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's newest rank of each day, over all accounts."""
-    people = ranked_people(read_table(spark, data_dir, PEOPLE.table)).drop("account_id")
+    people = ranked_people(read_responses(spark, data_dir, PEOPLE)).drop("account_id")
     person_day = ["batch_date", "influencer_name"]
     return greatest_rows(people, person_day, RECENCY).select(*person_day, "influence_rank")

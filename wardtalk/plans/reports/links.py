@@ -11,7 +11,7 @@ from wardtalk.operators.graphs import follow_pointers
 from wardtalk.operators.polarity import score_texts
 from wardtalk.operators.posts import post_texts
 from wardtalk.operators.ranking import greatest_rows, with_shared_places
-from wardtalk.sources.feeds import LINKS, RECENCY, feed_records
+from wardtalk.sources.feeds import LINKS, RECENCY, feed_records, read_responses
 from wardtalk.sources.storage import materialize
 from wardtalk.sources.tables import Days, read_table
 
@@ -80,7 +80,7 @@ def resolve_link_chains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _links(spark: SparkSession, data_dir: str) -> DataFrame:
     """All link records, those without page metadata included. Missing values are null."""
-    return feed_records(read_table(spark, data_dir, LINKS.table), LINKS).select(
+    return feed_records(read_responses(spark, data_dir, LINKS), LINKS).select(
         "account_id",
         *RECENCY,
         "record.url",

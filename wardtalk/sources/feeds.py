@@ -7,13 +7,15 @@ a shuffle, on batches and streams alike, and parses each body once.
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardtalk.functions.evaluation import once
 from wardtalk.functions.json_values import is_complete, member, parse_enclosed, score
 from wardtalk.functions.labels import join_categories
 from wardtalk.functions.text import null_to_empty
+from wardtalk.sources.partitions import use_all_cores
+from wardtalk.sources.tables import Days, read_table
 
 RESPONSE_COLUMNS = ("response_id", "account_id", "batch_date", "fetched_at")
 # Of two records about the same thing, the one that is greater in these columns is the newer.
@@ -125,6 +127,11 @@ LINKS = Feed(
 FEEDS = (POSTS, PEOPLE, LINKS)
 
 
+def read_responses(spark: SparkSession, data_dir: str, feed: Feed, days: Days = None) -> DataFrame:
+    """A feed's landed responses, ready to be parsed on all cores."""
+    return use_all_cores(read_table(spark, data_dir, feed.table, days), "response_id")
+
+
 def parse_responses(responses: DataFrame, feed: Feed) -> DataFrame:
     """Add each response's ``records`` (array of variant), or the ``problem`` that it has none.
 

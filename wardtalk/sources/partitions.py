@@ -45,6 +45,16 @@ def spread_by_day(rows: DataFrame, day: str, *key: str) -> DataFrame:
     return rows.repartitionByRange(day, *key)
 
 
+def use_all_cores(scanned: DataFrame, key: str) -> DataFrame:
+    """Share out the rows of a scan that is too small to keep all cores busy; leave others be.
+
+    Parsing bodies costs far more than shuffling them, and a small table may lie in one row group,
+    which only one task can read.
+    """
+    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    return scanned if scanned.rdd.getNumPartitions() > cores else scanned.repartition(cores, key)
+
+
 def replace_partitions(
     rows: DataFrame,
     path: str,
