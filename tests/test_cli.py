@@ -91,12 +91,14 @@ def test_from_a_landed_response_to_entity_and_sentiment_files(spark, tmp_path):
     assert rows_of(spark.read.parquet(f"{out}/result"), "sentiment") == [("negative",)]
 
 
-def test_a_stream_works_off_its_inbox(spark, make_tables, tmp_path_factory, output_dir):
+def test_a_stream_takes_its_inbox_file_by_file(spark, make_tables, tmp_path_factory, output_dir):
     inbox = tmp_path_factory.mktemp("inbox")
-    write_table(f"{inbox}/1.parquet", "posts", [post(1, "good")])
+    write_table(f"{inbox}/1.parquet", "posts", [post(1, "good")] * 1000)
+    write_table(f"{inbox}/2.parquet", "posts", [post(1, "good"), post(2, "awful")])
+    write_table(f"{inbox}/3.parquet", "posts", [])
 
     folders = f"--data-dir {make_tables()} --inbox {inbox} --output-dir {output_dir}"
     cli.main(f"stream post_sentiment {folders} --files-per-batch 1".split())
 
     stored = spark.read.parquet(f"{output_dir}/post_sentiment/sentiment")
-    assert rows_of(stored, "post_id", "sentiment") == [(1, "positive")]
+    assert rows_of(stored, "post_id", "sentiment") == [(1, "positive"), (2, "negative")]

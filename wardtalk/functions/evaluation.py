@@ -26,7 +26,7 @@ def once_per_group(group: Sequence[str], order: str, is_last: str) -> WindowSpec
     """A window that shows a whole group to its last row, in ``order``, and nothing to the others.
 
     A plain frame would copy what it collects into each row of the group, which is quadratic, and
-    ``groupBy`` takes twice as long on tiny groups. Here each frame ends before all numbered rows.
+    ``groupBy`` is much slower on tiny groups. Here each frame ends before all numbered rows.
     The last row has null for a number, and a frame counted from null ends at that row itself.
     """
     number = F.when(~F.col(is_last), F.col(order).cast("long"))

@@ -31,6 +31,7 @@ from wardtalk.operators.annotations import (
 from wardtalk.operators.chunks import model_names
 from wardtalk.operators.joins import lookup, union_all
 from wardtalk.session import run_together
+from wardtalk.sources.partitions import partition_folder
 from wardtalk.sources.storage import materialize, new_folder
 from wardtalk.sources.tables import read_table
 
@@ -78,7 +79,7 @@ def predict_chunks(
     contexts = materialize(tokens.select(*own_model, *CONTEXT).distinct())
 
     def tagged(model_name: str) -> DataFrame:
-        tagger = Classifier.load(spark, f"{model_dir}/{model_name}", TOKEN_ARCHITECTURES)
+        tagger = Classifier.load(spark, _folder(model_dir, model_name), TOKEN_ARCHITECTURES)
         chosen = contexts.where(F.col("model_name") == model_name) if own_model else contexts
         tags = tagger.predict(chosen, word_vectors).select(*CONTEXT, once("label").alias("label"))
         return tags.where(F.col("label") != OUTSIDE).withColumn("model_name", F.lit(model_name))
@@ -145,11 +146,16 @@ def _fit_taggers(
 
     def fit(model_name: str) -> None:
         own = examples.where(F.col("model_name") == model_name)
-        Classifier.fit(architecture, own, word_vectors).save(spark, f"{model_dir}/{model_name}")
+        Classifier.fit(architecture, own, word_vectors).save(spark, _folder(model_dir, model_name))
 
     run_together(spark, *[partial(fit, model_name) for model_name in model_names(annotated)])
 
 
+def _folder(model_dir: str, model_name: str) -> str:
+    """Model names come from the data, so they are escaped and can't lead out of ``model_dir``."""
+    return partition_folder(model_dir, ["model_name"], (model_name,))
+
+
 def _test_fold(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "annotated_posts").where(F.col("fold") == "test")
 

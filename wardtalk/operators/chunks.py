@@ -125,10 +125,10 @@ def _runs(labelled: DataFrame, key: Sequence[str], merged: Mapping[str, Column])
         # Along a run, token_no and the row number rise together, so their difference names it.
         "run": token_no - F.row_number().over(line),
     }
+    ends = {"first_token": F.min(token_no).over(_whole_run(key)), "last_token": token_no}
     return (
         labelled.withColumns(runs)
-        .withColumns({"first_token": F.min(token_no).over(_whole_run(key)), **merged})
+        .withColumns({**ends, **merged})
         .where("closes")
-        .withColumnRenamed("token_no", "last_token")
-        .drop(*runs, "token", "word")
+        .drop(*runs, "token_no", "token", "word")
     )

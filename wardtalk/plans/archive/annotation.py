@@ -1,8 +1,8 @@
 """Every stage of annotation as a table of its own: sentences, tokens, vectors, tags and chunks.
 
 A post counts once however often it was delivered, and its text is its contents without double
-quotes. Offsets count code points of that text from 0 and include both ends. Each table takes one
-scan and one shuffle, the one that drops redelivered posts.
+quotes. Offsets count code points of that text from 0 and include both ends. The shuffle that drops
+redelivered posts is the only one that a table needs, unless it is stored by day.
 """
 
 from pyspark.sql import DataFrame, SparkSession

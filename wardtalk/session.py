@@ -13,9 +13,9 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # A megabyte of posts is seconds of tagging, so small shuffles are kept spread over the cores.
+    # A megabyte of posts takes about a second to tag, so small shuffles stay spread over the cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-    # Recording the Python line of every column would double the time it takes to build a plan.
+    # Recording the Python line of every column costs extra calls into the JVM for each one.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
