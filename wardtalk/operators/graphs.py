@@ -1,16 +1,14 @@
 """Iterative graph algorithms over edges with a ``source`` and a ``target``.
 
 Each iteration is written to the session's shared folder, so plans stay short and a lost executor
-costs at most one iteration's work.
+costs at most one iteration's work. It is removed again once no later one reads it.
 """
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardtalk.operators.joins import lookup, union_all
-from wardtalk.sources.storage import materialize
+from wardtalk.sources.storage import ScratchTable, materialize
 
 EDGES_PER_SHARD = 200_000
 
@@ -25,8 +23,8 @@ def page_rank(
     are partitioned once; iterations move only scores and pre-summed contributions.
     """
     edges = materialize(edges)
-    nodes = materialize(_node_degrees(edges, edges_per_shard))
-    node_count = max(nodes.count(), 1)
+    degrees = ScratchTable(_node_degrees(edges, edges_per_shard))
+    nodes, node_count = degrees.rows, max(degrees.total, 1)
     senders = nodes.select(F.col("node").alias("source"), "out_weight", "shards")
     shares = (
         lookup(edges, senders, "source")
@@ -42,7 +40,7 @@ def page_rank(
     )
     nothing_received = nodes.select("node", "shards", "in_degree", F.lit(0.0).alias("received"))
     # All the score that no edge passed on is spread evenly: that is what every node starts with.
-    state, even_share = nothing_received, 1 / node_count
+    state, even_share, stored = nothing_received, 1 / node_count, None
     try:
         for _ in range(iterations):
             sent = state.where(F.col("shards") > 0).select(
@@ -53,13 +51,15 @@ def page_rank(
             received = shares.join(sent, ["source", "shard"]).select(
                 F.col("target").alias("node"), (F.col("score") * F.col("share")).alias("received")
             )
-            state = materialize(
+            sums = (
                 received.unionByName(nothing_received, allowMissingColumns=True)
                 .groupBy("node")
                 .agg(*[F.sum(name).alias(name) for name in ("shards", "in_degree", "received")])
             )
-            passed_on = state.agg(F.sum("received")).first()[0] or 0.0
-            even_share = (1 - passed_on) / node_count
+            finished, stored = stored, ScratchTable(sums, weight=F.col("received"))
+            if finished:
+                finished.remove()
+            state, even_share = stored.rows, (1 - stored.total) / node_count
     finally:
         shares.unpersist()
     return state.select("node", (F.col("received") + even_share).alias("score"), "in_degree")
@@ -87,18 +87,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     long its chains are (Bögeholz, Brand and Todor, "In-database connected component analysis").
     """
     merges = []
-    edges = materialize(_undirected(edges))
-    for iteration in count():
-        if edges.isEmpty():
-            break
-        merge = materialize(_least_hashed_neighbours(edges, iteration))
-        merges.append(merge)
-        for end in ("source", "target"):
-            moved = lookup(edges, merge.withColumnRenamed("node", end), end)
-            edges = moved.withColumn(end, F.col("component")).drop("component")
-        edges = materialize(_undirected(edges))
-
-    components = edges.select(F.col("source").alias("node"), F.col("target").alias("component"))
+    graph = ScratchTable(_undirected(edges))
+    while graph.total:
+        merges.append(materialize(_least_hashed_neighbours(graph.rows, seed=len(merges))))
+        finished, graph = graph, ScratchTable(_contracted(graph.rows, merges[-1]))
+        finished.remove()
+
+    components = merges.pop() if merges else graph.rows.toDF("node", "component")
     for merge in reversed(merges):
         later = components.select(F.col("node").alias("component"), F.col("component").alias("end"))
         components = lookup(merge, later, "component").select(
@@ -107,6 +102,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
+def _contracted(edges: DataFrame, merge: DataFrame) -> DataFrame:
+    for end in ("source", "target"):
+        moved = lookup(edges, merge.withColumnRenamed("node", end), end)
+        edges = moved.withColumn(end, F.col("component")).drop("component")
+    return _undirected(edges)
+
+
 def _undirected(edges: DataFrame) -> DataFrame:
     ends = ("source", "target")
     ordered = edges.select(F.least(*ends).alias("source"), F.greatest(*ends).alias("target"))
@@ -149,15 +151,15 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
             F.col("source").alias("target"), F.struct("target", "hops", "ended").alias("next")
         )
         ended.append(step.where("ended"))
-        step = materialize(
-            lookup(step.where(~F.col("ended")), ahead, "target").select(
-                "source",
-                F.coalesce("next.target", "target").alias("target"),
-                (F.col("hops") + F.coalesce("next.hops", F.lit(0))).alias("hops"),
-                F.coalesce("next.ended", F.lit(True)).alias("ended"),
-            )
+        doubled = lookup(step.where(~F.col("ended")), ahead, "target").select(
+            "source",
+            F.coalesce("next.target", "target").alias("target"),
+            (F.col("hops") + F.coalesce("next.hops", F.lit(0))).alias("hops"),
+            F.coalesce("next.ended", F.lit(True)).alias("ended"),
         )
-        if step.where("ended").isEmpty():
+        stored = ScratchTable(doubled, weight=F.col("ended").cast("int"))
+        step = stored.rows
+        if not stored.total:
             break
     return union_all([*ended, step]).select(
         "source", *[F.when(F.col("ended"), F.col(name)).alias(name) for name in ("target", "hops")]

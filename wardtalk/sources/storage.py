@@ -4,7 +4,8 @@ import tempfile
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -24,10 +25,14 @@ def list_names(spark: SparkSession, folder: str) -> set[str]:
 
 def write_note(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a small text file, such as the marker of a finished step."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     file_system, location = _locate(spark, path)
     stream = file_system.create(location, True)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
@@ -75,10 +80,32 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage and, unlike a cache, outlives the executors that did the work.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
+    return _store(rows, scratch_folder(rows.sparkSession))
+
+
+class ScratchTable:
+    """Materialized ``rows`` that can be removed as soon as nothing reads them any more.
+
+    ``total`` is their number, or the sum of ``weight`` over them, observed during the write.
+    """
+
+    def __init__(self, rows: DataFrame, weight: Column | None = None) -> None:
+        observation = Observation()
+        total = F.sum(F.lit(1) if weight is None else weight).alias("total")
+        self._folder = scratch_folder(rows.sparkSession)
+        self.rows = _store(rows.observe(observation, total), self._folder)
+        self.total = observation.get["total"] or 0
+
+    def remove(self) -> None:
+        file_system, location = _locate(self.rows.sparkSession, self._folder)
+        file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)
+
+
+def _store(rows: DataFrame, folder: str) -> DataFrame:
+    path = f"{folder}/rows"
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
