@@ -77,12 +77,15 @@ def _build(ranks: Broadcast, texts: pa.Array) -> pa.Array:
 
 def _edit(ranks: Broadcast, rows: pa.StructArray) -> pa.Array:
     encoder = encoder_for(ranks.value)
+    texts, trees, all_edits = rows.flatten()
+    sums = [field.to_numpy(zero_copy_only=False) for field in trees.flatten()]
+    columns = [texts.to_pylist(), all_edits.to_pylist(), *sums]
     results = []
-    for text, sums, edits in zip(*[field.to_pylist() for field in rows.flatten()], strict=True):
-        if sums is None:
+    for text, edits, chars, tokens in zip(*columns, strict=True):
+        if chars is None:
             tree = CountTree.build(encoder, text or "")
         else:
-            tree = CountTree(encoder, text or "", **sums)
+            tree = CountTree(encoder, text or "", chars.tolist(), tokens.tolist())
         work = sum(_apply(tree, edit) for edit in edits or [] if edit and edit["start"] is not None)
         edited = None if text is None and not tree.text else tree.text
         results.append((edited, (tree.chars, tree.tokens), work))
