@@ -7,34 +7,27 @@ them by its rank among the pieces of its length.
 Token ids are stored as they are read in training: binary, as little-endian unsigned 32-bit values.
 """
 
-import os
 from collections import Counter
 from collections.abc import Iterator, Mapping
-from functools import lru_cache, partial
-from itertools import batched
-from struct import pack
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from wardtalk.llm.hashing import places_within, split_words
+from wardtalk.llm.hashing import places_within
 from wardtalk.llm.packing_plan import Configuration, plan_sequences
 from wardtalk.llm.tasks import as_lists, map_batches, shuffle_partitions, store_step
+from wardtalk.llm.text_encoder import ID_BYTES, as_binary, text_encoder_for
 from wardtalk.llm.vocabularies import WORD_BPE_FILE, broadcast_file, standard_path
 from wardtalk.operators.joins import broadcast_if_small
 
 CAPACITY = 4096
 END_ID = 1
-ID_BYTES = 4
 
 _PIECES_PER_SHARD = 1_000_000
-_REMEMBERED_WORDS = 600_000
-_LONGEST_REMEMBERED = 64
 _SLOTS = ("length", "first_rank", "end_rank", "first_sequence", "per_sequence", "first_offset")
 
 
@@ -141,8 +134,8 @@ def _slots(spark: SparkSession, plan: Mapping[Configuration, int]) -> DataFrame:
 def _cut_pieces(
     tokenizer: Broadcast, capacity: int, end_id: int, docs: pa.RecordBatch
 ) -> Iterator[pa.RecordBatch]:
-    texts = _encoder_for(tokenizer.value).encode(docs["text"])
-    documents = [ids + pack("<I", end_id) for ids in texts.to_pylist()]
+    texts = text_encoder_for(tokenizer.value).encode(docs["text"])
+    documents = [ids + as_binary([end_id]) for ids in texts]
     sizes = np.array([len(ids) // ID_BYTES for ids in documents])
     rows, numbers = places_within(-(-sizes // capacity))
     step = capacity * ID_BYTES
@@ -155,55 +148,3 @@ def _cut_pieces(
             "ids": [ids[at : at + step] for ids in documents for at in range(0, len(ids), step)],
         }
     )
-
-
-class _TextEncoder:
-    """Encodes texts with a ``tokenizers`` file.
-
-    If that tokenizer drops white space, a text's ids are those of its words in a row. Words are then
-    encoded once and remembered, which is several times faster.
-    """
-
-    def __init__(self, tokenizer_file: bytes) -> None:
-        self._tokenizer = Tokenizer.from_buffer(tokenizer_file)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        sample = " One,  two\t3\r\n\x0b\fsix's "
-        self._drops_white_space = self._ids([sample])[0] == b"".join(self._ids(sample.split()))
-        self._known: dict[str, bytes] = {}
-        self._misses = 0
-
-    def encode(self, texts: pa.Array) -> pa.Array:
-        if not self._drops_white_space:
-            return pa.array([self._ids([text or ""])[0] for text in texts.to_pylist()])
-        words, counts = split_words(texts)
-        distinct = pa.array(self._word_ids(words.dictionary.to_pylist()), pa.binary())
-        return pc.binary_join(as_lists(distinct.take(words.indices), counts), b"")
-
-    def _word_ids(self, words: list[str]) -> list[bytes]:
-        """Frequent words come early, so a full memory is kept, and renewed only now and then."""
-        if self._misses > 8 * _REMEMBERED_WORDS:
-            self._known, self._misses = {}, 0
-        ids = list(map(self._known.get, words))
-        missed = [place for place, found in enumerate(ids) if found is None]
-        self._misses += len(missed)
-        for place, found in zip(missed, self._ids([words[place] for place in missed]), strict=True):
-            ids[place] = found
-            if len(self._known) < _REMEMBERED_WORDS and len(words[place]) <= _LONGEST_REMEMBERED:
-                self._known[words[place]] = found
-        return ids
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        return [
-            pack(f"<{len(encoding)}I", *encoding.ids)
-            for batch in batched(texts, 1024)
-            for encoding in self._tokenizer.encode_batch_fast(batch, add_special_tokens=False)
-        ]
-
-
-@lru_cache(maxsize=1)
-def _encoder_for(tokenizer_file: bytes) -> _TextEncoder:
-    """One encoder for all the tasks that a worker process runs with this tokenizer."""
-    # A task has one core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return _TextEncoder(tokenizer_file)
