@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from wardtalk.llm.hashing import places_within
 from wardtalk.llm.packing_plan import Configuration, plan_sequences
-from wardtalk.llm.tasks import as_lists, map_batches, shuffle_partitions, store_step
+from wardtalk.llm.tasks import map_batches, shuffle_partitions, store_step
 from wardtalk.llm.text_encoder import ID_BYTES, as_binary, text_encoder_for
 from wardtalk.llm.vocabularies import WORD_BPE_FILE, broadcast_file, standard_path
 from wardtalk.operators.joins import broadcast_if_small
