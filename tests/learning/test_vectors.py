@@ -1,12 +1,15 @@
+from datetime import timedelta
+
 import numpy as np
 import pytest
 
 from tests.support.comparison import as_tuples, rows_of, run_sql
-from tests.support.tables import post
-from wardtalk.learning.themes import assign_themes, learned_post_themes
-from wardtalk.learning.word_vectors import learned_word_vectors
-from wardtalk.operators.embeddings import DIMENSIONS
+from tests.support.tables import MONDAY, post
+from wardtalk.learning.themes import assign_stored_themes, assign_themes, learned_post_themes
+from wardtalk.learning.word_vectors import DIMENSIONS, learned_word_vectors
+from wardtalk.plans.archive.annotation import post_vectors
 from wardtalk.plans.archive.sql import POST_VECTORS
+from wardtalk.plans.reports.lexicons import semantic_post_search
 from wardtalk.plans.reports.sql import WORD_COUNTS
 from wardtalk.sources.tables import read_table
 
@@ -44,7 +47,7 @@ def test_themes_are_tight_and_their_centres_serve_later_posts(spark, odd_sample_
     assert (to_centres.argmin(axis=1) == themes).mean() >= 0.95
     assert sum(distances) <= 0.6 * ((vectors - vectors.mean(axis=0)) ** 2).sum()
 
-    assigned = assign_themes(spark, odd_sample_dir, f"{output_dir}/theme_centres")
+    assigned = assign_stored_themes(spark, odd_sample_dir, f"{output_dir}/theme_centres")
     assert [row[1] for row in rows_of(assigned)] == list(to_centres.argmin(axis=1))
 
 
@@ -52,3 +55,45 @@ def test_fewer_distinct_posts_than_themes(spark, make_tables):
     posts = [post(1, "up"), post(2, "UP up"), post(3, "unknown")]
     data_dir = make_tables(posts=posts, word_vectors=[("up", [1.0] * DIMENSIONS)])
     assert rows_of(learned_post_themes(spark, data_dir)) == [(1, 0, 0.0), (2, 0, 0.0)]
+
+
+@pytest.mark.parametrize("width", [8, 200])
+def test_vectors_count_up_to_their_last_value(spark, make_tables, width):
+    def vector(last):
+        return [1.0, *[0.0] * (width - 2), last]
+
+    data_dir = make_tables(
+        posts=[post(1, "rash"), post(2, "asthma cough")],
+        word_vectors=[("asthma", vector(1.0)), ("cough", vector(3.0)), ("rash", vector(-1.0))],
+    )
+
+    means = rows_of(post_vectors(spark, data_dir), "post_id", "embedding")
+    assert means == [(1, vector(-1.0)), (2, vector(2.0))]
+    assert rows_of(semantic_post_search(spark, data_dir), "place", "post_id") == [(1, 2), (2, 1)]
+    assert rows_of(learned_post_themes(spark, data_dir), "theme") == [(0,), (1,)]
+
+
+def test_vectors_of_mixed_widths_are_refused(spark, make_tables):
+    with pytest.raises(ValueError, match="1 to 2 values"):
+        post_vectors(spark, make_tables(word_vectors=[("a", [1.0]), ("b", [1.0, 2.0])]))
+
+
+def test_recent_posts_take_the_nearest_theme_and_move_no_centre(spark, make_tables, output_dir):
+    words = {"a": 0.0, "b": 2.0, "c": 100.0, "d": 4.0, "e": 90.0}
+    vectors = [(word, [value, 1.0]) for word, value in words.items()]
+    recent = [post(4, "d", MONDAY + timedelta(days=1)), post(5, "e", MONDAY + timedelta(days=7))]
+    data_dir = make_tables(posts=[*map(post, (1, 2, 3), "abc"), *recent], word_vectors=vectors)
+
+    themed = rows_of(assign_themes(spark, data_dir, output_dir, themes=2))
+
+    stored = rows_of(spark.read.parquet(f"{output_dir}/theme_centres"), "theme", "centre")
+    theme_at = {centre[0]: theme for theme, centre in stored}
+    assert themed == [
+        (1, False, theme_at[1], 1.0),
+        (2, False, theme_at[1], 1.0),
+        (3, False, theme_at[100], 0.0),
+        (4, True, theme_at[1], 9.0),
+        (5, True, theme_at[100], 100.0),
+    ]
+    only_recent = assign_themes(spark, make_tables(posts=recent, word_vectors=vectors))
+    assert rows_of(only_recent) == [(4, True, None, None), (5, True, None, None)]

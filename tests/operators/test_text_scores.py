@@ -1,6 +1,6 @@
 from tests.support.comparison import rows_of
 from tests.support.tables import POLARITIES, frame, numbered_texts
-from wardtalk.operators.embeddings import DIMENSIONS, encode_texts
+from wardtalk.operators.embeddings import encode_texts
 from wardtalk.operators.polarity import score_documents, score_texts
 from wardtalk.sources.tables import SCHEMAS
 
@@ -23,10 +23,10 @@ def test_a_huge_document_is_scored_to_its_last_word_and_kept_whole(spark):
 
 
 def test_a_text_vector_is_the_mean_over_known_tokens(spark):
-    known = [("up", [3.0] * DIMENSIONS), ("flat", [0.0] * DIMENSIONS)]
+    known = [("up", [3.0] * 4), ("flat", [0.0] * 4)]
     texts = numbered_texts(spark, ["Up up flat unknown!", "unknown", " "])
     assert rows_of(encode_texts(texts, frame(spark, SCHEMAS["word_vectors"], known))) == [
-        (0, 5, 3, [2.0] * DIMENSIONS),
+        (0, 5, 3, [2.0] * 4),
         (1, 1, 0, None),
         (2, 0, 0, None),
     ]

@@ -1,4 +1,7 @@
-"""A Spark ML classifier over string labels that can be saved and loaded again."""
+"""A Spark ML classifier over string labels that can be saved and loaded again.
+
+Its weights are dense, which suits a closed set of labels; ``term_bayes`` is for open ones.
+"""
 
 import json
 from collections.abc import Callable, Iterable
@@ -10,11 +13,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardtalk.operators.embeddings import vector_width
 from wardtalk.sources.storage import materialize, read_note, write_note
 
-# Every executor holds one weight for each label and feature, so their number must be bounded.
-MAX_LABELS = 1000
-
 
 @dataclass(frozen=True)
 class Architecture:
@@ -22,9 +23,10 @@ class Architecture:
 
     name: str
     featurize: Callable[[DataFrame, DataFrame], DataFrame]
-    # Takes the number of labels.
-    estimator: Callable[[int], Estimator]
+    # Takes the number of labels and the width of the word vectors.
+    estimator: Callable[[int, int | None], Estimator]
     model_class: type[Model]
+    reads_vectors: bool = True
 
 
 @dataclass(frozen=True)
@@ -34,14 +36,12 @@ class Classifier:
     architecture: Architecture
     labels: list[str]
     model: Model | None
+    vector_width: int | None = None
 
     @classmethod
     def fit(cls, architecture: Architecture, examples: DataFrame, word_vectors: DataFrame) -> Self:
         """Learn the non-null ``label`` of the examples, which may have a ``weight``."""
-        distinct = examples.select("label").distinct().limit(MAX_LABELS + 1)
-        labels = sorted(row.label for row in distinct.collect())
-        if len(labels) > MAX_LABELS:
-            raise ValueError(f"The examples have more than {MAX_LABELS} distinct labels.")
+        labels = sorted(row.label for row in examples.select("label").distinct().collect())
         if len(labels) < 2:
             return cls(architecture, labels, None)
         training = architecture.featurize(examples, word_vectors).select(
@@ -49,14 +49,17 @@ class Classifier:
             (F.array_position(_label_array(labels), F.col("label")) - 1.0).alias("label"),
             *[column for column in examples.columns if column == "weight"],
         )
-        estimator = architecture.estimator(len(labels))
-        return cls(architecture, labels, estimator.fit(materialize(training)))
+        width = vector_width(word_vectors) if architecture.reads_vectors else None
+        estimator = architecture.estimator(len(labels), width)
+        return cls(architecture, labels, estimator.fit(materialize(training)), width)
 
     def predict(self, rows: DataFrame, word_vectors: DataFrame) -> DataFrame:
         """Add the likeliest ``label`` and its probability, ``confidence``; null without labels."""
         if self.model is None:
             label = F.get(_label_array(self.labels), 0)
             return rows.withColumns({"label": label, "confidence": F.when(label.isNotNull(), 1.0)})
+        if self.vector_width and self.vector_width != vector_width(word_vectors):
+            raise ValueError(f"The model was fitted on word vectors of {self.vector_width} values.")
         scored = self.model.transform(self.architecture.featurize(rows, word_vectors))
         return scored.select(
             *rows.columns,
@@ -67,7 +70,11 @@ class Classifier:
     def save(self, spark: SparkSession, path: str) -> None:
         if self.model is not None:
             self.model.write().overwrite().save(f"{path}/weights")
-        description = {"architecture": self.architecture.name, "labels": self.labels}
+        description = {
+            "architecture": self.architecture.name,
+            "labels": self.labels,
+            "vector_width": self.vector_width,
+        }
         write_note(spark, f"{path}/classifier.json", json.dumps(description))
 
     @classmethod
@@ -79,7 +86,7 @@ class Classifier:
         if architecture is None:
             raise ValueError(f"The model in {path} is a {name}, which doesn't fit this job.")
         model = architecture.model_class.load(f"{path}/weights") if len(labels) > 1 else None
-        return cls(architecture, labels, model)
+        return cls(architecture, labels, model, description.get("vector_width"))
 
 
 def _label_array(labels: list[str]) -> Column:

@@ -3,24 +3,18 @@
 The archive's last seven days are held out of training. Accuracy on them is stored with the model.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardtalk.functions.labels import CATEGORY_SEPARATOR, hand_label
 from wardtalk.functions.text import empty_to_null
-from wardtalk.learning.classifier import Architecture, Classifier
+from wardtalk.learning.classifier import Classifier
 from wardtalk.learning.reporting import report_scores
-from wardtalk.learning.text_models import (
-    TERM_BAYES,
-    TERM_REGRESSION,
-    TEXT_ARCHITECTURES,
-    TEXT_NETWORK,
-)
-from wardtalk.operators.posts import post_texts
-from wardtalk.sources.storage import new_folder
-from wardtalk.sources.tables import day_range, read_table
-
-HELD_OUT_DAYS = 7
+from wardtalk.learning.term_bayes import fit_term_bayes, predict_by_terms
+from wardtalk.learning.text_models import TERM_REGRESSION, TEXT_ARCHITECTURES, TEXT_NETWORK
+from wardtalk.operators.posts import is_recent, post_texts
+from wardtalk.sources.storage import materialize, new_folder
+from wardtalk.sources.tables import read_table
 
 
 def train_sentiment(
@@ -31,7 +25,16 @@ def train_sentiment(
     It is a logistic regression on terms or, with ``neural``, a network over text vectors.
     """
     architecture = TEXT_NETWORK if neural else TERM_REGRESSION
-    return _train(spark, data_dir, hand_label(), architecture, model_dir)
+    posts = read_table(spark, data_dir, "posts")
+    word_vectors = read_table(spark, data_dir, "word_vectors")
+    labelled, is_held_out = posts.where(hand_label().isNotNull()), is_recent(posts)
+
+    examples = post_texts(labelled.where(~is_held_out), hand_label().alias("label"))
+    classifier = Classifier.fit(architecture, examples, word_vectors)
+    classifier.save(spark, model_dir)
+
+    held_out = post_texts(labelled.where(is_held_out), hand_label().alias("truth"))
+    return _report_accuracy(classifier.predict(held_out, word_vectors), model_dir)
 
 
 def predict_sentiment(texts: DataFrame, model_dir: str, word_vectors: DataFrame) -> DataFrame:
@@ -51,7 +54,8 @@ def learned_sentiment(
     """Train and save a sentiment model, load it again, and label the whole archive with it."""
     model_dir = f"{output_dir or new_folder(spark, 'models')}/sentiment_model"
     train_sentiment(spark, data_dir, model_dir)
-    texts = _dated_texts(read_table(spark, data_dir, "posts"), hand_label())
+    posts = read_table(spark, data_dir, "posts")
+    texts = post_texts(posts, is_recent(posts), hand_label())
     word_vectors = read_table(spark, data_dir, "word_vectors")
     return predict_sentiment(texts, model_dir, word_vectors).drop("document")
 
@@ -62,39 +66,21 @@ def learned_stakeholders(
     """Learn the author's first stakeholder category from the wording; predict it for all posts."""
     model_dir = f"{output_dir or new_folder(spark, 'models')}/stakeholder_model"
     first = F.substring_index("stakeholder_categories", CATEGORY_SEPARATOR, 1)
-    known = empty_to_null(first).alias("known_category")
-    _train(spark, data_dir, known, TERM_BAYES, model_dir)
-    texts = _dated_texts(read_table(spark, data_dir, "posts"), known)
-    classifier = Classifier.load(spark, model_dir, TEXT_ARCHITECTURES)
-    predicted = classifier.predict(texts, read_table(spark, data_dir, "word_vectors"))
-    return predicted.withColumnRenamed("label", "category").drop("text", "confidence")
-
+    posts = read_table(spark, data_dir, "posts").withColumn("truth", empty_to_null(first))
+    is_known, is_held_out = F.col("truth").isNotNull(), is_recent(posts)
 
-def _is_recent(posts: DataFrame) -> Column:
-    return (F.datediff(day_range(posts).last, "batch_date") < HELD_OUT_DAYS).alias("is_recent")
+    examples = post_texts(posts.where(is_known & ~is_held_out), F.col("truth").alias("label"))
+    fit_term_bayes(examples, model_dir)
 
+    texts = post_texts(posts, is_held_out, "truth")
+    predicted = materialize(predict_by_terms(spark, texts, model_dir))
+    _report_accuracy(predicted.where(is_known & F.col("is_recent")), model_dir)
+    return predicted.withColumnsRenamed({"truth": "known_category", "label": "category"})
 
-def _dated_texts(posts: DataFrame, label: Column) -> DataFrame:
-    return post_texts(posts, _is_recent(posts), label)
-
-
-def _train(
-    spark: SparkSession, data_dir: str, label: Column, architecture: Architecture, model_dir: str
-) -> DataFrame:
-    posts = read_table(spark, data_dir, "posts")
-    word_vectors = read_table(spark, data_dir, "word_vectors")
-    labelled, is_recent = posts.where(label.isNotNull()), _is_recent(posts)
-
-    examples = post_texts(labelled.where(~is_recent), label.alias("label"))
-    classifier = Classifier.fit(architecture, examples, word_vectors)
-    classifier.save(spark, model_dir)
 
-    held_out = post_texts(labelled.where(is_recent), label.alias("truth"))
-    is_hit = F.col("label") == F.col("truth")
-    by_truth = (
-        classifier.predict(held_out, word_vectors)
-        .groupBy("truth")
-        .agg(F.count("*").alias("posts"), F.count_if(is_hit).alias("hits"))
+def _report_accuracy(predicted: DataFrame, model_dir: str) -> DataFrame:
+    by_truth = predicted.groupBy("truth").agg(
+        F.count("*").alias("posts"), F.count_if(F.col("label") == F.col("truth")).alias("hits")
     )
     scores = by_truth.agg(
         F.coalesce(F.sum("posts"), F.lit(0)).alias("posts"),

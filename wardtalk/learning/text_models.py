@@ -1,14 +1,10 @@
 """The kinds of model that label a whole text, and the features that each takes from it."""
 
-from functools import partial
-
 from pyspark.ml.classification import (
     LogisticRegression,
     LogisticRegressionModel,
     MultilayerPerceptronClassificationModel,
     MultilayerPerceptronClassifier,
-    NaiveBayes,
-    NaiveBayesModel,
 )
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import array_to_vector
@@ -17,19 +13,18 @@ from pyspark.sql import functions as F
 
 from wardtalk.functions.text import TOKEN, matches
 from wardtalk.learning.classifier import Architecture
-from wardtalk.operators.embeddings import DIMENSIONS, encode_texts, or_zeros
+from wardtalk.operators.embeddings import encode_texts, or_zeros, vector_width
 
 HASHED_FEATURES = 2**15
 HIDDEN_UNITS = 16
 
 
-def _hashed_terms(texts: DataFrame, word_vectors: DataFrame, with_pairs: bool) -> DataFrame:
-    """Which tokens a text has. Pairs of tokens double the work, but let a model learn negation."""
+def _hashed_terms(texts: DataFrame, word_vectors: DataFrame) -> DataFrame:
+    """Which tokens a text has, and which pairs of tokens, so that a model can learn negation."""
+    following = F.slice("terms", 2, F.size("terms"))
+    pairs = F.zip_with("terms", following, lambda one, other: F.concat_ws(" ", one, other))
     texts = texts.withColumn("terms", matches(F.lower("text"), TOKEN))
-    if with_pairs:
-        following = F.slice("terms", 2, F.size("terms"))
-        pairs = F.zip_with("terms", following, lambda one, other: F.concat_ws(" ", one, other))
-        texts = texts.withColumn("terms", F.concat("terms", pairs))
+    texts = texts.withColumn("terms", F.concat("terms", pairs))
     hashing = HashingTF(numFeatures=HASHED_FEATURES, binary=True)
     return hashing.setParams(inputCol="terms", outputCol="features").transform(texts)
 
@@ -40,34 +35,29 @@ def _pooled_vectors(texts: DataFrame, word_vectors: DataFrame) -> DataFrame:
     The extremes let one strong word show in a long text. The mean is scaled up with length, so
     that it doesn't fade either.
     """
-    values = [F.col("embedding")[axis] for axis in range(DIMENSIONS)]
+    width = vector_width(word_vectors)
+    values = [F.col("embedding")[axis] for axis in range(width)]
     extremes = [F.coalesce(pick(value), F.lit(0.0)) for pick in (F.max, F.min) for value in values]
     texts = texts.withColumn("kept_text", F.col("text"))
     encoded = encode_texts(texts, word_vectors, F.array(*extremes).alias("extremes"))
-    mean = F.transform(or_zeros("embedding"), lambda value: value * F.sqrt("known_tokens"))
+    mean = F.transform(or_zeros("embedding", width), lambda value: value * F.sqrt("known_tokens"))
     features = array_to_vector(F.concat(mean, "extremes"))
     return encoded.withColumns({"text": F.col("kept_text"), "features": features})
 
 
 TERM_REGRESSION = Architecture(
     "term_regression",
-    partial(_hashed_terms, with_pairs=True),
-    lambda _: LogisticRegression(maxIter=25, regParam=3e-4, standardization=False),
+    _hashed_terms,
+    lambda *_: LogisticRegression(maxIter=25, regParam=3e-4, standardization=False),
     LogisticRegressionModel,
-)
-# Fitted in a single pass, which suits a label that most of the archive has.
-TERM_BAYES = Architecture(
-    "term_bayes",
-    partial(_hashed_terms, with_pairs=False),
-    lambda _: NaiveBayes(smoothing=0.3),
-    NaiveBayesModel,
+    reads_vectors=False,
 )
 TEXT_NETWORK = Architecture(
     "text_network",
     _pooled_vectors,
-    lambda labels: MultilayerPerceptronClassifier(
-        layers=[3 * DIMENSIONS, HIDDEN_UNITS, labels], maxIter=60, seed=0
+    lambda labels, width: MultilayerPerceptronClassifier(
+        layers=[3 * width, HIDDEN_UNITS, labels], maxIter=60, seed=0
     ),
     MultilayerPerceptronClassificationModel,
 )
-TEXT_ARCHITECTURES = (TERM_REGRESSION, TERM_BAYES, TEXT_NETWORK)
+TEXT_ARCHITECTURES = (TERM_REGRESSION, TEXT_NETWORK)

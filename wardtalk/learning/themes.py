@@ -5,23 +5,52 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardtalk.operators.embeddings import DIMENSIONS, encode_texts, mean_vector
+from wardtalk.operators.embeddings import encode_texts, mean_vector, vector_width
 from wardtalk.operators.joins import broadcast_if_small
-from wardtalk.operators.posts import post_texts
+from wardtalk.operators.posts import is_recent, post_texts
 from wardtalk.sources.formats import PARQUET
 from wardtalk.sources.storage import materialize, new_folder
 from wardtalk.sources.tables import Days, read_table
 
 CENTRES_SCHEMA = "theme int, centre array<double>, posts bigint"
+THEMES = 12
 MAX_ITERATIONS = 30
 
 
 def learned_post_themes(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, themes: int = 12
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, themes: int = THEMES
 ) -> DataFrame:
     """Give each post a theme and its squared distance to the theme's centre; store the centres."""
     path = f"{output_dir or new_folder(spark, 'models')}/theme_centres"
-    vectors = materialize(_post_vectors(spark, data_dir, None))
+    texts = post_texts(read_table(spark, data_dir, "posts"))
+    return _fit_themes(materialize(_post_vectors(spark, data_dir, texts)), themes, path)
+
+
+def assign_themes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, themes: int = THEMES
+) -> DataFrame:
+    """Fit and store themes on all but the last seven days, and give those days the nearest ones.
+
+    Recent posts move no centre, so their distances show how far the conversation has drifted.
+    """
+    path = f"{output_dir or new_folder(spark, 'models')}/theme_centres"
+    posts = read_table(spark, data_dir, "posts")
+    vectors = materialize(_post_vectors(spark, data_dir, post_texts(posts, is_recent(posts))))
+    earlier = _fit_themes(vectors.where(~F.col("is_recent")), themes, path)
+    return earlier.unionByName(_nearest_themes(vectors.where("is_recent"), path))
+
+
+def assign_stored_themes(
+    spark: SparkSession, data_dir: str, centres_path: str, days: Days = None
+) -> DataFrame:
+    """Give posts the theme of the nearest stored centre, without fitting anything."""
+    texts = post_texts(read_table(spark, data_dir, "posts", days))
+    return _nearest_themes(_post_vectors(spark, data_dir, texts), centres_path)
+
+
+def _fit_themes(vectors: DataFrame, themes: int, path: str) -> DataFrame:
+    """Store the centres, and replace each ``embedding`` by its ``theme`` and ``distance``."""
+    carried = vectors.drop("embedding").columns
     if vectors.isEmpty():
         themed = vectors.withColumn("theme", F.lit(0))
     else:
@@ -32,18 +61,16 @@ def learned_post_themes(
         )
         themed = clustering.fit(vectors).transform(vectors)
     # The fitted centres lag one step behind the last assignment, so the means are taken afresh.
-    means = [mean_vector("embedding").alias("centre"), F.count("*").alias("posts")]
-    PARQUET.writer(themed.groupBy("theme").agg(*means)).save(path)
-    centres = broadcast_if_small(PARQUET.read(spark, path, CENTRES_SCHEMA))
+    centre = mean_vector("embedding", vector_width(vectors)).alias("centre")
+    PARQUET.writer(themed.groupBy("theme").agg(centre, F.count("*").alias("posts"))).save(path)
+    centres = broadcast_if_small(PARQUET.read(vectors.sparkSession, path, CENTRES_SCHEMA))
     distance = _squared_distance(F.col("embedding"), F.col("centre")).alias("distance")
-    return themed.join(centres, "theme").select("post_id", "theme", distance)
+    return themed.join(centres, "theme").select(*carried, "theme", distance)
 
 
-def assign_themes(
-    spark: SparkSession, data_dir: str, centres_path: str, days: Days = None
-) -> DataFrame:
-    """Give later posts the theme of the nearest stored centre, without fitting anything."""
-    stored = spark.read.schema(CENTRES_SCHEMA).parquet(centres_path)
+def _nearest_themes(vectors: DataFrame, path: str) -> DataFrame:
+    """Replace each ``embedding`` by ``theme`` and ``distance``; null if no centre is stored."""
+    stored = vectors.sparkSession.read.schema(CENTRES_SCHEMA).parquet(path)
     centres = stored.agg(F.collect_list(F.struct("theme", "centre"))).scalar()
 
     def measured(theme: Column) -> Column:
@@ -51,18 +78,17 @@ def assign_themes(
         return F.struct(distance.alias("distance"), theme["theme"].alias("theme"))
 
     return (
-        _post_vectors(spark, data_dir, days)
-        .withColumn("centres", centres)
+        vectors.withColumn("centres", centres)
         .withColumn("nearest", F.array_min(F.transform("centres", measured)))
-        .select("post_id", "nearest.theme", "nearest.distance")
+        .select(*vectors.drop("embedding").columns, "nearest.theme", "nearest.distance")
     )
 
 
-def _post_vectors(spark: SparkSession, data_dir: str, days: Days) -> DataFrame:
-    texts = post_texts(read_table(spark, data_dir, "posts", days))
+def _post_vectors(spark: SparkSession, data_dir: str, texts: DataFrame) -> DataFrame:
     vectors = encode_texts(texts, read_table(spark, data_dir, "word_vectors"))
-    return vectors.where(F.col("known_tokens") > 0).select("post_id", "embedding")
+    return vectors.where(F.col("known_tokens") > 0).drop("tokens", "known_tokens")
 
 
 def _squared_distance(one: Column, other: Column) -> Column:
-    return sum((one[axis] - other[axis]) ** 2 for axis in range(DIMENSIONS))
+    squares = F.zip_with(one, other, lambda a, b: (a - b) * (a - b))
+    return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)

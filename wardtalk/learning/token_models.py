@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardtalk.learning.classifier import Architecture
-from wardtalk.operators.embeddings import DIMENSIONS, attach_vectors, or_zeros
+from wardtalk.operators.embeddings import attach_vectors, or_zeros, vector_width
 from wardtalk.operators.tokens import located_text_tokens
 
 HASHED_FEATURES = 2**13
@@ -50,11 +50,12 @@ def _hashed_context(tokens: DataFrame, word_vectors: DataFrame) -> DataFrame:
         "with_next": ["word", "next"],
     }
     terms = F.array(*[F.concat_ws(" ", F.lit(name), *parts) for name, parts in clues.items()])
-    dense = array_to_vector(F.concat(or_zeros("embedding"), _shape("token")))
+    width = vector_width(word_vectors)
+    dense = array_to_vector(F.concat(or_zeros("embedding", width), _shape("token")))
     rows = attach_vectors(tokens, word_vectors).withColumns({"terms": terms, "dense": dense})
     for stage in (
         HashingTF(numFeatures=HASHED_FEATURES, inputCol="terms", outputCol="hashed"),
-        VectorSizeHint(inputCol="dense", size=DIMENSIONS + len(SHAPES), handleInvalid="optimistic"),
+        VectorSizeHint(inputCol="dense", size=width + len(SHAPES), handleInvalid="optimistic"),
         VectorAssembler(inputCols=["hashed", "dense"], outputCol="features"),
     ):
         rows = stage.transform(rows)
@@ -63,17 +64,18 @@ def _hashed_context(tokens: DataFrame, word_vectors: DataFrame) -> DataFrame:
 
 def _context_vectors(tokens: DataFrame, word_vectors: DataFrame) -> DataFrame:
     """The vectors and shapes of the token and of its two neighbours, side by side."""
+    width = vector_width(word_vectors)
     parts = [_shape(column) for column in ("token", *_NEIGHBOURS)]
     for column in ("word", *_NEIGHBOURS):
         tokens = attach_vectors(tokens, word_vectors, word=column, embedding=f"{column}_embedding")
-        parts.append(or_zeros(f"{column}_embedding"))
+        parts.append(or_zeros(f"{column}_embedding", width))
     return tokens.withColumn("features", array_to_vector(F.concat(*parts)))
 
 
 TOKEN_REGRESSION = Architecture(
     "token_regression",
     _hashed_context,
-    lambda _: LogisticRegression(
+    lambda *_: LogisticRegression(
         maxIter=30, regParam=3e-5, standardization=False, weightCol="weight"
     ),
     LogisticRegressionModel,
@@ -81,8 +83,8 @@ TOKEN_REGRESSION = Architecture(
 TOKEN_NETWORK = Architecture(
     "token_network",
     _context_vectors,
-    lambda tags: MultilayerPerceptronClassifier(
-        layers=[3 * (DIMENSIONS + len(SHAPES)), HIDDEN_UNITS, tags], maxIter=80, seed=0
+    lambda tags, width: MultilayerPerceptronClassifier(
+        layers=[3 * (width + len(SHAPES)), HIDDEN_UNITS, tags], maxIter=80, seed=0
     ),
     MultilayerPerceptronClassificationModel,
 )

@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 
 from wardtalk.functions.text import WORD, lower_matches
 from wardtalk.operators.chunks import drug_terms
-from wardtalk.operators.embeddings import DIMENSIONS
 from wardtalk.operators.joins import broadcast_if_small, lookup
 from wardtalk.operators.posts import post_texts
 from wardtalk.sources.formats import PARQUET
 from wardtalk.sources.storage import materialize, new_folder
 from wardtalk.sources.tables import read_table, table_path
 
+DIMENSIONS = 16
 # A context is a neighbouring word together with its offset, hashed into a fixed number of buckets.
 CONTEXT_OFFSETS = (-2, -1, 1, 2)
 CONTEXT_BUCKETS = 256
@@ -26,15 +26,15 @@ CONTEXT_BUCKETS = 256
 SMOOTHING = 1e-4
 
 
-def fit_word_vectors(texts: DataFrame, min_occurrences: int) -> DataFrame:
+def fit_word_vectors(texts: DataFrame, min_occurrences: int, dimensions: int) -> DataFrame:
     """``word``, ``occurrences`` and ``embedding`` for each word that occurs often enough."""
     profiles = materialize(_context_profiles(texts, min_occurrences))
     if profiles.limit(2).count() < 2:
         # A lone word has no spread to find components in.
-        reduced = profiles.withColumn("embedding", F.slice("profile", 1, DIMENSIONS))
+        reduced = profiles.withColumn("embedding", F.slice("profile", 1, dimensions))
     else:
         profiles = profiles.withColumn("profile", array_to_vector(F.col("profile")))
-        components = PCA(k=DIMENSIONS, inputCol="profile", outputCol="reduced").fit(profiles)
+        components = PCA(k=dimensions, inputCol="profile", outputCol="reduced").fit(profiles)
         embedding = vector_to_array(F.col("reduced"), "float32")
         reduced = components.transform(profiles).withColumn("embedding", embedding)
     return reduced.select("word", "occurrences", "embedding")
@@ -70,14 +70,19 @@ def _context_profiles(texts: DataFrame, min_occurrences: int) -> DataFrame:
 
 
 def learned_word_vectors(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, min_occurrences: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    min_occurrences: int = 5,
+    dimensions: int = DIMENSIONS,
 ) -> DataFrame:
     """Learn vectors from the archive and write them as a table that can replace ``word_vectors``.
 
     The result marks the lexicon's drugs, as a check: they should lie close to each other.
     """
     path = table_path(output_dir or new_folder(spark, "word-vectors"), "word_vectors")
-    vectors = fit_word_vectors(post_texts(read_table(spark, data_dir, "posts")), min_occurrences)
+    texts = post_texts(read_table(spark, data_dir, "posts"))
+    vectors = fit_word_vectors(texts, min_occurrences, dimensions)
     PARQUET.writer(vectors).save(path)
 
     drugs = drug_terms(read_table(spark, data_dir, "entity_lexicon"))

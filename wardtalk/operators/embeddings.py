@@ -6,7 +6,14 @@ from pyspark.sql import functions as F
 from wardtalk.operators.joins import broadcast_if_small, lookup
 from wardtalk.operators.tokens import text_tokens
 
-DIMENSIONS = 16
+
+def vector_width(vectors: DataFrame) -> int:
+    """The number of values that every ``embedding`` has; 1 for a table without any."""
+    widths = vectors.select(F.array_size("embedding").alias("width"))
+    least, most = widths.agg(F.min("width"), F.max("width")).first()
+    if least != most:
+        raise ValueError(f"All vectors must be equally wide, but have {least} to {most} values.")
+    return most or 1
 
 
 def attach_vectors(
@@ -21,14 +28,14 @@ def attach_vectors(
     return lookup(tokens, broadcast_if_small(vectors), word, how)
 
 
-def or_zeros(embedding: str) -> Column:
-    return F.coalesce(embedding, F.array_repeat(F.lit(0).cast("float"), DIMENSIONS))
+def or_zeros(embedding: str, width: int) -> Column:
+    return F.coalesce(embedding, F.array_repeat(F.lit(0).cast("float"), width))
 
 
-def mean_vector(embedding: str) -> Column:
+def mean_vector(embedding: str, width: int) -> Column:
     """An aggregate: the mean of the non-null vectors, null if there are none."""
     vectors = F.count(embedding)
-    means = [F.sum(F.col(embedding)[axis]) / vectors for axis in range(DIMENSIONS)]
+    means = [F.sum(F.col(embedding)[axis]) / vectors for axis in range(width)]
     return F.when(vectors > 0, F.array(*means))
 
 
@@ -49,7 +56,7 @@ def encode_texts(texts: DataFrame, word_vectors: DataFrame, *more: Column) -> Da
         .agg(
             F.count("token_no").cast("int").alias("tokens"),
             F.count("embedding").cast("int").alias("known_tokens"),
-            mean_vector("embedding").alias("embedding"),
+            mean_vector("embedding", vector_width(word_vectors)).alias("embedding"),
             *more,
         )
     )

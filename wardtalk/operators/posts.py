@@ -4,9 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardtalk.functions.text import strip_quotes
+from wardtalk.sources.tables import day_range
 
 POST_KEY = ("post_id",)
 DAY_AND_POST = ("batch_date", *POST_KEY)
+RECENT_DAYS = 7
 
 
 def distinct_posts(posts: DataFrame, *columns: Column | str) -> DataFrame:
@@ -18,7 +20,17 @@ def distinct_posts(posts: DataFrame, *columns: Column | str) -> DataFrame:
     return posts.select(*POST_KEY, *columns).dropDuplicates(list(POST_KEY))
 
 
-def post_texts(posts: DataFrame, *columns: Column | str) -> DataFrame:
-    """``distinct_posts`` with ``text``, for the posts that have any once quotes are stripped."""
+def cleaned_texts(posts: DataFrame, *columns: Column | str) -> DataFrame:
+    """``post_id``, the columns and ``text``, of the rows that have any once quotes are stripped."""
     having_text = posts.where(F.ltrim("contents", F.lit('"')) != "")
-    return distinct_posts(having_text, *columns, strip_quotes("contents").alias("text"))
+    return having_text.select(*POST_KEY, *columns, strip_quotes("contents").alias("text"))
+
+
+def post_texts(posts: DataFrame, *columns: Column | str) -> DataFrame:
+    """``cleaned_texts`` without redelivered rows, partitioned like ``distinct_posts``."""
+    return cleaned_texts(posts, *columns).dropDuplicates(list(POST_KEY))
+
+
+def is_recent(posts: DataFrame) -> Column:
+    """Whether a post came in the archive's last seven days, which models are not fitted on."""
+    return (F.datediff(day_range(posts).last, "batch_date") < RECENT_DAYS).alias("is_recent")
