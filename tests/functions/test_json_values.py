@@ -21,6 +21,7 @@ def test_a_body_must_be_exactly_one_value(spark):
         "{} {}": False,
         "{}, {}": False,
         "{}]": False,
+        '{},"end of body"': False,
         '{"a": [1': False,
         "{'a': 1}": False,
     }

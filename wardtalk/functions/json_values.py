@@ -1,9 +1,17 @@
 """Reading JSON as VARIANT, which keeps a missing key, JSON null and a wrong type apart."""
 
+from uuid import uuid4
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_END_MARK = '"end of body"'
+# Spark's parser refuses longer strings and deeper nesting, and has no setting for either.
+MAX_STRING_CHARS = 20_000_000
+MAX_DEPTH = 999
+
+# Random, so that no body can end in it.
+_END_MARK = f'"{uuid4().hex}"'
+_ALL_BUT_BRACKETS = r'(?s)"(?:[^"\\]++|\\.)*+"?|[^"\[\]{}]++'
 _NUMBER_OR_QUOTED_DECIMAL = r'\A(?:-?\d|"-?\d+(?:\.\d+)?"\z)'
 
 
@@ -21,6 +29,18 @@ def is_complete(enclosed: Column) -> Column:
     return F.to_json(F.try_variant_get(enclosed, "$[1]", "variant")).eqNullSafe(_END_MARK)
 
 
+def is_over_limits(body: Column) -> Column:
+    """Whether a body is so long or so deeply nested that the parser may refuse it though valid."""
+
+    def next_depth(depth: Column, bracket: Column) -> Column:
+        step = F.when(depth > MAX_DEPTH, 0).when(bracket.isin("[", "{"), 1).otherwise(-1)
+        return depth + step
+
+    brackets = F.split(F.regexp_replace(body, _ALL_BUT_BRACKETS, ""), "")
+    is_too_deep = F.aggregate(brackets, F.lit(0), next_depth) > MAX_DEPTH
+    return (F.octet_length(body) > MAX_STRING_CHARS) | is_too_deep
+
+
 def member(value: Column | str, path: str, as_type: str = "variant") -> Column:
     """The value under a dotted, case-sensitive path; null if a key on the way is missing.
 

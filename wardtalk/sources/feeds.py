@@ -11,7 +11,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardtalk.functions.evaluation import once
-from wardtalk.functions.json_values import is_complete, member, parse_enclosed, score
+from wardtalk.functions.json_values import (
+    is_complete,
+    is_over_limits,
+    member,
+    parse_enclosed,
+    score,
+)
 from wardtalk.functions.labels import join_categories
 from wardtalk.functions.text import null_to_empty
 from wardtalk.sources.partitions import use_all_cores
@@ -135,15 +141,19 @@ def read_responses(spark: SparkSession, data_dir: str, feed: Feed, days: Days =
 def parse_responses(responses: DataFrame, feed: Feed) -> DataFrame:
     """Add each response's ``records`` (array of variant), or the ``problem`` that it has none.
 
-    The problem is ``empty``, ``not_json`` (a cut-off body included) or ``no_array``.
+    The problem is ``empty``, ``not_json`` (a cut-off body included) or ``no_array``; or else
+    ``over_parser_limits``, for a body that may be valid but that Spark's parser won't take.
+
+    This switches on ``spark.sql.variant.allowDuplicateKeys`` in the session and leaves it on, as
+    Spark reads it when the plan runs. Without it, one repeated key would fail a whole body.
     """
-    # A repeated key is legal JSON; without this, Spark gives up on the whole body.
     responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     body, document = F.col("body"), F.col("document")
     records = F.try_variant_get(document, f"$[0].{feed.array_key}", "array<variant>")
+    refusal = F.when(is_over_limits(body), "over_parser_limits").otherwise("not_json")
     problem = (
         F.when(body.isNull() | ~body.rlike(r"\S"), "empty")
-        .when(~is_complete(document), "not_json")
+        .when(~is_complete(document), refusal)
         .when(F.col("records").isNull(), "no_array")
     )
     return (
