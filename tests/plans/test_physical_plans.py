@@ -3,11 +3,14 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.support.comparison import assert_matches_sql
-from tests.support.tables import MONDAY, TUESDAY
+from tests.support.tables import MONDAY, TUESDAY, post_file, response, tweets
 from wardtalk.operators.joins import BROADCAST_LIMIT_SETTING
 from wardtalk.plans.archive import annotation, selection, sql
+from wardtalk.plans.collection import collectors
+from wardtalk.plans.handoff import chain, entities
 from wardtalk.plans.reports import drugs
 from wardtalk.sources import feeds
 from wardtalk.sources.quarantine import accepted
@@ -72,3 +75,40 @@ def test_a_body_is_parsed_once_and_never_shuffled(spark, sample_dir, plan_of, fe
     plan = plan_of(accepted(feeds.flatten(read_table(spark, sample_dir, feed.table), feed)))
     assert plan.count("parseJson") == 1
     assert "Exchange" not in plan
+
+
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The physical plan of everything that gets written, scratch tables included."""
+    plans = []
+
+    def recording(write):
+        def record(writer, *arguments, **options):
+            plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+            return write(writer, *arguments, **options)
+
+        return record
+
+    for method in ("save", "parquet"):
+        monkeypatch.setattr(DataFrameWriter, method, recording(getattr(DataFrameWriter, method)))
+    return plans
+
+
+def test_a_days_collection_reads_its_bodies_once_and_leaves_them_in_place(
+    spark, sample_dir, configure, written_plans
+):
+    configure("spark.sql.files.maxPartitionBytes", 100_000 // spark.sparkContext.defaultParallelism)
+    collectors.collect_posts(spark, sample_dir, days=[MONDAY])
+    (reading,) = [plan for plan in written_plans if "body#" in plan]
+    assert reading.count("FileScan") == 1 and "Exchange" not in reading
+
+
+def test_chunks_are_written_once(spark, make_tables, written_plans):
+    data_dir = make_tables(post_files=[post_file(1, "IDs|Contents\n@ann|rash")])
+    entities.extract_entities_daily(spark, data_dir)
+    assert sum("ner_label#" in plan for plan in written_plans) == 1
+
+
+def test_the_chain_parses_its_hand_off_once(spark, make_tables, written_plans):
+    chain.collect_and_annotate(spark, make_tables(post_responses=[response(1, tweets("rash"))]))
+    assert sum(plan.count("FileScan csv") for plan in written_plans) == 1

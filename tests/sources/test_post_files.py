@@ -1,12 +1,12 @@
 """All files here are made up, and several are broken on purpose."""
 
-import pytest
+import random
 
 from tests.support.comparison import rows_of
-from tests.support.tables import MONDAY, frame, post_file
-from wardtalk.sources.post_files import file_records, read_csv_records
+from tests.support.tables import frame, post_file
+from wardtalk.sources.csv_files import read_csv_records
+from wardtalk.sources.post_files import file_records
 from wardtalk.sources.quarantine import accepted, rejected
-from wardtalk.sources.storage import materialize
 from wardtalk.sources.tables import SCHEMAS
 
 LINES = [
@@ -50,18 +50,37 @@ def test_unusable_files_are_rejected_whole(spark):
     ]
 
 
-@pytest.mark.parametrize("start", ["", "\ufeff"], ids=["plain", "byte order mark"])
-@pytest.mark.parametrize("line_end", ["\n", "\r\n"], ids=["LF", "CRLF"])
-def test_a_file_read_in_place_differs_only_in_its_line_ends(spark, tmp_path, start, line_end):
-    (tmp_path / "posts.csv").write_bytes(f"{start}{line_end.join(LINES)}".encode())
-    records = materialize(read_csv_records(spark, str(tmp_path), MONDAY, ["contents"], "|"))
-    assert rows_of(accepted(records), *READ) == [
-        (handle, text.replace(line_end, "\n"), label) for handle, text, label in GOOD_RECORDS
+def test_a_folder_is_read_file_by_file_with_its_text_unchanged(spark, tmp_path):
+    contents = {
+        "lf.csv": BODY.encode(),
+        "crlf.csv": "\r\n".join(LINES).encode("utf-8-sig"),
+        "other.csv": b"\nIDs|Contents\n@bob|hello",
+        "comma.csv": b"IDs,Contents\n@a,x",
+        "latin.csv": "Contents\nfine\ncafé".encode("cp1252"),
+    }
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+
+    records = read_csv_records(spark, str(tmp_path), ["contents"], "|")
+
+    twice = [record for record in GOOD_RECORDS for _ in range(2)]
+    assert rows_of(accepted(records), *READ) == [*twice, ("@bob", "hello", None)]
+    assert rows_of(rejected(records), "reason", "raw") == [
+        *[("field_count", raw) for raw in ("1|2|3|4", "1|2|3|4", "short", "short")],
+        ("missing_column", "IDs,Contents"),
+        ("not_utf8", "Contents"),
     ]
-    assert rows_of(rejected(records), "raw") == [("1|2|3|4",), ("short",)]
 
 
-def test_a_file_read_with_the_wrong_separator_is_an_error(spark, tmp_path):
-    (tmp_path / "posts.csv").write_text(BODY)
-    with pytest.raises(ValueError, match="lacks Contents"):
-        read_csv_records(spark, str(tmp_path), MONDAY, ["contents"], ",")
+def test_one_file_in_many_splits_reads_as_it_does_whole(spark, tmp_path, configure):
+    pieces = ['"', '""', '|"', "|", "\n", "\n", "\r\n", "word", "é"]
+    over_several_splits = '@ann|"' + "line\n" * 400 + '"\n'
+    body = f"IDs|Contents\n{over_several_splits}{''.join(random.Random(1).choices(pieces, k=4000))}."
+    (tmp_path / "posts.csv").write_bytes(body.encode())
+    configure("spark.sql.files.maxPartitionBytes", 700)
+    assert spark.read.text(str(tmp_path), lineSep="\n").rdd.getNumPartitions() > 10
+
+    in_splits = read_csv_records(spark, str(tmp_path), ["contents"], "|").dropna(subset="record_no")
+
+    whole = file_records(uploads(spark, body), ["contents"], "|")
+    assert rows_of(in_splits, *READ, "raw") == rows_of(whole, *READ, "raw")

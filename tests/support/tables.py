@@ -64,6 +64,12 @@ def post_file(file_id: int, body: str | None, day: date = MONDAY, **columns) ->
     return {"file_id": file_id, "batch_date": day, "body": body} | usual | columns
 
 
+def landed(path: str, content: str | bytes, day: date = MONDAY) -> dict:
+    """A file that landed early on the day after ``day``."""
+    content = content.encode() if isinstance(content, str) else content
+    return {"path": path, "modified_at": at(day, 26), "content": content}
+
+
 def tweet(text: str | None, **user) -> dict:
     author = {"display_name": "Ann", "screen_name": "ann"} | user
     return {"timestamp": "2024-02-12T08:30:00Z", "tweet": {"text": text, "user": author}}

@@ -13,7 +13,7 @@ from wardtalk.learning.taggers import predict_chunks
 from wardtalk.learning.text_labels import predict_sentiment
 from wardtalk.operators.chunks import MODELS
 from wardtalk.plans.handoff import entities, sentiment
-from wardtalk.sources.partitions import partitions_of, use_all_cores
+from wardtalk.sources.partitions import owned_days, use_all_cores
 from wardtalk.sources.post_files import file_records
 from wardtalk.sources.storage import new_folder
 from wardtalk.sources.tables import Days, read_table
@@ -33,7 +33,7 @@ def pretrained_entities(
     word_vectors = read_table(spark, data_dir, "word_vectors")
     return entities.tag_records(
         file_records(use_all_cores(files, "file_id"), entities.REQUIRED_COLUMNS, separator="|"),
-        partitions_of(files, "batch_date"),
+        owned_days(files, days),
         partial(predict_chunks, model_dir=model_dir, models=models, word_vectors=word_vectors),
         entities.folders_for(models, export_folders),
         output_dir or new_folder(spark, "entities"),
@@ -52,7 +52,7 @@ def pretrained_sentiment(
     word_vectors = read_table(spark, data_dir, "word_vectors")
     return sentiment.label_records(
         file_records(use_all_cores(files, "file_id"), sentiment.REQUIRED_COLUMNS, separator="|"),
-        partitions_of(files, "batch_date"),
+        owned_days(files, days),
         partial(predict_sentiment, model_dir=model_dir, word_vectors=word_vectors),
         output_dir or new_folder(spark, "sentiment"),
     )

@@ -6,7 +6,8 @@ Under ``output_dir`` they write:
 * ``quarantine/feed=<feed>/batch_date=<day>/``: bad bodies and skipped records, with the reason;
 * ``manifest/batch_date=<day>/``: what a whole run wrote.
 
-A rerun replaces the days it covers and leaves all others alone. ``days=None`` means every day.
+A rerun replaces the days it is given, also if their input is gone, and leaves all others alone.
+``days=None`` means every day that has input.
 """
 
 from collections.abc import Callable, Mapping
@@ -23,14 +24,15 @@ from wardtalk.sources import feeds
 from wardtalk.sources.feeds import Feed
 from wardtalk.sources.formats import PIPE_CSV, POST_HEADER, Format, under_header
 from wardtalk.sources.partitions import (
-    partition_folder,
+    deliver_folders,
+    owned_days,
     partitions_of,
     replace_partitions,
-    spread_by_day,
+    spread_for_parsing,
 )
 from wardtalk.sources.quarantine import accepted, write_quarantine
-from wardtalk.sources.storage import exists, materialize, new_folder
-from wardtalk.sources.tables import Days, read_table
+from wardtalk.sources.storage import materialize, new_folder
+from wardtalk.sources.tables import Days, day_table, read_table
 
 
 @dataclass(frozen=True)
@@ -47,7 +49,7 @@ class Collector:
     def run(self, spark: SparkSession, data_dir: str, output_dir: str, days: Days) -> DataFrame:
         """Write the CSV output and the quarantine. Returns all rows, accepted or not."""
         responses = read_table(spark, data_dir, self.feed.table, days)
-        responses = spread_by_day(responses, "batch_date", "response_id")
+        responses = spread_for_parsing(responses, "response_id", days)
         day = F.col("batch_date")
         rows = materialize(self.flatten(responses, self.feed)).withColumns(
             {"window_start": window_start(day), "file_name": self.file_name(day)}
@@ -57,9 +59,9 @@ class Collector:
             rows,
             f"{output_dir}/quarantine/feed={self.name}",
             "response_id",
-            partitions_of(rows, "batch_date"),
+            owned_days(rows, days),
         )
-        run_together(spark, partial(self._write_csv, rows, output_dir), write_rejects)
+        run_together(spark, partial(self._write_csv, rows, output_dir, days), write_rejects)
         return rows
 
     def collect(
@@ -69,15 +71,13 @@ class Collector:
         output_dir = output_dir or new_folder(spark, f"collect-{self.name}")
         return accepted(self.run(spark, data_dir, output_dir, days))
 
-    def _write_csv(self, rows: DataFrame, output_dir: str) -> None:
+    def _write_csv(self, rows: DataFrame, output_dir: str, days: Days) -> None:
         """A day without records gets a header alone, so that later jobs still find it by name."""
-        path, names = f"{output_dir}/{self.name}", list(partitions_of(rows, "file_name"))
+        owned = rows if days is None else day_table(rows.sparkSession, days)
+        named = owned.withColumn("file_name", self.file_name(F.col("batch_date")))
+        path, names = f"{output_dir}/{self.name}", list(partitions_of(named, "file_name"))
         records = accepted(rows).select(*under_header(self.header), "file_name")
-        replace_partitions(records, path, ["file_name"], names, self.file_format, rebalance=False)
-        for name in names:
-            folder = partition_folder(path, ["file_name"], name)
-            if not exists(rows.sparkSession, folder):
-                self.file_format.writer(records.drop("file_name").limit(0)).save(folder)
+        deliver_folders(records, path, ["file_name"], names, self.file_format)
 
 
 # The columns of the people and link files: ours, and their names in the file, in file order.
@@ -148,7 +148,8 @@ def collect_daily_run(
 
     parts = run_together(spark, *[partial(run, collector) for collector in (POSTS, PEOPLE, LINKS)])
     manifest = materialize(union_all(parts))
-    replace_partitions(manifest, f"{output_dir}/manifest", ["batch_date"])
+    path = f"{output_dir}/manifest"
+    replace_partitions(manifest, path, ["batch_date"], owned_days(manifest, days))
     return manifest
 
 

@@ -1,24 +1,94 @@
 """Packing the files that land each day into the input tables of all other jobs."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wardtalk.operators.joins import union_all
+from wardtalk.session import run_together
 from wardtalk.sources.feeds import FEEDS
-from wardtalk.sources.landing import read_landed_files, read_landed_responses
-from wardtalk.sources.partitions import replace_partitions
-from wardtalk.sources.tables import Days, on_days, read_table, table_path
+from wardtalk.sources.formats import PARQUET
+from wardtalk.sources.landing import file_body, file_name, list_folder
+from wardtalk.sources.partitions import owned_days, replace_partitions
+from wardtalk.sources.storage import materialize, new_folder
+from wardtalk.sources.stored_table import StoredTable
+from wardtalk.sources.tables import SCHEMAS, Days, read_table, table_path
+
+# For each feed's folder, the table that takes its files and how their names end.
+TARGETS = {feed.name: (feed.table, ".json") for feed in FEEDS} | {"handoff": ("post_files", ".csv")}
 
-READERS = {feed.table: read_landed_responses for feed in FEEDS} | {"post_files": read_landed_files}
+_PATH = r"\A([^/]+)/account_id=(\d+)/batch_date=((?!0000)\d{4}-\d\d-\d\d)/[^/]+\z"
 
 
 def ingest_landed_files(
-    spark: SparkSession, data_dir: str, landing_dir: str, table: str, days: Days = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    days: Days = None,
+    landing_dir: str | None = None,
 ) -> DataFrame:
-    """Pack landed files into an input table by day, in place of what it held for those days.
+    """Pack landed files into the response tables and ``post_files`` by day; account for each file.
 
-    Files lie at ``<landing_dir>/account_id=<id>/batch_date=<yyyy-MM-dd>/<any name>``.
+    Files lie at ``<feed>/account_id=<id>/batch_date=<yyyy-MM-dd>/<name>`` under ``landing_dir``, or
+    without one in the listing ``landed_files``. A file's id is a hash of that path. The days are
+    replaced whole, so a withdrawn file goes. Files that aren't UTF-8 are kept by day under
+    ``landing_quarantine/not_utf8``; ``bad_path`` there lists the misplaced files of the last run.
     """
-    if table not in READERS:
-        raise ValueError(f"{table!r} is not one of {', '.join(READERS)}.")
-    rows = on_days(READERS[table](spark, landing_dir), days)
-    replace_partitions(rows, table_path(data_dir, table), ["batch_date"])
-    return read_table(spark, data_dir, table, days)
+    output_dir = output_dir or new_folder(spark, "tables")
+    if landing_dir:
+        files = _placed(list_folder(spark, landing_dir))
+    else:
+        files = _placed(read_table(spark, data_dir, "landed_files"))
+    if days is not None:
+        files = files.where(F.col("batch_date").isNull() | F.col("batch_date").isin(list(days)))
+    status = F.when(F.isnull("target_table"), "bad_path").when(F.isnull("body"), "not_utf8")
+    files = files.withColumn("body", F.when(F.isnotnull("target_table"), file_body())).drop("content")
+    files = materialize(files.withColumn("status", status.otherwise("packed")))
+    owned = list(owned_days(files.dropna(subset="batch_date"), days))
+
+    def refused(reason: str, *columns: str) -> DataFrame:
+        chosen = files.where(F.col("status") == reason)
+        return chosen.select("path", F.col("status").alias("reason"), *columns)
+
+    quarantine = f"{output_dir}/landing_quarantine"
+    unreadable = refused("not_utf8", "batch_date")
+    *stored, _, _ = run_together(
+        spark,
+        *[partial(_pack, files, table, output_dir, owned) for table, _ in TARGETS.values()],
+        lambda: replace_partitions(unreadable, f"{quarantine}/not_utf8", ["batch_date"], owned),
+        lambda: PARQUET.writer(refused("bad_path")).save(f"{quarantine}/bad_path"),
+    )
+    described = ["status", "target_table", "account_id", "batch_date", "file_name", "landed_at"]
+    is_own = F.xxhash64("path") == F.col("stored_id")
+    return files.select("path", *described).join(union_all(stored), is_own, "left")
+
+
+def _placed(listing: DataFrame) -> DataFrame:
+    """The files that aren't hidden, with the table, account and day that a good path names."""
+    feed, account, day = (F.regexp_extract("path", _PATH, group) for group in (1, 2, 3))
+    tables = [
+        F.when((feed == name) & file_name().endswith(ending), table)
+        for name, (table, ending) in TARGETS.items()
+    ]
+    place = {
+        "target_table": F.coalesce(*tables),
+        "account_id": account.try_cast("bigint"),
+        "batch_date": day.try_cast("date"),
+    }
+    is_good = F.isnotnull("target_table") & F.isnotnull("account_id") & F.isnotnull("batch_date")
+    return (
+        listing.where(~file_name().rlike(r"\A[._]"))
+        .select("path", file_name(), F.col("modified_at").alias("landed_at"), "content")
+        .withColumns(place)
+        .withColumns({name: F.when(is_good, F.col(name)) for name in place})
+    )
+
+
+def _pack(files: DataFrame, name: str, output_dir: str, owned: list[tuple[str]]) -> DataFrame:
+    """Replace the days of one table, and return the ``body`` and ``stored_id`` that it then has."""
+    table = StoredTable(files.sparkSession, table_path(output_dir, name), SCHEMAS[name], "batch_date")
+    key, days = "file_id" if name == "post_files" else "response_id", [day for (day,) in owned]
+    own = files.where((F.col("status") == "packed") & (F.col("target_table") == name))
+    table.replace(own.withColumns({key: F.xxhash64("path"), "fetched_at": F.col("landed_at")}), days)
+    return table.read(days).select("body", F.col(key).alias("stored_id"))

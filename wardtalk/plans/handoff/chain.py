@@ -11,6 +11,7 @@ import logging
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date
 from functools import partial
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +30,12 @@ from wardtalk.sources.formats import (
     Format,
     under_header,
 )
-from wardtalk.sources.partitions import Partition, replace_partitions, spread_by_day
+from wardtalk.sources.partitions import (
+    Partition,
+    replace_partitions,
+    spread_by_day,
+    spread_for_parsing,
+)
 from wardtalk.sources.quarantine import accepted, write_quarantine
 from wardtalk.sources.storage import exists, materialize, new_folder, read_note, write_note
 from wardtalk.sources.tables import Days, on_days, read_table
@@ -47,12 +53,15 @@ class DailyChain:
         self.spark = spark
         self.data_dir = data_dir
         self.folder = f"{output_dir}/chain"
+        self._parsed: dict[tuple[date, ...], DataFrame] = {}
+        self._parsing = Lock()
 
     def run(self, days: Days = None) -> None:
         """Bring every stage up to date for the days."""
         by_day = read_table(self.spark, self.data_dir, POSTS.table, days).groupBy("batch_date")
         pulls = by_day.agg(_fingerprint("response_id", "fetched_at"))
-        inputs = {str(day): ids for day, ids in pulls.collect()}
+        inputs = {str(day): "no input" for day in days or ()}
+        inputs |= {str(day): ids for day, ids in pulls.collect()}
 
         def annotate(stage: Callable[[Sequence[date]], None], lexicon_table: str) -> None:
             lexicon = read_table(self.spark, self.data_dir, lexicon_table)
@@ -68,7 +77,8 @@ class DailyChain:
 
     def collect(self, days: Sequence[date]) -> None:
         responses = read_table(self.spark, self.data_dir, POSTS.table, days)
-        rows = materialize(flatten(spread_by_day(responses, "batch_date", "response_id"), POSTS))
+        rows = materialize(flatten(spread_for_parsing(responses, "response_id", days), POSTS))
+        self._parsed.clear()
         posts = accepted(rows).select(*under_header(POST_HEADER), *KEY, "batch_date")
         quarantine = f"{self.folder}/quarantine"
         run_together(
@@ -123,12 +133,19 @@ class DailyChain:
             return {}
 
     def _texts(self, days: Sequence[date]) -> DataFrame:
+        """The days' posts. Whichever stage asks first parses their CSV, for the other one too."""
+        with self._parsing:
+            if tuple(days) not in self._parsed:
+                self._parsed[tuple(days)] = materialize(self._read_texts(days))
+        return spread_by_day(self._parsed[tuple(days)], *_DAY_AND_KEY)
+
+    def _read_texts(self, days: Sequence[date]) -> DataFrame:
         posts = self._stored("posts", PIPE_CSV, POST_HEADER.values(), days).select(
             *_DAY_AND_KEY,
             F.col(POST_HEADER["handle"]).alias("handle"),
             strip_quotes(POST_HEADER["contents"]).alias("text"),
         )
-        return spread_by_day(posts.where(F.col("text") != ""), *_DAY_AND_KEY)
+        return posts.where(F.col("text") != "")
 
     def _store(self, rows: DataFrame, name: str, layout: Format, days: Sequence[date]) -> None:
         path = f"{self.folder}/{name}"

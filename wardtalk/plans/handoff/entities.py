@@ -1,8 +1,9 @@
 """The daily entity jobs: CSV posts in, ``IDs|Contents|chunk|ner_label`` out, by model and day.
 
 All models share one pass over the text. Every chunk repeats its post's text, so the output is many
-times the input; only the posts are shuffled, never the chunks. A rerun replaces the folders it
-covers, and empties one whose posts no longer have any chunk.
+times the input; only the posts are shuffled, never the chunks, and the chunks are written just
+once: the rows that a job returns are worked out again if they are read. Every model gets a folder
+for each day of a run, with the header alone if it found nothing or the day's input is gone.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
@@ -10,22 +11,23 @@ from datetime import date
 from functools import partial
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardtalk.functions.days import day_file_name
 from wardtalk.functions.text import strip_quotes
 from wardtalk.operators.chunks import find_chunks, model_names
 from wardtalk.session import run_together
+from wardtalk.sources.csv_files import read_day_of_csv
 from wardtalk.sources.formats import ENTITY_HEADER, PIPE_CSV, under_header
 from wardtalk.sources.partitions import (
     Partition,
-    partitions_of,
-    replace_partitions,
+    deliver_folders,
+    owned_days,
     spread_by_day,
     use_all_cores,
 )
-from wardtalk.sources.post_files import RECORD_KEY, file_records, read_csv_records
+from wardtalk.sources.post_files import RECORD_KEY, file_records
 from wardtalk.sources.quarantine import accepted, write_quarantine
 from wardtalk.sources.storage import materialize, new_folder
 from wardtalk.sources.tables import Days, read_table
@@ -52,11 +54,11 @@ def extract_entities_daily(
     ``entities/export=<folder>/batch_date=<day>``; ``export_folders`` maps a model to its folder,
     which is otherwise named like the model.
     """
-    tagger, models = _lexicon_tagger(spark, data_dir, models)
+    tagger, models = lexicon_tagger(read_table(spark, data_dir, "entity_lexicon"), models)
     files = read_table(spark, data_dir, "post_files", days)
     return tag_records(
         file_records(use_all_cores(files, "file_id"), REQUIRED_COLUMNS, separator="|"),
-        partitions_of(files, "batch_date"),
+        owned_days(files, days),
         tagger,
         folders_for(models, export_folders),
         output_dir or new_folder(spark, "entities"),
@@ -74,9 +76,9 @@ def extract_entities_from_csv(
     export_folders: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Run the daily entity job on one day's CSV file or folder, such as the collector's output."""
-    tagger, models = _lexicon_tagger(spark, data_dir, models)
+    tagger, models = lexicon_tagger(read_table(spark, data_dir, "entity_lexicon"), models)
     return tag_records(
-        read_csv_records(spark, csv_path, day, REQUIRED_COLUMNS, separator),
+        read_day_of_csv(spark, csv_path, day, REQUIRED_COLUMNS, separator),
         [(day.isoformat(),)],
         tagger,
         folders_for(models, export_folders),
@@ -94,35 +96,26 @@ def extract_entities_by_day_hash(
     files do when read with commas, go to the quarantine.
     """
     output_dir = output_dir or new_folder(spark, "dated-entities")
-    tagger, models = _lexicon_tagger(spark, data_dir, None)
+    tagger, models = lexicon_tagger(read_table(spark, data_dir, "entity_lexicon"))
     day = F.col("run_day") if run_day is None else F.lit(run_day)
     files = (
         read_table(spark, data_dir, "post_files")
         .withColumn("run_day", F.col("landed_at").cast("date"))
         .where(F.col("run_day") == day)
         .where(F.col("file_name") == day_file_name(F.date_sub(day, 1)))
-        .withColumn("stamp", F.date_format("run_day", "yyyyMMdd"))
     )
     spread = use_all_cores(files, "file_id")
     records = materialize(file_records(spread, REQUIRED_COLUMNS, separator=","))
+    run_days = list(owned_days(files, run_day and [run_day], "run_day"))
 
     def extract() -> DataFrame:
-        rows = _entity_rows(accepted(records), tagger, "stamp")
-        folder = F.concat("stamp", "model_name").alias("folder")
-        entities = materialize(rows.select("file_id", folder, "model_name", *ENTITY_HEADER))
-        replace_partitions(
-            entities.select(*under_header(ENTITY_HEADER), "folder"),
-            f"{output_dir}/dated_entities",
-            ["folder"],
-            ((stamp + model,) for (stamp,) in partitions_of(files, "stamp") for model in models),
-            PIPE_CSV,
-            rebalance=False,
-        )
-        return entities
+        entities = entity_rows(accepted(records), tagger, "run_day")
+        write_dated_folders(entities, f"{output_dir}/dated_entities", run_days, models)
+        return entities.select("file_id", dated_folder(), "model_name", *ENTITY_HEADER)
 
     def quarantine() -> None:
         path = f"{output_dir}/dated_entities_quarantine"
-        write_quarantine(records, path, "file_id", partitions_of(files, "run_day"), day="run_day")
+        write_quarantine(records, path, "file_id", run_days, day="run_day")
 
     return run_together(spark, extract, quarantine)[0]
 
@@ -141,7 +134,7 @@ def tag_records(
     posts = accepted(records).withColumn("contents", strip_quotes("contents"))
 
     def extract() -> DataFrame:
-        entities = materialize(_entity_rows(posts, tagger, "batch_date"))
+        entities = entity_rows(posts, tagger, "batch_date")
         write_entities(entities, f"{output_dir}/entities", days, folders)
         return entities
 
@@ -162,8 +155,23 @@ def write_entities(
     exports = F.create_map(*[F.lit(name) for pair in folders.items() for name in pair])
     export = exports.cast("map<string, string>")[F.col("model_name")].alias("export")
     rows = entities.select(*under_header(header), export, "batch_date")
-    owned = ((folder, day) for (day,) in days for folder in folders.values())
-    replace_partitions(rows, path, ["export", "batch_date"], owned, PIPE_CSV, rebalance=False)
+    owned = [(folder, day) for (day,) in days for folder in folders.values()]
+    deliver_folders(rows, path, ["export", "batch_date"], owned, PIPE_CSV)
+
+
+def dated_folder() -> Column:
+    """The ``folder`` of a scheduled run: its ``run_day`` as yyyyMMdd, then the ``model_name``."""
+    return F.concat(F.date_format("run_day", "yyyyMMdd"), "model_name").alias("folder")
+
+
+def write_dated_folders(
+    entities: DataFrame, path: str, run_days: Iterable[Partition], models: Sequence[str]
+) -> list[str]:
+    """Replace each model's ``dated_folder`` for the run days, and return the folders' names."""
+    names = [day.replace("-", "") + model for (day,) in run_days for model in models]
+    rows = entities.select(*under_header(ENTITY_HEADER), dated_folder())
+    deliver_folders(rows, path, ["folder"], [(name,) for name in names], PIPE_CSV)
+    return names
 
 
 def folders_for(models: Sequence[str], export_folders: Mapping[str, str] | None) -> dict[str, str]:
@@ -176,17 +184,18 @@ def folders_for(models: Sequence[str], export_folders: Mapping[str, str] | None)
     return folders
 
 
-def _entity_rows(posts: DataFrame, tagger: Tagger, day: str) -> DataFrame:
+def entity_rows(posts: DataFrame, tagger: Tagger, day: str) -> DataFrame:
+    """The chunks of CSV records, spread by the column ``day``."""
     key = (day, *RECORD_KEY)
     texts = spread_by_day(posts.select(*key, *REQUIRED_COLUMNS), *key)
     chunks = tagger(texts.withColumn("text", F.col("contents")), key=key)
     return chunks.select("file_id", day, "model_name", *ENTITY_HEADER)
 
 
-def _lexicon_tagger(
-    spark: SparkSession, data_dir: str, models: Sequence[str] | None
+def lexicon_tagger(
+    lexicon: DataFrame, models: Sequence[str] | None = None
 ) -> tuple[Tagger, Sequence[str]]:
-    lexicon = read_table(spark, data_dir, "entity_lexicon")
+    """A tagger for the given models of the lexicon, by default all, and their names."""
     known = model_names(lexicon)
     models = known if models is None else list(models)
     if unknown := sorted(set(models) - set(known)):

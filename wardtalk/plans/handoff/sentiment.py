@@ -10,15 +10,16 @@ from pyspark.sql import functions as F
 from wardtalk.functions.text import strip_quotes
 from wardtalk.operators.polarity import score_documents
 from wardtalk.session import run_together
+from wardtalk.sources.csv_files import read_day_of_csv
 from wardtalk.sources.formats import HEADERLESS_PIPE_CSV
 from wardtalk.sources.partitions import (
     Partition,
-    partitions_of,
+    owned_days,
     replace_partitions,
     spread_by_day,
     use_all_cores,
 )
-from wardtalk.sources.post_files import RECORD_KEY, file_records, read_csv_records
+from wardtalk.sources.post_files import RECORD_KEY, file_records
 from wardtalk.sources.quarantine import accepted, write_quarantine
 from wardtalk.sources.storage import materialize, new_folder
 from wardtalk.sources.tables import SCHEMAS, Days, read_table, table_path
@@ -44,7 +45,7 @@ def score_sentiment_daily(
     files = read_table(spark, data_dir, "post_files", days)
     return label_records(
         file_records(use_all_cores(files, "file_id"), REQUIRED_COLUMNS, separator="|"),
-        partitions_of(files, "batch_date"),
+        owned_days(files, days),
         _polarity_model(spark, data_dir, model),
         output_dir or new_folder(spark, "sentiment"),
     )
@@ -61,7 +62,7 @@ def score_sentiment_from_csv(
 ) -> DataFrame:
     """Run the daily sentiment job on one day's CSV file or folder with a ``Contents`` column."""
     return label_records(
-        read_csv_records(spark, csv_path, day, REQUIRED_COLUMNS, separator),
+        read_day_of_csv(spark, csv_path, day, REQUIRED_COLUMNS, separator),
         [(day.isoformat(),)],
         _polarity_model(spark, data_dir, model),
         output_dir or new_folder(spark, "sentiment"),
@@ -73,7 +74,8 @@ def label_records(
 ) -> DataFrame:
     """Run the job with any model, on CSV records that are all the input of ``days``.
 
-    A file's own ``Sentiment`` is kept apart as ``original_sentiment``, and never used.
+    A file's own ``Sentiment`` is kept apart as ``original_sentiment``, and never used. Labels are
+    stored only as CSV; the rows returned are worked out again if they are read.
     """
     spark, key = records.sparkSession, ("batch_date", *RECORD_KEY)
     text = strip_quotes("contents").alias("text")
@@ -82,12 +84,10 @@ def label_records(
 
     def label() -> DataFrame:
         texts = spread_by_day(accepted(records).where(F.col("text") != ""), *key)
-        labelled = materialize(
-            model(texts).select("file_id", "batch_date", *WRITTEN_COLUMNS, "original_sentiment")
-        )
+        labelled = model(texts)
         rows, path = labelled.select(*WRITTEN_COLUMNS, "batch_date"), f"{output_dir}/sentiment"
         replace_partitions(rows, path, ["batch_date"], days, HEADERLESS_PIPE_CSV, rebalance=False)
-        return labelled
+        return labelled.select("file_id", "batch_date", *WRITTEN_COLUMNS, "original_sentiment")
 
     def quarantine() -> None:
         write_quarantine(records, f"{output_dir}/sentiment_quarantine", "file_id", days)

@@ -1,30 +1,42 @@
-"""Reading folders of landed files in the layout of the input tables.
+"""Listings of landed files: one row for each, with its ``path``, ``modified_at`` and ``content``."""
 
-Files lie at ``<folder>/account_id=<id>/batch_date=<yyyy-MM-dd>/<any name>``. Each becomes one row:
-its id is a hash of its path, and its arrival time is when it was last written.
-"""
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardtalk.sources.partitions import use_all_cores
+from wardtalk.sources.post_files import file_records
+from wardtalk.sources.storage import full_path
 
-def read_landed_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row for each non-empty file, in the layout of ``post_files``."""
-    files = spark.read.schema("value string, account_id bigint, batch_date date").text(
-        folder, wholetext=True
-    )
-    written_at = F.convert_timezone(None, F.lit("UTC"), "_metadata.file_modification_time")
+_BYTE_ORDER_MARK = "\ufeff"
+
+
+def list_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The listing of a folder, with paths relative to it. Spark skips hidden and empty files."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    prefix = f"{full_path(spark, folder).rstrip('/')}/"
     return files.select(
-        F.xxhash64("_metadata.file_path").alias("file_id"),
-        "account_id",
-        "batch_date",
-        F.col("_metadata.file_name").alias("file_name"),
-        written_at.alias("landed_at"),
-        F.col("value").alias("body"),
+        F.substr("path", F.lit(len(prefix) + 1)).alias("path"),
+        F.convert_timezone(None, F.lit("UTC"), "modificationTime").alias("modified_at"),
+        "content",
     )
 
 
-def read_landed_responses(spark: SparkSession, folder: str) -> DataFrame:
-    """One row for each non-empty file, in the layout of the response tables."""
-    files = read_landed_files(spark, folder).drop("file_name")
-    return files.withColumnsRenamed({"file_id": "response_id", "landed_at": "fetched_at"})
+def file_name() -> Column:
+    return F.substring_index("path", "/", -1).alias("file_name")
+
+
+def file_body() -> Column:
+    """A file's content as text, less one leading byte-order mark; null if it isn't UTF-8."""
+    text = F.try_validate_utf8(F.col("content").cast("string"))
+    return F.substr(text, text.startswith(_BYTE_ORDER_MARK).cast("int") + 1).alias("body")
+
+
+def listed_csv_records(listing: DataFrame, required: Sequence[str]) -> DataFrame:
+    """Like ``csv_files.read_csv_records``, for the pipe CSV files of a listing."""
+    files = use_all_cores(listing, "path")
+    files = files.select(F.xxhash64("path").alias("file_id"), "path", file_body())
+    records = file_records(files.withColumn("is_utf8", F.isnotnull("body")), required, "|")
+    reason = F.when(F.col("is_utf8"), F.col("reason")).otherwise("not_utf8")
+    return records.withColumn("reason", reason).drop("is_utf8")

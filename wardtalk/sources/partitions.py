@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardtalk.sources.formats import PARQUET, Format
-from wardtalk.sources.storage import exists, list_names
-from wardtalk.sources.tables import empty_table
+from wardtalk.sources.storage import exists, list_names, write_note
+from wardtalk.sources.tables import Days, empty_table
 
 logger = logging.getLogger(__name__)
 
@@ -25,6 +25,11 @@ def partitions_of(rows: DataFrame, *columns: str) -> Iterator[Partition]:
     yield from sorted(map(tuple, values.collect()))
 
 
+def owned_days(rows: DataFrame, days: Days, column: str = "batch_date") -> Iterable[Partition]:
+    """The days that a run answers for: those it was given, even without rows; else the rows' own."""
+    return partitions_of(rows, column) if days is None else [(str(d),) for d in sorted(set(days))]
+
+
 def read_partitions(
     spark: SparkSession, path: str, schema: str, column: str, values: Iterable[str]
 ) -> DataFrame:
@@ -55,6 +60,12 @@ def use_all_cores(scanned: DataFrame, key: str) -> DataFrame:
     return scanned if scanned.rdd.getNumPartitions() > cores else scanned.repartition(cores, key)
 
 
+def spread_for_parsing(scanned: DataFrame, key: str, days: Days) -> DataFrame:
+    """Lay out bodies to be parsed and written by day. Those of one day are fine where they are."""
+    is_one_day = days is not None and len(days) == 1
+    return use_all_cores(scanned, key) if is_one_day else spread_by_day(scanned, "batch_date", key)
+
+
 def replace_partitions(
     rows: DataFrame,
     path: str,
@@ -87,6 +98,22 @@ def replace_partitions(
             file_format.writer(rows.drop(*columns).limit(0)).save(folder)
 
 
+def deliver_folders(
+    rows: DataFrame, path: str, columns: Sequence[str], owned: Sequence[Partition], layout: Format
+) -> None:
+    """Replace folders of CSV with a header, by rows that were spread by day.
+
+    An owned folder without rows gets the header alone, so that its readers can tell "nothing found"
+    from "not run".
+    """
+    replace_partitions(rows, path, columns, owned, layout, rebalance=False)
+    header = layout.options["sep"].join(rows.drop(*columns).columns)
+    for partition in owned:
+        folder = partition_folder(path, columns, partition)
+        if not exists(rows.sparkSession, folder):
+            write_note(rows.sparkSession, f"{folder}/part-00000.csv", f"{header}\n")
+
+
 def partition_folder(path: str, columns: Sequence[str], partition: Partition) -> str:
     """Where a table keeps the rows that have the given values in its partition columns."""
     values = [_ESCAPED.sub(lambda found: f"%{ord(found[0]):02X}", value) for value in partition]

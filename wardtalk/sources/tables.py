@@ -1,6 +1,6 @@
 """The input tables and their declared schemas. Each lies at ``<data_dir>/<name>.parquet``."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
 from typing import NamedTuple
 
@@ -21,6 +21,7 @@ SCHEMAS = {
         "file_id bigint, account_id bigint, batch_date date, file_name string, "
         "landed_at timestamp_ntz, body string"
     ),
+    "landed_files": "landing_id bigint, path string, modified_at timestamp_ntz, content binary",
     "posts": (
         "post_id bigint, batch_date date, collection_name string, lang string, "
         "author_name string, handle string, stakeholder_categories string, contents string, "
@@ -61,6 +62,12 @@ def day_range(rows: DataFrame) -> DayRange:
     return DayRange(*[F.lit(day).cast("date") for day in bounds])
 
 
+def day_table(spark: SparkSession, days: Iterable[date | str]) -> DataFrame:
+    """A ``batch_date`` for each of the days."""
+    listed = F.lit([str(day) for day in days]).cast("array<date>")
+    return spark.range(0, 1, 1, 1).select(F.explode(listed).alias("batch_date"))
+
+
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table without rows. The limit lets the optimizer see that it is empty."""
     return spark.createDataFrame([], schema).limit(0)
