@@ -3,10 +3,11 @@ from datetime import timedelta
 import pytest
 
 from tests.support.comparison import csv_rows, rows_of
-from tests.support.tables import MONDAY, post, post_file
+from tests.support.tables import MONDAY, TUESDAY, landed, post, post_file, response, tweets
+from wardtalk.learning.named_models import apply_saved_sentiment_model, label_csv_files
 from wardtalk.learning.pretrained import pretrained_sentiment
 from wardtalk.learning.text_labels import learned_sentiment, learned_stakeholders, train_sentiment
-from wardtalk.operators.embeddings import DIMENSIONS
+from wardtalk.plans.collection.collectors import collect_posts
 
 NEXT_MONDAY = MONDAY + timedelta(days=7)
 
@@ -49,7 +50,44 @@ def test_without_training_posts_every_post_gets_the_default(spark, make_tables):
     assert rows_of(learned_stakeholders(spark, data_dir)) == [(1, True, "Doctor", None)]
 
 
-def test_the_daily_job_runs_a_saved_network_on_words_it_never_saw(spark, make_tables, output_dir):
+def test_each_of_very_many_categories_can_be_predicted(spark, make_tables):
+    posts = [post(n, f"about topic{n}", stakeholder_categories=f"Group {n}") for n in range(1500)]
+    data_dir = make_tables(posts=[*posts, post(1500, "topic7", NEXT_MONDAY)])
+
+    predicted = rows_of(learned_stakeholders(spark, data_dir), "post_id", "category")
+
+    assert predicted == [*[(n, f"Group {n}") for n in range(1500)], (1500, "Group 7")]
+
+
+def test_a_named_model_labels_a_listing_and_later_the_collectors_output(
+    spark, make_tables, output_dir
+):
+    files = [
+        landed("a.csv", '\ufeffSentiment|Contents\nNeutral|"""good"""\n|\nshort\n'),
+        landed("in/b.csv", "Contents\nawful\nawful\n"),
+        landed("c.csv", "Contents\ncafé".encode("cp1252")),
+        landed("d.json", "Contents\ngood"),
+    ]
+    posts = [post(1, "good", sentiment="positive"), post(2, "awful", sentiment="negative")]
+
+    data_dir = make_tables(posts=posts, landed_files=files)
+    assert rows_of(apply_saved_sentiment_model(spark, data_dir, output_dir, "mood/v1")) == [
+        ("a.csv", "good", "Neutral", "positive"),
+        *[("in/b.csv", "awful", None, "negative")] * 2,
+    ]
+    skipped = rows_of(spark.read.parquet(f"{output_dir}/labelled_quarantine"), "path", "reason")
+    assert skipped == [("a.csv", "field_count"), ("c.csv", "not_utf8")]
+
+    pulls = [response(1, tweets("so good")), response(2, tweets("awful"), TUESDAY)]
+    later = make_tables(post_responses=pulls)
+    collect_posts(spark, later, output_dir)
+    models, collected = f"{output_dir}/models", f"{output_dir}/posts"
+    label_csv_files(spark, later, models, "mood/v1", output_dir, collected, MONDAY)
+    assert csv_rows(f"{output_dir}/labelled", None) == [("so good", "positive")]
+
+
+@pytest.mark.parametrize("width", [8, 200])
+def test_a_saved_network_labels_words_it_never_saw(spark, make_tables, output_dir, width):
     signs = {"good": 1.0, "fine": 0.9, "awful": -1.0, "grim": -0.9}
     data_dir = make_tables(
         posts=[
@@ -58,7 +96,7 @@ def test_the_daily_job_runs_a_saved_network_on_words_it_never_saw(spark, make_ta
             post(3, "grim", NEXT_MONDAY, sentiment="negative"),
         ],
         post_files=[post_file(1, "Contents\nFine\ngrim day\n")],
-        word_vectors=[(word, [sign] * DIMENSIONS) for word, sign in signs.items()],
+        word_vectors=[(word, [0.0] * (width - 1) + [sign]) for word, sign in signs.items()],
     )
 
     scores = train_sentiment(spark, data_dir, f"{output_dir}/model", neural=True)
@@ -67,3 +105,6 @@ def test_the_daily_job_runs_a_saved_network_on_words_it_never_saw(spark, make_ta
     assert rows_of(scores, "posts", "accuracy") == [(1, 1.0)]
     written = csv_rows(f"{output_dir}/sentiment/batch_date={MONDAY}", None)
     assert written == [("Fine", "positive"), ("grim day", "negative")]
+    other_vectors = make_tables(word_vectors=[("good", [1.0] * 3)])
+    with pytest.raises(ValueError, match=f"vectors of {width} values"):
+        pretrained_sentiment(spark, other_vectors, f"{output_dir}/model")

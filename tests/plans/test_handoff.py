@@ -7,13 +7,16 @@ from tests.support.tables import (
     ENTITY_FILE_HEADER,
     MONDAY,
     TUESDAY,
+    WEDNESDAY,
     at,
+    day_hash,
+    landed,
     post_file,
     response,
     tweets,
     write_table,
 )
-from wardtalk.plans.handoff import chain, entities, export, files, sentiment, sql
+from wardtalk.plans.handoff import chain, delivery, entities, export, files, sentiment, sql
 from wardtalk.sources.storage import list_names
 from wardtalk.sources.tables import table_path
 
@@ -82,7 +85,8 @@ def test_a_scheduled_run_finds_yesterdays_comma_files_by_name(spark, make_tables
     entities.extract_entities_by_day_hash(spark, data_dir, output_dir, run_day=TUESDAY)
 
     folder = f"{output_dir}/dated_entities"
-    assert list_names(spark, folder) == {"folder=20240213ner_clinical"}
+    assert len(list_names(spark, folder)) == 3
+    assert csv_rows(f"{folder}/folder=20240213ner_diseases", ENTITY_FILE_HEADER) == []
     assert csv_rows(f"{folder}/folder=20240213ner_clinical", ENTITY_FILE_HEADER) == [
         ("@ann", 'a "rash"', "rash", "PROBLEM")
     ]
@@ -143,3 +147,32 @@ def test_the_chain_redoes_only_what_is_unfinished_or_has_new_input(
     summary = chain.collect_and_annotate(spark, no_polarities, output_dir)
     assert monday_files("posts", "entities/export=ner_posology") == finished
     assert rows_of(summary, "sentiment") == [("neutral",), ("neutral",)]
+
+
+def test_a_delivery_has_every_folder_and_follows_withdrawn_input(spark, make_tables, output_dir):
+    name = f"{day_hash(MONDAY)}.csv"
+    listing = [
+        landed(f"a/{name}", 'Contents|IDs\n"""rash"", asthma"|@ann\n|@silent\nshort\n'),
+        landed(f"late/{name}", "IDs|Contents\n", TUESDAY),
+        landed(f"comma/{name}", "IDs,Contents\n@bob,rash\n"),
+        landed(f"renamed/copy of {name}", "IDs|Contents\n@bob|rash\n"),
+    ]
+
+    manifest = delivery.deliver_entity_folders(spark, make_tables(landed_files=listing), output_dir)
+
+    chunks = {"ner_clinical": 2, "ner_diseases": 1, "ner_posology": 0}
+    assert rows_of(manifest) == [
+        *[(MONDAY, model, f"20240213{model}", 2, 2, count) for model, count in chunks.items()],
+        *[(TUESDAY, model, f"20240214{model}", 0, 0, 0) for model in chunks],
+    ]
+    folder = f"{output_dir}/delivery/folder=20240213ner_diseases"
+    delivery.deliver_entity_folders(spark, make_tables(), output_dir, [WEDNESDAY])
+    assert csv_rows(folder, ENTITY_FILE_HEADER) == [("@ann", "rash, asthma", "asthma", "Disease")]
+    quarantine = f"{output_dir}/delivery_quarantine"
+    reasons = rows_of(spark.read.parquet(quarantine), "reason")
+    assert reasons == [("field_count",), ("missing_column",)]
+
+    delivery.deliver_entity_folders(spark, make_tables(), output_dir, [TUESDAY])
+    assert csv_rows(folder, ENTITY_FILE_HEADER) == []
+    assert spark.read.parquet(quarantine).isEmpty()
+    assert rows_of(spark.read.parquet(f"{output_dir}/delivery_manifest"), "chunks") == [(0,)] * 6

@@ -11,6 +11,7 @@ from tests.support.tables import (
     ENTITY_FILE_HEADER,
     LOOKUPS,
     MONDAY,
+    TUESDAY,
     day_hash,
     post,
     tweets,
@@ -71,22 +72,24 @@ def test_from_a_landed_response_to_entity_and_sentiment_files(spark, tmp_path):
     data, out, landing = tmp_path, tmp_path / "out", tmp_path / "landing"
     for name, rows in LOOKUPS.items():
         write_table(table_path(str(data), name), name, rows)
-    pull = landing / "account_id=7" / f"batch_date={MONDAY}" / "pull.json"
+    pull = landing / "posts" / "account_id=7" / f"batch_date={MONDAY}" / "pull.json"
     pull.parent.mkdir(parents=True)
     pull.write_text(json.dumps(tweets('Awful "rash",\nagain | today'), indent=2))
     collected = f"--csv-path {out}/posts/file_name={day_hash(MONDAY)}.csv --day {MONDAY}"
 
     for command_line in (
-        f"ingest_landed_files --landing-dir {landing} --table post_responses",
+        f"ingest_landed_files --landing-dir {landing} --output-dir {data} --days {MONDAY}",
         f"collect_posts --output-dir {out} --days {MONDAY}",
         f"extract_entities_from_csv --output-dir {out} {collected} --export-folders ner_clinical=c",
         f"score_sentiment_from_csv --output-dir {out} {collected} --result {out}/result",
+        f"deliver_entity_folders --output-dir {out} --collector-dir {out} --run-days {TUESDAY}",
     ):
         cli.main(f"{command_line} --data-dir {data}".split())
 
     text = "Awful rash,\nagain | today"
     chunks = csv_rows(f"{out}/entities/export=c/batch_date={MONDAY}", ENTITY_FILE_HEADER)
     assert chunks == [("@ann", text, "rash", "PROBLEM")]
+    assert csv_rows(f"{out}/delivery/folder=20240213ner_clinical", ENTITY_FILE_HEADER) == chunks
     assert csv_rows(f"{out}/sentiment/batch_date={MONDAY}", None) == [(text, "negative")]
     assert rows_of(spark.read.parquet(f"{out}/result"), "sentiment") == [("negative",)]
 

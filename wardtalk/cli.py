@@ -98,7 +98,8 @@ def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
     """A job that stores by day is taken to be scheduled: by default it makes today's run."""
     parameters = inspect.signature(job).parameters
     is_stored = "output_dir" in parameters
-    scheduled = {"days": [utc_yesterday()], "run_day": utc_today()} if is_stored else {}
+    today = {"days": [utc_yesterday()], "run_day": utc_today(), "run_days": [utc_today()]}
+    scheduled = today if is_stored else {}
     for name, parameter in list(parameters.items())[1:]:
         flag, style = f"--{name.replace('_', '-')}", _option_style(parameter.annotation)
         if name in scheduled:
