@@ -39,24 +39,40 @@ def deliver(spark, make_tables, tmp_path_factory, output_dir):
     return run
 
 
+POSTS = [post(number, "awful zorvex") for number in range(5)]
+PULLS = [response(1, tweets("a")), response(2, tweets("a", "b"))]
+LISTS = [response(rank, {"influencers": [person(f"No. {rank}", rank)]}) for rank in (1, 2)]
+
+
 @pytest.mark.parametrize(
-    ("job_class", "expected"),
+    ("job_class", "rows", "expected"),
     [
-        (posts.PostSentiment, [(n, MONDAY, "good rash", "positive") for n in (1, 2)]),
-        (posts.EntityCounts, [(at(MONDAY, 8), "ner_clinical", "PROBLEM", 2, 2)]),
-        (posts.AuthorBursts, [("@ann", at(MONDAY, 8), at(MONDAY, 8), 2)]),
+        (posts.PostSentiment, POSTS, [(n, MONDAY, "awful zorvex", "negative") for n in range(5)]),
+        (posts.EntityCounts, POSTS, [(at(MONDAY, 8), "ner_posology", "DRUG", 5, 5)]),
+        (posts.AuthorBursts, POSTS, [("@ann", at(MONDAY, 8), at(MONDAY, 8), 5)]),
+        (posts.NegativeAlerts, POSTS, [(at(MONDAY, n), "zorvex", 5, 5) for n in (-12, -6, 0, 6)]),
+        (
+            responses.PostCollector,
+            PULLS,
+            [(1, MONDAY, "@ann", "2024-02-12T08:30:00Z", text) for text in "ab"],
+        ),
+        (
+            responses.InfluencerBoard,
+            LISTS,
+            [(1, 1, "No. 2", 2.0, MONDAY), (1, 2, "No. 1", 1.0, MONDAY)],
+        ),
     ],
 )
-def test_a_post_counts_once_despite_a_crash_and_a_redelivery(deliver, job_class, expected):
+def test_a_row_counts_once_despite_a_crash_and_a_redelivery(deliver, job_class, rows, expected):
     class CrashesBeforeCommitting(job_class):
         def apply(self, batch, batch_id):
             super().apply(batch, batch_id)
             raise RuntimeError("made-up crash")
 
     with pytest.raises(StreamingQueryException, match="made-up crash"):
-        deliver(CrashesBeforeCommitting, [post(1, "good rash")])
+        deliver(CrashesBeforeCommitting, rows[:1])
 
-    assert rows_of(deliver(job_class, [post(1, "good rash"), post(2, "good rash")])) == expected
+    assert rows_of(deliver(job_class, rows)) == expected
 
 
 def test_a_late_post_joins_two_bursts_across_midnight(deliver):

@@ -5,23 +5,23 @@ from pyspark.sql import functions as F
 
 from wardtalk.sources.arrivals import DEFAULT_BATCHES, arrival_periods
 from wardtalk.sources.feeds import LINKS, RECENCY, flatten, read_responses
+from wardtalk.sources.keyed_table import KeyedTable
 from wardtalk.sources.quarantine import accepted
 from wardtalk.sources.storage import new_folder
-from wardtalk.sources.stored_table import StoredTable, key_bucket
 from wardtalk.sources.tables import Days
 
 FIELDS = ("resolved_url", "title", "description")
 
 
-def catalogue_table(spark: SparkSession, output_dir: str) -> StoredTable:
+def catalogue_table(spark: SparkSession, output_dir: str) -> KeyedTable:
     """One row for each url. Every field's ``value`` is stored with the record it came from."""
     dated = (
         "struct<batch_date: date, fetched_at: timestamp_ntz, response_id: bigint, "
         "record_no: int, value: string>"
     )
     fields = ", ".join(f"{field} {dated}" for field in FIELDS)
-    schema = f"url string, {fields}, first_day date, last_day date, bucket int"
-    return StoredTable(spark, f"{output_dir}/link_catalogue", schema, "bucket")
+    schema = f"url string, {fields}, first_day date, last_day date"
+    return KeyedTable(spark, f"{output_dir}/link_catalogue", schema, _newest_fields)
 
 
 def link_sightings(responses: DataFrame) -> DataFrame:
@@ -33,7 +33,6 @@ def link_sightings(responses: DataFrame) -> DataFrame:
     links = accepted(flatten(responses, LINKS)).where(F.col("url") != "")
     return links.select(
         "url",
-        key_bucket("url").alias("bucket"),
         *[dated(field).alias(field) for field in FIELDS],
         F.col("batch_date").alias("first_day"),
         F.col("batch_date").alias("last_day"),
@@ -41,14 +40,9 @@ def link_sightings(responses: DataFrame) -> DataFrame:
     )
 
 
-def load_into_catalogue(catalogue: StoredTable, sightings: DataFrame) -> None:
-    """Merge sightings field by field, in any order and any number of times. Gaps erase nothing."""
-    incoming = _newest_fields(sightings)
-    catalogue.merge(incoming, lambda stored, new: _newest_fields(stored.unionByName(new)))
-
-
 def _newest_fields(sightings: DataFrame) -> DataFrame:
-    return sightings.groupBy("url", "bucket").agg(
+    """Merge sightings field by field, in any order and any number of times. Gaps erase nothing."""
+    return sightings.groupBy("url").agg(
         *[F.max(field).alias(field) for field in FIELDS],
         F.min("first_day").alias("first_day"),
         F.max("last_day").alias("last_day"),
@@ -67,6 +61,6 @@ def upsert_links(
     responses = read_responses(spark, data_dir, LINKS, days)
     sightings = link_sightings(responses)
     for period in arrival_periods(responses, "fetched_at", batches):
-        load_into_catalogue(catalogue, sightings.where(period))
+        catalogue.merge(sightings.where(period))
     values = [F.col(field)["value"].alias(field) for field in FIELDS]
     return catalogue.read().select("url", *values, "first_day", "last_day")

@@ -1,7 +1,7 @@
 """Stored tables of influencers: each person's current profile, and its history.
 
 Every stored row remembers which record it came from, so pulls may be loaded late, out of order or
-twice. The tables are partitioned by a hash of the name.
+twice. A batch writes rows only for the people in it.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -10,42 +10,31 @@ from pyspark.sql import functions as F
 from wardtalk.operators.ranking import greatest_rows
 from wardtalk.sources.arrivals import DEFAULT_BATCHES, arrival_periods
 from wardtalk.sources.feeds import PEOPLE, RECENCY, flatten, read_responses
+from wardtalk.sources.keyed_table import KeyedTable, RevisedTable
 from wardtalk.sources.quarantine import accepted
-from wardtalk.sources.storage import new_folder
-from wardtalk.sources.stored_table import StoredTable, key_bucket
+from wardtalk.sources.storage import materialize, new_folder
 from wardtalk.sources.tables import Days
 
-_PERSON = ("influencer_name", "bucket")
+_PERSON = "influencer_name"
 _STATE = ("profile_image", "stakeholder_categories")
 _PROFILE = ("influence_rank", "hsg_score", *_STATE)
 _RECENCY_SCHEMA = "batch_date date, fetched_at timestamp_ntz, response_id bigint, record_no int"
 _STATE_SCHEMA = "profile_image string, stakeholder_categories string"
 
 
-def registry_table(spark: SparkSession, output_dir: str) -> StoredTable:
+def registry_table(spark: SparkSession, output_dir: str) -> KeyedTable:
     """One row for each person: their newest record, and the days on which they were listed."""
     schema = (
         f"influencer_name string, {_RECENCY_SCHEMA}, influence_rank double, hsg_score double, "
-        f"{_STATE_SCHEMA}, days array<date>, bucket int"
+        f"{_STATE_SCHEMA}, days array<date>"
     )
-    return StoredTable(spark, f"{output_dir}/people_registry", schema, "bucket")
+    return KeyedTable(spark, f"{output_dir}/people_registry", schema, _newest_profiles)
 
 
-def load_into_registry(registry: StoredTable, people: DataFrame) -> None:
-    """Insert the new ones of some ``named_people`` and update the known ones."""
+def _newest_profiles(people: DataFrame) -> DataFrame:
     newest = F.max(F.struct(*RECENCY, *_PROFILE)).alias("newest")
-    incoming = (
-        people.groupBy(*_PERSON)
-        .agg(newest, F.collect_set("batch_date").alias("days"))
-        .select(*_PERSON, "newest.*", "days")
-    )
-
-    def combine(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        days = F.sort_array(F.array_distinct(F.flatten(F.collect_list("days"))))
-        merged = stored.unionByName(incoming).groupBy(*_PERSON).agg(newest, days.alias("days"))
-        return merged.select(*_PERSON, "newest.*", "days")
-
-    registry.merge(incoming, combine)
+    days = F.sort_array(F.array_distinct(F.flatten(F.collect_set("days")))).alias("days")
+    return people.groupBy(_PERSON).agg(newest, days).select(_PERSON, "newest.*", "days")
 
 
 def upsert_people(
@@ -58,7 +47,7 @@ def upsert_people(
     """Merge the people pulls, batch by batch, into a registry with one current row per person."""
     registry = registry_table(spark, output_dir or new_folder(spark, "people-registry"))
     for batch in _batches(read_responses(spark, data_dir, PEOPLE, days), batches):
-        load_into_registry(registry, batch)
+        registry.merge(batch.withColumn("days", F.array("batch_date")))
     return registry.read().select(
         "influencer_name",
         *_PROFILE,
@@ -68,30 +57,30 @@ def upsert_people(
     )
 
 
-def history_table(spark: SparkSession, output_dir: str) -> StoredTable:
-    """One row for each version of a profile. ``valid_to`` is null for the open version."""
-    schema = (
-        f"influencer_name string, version_no int, {_STATE_SCHEMA}, "
-        "valid_from date, valid_to date, bucket int"
-    )
-    return StoredTable(spark, f"{output_dir}/people_history", schema, "bucket")
-
-
-def load_into_history(history: StoredTable, people: DataFrame) -> None:
-    """Add some ``named_people`` to the history, closing or splitting versions as they require.
+class PeopleHistory:
+    """``versions`` has a row for each version of a profile; ``valid_to`` is null for the open one.
 
     A late day can fall inside a version, and versions alone don't tell on which day the person was
     listed next. So the daily states are stored too, and versions are derived from them.
     """
-    schema = f"influencer_name string, {_RECENCY_SCHEMA}, {_STATE_SCHEMA}, bucket int"
-    daily_states = StoredTable(history.spark, f"{history.path}_days", schema, "bucket")
 
-    def newest_of_day(records: DataFrame) -> DataFrame:
-        return greatest_rows(records, [*_PERSON, "batch_date"], RECENCY)
+    def __init__(self, spark: SparkSession, output_dir: str):
+        path, person = f"{output_dir}/people_history", "influencer_name string"
+        schema = f"{person}, version_no int, {_STATE_SCHEMA}, valid_from date, valid_to date"
+        self.versions = RevisedTable(spark, path, schema, _PERSON)
+        schema = f"{person}, {_RECENCY_SCHEMA}, {_STATE_SCHEMA}"
+        self._daily_states = KeyedTable(spark, f"{path}_days", schema, _newest_of_day)
+
+    def load(self, people: DataFrame) -> None:
+        """Add some ``named_people``, closing or splitting their versions as that requires."""
+        states = materialize(people.select(_PERSON, *RECENCY, *_STATE))
+        self._daily_states.merge(states)
+        listed = states.select(_PERSON).distinct()
+        self.versions.replace_keys(_versions(self._daily_states.read(listed)))
+
 
-    incoming = newest_of_day(people.select(*_PERSON, *RECENCY, *_STATE))
-    buckets = daily_states.merge(incoming, lambda old, new: newest_of_day(old.unionByName(new)))
-    history.replace(_versions(daily_states.read(buckets)), buckets)
+def _newest_of_day(records: DataFrame) -> DataFrame:
+    return greatest_rows(records, [_PERSON, "batch_date"], RECENCY)
 
 
 def _versions(daily_states: DataFrame) -> DataFrame:
@@ -100,7 +89,7 @@ def _versions(daily_states: DataFrame) -> DataFrame:
     state = F.struct(*_STATE)
     changes = daily_states.withColumn("same", F.lag(state).over(by_day).eqNullSafe(state))
     return changes.where(~F.col("same")).select(
-        *_PERSON,
+        _PERSON,
         F.row_number().over(by_day).alias("version_no"),
         *_STATE,
         F.col("batch_date").alias("valid_from"),
@@ -116,16 +105,15 @@ def people_history(
     batches: int = DEFAULT_BATCHES,
 ) -> DataFrame:
     """Turn the daily people snapshots, batch by batch, into profile versions with their dates."""
-    history = history_table(spark, output_dir or new_folder(spark, "people-history"))
+    history = PeopleHistory(spark, output_dir or new_folder(spark, "people-history"))
     for batch in _batches(read_responses(spark, data_dir, PEOPLE, days), batches):
-        load_into_history(history, batch)
-    return history.read().drop("bucket")
+        history.load(batch)
+    return history.versions.read()
 
 
 def named_people(responses: DataFrame) -> DataFrame:
-    """The accepted people records that have a name, with their ``bucket``."""
-    people = accepted(flatten(responses, PEOPLE)).where(F.col("influencer_name") != "")
-    return people.withColumn("bucket", key_bucket("influencer_name"))
+    """The accepted people records that have a name."""
+    return accepted(flatten(responses, PEOPLE)).where(F.col(_PERSON) != "")
 
 
 def _batches(responses: DataFrame, batches: int) -> list[DataFrame]:

@@ -103,7 +103,7 @@ class StreamJob(ABC):
         self.apply(arrived.join(earlier, self.key, "left_anti"), batch_id)
 
 
-def append_batch(rows: DataFrame, path: str, batch_id: int) -> None:
+def append_batch(rows: DataFrame, path: str, batch_id: int, rebalance: bool = True) -> None:
     """Append to a table by day. A micro-batch has folders of its own, which a replay overwrites."""
     rows = rows.withColumn("batch_id", F.lit(batch_id))
-    replace_partitions(rows, path, ["batch_date", "batch_id"])
+    replace_partitions(rows, path, ["batch_date", "batch_id"], rebalance=rebalance)

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from wardtalk.functions.days import time_slot
 from wardtalk.operators.chunks import drug_terms, find_chunks, find_mentions
 from wardtalk.operators.polarity import score_documents
-from wardtalk.operators.posts import POST_KEY, post_texts
+from wardtalk.operators.posts import DAY_AND_POST, POST_KEY, cleaned_texts
 from wardtalk.operators.sequences import merge_intervals
 from wardtalk.sources.formats import PARQUET
+from wardtalk.sources.partitions import spread_by_day
 from wardtalk.sources.stored_table import StoredTable
 from wardtalk.sources.tables import read_table
 from wardtalk.streaming.job import StreamJob, append_batch
@@ -48,10 +49,10 @@ class PostSentiment(PostStreamJob):
     columns = ("post_id", "batch_date", "contents")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        texts = post_texts(batch, "batch_date")
+        texts = spread_by_day(cleaned_texts(batch, "batch_date"), *DAY_AND_POST)
         scored = score_documents(texts, self.lookup_table("polarity_lexicon"))
         labelled = scored.select("post_id", "batch_date", "document", "sentiment")
-        append_batch(labelled, f"{self.folder}/sentiment", batch_id)
+        append_batch(labelled, f"{self.folder}/sentiment", batch_id, rebalance=False)
 
     def result(self) -> DataFrame:
         schema = "post_id bigint, batch_date date, document string, sentiment string"
@@ -74,7 +75,8 @@ class EntityCounts(PostStreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         key = ["hour_start", "model_name", "ner_label"]
-        texts = post_texts(batch, time_slot("posted_at", 60).alias("hour_start"))
+        hour = time_slot("posted_at", 60).alias("hour_start")
+        texts = cleaned_texts(batch, hour).repartition(*POST_KEY)
         by_post = (
             find_chunks(texts, self.lookup_table("entity_lexicon"), POST_KEY)
             .groupBy(*POST_KEY, *key)
@@ -99,7 +101,7 @@ class NegativeAlerts(PostStreamJob):
     schema = "window_start timestamp_ntz, drug string, posts bigint, negative_posts bigint"
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        texts = post_texts(batch, "posted_at")
+        texts = cleaned_texts(batch, "posted_at").repartition(*POST_KEY)
         scored = score_documents(texts, self.lookup_table("polarity_lexicon"))
         texts = scored.select(*POST_KEY, "posted_at", "sentiment", F.col("document").alias("text"))
         mentions = find_mentions(texts, drug_terms(self.lookup_table("entity_lexicon")), POST_KEY)

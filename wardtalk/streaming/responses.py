@@ -1,5 +1,7 @@
 """Streaming jobs over landing JSON responses."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,8 +9,9 @@ from wardtalk.operators.ranking import greatest_rows, top_rows
 from wardtalk.session import run_together
 from wardtalk.sources.feeds import PEOPLE, POSTS, RECENCY, flatten, ranked_people
 from wardtalk.sources.formats import PARQUET
+from wardtalk.sources.keyed_table import KeyedTable, RevisedTable
 from wardtalk.sources.quarantine import accepted, rejected
-from wardtalk.sources.stored_table import StoredTable, key_bucket
+from wardtalk.sources.storage import ScratchTable
 from wardtalk.streaming.job import StreamJob, append_batch
 
 BOARD_PLACES = 10
@@ -57,35 +60,36 @@ class InfluencerBoard(StreamJob):
     arrived_at = "fetched_at"
 
     @property
-    def ranks(self) -> StoredTable:
+    def ranks(self) -> KeyedTable:
         schema = (
             "account_id bigint, influencer_name string, influence_rank double, batch_date date, "
-            "fetched_at timestamp_ntz, response_id bigint, record_no int, bucket int"
+            "fetched_at timestamp_ntz, response_id bigint, record_no int"
         )
-        return StoredTable(self.spark, f"{self.folder}/ranks", schema, "bucket")
+        newest = partial(greatest_rows, group=["account_id", "influencer_name"], order=RECENCY)
+        return KeyedTable(self.spark, f"{self.folder}/ranks", schema, newest)
 
     @property
-    def board(self) -> StoredTable:
+    def board(self) -> RevisedTable:
         schema = (
             "account_id bigint, place int, influencer_name string, influence_rank double, "
-            "rank_day date, bucket int"
+            "rank_day date"
         )
-        return StoredTable(self.spark, f"{self.folder}/board", schema, "bucket")
+        return RevisedTable(self.spark, f"{self.folder}/board", schema, "account_id")
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
-        return ranked_people(arrivals).withColumn("bucket", key_bucket("account_id"))
+        return ranked_people(arrivals)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        def newest(ranks: DataFrame) -> DataFrame:
-            return greatest_rows(ranks, ["account_id", "influencer_name", "bucket"], RECENCY)
-
-        buckets = self.ranks.merge(newest(batch), lambda old, new: newest(old.unionByName(new)))
+        parsed = ScratchTable(batch)
+        self.ranks.merge(parsed.rows)
+        ranks = self.ranks.read(parsed.rows.select("account_id").distinct())
         order = [F.desc("influence_rank"), "influencer_name"]
-        top = top_rows(self.ranks.read(buckets), ["account_id"], order, BOARD_PLACES)
-        self.board.replace(top.withColumnRenamed("batch_date", "rank_day"), buckets)
+        top = top_rows(ranks, ["account_id"], order, BOARD_PLACES)
+        self.board.replace_keys(top.withColumnRenamed("batch_date", "rank_day"))
+        parsed.remove()
 
     def result(self) -> DataFrame:
-        return self.board.read().drop("bucket")
+        return self.board.read()
 
 
 def stream_collect_posts(
