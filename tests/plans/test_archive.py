@@ -1,10 +1,11 @@
 import pytest
 
 from tests.support.comparison import assert_matches_sql, rows_of
-from tests.support.tables import LEXICON, MONDAY, TUESDAY, WEDNESDAY, entry, frame, post
+from tests.support.tables import LEXICON, MONDAY, TUESDAY, WEDNESDAY, entry, post
 from wardtalk.plans.archive import annotation, backfill, retag, selection, sql
+from wardtalk.plans.reports.entities import entity_daily_counts, top_entities
 from wardtalk.sources.storage import list_names
-from wardtalk.sources.tables import SCHEMAS
+from wardtalk.sources.tables import read_table
 
 STATEMENTS = {
     selection.select_yesterday_posts: sql.YESTERDAY_POSTS,
@@ -46,7 +47,7 @@ def test_a_restarted_backfill_skips_finished_days_and_replaces_a_half_written_on
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(backfill, "replace_partitions", stop_within_tuesday)
         backfill.backfill_entities(spark, data_dir, output_dir, days_per_step=1)
-    monday = f"{backfill.chunks_path(output_dir)}/batch_date={MONDAY}/model_name=clinical"
+    monday = f"{output_dir}/backfill/chunks/batch_date={MONDAY}/model_name=clinical"
     finished = list_names(spark, monday)
 
     ledger = backfill.backfill_entities(spark, data_dir, output_dir)
@@ -59,19 +60,33 @@ def test_a_restarted_backfill_skips_finished_days_and_replaces_a_half_written_on
     ]
 
 
-def test_a_release_that_adds_removes_and_relabels_terms_equals_a_full_run(spark, output_dir):
-    texts = [post(1, "severe asthma"), post(2, "daily"), post(3, "rash", TUESDAY), post(4, "10 mg")]
-    posts = frame(spark, SCHEMAS["posts"], texts)
+def test_backfill_and_an_interrupted_retagging_equal_a_full_run(
+    spark, make_tables, output_dir, monkeypatch
+):
+    posts = [post(1, "severe asthma"), post(2, "daily"), post(3, "rash", TUESDAY), post(4, "10 mg")]
     kept = [known for known in LEXICON if known["term"] not in ("rash", "daily")]
     added = [entry("ner_diseases", "severe", "Disease"), entry("ner_posology", "daily", "DURATION")]
-    old, new = (frame(spark, SCHEMAS["entity_lexicon"], rows) for rows in (LEXICON, kept + added))
-    table, full_run = (retag.chunk_table(spark, f"{output_dir}/{name}") for name in ("a", "b"))
-    retag.tag_posts(table, posts, old)
-    retag.tag_posts(full_run, posts, new)
+    released = make_tables(posts=posts, entity_lexicon=kept + added)
+    backfill.backfill_entities(spark, make_tables(posts=posts), output_dir)
+    write = backfill.replace_partitions
 
-    changes = retag.apply_release(table, posts, old, new)
+    def stop_after_the_merge(*arguments, **options):
+        write(*arguments, **options)
+        raise InterruptedError
 
-    assert rows_of(table.read()) == rows_of(full_run.read())
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(backfill, "replace_partitions", stop_after_the_merge)
+        retag.retag_after_lexicon_release(spark, released, output_dir)
+    with pytest.raises(ValueError, match="finished"):
+        top_entities(spark, released, backfill_dir=output_dir)
+    changes = retag.retag_after_lexicon_release(spark, released, output_dir)
+
+    fresh = [read_table(spark, released, name) for name in ("posts", "entity_lexicon")]
+    stored = backfill.ChunkStore(spark, output_dir).chunks()
+    assert rows_of(stored) == rows_of(backfill.stored_chunks(*fresh))
+    for report in (entity_daily_counts, top_entities):
+        from_stored = report(spark, released, backfill_dir=output_dir)
+        assert rows_of(from_stored) == rows_of(report(spark, released))
     assert rows_of(changes.drop("model_name")) == [
         (1, "Disease", "asthma", 1, 0),
         (1, "Disease", "severe asthma", 0, 1),
@@ -91,3 +106,15 @@ def test_skipped_releases_are_caught_up_with(spark, make_tables, output_dir):
 
     assert retag_with(releases[:2]) == [("rash",)]
     assert retag_with(releases) == [("cough",), ("fever",)]
+
+
+def test_a_backfill_resumed_after_a_release_mixes_no_lexicons(spark, make_tables, output_dir):
+    posts = [post(1, "rash, itch"), post(2, "rash, itch", TUESDAY)]
+    backfill.backfill_entities(spark, make_tables(posts=posts), output_dir, [MONDAY])
+    lexicon = [entry("skin", term, "PROBLEM") for term in ("rash", "itch")]
+
+    released = make_tables(posts=posts, entity_lexicon=lexicon)
+    ledger = backfill.backfill_entities(spark, released, output_dir)
+
+    assert rows_of(ledger) == [(MONDAY, "skin", 1, 1, 2), (TUESDAY, "skin", 1, 1, 2)]
+    assert backfill.ChunkStore(spark, output_dir).chunks().count() == 4

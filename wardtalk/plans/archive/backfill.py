@@ -1,22 +1,26 @@
 """Backfilling the entity chunks of the archive in steps, so that a stopped run can go on.
 
 Chunks lie in ``backfill/chunks/batch_date=<day>/model_name=<model>``. A day is finished once it is
-in ``backfill/ledger``, which is written after its chunks. A restart skips the finished days and
-replaces whatever a stopped run left of the others.
+in ``backfill/ledger``, which is written after its chunks and names the lexicon that made them. A
+restart skips the days finished with the current lexicon and replaces whatever the others hold.
 """
 
 import logging
+from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wardtalk.operators.chunks import find_chunks, model_names
 from wardtalk.operators.posts import DAY_AND_POST, post_texts
 from wardtalk.sources.formats import PARQUET
 from wardtalk.sources.partitions import partitions_of, replace_partitions, spread_by_day
-from wardtalk.sources.storage import new_folder
-from wardtalk.sources.tables import Days, on_days, read_table
+from wardtalk.sources.storage import exists, new_folder
+from wardtalk.sources.stored_table import StoredTable
+from wardtalk.sources.tables import SCHEMAS, Days, day_table, on_days, read_table
 
 logger = logging.getLogger(__name__)
 
@@ -25,13 +29,69 @@ CHUNK_SCHEMA = (
     "batch_date date, model_name string"
 )
 LEDGER_SCHEMA = (
-    "batch_date date, model_name string, posts bigint, posts_with_chunks bigint, chunks bigint"
+    "batch_date date, model_name string, posts bigint, posts_with_chunks bigint, chunks bigint, "
+    "release string"
 )
 CHUNK_PARTITIONS = ("batch_date", "model_name")
 
 
-def chunks_path(output_dir: str) -> str:
-    return f"{output_dir}/backfill/chunks"
+@dataclass(frozen=True)
+class Release:
+    """A stored copy of a lexicon, named by a fingerprint of its entries."""
+
+    name: str
+    lexicon: DataFrame
+    models: list[str]
+
+
+class ChunkStore:
+    """The one table of stored chunks, which the backfill fills, retagging mends and reports read."""
+
+    def __init__(self, spark: SparkSession, output_dir: str):
+        self.spark = spark
+        self.folder = f"{output_dir}/backfill"
+        self.path = f"{self.folder}/chunks"
+        self.ledger = StoredTable(spark, f"{self.folder}/ledger", LEDGER_SCHEMA, "batch_date")
+
+    def chunks(self, days: Days = None) -> DataFrame:
+        return on_days(PARQUET.read(self.spark, self.path, CHUNK_SCHEMA), days)
+
+    def releases_by_day(self) -> dict[date, str | None]:
+        """The release of each day in the ledger; none while the day is being replaced."""
+        return dict(self.ledger.read().select("batch_date", "release").distinct().collect())
+
+    def keep_release(self, lexicon: DataFrame) -> Release:
+        fingerprint = F.hex(F.bit_xor(F.xxhash64("model_name", "term", "entity")))
+        name = lexicon.agg(F.concat_ws("-", F.count("*"), fingerprint)).first()[0]
+        if not exists(self.spark, f"{self.folder}/releases/{name}/_SUCCESS"):
+            PARQUET.writer(lexicon).save(f"{self.folder}/releases/{name}")
+        return self.release(name)
+
+    def release(self, name: str) -> Release:
+        path = f"{self.folder}/releases/{name}"
+        lexicon = self.spark.read.schema(SCHEMAS["entity_lexicon"]).parquet(path)
+        return Release(name, lexicon, model_names(lexicon))
+
+    def tag_days(self, archive: DataFrame, days: Sequence[date], release: Release) -> None:
+        if days:
+            chunks = stored_chunks(on_days(archive, days), release.lexicon)
+            self.replace_days(archive, days, release, chunks)
+
+    def replace_days(
+        self, archive: DataFrame, days: Sequence[date], release: Release, chunks: DataFrame
+    ) -> None:
+        """Make ``chunks``, spread by day, all that the days hold, and enter them in the ledger."""
+        names = [str(day) for day in days]
+        if earlier_models := model_names(self.ledger.read(names)):
+            self.ledger.replace(_unfinished(day_table(self.spark, days), earlier_models), names)
+        owned = [(day, model) for day in names for model in {*earlier_models, *release.models}]
+        replace_partitions(chunks, self.path, CHUNK_PARTITIONS, owned, rebalance=False)
+        counts = _ledger_rows(on_days(archive, days), self.chunks(days), release.models)
+        self.ledger.replace(counts.withColumn("release", F.lit(release.name)), names)
+
+
+def archive_days(archive: DataFrame) -> list[date]:
+    return [date.fromisoformat(day) for (day,) in partitions_of(archive, "batch_date")]
 
 
 def stored_chunks(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
@@ -50,25 +110,22 @@ def backfill_entities(
     days_per_step: int = 14,
 ) -> DataFrame:
     """Store the chunks of all days that aren't finished yet, oldest first; return the ledger."""
-    output_dir = output_dir or new_folder(spark, "backfill")
-    path, ledger_path = chunks_path(output_dir), f"{output_dir}/backfill/ledger"
+    store = ChunkStore(spark, output_dir or new_folder(spark, "backfill"))
     archive = read_table(spark, data_dir, "posts", days)
-    lexicon = read_table(spark, data_dir, "entity_lexicon")
-    models = model_names(lexicon)
+    release = store.keep_release(read_table(spark, data_dir, "entity_lexicon"))
 
-    finished = set(partitions_of(PARQUET.read(spark, ledger_path, LEDGER_SCHEMA), "batch_date"))
-    pending = [day for (day,) in partitions_of(archive, "batch_date") if (day,) not in finished]
+    finished = store.releases_by_day()
+    pending = [day for day in archive_days(archive) if finished.get(day) != release.name]
     for start in range(0, len(pending), days_per_step):
-        step = [date.fromisoformat(day) for day in pending[start : start + days_per_step]]
-        logger.info("Backfilling from %s; %d days are left", step[0], len(pending) - start)
-        posts = on_days(archive, step)
-        owned = [(str(day), model) for day in step for model in models]
-        found = stored_chunks(posts, lexicon)
-        replace_partitions(found, path, CHUNK_PARTITIONS, owned, rebalance=False)
-        chunks = on_days(PARQUET.read(spark, path, CHUNK_SCHEMA), step)
-        # One row for each day and model, in one file, so that a step is recorded whole or not.
-        _ledger_rows(posts, chunks, models).repartition(1).write.mode("append").parquet(ledger_path)
-    return on_days(PARQUET.read(spark, ledger_path, LEDGER_SCHEMA), days)
+        logger.info("Backfilling from %s; %d days are left", pending[start], len(pending) - start)
+        store.tag_days(archive, pending[start : start + days_per_step], release)
+    return on_days(store.ledger.read(), days).drop("release")
+
+
+def _unfinished(days: DataFrame, models: list[str]) -> DataFrame:
+    """Ledger rows that are null but for the day and the model."""
+    rows = days.withColumn("model_name", F.explode(F.lit(models)))
+    return rows.to(StructType.fromDDL(LEDGER_SCHEMA))
 
 
 def _ledger_rows(posts: DataFrame, chunks: DataFrame, models: list[str]) -> DataFrame:

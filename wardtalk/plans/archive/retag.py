@@ -1,85 +1,76 @@
 """Bringing stored entity chunks up to a new lexicon, by tagging only the posts it affects."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardtalk.functions.text import strip_quotes
-from wardtalk.operators.chunks import find_chunks
 from wardtalk.operators.joins import broadcast_if_small, lookup
-from wardtalk.operators.posts import POST_KEY, post_texts
+from wardtalk.operators.posts import DAY_AND_POST
 from wardtalk.operators.tokens import text_tokens
-from wardtalk.sources.formats import PARQUET
-from wardtalk.sources.partitions import partitions_of
-from wardtalk.sources.storage import exists, materialize, new_folder
+from wardtalk.plans.archive.backfill import ChunkStore, Release, archive_days, stored_chunks
+from wardtalk.sources.partitions import spread_by_day
+from wardtalk.sources.storage import materialize, new_folder
 from wardtalk.sources.stored_table import StoredTable
-from wardtalk.sources.tables import SCHEMAS, read_table
+from wardtalk.sources.tables import on_days, read_table
 
-_MENTION = ("post_id", "model_name", "ner_label", "mention")
+_MENTION = ("batch_date", "post_id", "model_name", "ner_label", "mention")
 _ENTRY = ("model_name", "term", "entity")
-
-
-def chunk_table(spark: SparkSession, output_dir: str) -> StoredTable:
-    schema = (
-        "post_id bigint, model_name string, ner_label string, mention string, "
-        "sentence_no int, first_token int, batch_date date"
-    )
-    return StoredTable(spark, f"{output_dir}/tagged_chunks", schema, "batch_date")
-
-
-def tag_posts(table: StoredTable, posts: DataFrame, lexicon: DataFrame) -> None:
-    """Store the chunks of whole days of posts, in place of what the table held for those days."""
-    table.replace(_chunks(posts, lexicon), (day for (day,) in partitions_of(posts, "batch_date")))
-
-
-def apply_release(
-    table: StoredTable, posts: DataFrame, old_lexicon: DataFrame, new_lexicon: DataFrame
-) -> DataFrame:
-    """Make a table tagged with the old lexicon equal to a full run with the new one.
-
-    Entries may be added, removed or relabelled. Only a post with a token whose entry changed can
-    have other chunks than before. Returns the mentions whose number of chunks in a post changed.
-    """
-    affected = materialize(_affected_posts(posts, old_lexicon, new_lexicon))
-    retagged = materialize(_chunks(posts.join(affected, "post_id", "left_semi"), new_lexicon))
-    changes = materialize(_changes(table.read().join(affected, "post_id", "left_semi"), retagged))
-
-    def swap_chunks(stored: DataFrame, outdated: DataFrame) -> DataFrame:
-        return stored.join(outdated, "post_id", "left_anti").unionByName(retagged)
-
-    table.merge(affected, swap_chunks)
-    return changes
+_CHANGES = (
+    "post_id bigint, model_name string, ner_label string, mention string, "
+    "chunks_before int, chunks_after int, batch_date date"
+)
 
 
 def retag_after_lexicon_release(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Bring the stored chunks up to the current lexicon, and report what that changed.
+    """Bring the backfill's chunks up to the current lexicon, and report what that changed.
 
-    A copy of the lexicon that the chunks were made with lies beside them, so releases may be
-    skipped. On a first run that is the lexicon before its latest release. Days that aren't stored
-    yet are tagged with it first, so that the report covers them too.
+    Each day is compared with the release that it was tagged with, so releases may be skipped. Days
+    that aren't stored yet are first tagged with the lexicon before its latest release, so that the
+    report covers them too. The report is stored before any chunk changes; a rerun returns it again.
     """
-    table = chunk_table(spark, output_dir or new_folder(spark, "retag"))
-    posts = read_table(spark, data_dir, "posts")
+    store = ChunkStore(spark, output_dir or new_folder(spark, "retag"))
+    archive = read_table(spark, data_dir, "posts")
     lexicon = read_table(spark, data_dir, "entity_lexicon")
-    copy_path = f"{table.path}_lexicon"
-    if exists(spark, copy_path):
-        old_lexicon = PARQUET.read(spark, copy_path, SCHEMAS["entity_lexicon"])
-    else:
-        latest_release = lexicon.agg(F.max("added_in")).first()[0]
-        old_lexicon = lexicon.where(F.col("added_in") < F.lit(latest_release))
-
-    table.recover()
-    stored_days = [day for (day,) in partitions_of(table.read(), "batch_date")]
-    tag_posts(table, posts.where(~F.col("batch_date").isin(stored_days)), old_lexicon)
-    changes = apply_release(table, posts, old_lexicon, lexicon)
-    PARQUET.writer(lexicon).save(copy_path)
-    return changes
-
-
-def _chunks(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
-    chunks = find_chunks(post_texts(posts, "batch_date"), lexicon, POST_KEY)
-    return chunks.select(*_MENTION, "sentence_no", "first_token", "batch_date")
+    current = store.keep_release(lexicon)
+    report = StoredTable(spark, f"{store.folder}/changes/{current.name}", _CHANGES, "batch_date")
+
+    days, releases = archive_days(archive), store.releases_by_day()
+    if new_days := [day for day in days if day not in releases]:
+        latest = lexicon.agg(F.max("added_in")).first()[0]
+        previous = store.keep_release(lexicon.where(F.col("added_in") < F.lit(latest)))
+        store.tag_days(archive, new_days, previous)
+        releases |= dict.fromkeys(new_days, previous.name)
+
+    store.tag_days(archive, [day for day in days if releases[day] is None], current)
+    for name in sorted({releases[day] for day in days} - {None, current.name}):
+        outdated = [day for day in days if releases[day] == name]
+        _apply_release(store, report, archive, outdated, store.release(name), current)
+    return report.read().drop("batch_date")
+
+
+def _apply_release(
+    store: ChunkStore,
+    report: StoredTable,
+    archive: DataFrame,
+    days: Sequence[date],
+    old: Release,
+    new: Release,
+) -> None:
+    """Entries may be added, removed or relabelled; only posts with such a token are tagged again."""
+    posts = on_days(archive, days).select(*DAY_AND_POST, "contents")
+    hits = _affected_posts(posts, old.lexicon, new.lexicon)
+    affected = materialize(posts.join(hits, "post_id", "left_semi"))
+    retagged = materialize(stored_chunks(affected, new.lexicon))
+    stored, ids = store.chunks(days), affected.select("post_id").distinct()
+
+    report.replace(_changes(stored.join(ids, "post_id", "left_semi"), retagged), map(str, days))
+    merged = stored.join(ids, "post_id", "left_anti").unionByName(retagged)
+    store.replace_days(archive, days, new, materialize(spread_by_day(merged, *DAY_AND_POST)))
 
 
 def _affected_posts(posts: DataFrame, old_lexicon: DataFrame, new_lexicon: DataFrame) -> DataFrame:
@@ -88,13 +79,14 @@ def _affected_posts(posts: DataFrame, old_lexicon: DataFrame, new_lexicon: DataF
     changed_words = broadcast_if_small(in_only_one.select(F.col("term").alias("word")))
     texts = posts.select("post_id", "batch_date", strip_quotes("contents").alias("text"))
     hits = lookup(text_tokens(texts), changed_words, "word", "left_semi")
-    return hits.select("post_id", "batch_date").distinct()
+    return hits.select("post_id").distinct()
 
 
 def _changes(before: DataFrame, after: DataFrame) -> DataFrame:
     both = before.withColumn("is_new", F.lit(False)).unionByName(
         after.withColumn("is_new", F.lit(True))
     )
+    both = both.withColumn("mention", F.lower("chunk"))
     counts = both.groupBy(*_MENTION).agg(
         F.count_if(~F.col("is_new")).cast("int").alias("chunks_before"),
         F.count_if("is_new").cast("int").alias("chunks_after"),

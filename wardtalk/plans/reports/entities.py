@@ -1,6 +1,7 @@
 """Which entities are talked about, by how many, and when.
 
-A mention is a chunk's tokens in lower case, joined by one space.
+A mention is a chunk's tokens in lower case, joined by one space. A report that is given the
+``backfill_dir`` in which ``backfill_entities`` stored the chunks reads those, and no text.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -8,9 +9,10 @@ from pyspark.sql import functions as F
 
 from wardtalk.functions.labels import author, collection
 from wardtalk.operators.chunks import find_chunks, find_mentions
-from wardtalk.operators.posts import POST_KEY, post_texts
+from wardtalk.operators.posts import POST_KEY, distinct_posts, post_texts
 from wardtalk.operators.ranking import top_rows
-from wardtalk.sources.partitions import partitions_of
+from wardtalk.plans.archive.backfill import ChunkStore, archive_days
+from wardtalk.sources.partitions import owned_days
 from wardtalk.sources.storage import new_folder
 from wardtalk.sources.stored_table import StoredTable
 from wardtalk.sources.tables import Days, day_range, on_days, read_table
@@ -20,11 +22,13 @@ BASELINE_DAYS = 7
 SKETCH_PRECISION = 12
 
 
-def entity_daily_counts(spark: SparkSession, data_dir: str, days: Days = None) -> DataFrame:
+def entity_daily_counts(
+    spark: SparkSession, data_dir: str, days: Days = None, backfill_dir: str | None = None
+) -> DataFrame:
     """How often, in how many posts and by how many authors each entity is mentioned each day."""
     posts = read_table(spark, data_dir, "posts", days)
     return (
-        _mentions(spark, data_dir, post_texts(posts, "batch_date", author()))
+        _mentions(spark, data_dir, backfill_dir, posts, "batch_date", author())
         .groupBy("batch_date", "model_name", "mention", "ner_label")
         .agg(
             F.sum("chunks").alias("chunks"),
@@ -35,19 +39,27 @@ def entity_daily_counts(spark: SparkSession, data_dir: str, days: Days = None) -
 
 
 def top_entities(
-    spark: SparkSession, data_dir: str, days: Days = None, places: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    days: Days = None,
+    places: int = 10,
+    backfill_dir: str | None = None,
 ) -> DataFrame:
     """The entities in the most posts, for each collection, model and label."""
     group = ["collection_name", "model_name", "ner_label"]
-    texts = post_texts(read_table(spark, data_dir, "posts", days), collection())
-    mentions = _mentions(spark, data_dir, texts)
+    posts = read_table(spark, data_dir, "posts", days)
+    mentions = _mentions(spark, data_dir, backfill_dir, posts, collection())
     counts = mentions.groupBy(*group, "mention").agg(F.count("*").alias("posts"))
     top = top_rows(counts, group, [F.desc("posts"), "mention"], places)
     return top.select(*group, "place", "mention", "posts")
 
 
 def entity_spikes(
-    spark: SparkSession, data_dir: str, min_posts: int = 5, factor: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    min_posts: int = 5,
+    factor: int = 3,
+    backfill_dir: str | None = None,
 ) -> DataFrame:
     """Days on which an entity is in several times as many posts as on a day of the week before.
 
@@ -60,7 +72,7 @@ def entity_spikes(
         .rangeBetween(-BASELINE_DAYS, -1)
     )
     return (
-        _mentions(spark, data_dir, post_texts(posts, "batch_date"))
+        _mentions(spark, data_dir, backfill_dir, posts, "batch_date")
         .groupBy("batch_date", "model_name", "mention")
         .agg(F.count("*").alias("posts"))
         .withColumn("posts_before", F.coalesce(F.sum("posts").over(week_before), F.lit(0)))
@@ -133,9 +145,28 @@ def approx_entity_reach(
         .groupBy("batch_date", "model_name", "mention")
         .agg(F.hll_sketch_agg("author", SKETCH_PRECISION).alias("authors"))
     )
-    table.replace(summaries, (day for (day,) in partitions_of(posts, "batch_date")))
+    table.replace(summaries, (day for (day,) in owned_days(posts, days)))
     return combine_reach(on_days(table.read(), days))
 
 
-def _mentions(spark: SparkSession, data_dir: str, texts: DataFrame) -> DataFrame:
-    return find_mentions(texts, read_table(spark, data_dir, "entity_lexicon"), POST_KEY)
+def _mentions(
+    spark: SparkSession,
+    data_dir: str,
+    backfill_dir: str | None,
+    posts: DataFrame,
+    *columns: Column | str,
+) -> DataFrame:
+    """One row for each post, model and mention, with the given columns of the post."""
+    if backfill_dir is None:
+        lexicon = read_table(spark, data_dir, "entity_lexicon")
+        return find_mentions(post_texts(posts, *columns), lexicon, POST_KEY)
+    store, days = ChunkStore(spark, backfill_dir), archive_days(posts)
+    releases = set(map(store.releases_by_day().get, days))
+    if None in releases or len(releases) > 1:
+        raise ValueError(f"Not all days in {backfill_dir} are finished with one lexicon.")
+    return (
+        store.chunks(days)
+        .groupBy(*POST_KEY, "model_name", "ner_label", F.lower("chunk").alias("mention"))
+        .agg(F.count("*").alias("chunks"))
+        .join(distinct_posts(posts, *columns), list(POST_KEY))
+    )
