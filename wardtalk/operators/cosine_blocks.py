@@ -28,6 +28,20 @@ def best_matches(entries: pa.Table, rows: pa.Table, count: int, for_each_entry:
     )
 
 
+def best_of_each_entry(matches: pa.Table, count: int) -> pa.Table:
+    """Reduce the matches from several blocks to the ``count`` best of each entry."""
+    order = [("entry_id", "ascending"), ("similarity", "descending"), ("row_id", "ascending")]
+    ranked = matches.sort_by(order)
+    return ranked.filter(_among_first(ranked["entry_id"].to_numpy(), count))
+
+
+def _among_first(groups: np.ndarray, count: int) -> np.ndarray:
+    """Whether each of some sorted values is among the first ``count`` of its equals."""
+    is_early = np.ones(len(groups), bool)
+    is_early[count:] = groups[count:] != groups[:-count]
+    return is_early
+
+
 def _unit(table: pa.Table) -> np.ndarray:
     values = table["embedding"].combine_chunks().flatten().to_numpy().astype(np.float64)
     vectors = values.reshape(table.num_rows, -1)
@@ -40,9 +54,9 @@ def _top(seekers: np.ndarray, candidates: np.ndarray, count: int) -> list[np.nda
     step = max(1, _CELLS // len(candidates))
     for first in range(0, len(seekers), step):
         cosines = np.round(seekers[first : first + step] @ candidates.T, _DECIMALS)
-        seeker = np.arange(len(cosines))
-        for _ in range(min(count, len(candidates))):
-            best = cosines.argmax(axis=1)
-            found.append((first + seeker, best, cosines[seeker, best]))
-            cosines[seeker, best] = -np.inf
+        last = -min(count, len(candidates))
+        seeker, partner = np.nonzero(cosines >= np.partition(cosines, last)[:, [last]])
+        ranked = np.lexsort((partner, -cosines[seeker, partner], seeker))
+        best = ranked[_among_first(seeker[ranked], count)]
+        found.append((first + seeker[best], partner[best], cosines[seeker[best], partner[best]]))
     return [np.concatenate(part) for part in zip(*found, strict=True)]

@@ -5,7 +5,9 @@ the terms of a lexicon; the other grows with the data and stays where it is. Tas
 of vectors and pass on only their best matches, so pairs never become rows.
 """
 
+from collections import deque
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -52,9 +54,16 @@ def _best_matches(
 
     shared = rows.sparkSession.sparkContext.broadcast(vocabulary.toArrow())
 
+    def keep_best(so_far: pa.Table, more: pa.Table) -> pa.Table:
+        return cosine_blocks.best_of_each_entry(pa.concat_tables([so_far, more]), count)
+
     def match_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from match(shared.value, pa.Table.from_batches([batch])).to_batches()
+        blocks = (match(shared.value, pa.Table.from_batches([batch])) for batch in batches)
+        if for_each_entry:
+            # A task keeps each entry's best so far, and passes them on once, at its end.
+            blocks = deque(accumulate(blocks, keep_best), maxlen=1)
+        for matches in blocks:
+            yield from matches.to_batches()
 
     return rows.mapInArrow(match_batches, schema)
 

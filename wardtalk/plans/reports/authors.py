@@ -61,10 +61,11 @@ def mention_influence(
 def mention_networks(spark: SparkSession, data_dir: str, days: Days = None) -> DataFrame:
     """The separate networks of handles linked by mentions, each named after its first handle."""
     posts = _signed_posts(spark, data_dir, days)
-    links = posts.select(author().alias("source"), F.explode(_mentioned()).alias("target"))
-    authors = posts.select(author().alias("node")).distinct()
+    links = posts.select(author().alias("source"), F.explode_outer(_mentioned()).alias("target"))
+    links = materialize(links.distinct())
+    authors = links.select(F.col("source").alias("node")).distinct()
     members = materialize(
-        authors.join(connected_components(links), "node", "full").select(
+        authors.join(connected_components(links.dropna()), "node", "full").select(
             F.col("node").alias("handle"), F.coalesce("component", "node").alias("component")
         )
     )
