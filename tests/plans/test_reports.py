@@ -19,6 +19,7 @@ from wardtalk.plans.reports import (
     influencers,
     lexicons,
     links,
+    reposts,
     sentiment,
     sql,
 )
@@ -46,6 +47,7 @@ STATEMENTS = {
     lexicons.lexicon_accuracy: sql.LEXICON_ACCURACY,
     lexicons.vocabulary_gaps: sql.VOCABULARY_GAPS,
     lexicons.lexicon_candidates: sql.LEXICON_CANDIDATES,
+    reposts.repost_cascades: sql.REPOST_CASCADES,
 }
 
 

@@ -39,19 +39,36 @@ def with_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 def with_shared_places(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     """Add ``place``: 1 plus the number of the group's rows with a greater ``value``.
 
+    ``rows`` is read more than once.
+    """
+    return lookup(rows, _placed_values(rows, group, value).drop("rows", "total"), [*group, value])
+
+
+def exact_medians(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
+    """The ``median`` of each group that has a non-null ``value``. Two middle values are averaged."""
+    places = _placed_values(rows.dropna(subset=value), group, value)
+    above, half = F.col("place") - 1, F.col("total") / 2
+    middle = places.where((above <= half) & (half <= above + F.col("rows")))
+    return middle.groupBy(*group).agg(F.avg(value).alias("median"))
+
+
+def _placed_values(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
+    """Each value of a group with its number of ``rows``, their ``place`` and the group's ``total``.
+
     Rows are counted by value, and values are cut into slices. A place is then the rows of the
-    higher slices plus those of the higher values in the same one. ``rows`` is read more than once.
+    higher slices plus those of the higher values in the same one.
     """
     counts = rows.groupBy(*group, value).agg(F.count("*").alias("rows"))
     by_value = materialize(with_slices(counts, [*group, value]))
+    total = F.sum("rows").over(Window.partitionBy(*group)).alias("total")
     by_slice = (
         by_value.groupBy(*group, "slice")
         .agg(F.sum("rows").alias("rows"))
-        .select(*group, "slice", _rows_above(group, "slice").alias("in_higher_slices"))
+        .select(*group, "slice", _rows_above(group, "slice").alias("in_higher_slices"), total)
     )
     place = 1 + F.col("in_higher_slices") + _rows_above([*group, "slice"], value)
-    places = by_value.join(by_slice, [*group, "slice"]).select(*group, value, place.alias("place"))
-    return lookup(rows, places, [*group, value])
+    placed = by_value.join(by_slice, [*group, "slice"])
+    return placed.select(*group, value, place.alias("place"), "rows", "total")
 
 
 def _rows_above(group: Sequence[str], value: str) -> Column:

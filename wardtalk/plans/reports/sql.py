@@ -386,3 +386,22 @@ SELECT collection AS collection_name, lower(tag) AS hashtag, count(DISTINCT id)
 FROM (SELECT *, unnest(regexp_extract_all(contents, '#[\p{{L}}\p{{N}}_]+')) AS tag FROM texts)
 GROUP BY collection, hashtag
 """
+
+REPOST_CASCADES = """
+WITH once AS (SELECT DISTINCT * FROM posts),
+reposts AS (
+    SELECT *, lower(regexp_extract(contents, '^RT (@\\w+): ', 1)) AS source_handle,
+           contents[length(source_handle) + 6:] AS message
+    FROM once WHERE regexp_matches(contents, '^RT @\\w+: ')
+),
+originals AS (
+    SELECT lower(handle) AS source_handle, contents AS message, post_id AS original_id,
+           posted_at AS first_posted_at
+    FROM once
+    QUALIFY row_number() OVER (PARTITION BY lower(handle), contents ORDER BY received_at, post_id) = 1
+)
+SELECT source_handle, message, original_id, count(*) AS reposts,
+       count(DISTINCT lower(nullif(handle, ''))) AS reposters,
+       median((epoch_us(posted_at) - epoch_us(first_posted_at)) / 1e6) AS median_delay
+FROM reposts LEFT JOIN originals USING (source_handle, message) GROUP BY ALL
+"""
