@@ -51,7 +51,8 @@ def records(result: DataFrame) -> list[dict]:
 
 def random_words(seed: int, count: int) -> list[str]:
     chance = random.Random(seed)
-    return ["".join(chance.choices("ghijklmnopqrstuvwé", k=chance.randint(3, 8))) for _ in range(count)]
+    letters = "ghijklmnopqrstuvwé"
+    return ["".join(chance.choices(letters, k=chance.randint(3, 8))) for _ in range(count)]
 
 
 def prose(seed: int, count: int = 60) -> str:
@@ -60,7 +61,7 @@ def prose(seed: int, count: int = 60) -> str:
 
 def tricky_text(chance: random.Random, pieces: int) -> str:
     """A text in which pre-token boundaries depend on what follows them."""
-    alphabet = ["'", "r", "e", "s", "l", "'ll", " ", " ", "\n", "1", "!", "é", "🙂", "word", "\u00a0"]
+    alphabet = [*"'resl", "'ll", *"  \n1!é🙂", "word", "\u00a0"]
     return "".join(chance.choices(alphabet, k=pieces))
 
 
@@ -78,7 +79,9 @@ def write_documents(folder: Path, rows: Iterable[tuple]) -> str:
 @cache
 def whole_text_encoding() -> tiktoken.Encoding:
     ranks = parse_ranks(Path(standard_path(BYTE_BPE_FILE)).read_bytes())
-    return tiktoken.Encoding("test", pat_str=SPLIT.pattern, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(
+        "test", pat_str=SPLIT.pattern, mergeable_ranks=ranks, special_tokens={}
+    )
 
 
 def physical_plan(rows: DataFrame) -> str:

@@ -47,7 +47,8 @@ def test_small_chunks_of_odd_and_repeated_rows_encode_as_whole_texts_do(spark):
 
 def test_very_long_texts_and_pretokens(spark):
     rows = [(1, prose(1, 200_000)), (2, "é" * 100_000)]
-    assert rows_of(decode_documents(encode_documents(documents(spark, rows)))) == encoded_whole(rows)
+    encoded = encode_documents(documents(spark, rows))
+    assert rows_of(decode_documents(encoded)) == encoded_whole(rows)
 
 
 def test_decoding_gives_raw_bytes_and_null_for_unknown_ids(spark):
@@ -65,8 +66,11 @@ def test_an_empty_table(spark):
 
 
 def test_the_report_matches_encoding_each_text_whole(spark, sample_dir):
+    def digest(content: bytes) -> str:
+        return sha256(content).hexdigest()
+
     expected = [
-        (doc_id, len(ids), sha256(",".join(map(str, ids)).encode()).hexdigest(), sha256(raw).hexdigest())
+        (doc_id, len(ids), digest(",".join(map(str, ids)).encode()), digest(raw))
         for doc_id, ids, raw in encoded_whole(list(sample_texts(sample_dir).items()))
     ]
     assert rows_of(byte_bpe_round_trip(spark, sample_dir)) == expected

@@ -45,7 +45,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, output_dir
 
 def test_every_stage_takes_odd_rows_and_clashing_columns(spark, tmp_path):
     data_dir = write_documents(tmp_path, [*enumerate(ODD_TEXTS), (3, "one"), (None, None)])
-    docs = with_clashing_columns(read_documents(spark, data_dir), "kept", "n_removed_lines", "length")
+    result_names = ("kept", "n_removed_lines", "length")
+    docs = with_clashing_columns(read_documents(spark, data_dir), *result_names)
 
     results = [stage(spark, docs, data_dir) for _, stage in corpus_pipeline.STAGES]
 

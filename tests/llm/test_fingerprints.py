@@ -42,7 +42,8 @@ def voted_plainly(text: str, max_weight: int) -> int:
 
 @pytest.mark.parametrize("max_weight", [3, 1000])
 def test_weighted_votes_of_odd_tied_and_repeated_rows(spark, max_weight):
-    texts = [*ODD_TEXTS, "a tie", "loud " * 600 + prose(1, 9), *[prose(n, n) for n in (127, 128, 999)]]
+    texts = [*ODD_TEXTS, "a tie", "loud " * 600 + prose(1, 9)]
+    texts += [prose(count, count) for count in (127, 128, 999)]
     rows = [*enumerate(texts), (3, "one"), (None, "no id")]
 
     found = with_fingerprint(documents(spark, rows), term_words=1, max_weight=max_weight)
@@ -74,7 +75,7 @@ def test_the_tables_find_just_the_fingerprints_within_the_radius(spark, radius,
         for centre in (0, 2**64 - 1, chance.getrandbits(64))
         for _ in range(150)
     ]
-    rows = with_clashing_columns(frame(spark, "fingerprint bigint", [(p,) for p in [*prints, None]]))
+    rows = with_clashing_columns(frame(spark, "fingerprint bigint", zip([*prints, None])))
 
     found = dict(rows_of(near_fingerprints(rows, radius, blocks, pack_size=16)))
 

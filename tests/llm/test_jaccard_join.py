@@ -92,8 +92,9 @@ def test_classes_and_links_of_hot_chained_odd_and_repeated_rows(spark, many_task
 
 def test_pairs_at_the_threshold_are_linked_and_those_just_below_are_not(spark):
     texts = [prose(1, 44), prose(1, 54), prose(2, 43), prose(2, 54), *near_copies(3, 30)]
+    docs = documents(spark, [*enumerate(texts), (99, texts[0])])
 
-    pairs = rows_of(similar_pairs(documents(spark, [*enumerate(texts), (99, texts[0])]), SMALL_BLOCKS))
+    pairs = rows_of(similar_pairs(docs, SMALL_BLOCKS))
 
     assert pairs == linked_plainly(texts)
     assert pairs[0] == (0, 1, 0.8) and pairs[1][0] >= 4

@@ -51,7 +51,8 @@ def test_odd_tied_hot_and_very_long_rows_match_brute_force(spark, many_tasks):
     footers = [f"page {n}\nhome\nabout\ncontact" for n in range(500)]
     long_text = "\n".join(f"line {n}\nhome\nabout\ncontact" for n in range(40_000))
     rows = [*enumerate([*ODD_TEXTS, *mixed, *footers, long_text], start=-9)]
-    rows += [(900, "x\ny\nz"), (900, "x\ny\nz"), (900, footers[0]), (None, "p\nq\nr"), (901, "p\nq\nr")]
+    rows += [(900, "x\ny\nz"), (900, "x\ny\nz"), (900, footers[0])]
+    rows += [(None, "p\nq\nr"), (901, "p\nq\nr")]
 
     result = remove_repeated_lines(documents(spark, rows))
 

@@ -120,7 +120,8 @@ def test_sequences_are_their_pieces_in_a_row(spark):
 
 
 def test_an_empty_table(spark):
-    assert rows_of(assemble_sequences(pack_pieces(tokenize_into_pieces(documents(spark, []))))) == []
+    pieces = tokenize_into_pieces(documents(spark, []))
+    assert rows_of(assemble_sequences(pack_pieces(pieces))) == []
 
 
 def test_the_report_packs_all_pieces_to_within_one_sequence_of_the_bound(spark, sample_dir):

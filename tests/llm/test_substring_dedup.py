@@ -33,7 +33,7 @@ def copied_places(rows: list[tuple], length: int) -> list[set[int]]:
 
 def without_words(text: str | None, places: set[int]) -> str | None:
     numbers = iter(range(len(text or "")))
-    return text and re.sub(r"(?a)\S+\s*", lambda word: word[0] * (next(numbers) not in places), text)
+    return text and re.sub(r"(?a)\S+\s*", lambda w: w[0] * (next(numbers) not in places), text)
 
 
 def test_every_level_matches_brute_force_on_odd_tied_and_repetitive_rows(spark, many_tasks):
@@ -67,7 +67,8 @@ def test_fifty_words_go_from_a_very_long_text_and_forty_nine_stay(spark):
 
     assert_keeps_clashing_columns(result)
     assert [row["text"] for row in result] == [rows[0][1], f"{filler} end", rows[2][1]]
-    assert [row["removed_words"] for row in result] == [[], [{"start": 300_000, "end": 300_050}], []]
+    passage = {"start": 300_000, "end": 300_050}
+    assert [row["removed_words"] for row in result] == [[], [passage], []]
 
 
 def test_an_empty_table(spark):

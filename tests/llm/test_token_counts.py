@@ -66,8 +66,9 @@ def test_stored_trees_follow_a_log_with_odd_tied_and_repeated_edits(spark):
     long_text = prose(1, 200_000)
     texts = [long_text, "we'r here", None, None, "clip", "no tree", "untouched"]
     counted = build_count_trees(with_clashing_columns(documents(spark, enumerate(texts)), "edits"))
-    stored = materialize(counted.withColumn("count_tree", F.expr("if(doc_id = 5, null, count_tree)")))
-    log = [(0, 1, 700_000, 3, " new "), (1, 2, 0, 1, "W"), (1, 1, 4, None, "e"), (1, 1, 4, None, "e")]
+    all_but_one = F.when(F.col("doc_id") != 5, F.col("count_tree"))
+    stored = materialize(counted.withColumn("count_tree", all_but_one))
+    log = [(0, 1, 700_000, 3, " new "), (1, 2, 0, 1, "W"), *[(1, 1, 4, None, "e")] * 2]
     log += [(2, 1, 5, 0, "b"), (2, 1, 5, 0, "a"), (3, 1, None, 1, "x"), (None, 1, 0, 1, "x")]
     log += [(4, 1, -2, 3, None), (4, 2, 2, 99, "ne"), (5, 1, 0, 2, "a")]
 

@@ -53,7 +53,7 @@ class CountTree:
         return end + growth - region_start
 
     def _leaf_at(self, offset: int) -> tuple[int, int]:
-        """The node of the leaf with this character, or with the nearest one, and where it starts."""
+        """The node of the leaf with this character, or the nearest one, and where it starts."""
         offset = min(max(offset, 0), len(self.text) - 1)
         node, start = 1, 0
         while node < len(self.chars) // 2:

@@ -51,7 +51,10 @@ def with_fingerprint(
         return F.when(is_short, F.array(F.xxhash64(text_words))).otherwise(runs)
 
     def weighted(in_order: Column) -> Column:
-        return F.filter(in_order, lambda term, at: ~term.eqNullSafe(F.get(in_order, at - max_weight)))
+        def still_counts(term: Column, place: Column) -> Column:
+            return ~term.eqNullSafe(F.get(in_order, place - max_weight))
+
+        return F.filter(in_order, still_counts)
 
     votes = given(F.sort_array(given(words(text), terms)), weighted)
     return docs.withColumn(name, once(given(votes, _majority_bits)))
@@ -108,7 +111,8 @@ def near_fingerprints(
         return F.struct(own.alias("fingerprint"), found.alias("neighbours"))
 
     others = packs.toDF("mask", "key", "other_pack", "others")
-    found = F.filter(F.transform("members", neighbours_of), lambda own: F.size(own["neighbours"]) > 0)
+    compared = F.transform("members", neighbours_of)
+    found = F.filter(compared, lambda own: F.size(own["neighbours"]) > 0)
     return (
         packs.join(others, ["mask", "key"])
         .repartition("mask", "key", "pack", "other_pack")

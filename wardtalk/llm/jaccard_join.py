@@ -23,7 +23,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardtalk.llm.corpus import text_digest
-from wardtalk.llm.minhash import Banding, Sets, band_hashes, choose_banding, shingle_sets, similarities
+from wardtalk.llm.minhash import (
+    Banding,
+    Sets,
+    band_hashes,
+    choose_banding,
+    shingle_sets,
+    similarities,
+)
 from wardtalk.llm.tasks import as_lists, map_batches, map_column, store_step
 from wardtalk.operators.graphs import connected_components
 from wardtalk.operators.joins import lookup
@@ -171,13 +178,14 @@ def _with_blocks(texts: DataFrame, entries: DataFrame, block_shingles: int) -> D
 
 def _meetings(entries: DataFrame) -> DataFrame:
     """Each ``left_block`` and ``right_block``, in ascending order, that share a bucket."""
+    from_left_on = F.slice("blocks", F.col("place") + 1, F.size("blocks"))
     return (
         entries.groupBy("bucket")
         .agg(F.sort_array(F.collect_set("block")).alias("blocks"))
         .select("blocks")
         .distinct()
         .select("blocks", F.posexplode("blocks").alias("place", "left_block"))
-        .withColumn("right_block", F.explode(F.slice("blocks", F.col("place") + 1, F.size("blocks"))))
+        .withColumn("right_block", F.explode(from_left_on))
         .select("left_block", "right_block")
         .distinct()
     )
@@ -232,7 +240,9 @@ def _verified(threshold: float, tiles: pa.RecordBatch) -> Iterator[_Links]:
 
 
 def _share_a_band(left: pa.StructArray, right: pa.StructArray) -> np.ndarray:
-    bands = [side.field("bands").flatten().to_numpy().reshape(len(side), -1).T for side in (left, right)]
+    bands = [
+        side.field("bands").flatten().to_numpy().reshape(len(side), -1).T for side in (left, right)
+    ]
     shared = np.zeros((len(left), len(right)), bool)
     for of_left, of_right in zip(*bands, strict=True):
         shared |= of_left[:, None] == of_right
@@ -253,7 +263,7 @@ def _pairs(threshold: float, tiles: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 
 
 def _link_counts(threshold: float, tiles: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """For each linked ``node`` of a tile, the rows that it ``links`` to, and a ``root`` it reaches."""
+    """For each linked ``node`` of a tile, the rows it ``links`` to and a ``root`` it reaches."""
     for members, lefts, rights, _ in _verified(threshold, tiles):
         nodes, copies = (members.field(name).to_numpy() for name in ("node", "copies"))
         ends, other_ends = np.concatenate([lefts, rights]), np.concatenate([rights, lefts])

@@ -32,7 +32,7 @@ def remove_repeated_lines(docs: DataFrame, window_lines: int = WINDOW_LINES) ->
     ranges = F.col("removed_lines")["ranges"]
     shortened = F.array_join(without_ranges(F.split("text", "\n"), ranges), "\n")
     removed = F.coalesce(ranges, F.array())
-    count = F.aggregate(removed, F.lit(0), lambda total, lines: total + lines["end"] - lines["start"])
+    count = F.aggregate(removed, F.lit(0), lambda total, run: total + run["end"] - run["start"])
     return with_findings(docs, covered.rows, "removed_lines").withColumns(
         {
             "text": F.when(ranges.isNull(), F.col("text")).otherwise(shortened),

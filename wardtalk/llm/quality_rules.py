@@ -121,7 +121,7 @@ def build_ledger(docs: DataFrame, blocked_words: Sequence[str] = BLOCKED_WORDS)
 
 
 def apply_policy(ledger: DataFrame, policy: Policy = PROSE) -> DataFrame:
-    """Add the verdict ``kept``, the ``policy`` that gave it, and the names of all ``failed_rules``."""
+    """Add the verdict ``kept``, the ``policy`` that gave it, and all ``failed_rules`` by name."""
     names = F.array_compact(F.array(*[F.when(_fails_any(bit), rule) for rule, bit in BITS.items()]))
     return ledger.withColumns(
         {

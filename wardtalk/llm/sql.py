@@ -28,7 +28,9 @@ WITH {_WORDS}, {_windows(8)},
 repeated AS (FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, run) > 1),
 covered AS (SELECT DISTINCT doc_id, unnest(range(place, place + 8)) AS place FROM repeated),
 lined AS (
-    SELECT *, [l FOR l IN string_split(text, chr(10)) IF regexp_matches(l, '[^\x20\x09-\x0D]')] AS lines
+    SELECT *, [
+        line FOR line IN string_split(text, chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')
+    ] AS lines
     FROM worded
 )
 SELECT doc_id, len(words) AS n_words,

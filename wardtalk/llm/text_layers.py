@@ -42,7 +42,9 @@ ENCODED = (PERCENT_ESCAPE, UNICODE_ESCAPE, BASE64_RUN, *[mark for mark, _ in COM
 
 # Mail and PEM wrap base64 into lines of 76 or 64 characters.
 _BASE64_BLOCK = re.compile(rf"(?:[A-Za-z0-9+/]{{60,}}+\r?\n)+[A-Za-z0-9+/]*|{BASE64_RUN}")
-_COMPRESSED = re.compile("|".join(f"(?P<{name}>{mark})" for name, (mark, _) in COMPRESSIONS.items()))
+_COMPRESSED = re.compile(
+    "|".join(f"(?P<{name}>{mark})" for name, (mark, _) in COMPRESSIONS.items())
+)
 # The UTF-8 bytes of the full-width and invisible characters above.
 _WIDE_UTF8_CHARACTER = "\xc2\xad|(?:\xe2[\x80\x81]|\xef[\xbb-\xbd])[\x80-\xbf]"
 # Long words are base64 too, but decode to noise, which holds neither text nor a stream.
@@ -70,7 +72,7 @@ class Layer(NamedTuple):
         return int(self.starts[start]), int(self.ends[end - 1])
 
     def decoded(self, decoding: str, text: str, firsts: np.ndarray, lasts: np.ndarray) -> "Layer":
-        """The layer whose characters each come from those at ``firsts`` to ``lasts`` of this one."""
+        """The layer whose characters each come from this one's ``firsts`` to ``lasts``."""
         return Layer(text, self.starts[firsts], self.ends[lasts], (*self.decodings, decoding))
 
 
@@ -90,7 +92,7 @@ def unwrap(layer: Layer, most_chars: Callable[[], int]) -> Iterator[Layer]:
 def _unescaped_lines(
     layer: Layer, decoding: str, pattern: str, character: Callable[[str], str]
 ) -> Iterator[Layer]:
-    """Each line that has escapes, with every one replaced by the character, if any, that it means."""
+    """Each line that has escapes, with each replaced by the character, if any, that it means."""
     text, escape, end = layer.text, re.compile(pattern), 0
     while found := escape.search(text, end):
         start = text.rfind("\n", end, found.start()) + 1
