@@ -39,7 +39,9 @@ def input_of(*days) -> dict:
         for name, body in bodies.items()
     }
     return tables | {
-        "post_files": [post_file(10 * d.day + n, b, d) for d in days for n, b in enumerate(uploads)],
+        "post_files": [
+            post_file(10 * day.day + n, body, day) for day in days for n, body in enumerate(uploads)
+        ],
         "posts": [post(day.day, "rash", day) for day in days],
     }
 
@@ -70,7 +72,7 @@ def filled_files(folder: str) -> set[str]:
         (approx_entity_reach, [MONDAY]),
     ],
 )
-def test_rerunning_a_withdrawn_day_empties_just_that_day(spark, make_tables, output_dir, job, monday):
+def test_a_rerun_empties_just_the_withdrawn_day(spark, make_tables, output_dir, job, monday):
     job(spark, make_tables(**input_of(MONDAY, TUESDAY)), output_dir)
     before = filled_files(output_dir)
     of_monday = {path for path in before if any(m in path for m in MONDAY_MARKS + RUN_MARKS)}

@@ -94,7 +94,8 @@ def test_schema_drift(check):
 
 
 def test_file_audit(check):
-    bodies = [None, None, "a,b\n1,2", 'IDs|Contents\n1|2\n\n"3|4\n5|6', "Contents", *["Contents\nx"] * 2]
+    bodies = [None, None, "a,b\n1,2", 'IDs|Contents\n1|2\n\n"3|4\n5|6', "Contents"]
+    bodies += ["Contents\nx"] * 2
     expected = [
         (0, None, 0, 0, "empty", False),
         (1, None, 0, 0, "empty", False),
@@ -132,7 +133,8 @@ def test_yesterday_runs_from_midnight_to_its_last_microsecond(check):
 
 
 def test_cleaning(check):
-    posts = [post(1, '"a" “b”', sentiment=" Mixed")] * 2 + [post(2, '""'), post(3, " "), post(4, None)]
+    posts = [post(1, '"a" “b”', sentiment=" Mixed")] * 2
+    posts += [post(2, '""'), post(3, " "), post(4, None)]
     expected = [(1, MONDAY, "@ann", "a “b”", 2, " Mixed"), (3, MONDAY, "@ann", " ", 0, None)]
     check(selection.clean_post_text, expected, posts=posts)
 
@@ -166,7 +168,8 @@ def test_volumes_add_up_but_authors_do_not(check):
 
 
 def test_daily_counts_of_chunks_posts_and_authors(check):
-    posts = [post(1, "10 MG. 10 mg")] * 2 + [post(2, "10 mg", handle="@Ann"), post(3, "10 mg", handle="")]
+    posts = [post(1, "10 MG. 10 mg")] * 2
+    posts += [post(2, "10 mg", handle="@Ann"), post(3, "10 mg", handle="")]
     expected = [(MONDAY, "ner_posology", "10 mg", "STRENGTH", 4, 3, 1)]
     check(entities.entity_daily_counts, expected, posts=posts)
 
@@ -183,14 +186,16 @@ def test_a_spike_is_at_least_three_times_the_baseline(check):
     texts = [("zorvex, melabin", 0)] * 14 + [("melabin", 6)] + [("zorvex, melabin", 7)] * 6
     texts += [("daily, 10", 7)] * 4 + [("daily", 7)]
     posts = [post(n, text, day(number)) for n, (text, number) in enumerate(texts)]
-    expected = [(day(7), "ner_posology", "daily", 5, 0.0), (day(7), "ner_posology", "zorvex", 6, 2.0)]
+    expected = [(day(7), "ner_posology", "daily", 5, 0.0)]
+    expected.append((day(7), "ner_posology", "zorvex", 6, 2.0))
     check(entities.entity_spikes, expected, posts=posts)
 
 
 def test_same_nested_and_crossing_spans(check):
     lexicon = [entry("a", term, "A") for term in "xy"] + [entry("b", term, "B") for term in "yz"]
     posts = [post(1, "y y. y x y. x y z. x z")]
-    check(entities.model_overlap, [("a", "A", "b", "B", 1, 2, 1)], posts=posts, entity_lexicon=lexicon)
+    expected = [("a", "A", "b", "B", 1, 2, 1)]
+    check(entities.model_overlap, expected, posts=posts, entity_lexicon=lexicon)
 
 
 def test_a_missing_previous_week_has_a_share_of_zero(check):
@@ -281,7 +286,8 @@ def test_a_post_gets_the_rank_known_on_its_day(check):
 
 
 def test_link_entities_come_from_the_newest_record_with_metadata(check):
-    records = [link("u", title="rash"), link("u", title="Zorvex, 10", description="mg zorvex. Zorvex")]
+    newest = link("u", title="Zorvex, 10", description="mg zorvex. Zorvex")
+    records = [link("u", title="rash"), newest]
     expected = [
         ("u", "ner_posology", "10", "STRENGTH", 1, 0),
         ("u", "ner_posology", "mg", "STRENGTH", 0, 1),
@@ -312,8 +318,10 @@ def test_shared_links_lose_trailing_punctuation_and_keep_their_last_title(check)
 
 
 def test_accuracy_needs_the_same_offsets_and_entity(check):
-    spans = [*[span(2, 7, "zorvex", "DRUG")] * 2, span(9, 10, "10", "STRENGTH"), span(0, 0, "🙂", "FORM")]
-    rows = [reviewed(1, "🙂 zorvex 10 mg", spans), reviewed(2, "zorvex", []), reviewed(3, "mg", None)]
+    spans = [*[span(2, 7, "zorvex", "DRUG")] * 2, span(9, 10, "10", "STRENGTH")]
+    spans.append(span(0, 0, "🙂", "FORM"))
+    rows = [reviewed(1, "🙂 zorvex 10 mg", spans), reviewed(2, "zorvex", [])]
+    rows.append(reviewed(3, "mg", None))
     expected = [
         ("ner_posology", "DRUG", 2, 1, 1, 0.5, 1.0, 2 / 3),
         ("ner_posology", "FORM", 0, 1, 0, None, 0.0, 0.0),
@@ -347,10 +355,12 @@ def test_a_candidate_is_close_enough_to_the_first_of_tied_terms(check):
 
 def test_cascades_match_messages_exactly_and_average_two_middle_delays(check):
     def repost(number, seconds, handle):
-        return post(number, "RT @ANN: a\nb", handle=handle, posted_at=at(MONDAY, 8, seconds=seconds))
+        posted_at = at(MONDAY, 8, seconds=seconds)
+        return post(number, "RT @ANN: a\nb", handle=handle, posted_at=posted_at)
 
     posts = [post(1, "a\nb", received_at=at(THURSDAY)), post(2, "a\nb", received_at=at(TUESDAY))]
-    posts += [repost(3, -9, "@ann"), repost(4, 1, "@Bob"), repost(5, 1.5, "@bob"), repost(6, 70, "")]
-    posts += [posts[-1], post(7, "RT @ann: a\nb", posted_at=None), post(8, "RT @bob: RT @ann: a\nb")]
+    posts += [repost(3, -9, "@ann"), repost(4, 1, "@Bob"), repost(5, 1.5, "@bob")]
+    posts += [repost(6, 70, "")] * 2
+    posts += [post(7, "RT @ann: a\nb", posted_at=None), post(8, "RT @bob: RT @ann: a\nb")]
     expected = [("@ann", "a\nb", 2, 5, 2, 1.25), ("@bob", "RT @ann: a\nb", None, 1, 1, None)]
     check(reposts.repost_cascades, expected, posts=[*posts, post(9, "RT @ann:no space")])

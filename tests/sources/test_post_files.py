@@ -75,7 +75,8 @@ def test_a_folder_is_read_file_by_file_with_its_text_unchanged(spark, tmp_path):
 def test_one_file_in_many_splits_reads_as_it_does_whole(spark, tmp_path, configure):
     pieces = ['"', '""', '|"', "|", "\n", "\n", "\r\n", "word", "é"]
     over_several_splits = '@ann|"' + "line\n" * 400 + '"\n'
-    body = f"IDs|Contents\n{over_several_splits}{''.join(random.Random(1).choices(pieces, k=4000))}."
+    jumble = "".join(random.Random(1).choices(pieces, k=4000))
+    body = f"IDs|Contents\n{over_several_splits}{jumble}."
     (tmp_path / "posts.csv").write_bytes(body.encode())
     configure("spark.sql.files.maxPartitionBytes", 700)
     assert spark.read.text(str(tmp_path), lineSep="\n").rdd.getNumPartitions() > 10

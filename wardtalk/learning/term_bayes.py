@@ -14,8 +14,8 @@ from wardtalk.sources.storage import materialize
 
 SMOOTHING = 0.3
 
-# A term that every text has. Its rows carry each label's prior, and the ``term_cost`` that the label
-# pays for each term of a text; the row of any other term gives back part of that cost.
+# A term that every text has. Its rows carry each label's prior, and the ``term_cost`` that the
+# label pays for each term of a text; the row of any other term gives back part of that cost.
 _EVERY_TEXT = ""
 _SCHEMA = "term string, label string, weight bigint, term_cost bigint"
 

@@ -45,7 +45,7 @@ def with_shared_places(rows: DataFrame, group: Sequence[str], value: str) -> Dat
 
 
 def exact_medians(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
-    """The ``median`` of each group that has a non-null ``value``. Two middle values are averaged."""
+    """The ``median`` of each group's non-null ``value``. Two middle values are averaged."""
     places = _placed_values(rows.dropna(subset=value), group, value)
     above, half = F.col("place") - 1, F.col("total") / 2
     middle = places.where((above <= half) & (half <= above + F.col("rows")))

@@ -45,7 +45,7 @@ class Release:
 
 
 class ChunkStore:
-    """The one table of stored chunks, which the backfill fills, retagging mends and reports read."""
+    """The one table of chunks, which the backfill fills, retagging mends and reports read."""
 
     def __init__(self, spark: SparkSession, output_dir: str):
         self.spark = spark

@@ -61,7 +61,7 @@ def _apply_release(
     old: Release,
     new: Release,
 ) -> None:
-    """Entries may be added, removed or relabelled; only posts with such a token are tagged again."""
+    """Tag again just the posts with a token whose entry was added, removed or relabelled."""
     posts = on_days(archive, days).select(*DAY_AND_POST, "contents")
     hits = _affected_posts(posts, old.lexicon, new.lexicon)
     affected = materialize(posts.join(hits, "post_id", "left_semi"))

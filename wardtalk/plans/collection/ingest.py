@@ -43,8 +43,8 @@ def ingest_landed_files(
     if days is not None:
         files = files.where(F.col("batch_date").isNull() | F.col("batch_date").isin(list(days)))
     status = F.when(F.isnull("target_table"), "bad_path").when(F.isnull("body"), "not_utf8")
-    files = files.withColumn("body", F.when(F.isnotnull("target_table"), file_body())).drop("content")
-    files = materialize(files.withColumn("status", status.otherwise("packed")))
+    files = files.withColumn("body", F.when(F.isnotnull("target_table"), file_body()))
+    files = materialize(files.withColumn("status", status.otherwise("packed")).drop("content"))
     owned = list(owned_days(files.dropna(subset="batch_date"), days))
 
     def refused(reason: str, *columns: str) -> DataFrame:
@@ -87,8 +87,10 @@ def _placed(listing: DataFrame) -> DataFrame:
 
 def _pack(files: DataFrame, name: str, output_dir: str, owned: list[tuple[str]]) -> DataFrame:
     """Replace the days of one table, and return the ``body`` and ``stored_id`` that it then has."""
-    table = StoredTable(files.sparkSession, table_path(output_dir, name), SCHEMAS[name], "batch_date")
+    path = table_path(output_dir, name)
+    table = StoredTable(files.sparkSession, path, SCHEMAS[name], "batch_date")
     key, days = "file_id" if name == "post_files" else "response_id", [day for (day,) in owned]
     own = files.where((F.col("status") == "packed") & (F.col("target_table") == name))
-    table.replace(own.withColumns({key: F.xxhash64("path"), "fetched_at": F.col("landed_at")}), days)
+    own = own.withColumns({key: F.xxhash64("path"), "fetched_at": F.col("landed_at")})
+    table.replace(own, days)
     return table.read(days).select("body", F.col(key).alias("stored_id"))

@@ -18,8 +18,8 @@ def repost_cascades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace reposts to their original, and count them, their authors and their median delay.
 
     A repost reads ``RT @<name>: <message>``. Its original is the first post to arrive from that
-    handle with exactly that message. Delays are in seconds. Messages are matched by digest, and even
-    the median of one that goes viral is found by many tasks.
+    handle with exactly that message. Delays are in seconds. Messages are matched by digest, and
+    even the median of one that goes viral is found by many tasks.
     """
     posts = read_table(spark, data_dir, "posts")
     source, message = (F.regexp_extract("contents", _REPOST, group) for group in (1, 2))

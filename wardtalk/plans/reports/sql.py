@@ -398,7 +398,9 @@ originals AS (
     SELECT lower(handle) AS source_handle, contents AS message, post_id AS original_id,
            posted_at AS first_posted_at
     FROM once
-    QUALIFY row_number() OVER (PARTITION BY lower(handle), contents ORDER BY received_at, post_id) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY lower(handle), contents ORDER BY received_at, post_id
+    ) = 1
 )
 SELECT source_handle, message, original_id, count(*) AS reposts,
        count(DISTINCT lower(nullif(handle, ''))) AS reposters,

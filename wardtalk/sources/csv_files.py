@@ -22,7 +22,7 @@ _SPLIT = ["path", "split"]
 def read_csv_records(
     spark: SparkSession, path: str, required: Sequence[str], separator: str, pattern: str = ""
 ) -> DataFrame:
-    """Like ``post_files.file_records``, for a file or all files under a folder, with their ``path``.
+    """Like ``post_files.file_records``, for a file or all under a folder, with their ``path``.
 
     Only files whose path holds a match of ``pattern`` are opened. Text is kept exactly, line ends
     inside quotes too. ``record_no`` rises within a file, but not by ones. A file that is rejected
@@ -32,12 +32,11 @@ def read_csv_records(
     lines = materialize(_split_lines(spark, path, separator, pattern))
     records = materialize(_joined_records(lines))
     header = F.transform(csv_fields(F.col("first.line"), separator), csv_value)
-    files = materialize(
-        records.groupBy("path")
-        .agg(F.min(F.struct("record_no", "line")).alias("first"), F.every("is_utf8").alias("is_utf8"))
-        .withColumn("header", header)
-        .withColumn("problem", F.when(F.col("is_utf8"), header_problem(required)).otherwise("not_utf8"))
+    problem = F.when(F.col("is_utf8"), header_problem(required)).otherwise("not_utf8")
+    files = records.groupBy("path").agg(
+        F.min(F.struct("record_no", "line")).alias("first"), F.every("is_utf8").alias("is_utf8")
     )
+    files = materialize(files.withColumn("header", header).withColumn("problem", problem))
     # The header's row stays, without a number, and stands for the file.
     is_record = F.col("record_no") > F.col("first.record_no")
     judged = (
@@ -105,10 +104,11 @@ def _joined_records(lines: DataFrame) -> DataFrame:
         *[F.max_by(state, "line_no").alias(state) for state in states],
         *[F.count_if(~F.col(state)).alias(f"ends_{state}") for state in states],
     )
+    ends = as_started("ends_from")
     starts = materialize(
         _chained(splits, in_file)
         .withColumn("starts_inside", F.lag("from_outside", 1, False).over(in_file))
-        .withColumn("earlier", F.sum(as_started("ends_from")).over(in_file) - as_started("ends_from"))
+        .withColumn("earlier", F.sum(ends).over(in_file) - ends)
         .select(*_SPLIT, "starts_inside", "earlier")
     )
 

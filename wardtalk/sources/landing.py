@@ -1,4 +1,4 @@
-"""Listings of landed files: one row for each, with its ``path``, ``modified_at`` and ``content``."""
+"""Listings of landed files: a row for each, with ``path``, ``modified_at`` and ``content``."""
 
 from collections.abc import Sequence
 

@@ -26,7 +26,7 @@ def partitions_of(rows: DataFrame, *columns: str) -> Iterator[Partition]:
 
 
 def owned_days(rows: DataFrame, days: Days, column: str = "batch_date") -> Iterable[Partition]:
-    """The days that a run answers for: those it was given, even without rows; else the rows' own."""
+    """The days that a run answers for: those it was given, even without rows, or else the rows'."""
     return partitions_of(rows, column) if days is None else [(str(d),) for d in sorted(set(days))]
 
 
