@@ -20,7 +20,9 @@ Rows = TypeVar("Rows", pa.Array, pa.RecordBatch)
 
 # Working arrays are many times the size of their text, so Spark's batches are cut down to this.
 SLICE_BYTES = 4 * 1024 * 1024
+BATCH_BYTES = 15 * 1024 * 1024
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _supplied_applications: set[str] = set()
 
@@ -32,7 +34,7 @@ def map_column(
     result_type: DataType | str,
 ) -> Column:
     """The column that ``function`` computes, slice by slice, from another."""
-    _supply_library(spark)
+    _prepare(spark)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
@@ -45,7 +47,7 @@ def map_batches(
     rows: DataFrame, function: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]], schema: str
 ) -> DataFrame:
     """All the rows that ``function`` makes of each slice of the given ones."""
-    _supply_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -59,7 +61,7 @@ def map_groups(
     rows: DataFrame, key: list[str], function: Callable[[pa.Table], pa.Table], schema: str
 ) -> DataFrame:
     """All the rows that ``function`` makes of each group. The caller keeps groups small."""
-    _supply_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
 
     def run(group: pa.Table) -> pa.Table:
         return function(group)
@@ -99,6 +101,17 @@ def _slices(rows: Rows) -> Iterator[Rows]:
         yield rows
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Ready a session for Arrow tasks. Its batches get smaller, unless it sets their size itself.
+
+    Batches lie outside the heap, in the JVM and again in Python. Spark reads the setting only when
+    a plan runs, so it has to stay in place.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
+    _supply_library(spark)
+
+
 def _supply_library(spark: SparkSession) -> None:
     """Send this library to the executors, once, so that it needn't be installed on them."""
     context = spark.sparkContext

@@ -18,7 +18,7 @@ from wardtalk.llm.tasks import as_lists
 
 ID_BYTES = 4
 
-_REMEMBERED_WORDS = 800_000
+_REMEMBERED_WORDS = 500_000
 _LONGEST_REMEMBERED = 64
 # A plain word is Latin-1 letters, then perhaps punctuation.
 _LETTERS = ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
