@@ -6,7 +6,6 @@ from tests.support.comparison import as_tuples, csv_rows, rows_of, run_sql
 from tests.support.tables import ENTITY_FILE_HEADER, MONDAY, frame, post_file
 from wardtalk.learning.pretrained import pretrained_entities
 from wardtalk.learning.taggers import learned_entities, merge_tags, train_taggers
-from wardtalk.operators.embeddings import DIMENSIONS
 
 HELD_OUT_SPANS = """
 SELECT DISTINCT annotation_id, span.first_char, span.last_char, model_name, span.metadata['entity']
@@ -54,7 +53,7 @@ def test_the_daily_job_runs_a_saved_network_on_a_drug_it_never_saw(spark, make_t
     data_dir = make_tables(
         annotated_posts=[marked],
         post_files=[post_file(1, "IDs|Contents\n@ann|take melabin now\n")],
-        word_vectors=[(drug, [1.0] * DIMENSIONS) for drug in ("zorvex", "melabin")],
+        word_vectors=[(drug, [1.0] * 8) for drug in ("zorvex", "melabin")],
     )
     model_dir = f"{output_dir}/taggers"
 
