@@ -71,11 +71,13 @@ def without_ranges(items: Column, ranges: Column) -> Column:
 def with_findings(docs: DataFrame, findings: DataFrame, name: str) -> DataFrame:
     """Add the struct ``name``: the row of ``findings`` for this ``doc_id`` and ``variant``, if any.
 
-    Packed like this, the columns of the findings can't clash with those of the documents.
+    Packed like this, the columns of the findings can't clash with those of the documents. Findings
+    grow with the corpus and are far larger in memory than as stored, so they are never broadcast.
     """
     found = F.col(name)
     same = (F.col("doc_id") == found["doc_id"]) & (text_variant() == found["variant"])
-    return docs.drop(name).join(findings.select(F.struct("*").alias(name)), same, "left")
+    packed = findings.select(F.struct("*").alias(name))
+    return docs.drop(name).join(packed.hint("merge"), same, "left")
 
 
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
