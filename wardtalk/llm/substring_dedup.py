@@ -29,15 +29,15 @@ from wardtalk.sources.storage import ScratchTable
 
 MIN_WORDS = 50
 PASSES = 2
-WINDOWS_PER_GROUP = 1_000_000
 
-# Windows travel in lists, one row for each group that a slice of documents sends some to.
-_PARCELS = (
-    "group bigint, settled boolean, name array<bigint>, doc_id array<bigint>, "
-    "variant array<int>, start array<int>, copied array<boolean>"
-)
+# Groups are made smaller than the most to keep all tasks busy, but never tiny.
+_LEAST_GROUP_WINDOWS, _MOST_GROUP_WINDOWS = 100_000, 1_000_000
+# Windows travel in parcels: one row for each group that a task sends some to. A parcel holds raw
+# arrays of these types, which Spark copies as a whole.
+_TYPES = {"name": "<i8", "doc_id": "<i8", "variant": "<i4", "start": "<i4", "copied": "?"}
+_PARCELS = "group bigint, settled boolean, " + ", ".join(f"{name} binary" for name in _TYPES)
 _LEVEL = (
-    "doc_id bigint, variant int, names array<bigint>, starts array<int>, "
+    "doc_id bigint, variant int, windows bigint, name binary, start binary, "
     "spans array<struct<start: int, end: int>>"
 )
 
@@ -56,7 +56,10 @@ class Windows(NamedTuple):
 
 
 def remove_repeated_passages(
-    docs: DataFrame, min_words: int = MIN_WORDS, first_words: int | None = None, passes: int = PASSES
+    docs: DataFrame,
+    min_words: int = MIN_WORDS,
+    first_words: int | None = None,
+    passes: int = PASSES,
 ) -> DataFrame:
     """Remove from ``text`` each word in a run of ``min_words`` that a smaller ``doc_id`` also has.
 
@@ -90,7 +93,10 @@ def remove_repeated_passages(
 
 
 def find_repeated_passages(
-    docs: DataFrame, min_words: int = MIN_WORDS, first_words: int | None = None, passes: int = PASSES
+    docs: DataFrame,
+    min_words: int = MIN_WORDS,
+    first_words: int | None = None,
+    passes: int = PASSES,
 ) -> DataFrame:
     """``doc_id``, ``variant``, ``spans`` and ``longest`` of each document with copied passages."""
     length = (min_words + 1) // 2 if first_words is None else first_words
@@ -141,7 +147,7 @@ def _next_level(level: ScratchTable, length: int, longer: int) -> ScratchTable:
 def _store_level(repeats: DataFrame, length: int) -> ScratchTable:
     """One row for each document with its repeated windows. The table's total is their number."""
     by_document = map_groups(repeats, ["group"], partial(_by_document, length), _LEVEL)
-    return store_step(by_document, weight=F.size("starts"))
+    return store_step(by_document, weight=F.col("windows"))
 
 
 def _find_repeats(
@@ -152,7 +158,8 @@ def _find_repeats(
     Each slice settles the repeats within itself and sends only one window of a name to be compared
     with other slices, so a passage that is in every document makes no group large.
     """
-    groups = max(expected // WINDOWS_PER_GROUP + 1, 2 * shuffle_partitions(rows.sparkSession))
+    fewest, most = (expected // size + 1 for size in (_MOST_GROUP_WINDOWS, _LEAST_GROUP_WINDOWS))
+    groups = max(fewest, min(2 * shuffle_partitions(rows.sparkSession), most))
 
     def to_documents(repeats: Windows) -> pa.RecordBatch:
         return _parcels(repeats, _document_hashes(repeats), groups, settled=True)
@@ -183,8 +190,8 @@ def _text_windows(length: int, share: int, shares: int, texts: pa.RecordBatch) -
 
 def _extended_windows(step: int, level: pa.RecordBatch) -> Windows:
     """A longer window wherever a repeated one is followed by another ``step`` words later."""
-    rows = pc.list_parent_indices(level["starts"]).to_numpy()
-    starts, names = _flat(level["starts"]), _flat(level["names"]).view(np.uint64)
+    rows = np.repeat(np.arange(len(level)), level["windows"].to_numpy())
+    starts, names = _from_bytes(level, "start"), _from_bytes(level, "name").view(np.uint64)
     places = rows << 32 | starts
     second = np.searchsorted(places, places + step).clip(max=len(places) - 1)
     first = np.flatnonzero(places[second] == places + step)
@@ -205,13 +212,13 @@ def _compare(windows: Windows) -> tuple[Windows, Windows]:
     by_name = np.argsort(windows.name)
     opens = opens_run(windows.name[by_name])
     twins = by_name[~(opens & np.roll(opens, -1))]
-    twins = twins[np.lexsort((windows.doc_id[twins], windows.name[twins]))]
-    repeats = windows.take(twins)
-    leads = opens_run(repeats.name)
-    first_ids = repeats.doc_id[leads][np.cumsum(leads) - 1]
-    is_earliest = np.ones(len(by_name), bool)
-    is_earliest[twins[~leads]] = False
-    return windows.take(is_earliest), repeats._replace(copied=repeats.doc_id > first_ids)
+    opens, doc_ids = opens_run(windows.name[twins]), windows.doc_id[twins]
+    first_ids = np.minimum.reduceat(doc_ids, np.flatnonzero(opens))[np.cumsum(opens) - 1]
+    is_repeat, is_copied = np.zeros((2, len(by_name)), bool)
+    is_repeat[twins], is_copied[twins] = True, doc_ids > first_ids
+    originals, is_earliest = twins[doc_ids == first_ids], ~is_repeat
+    is_earliest[originals[opens_run(windows.name[originals])]] = True
+    return windows.take(is_earliest), windows._replace(copied=is_copied).take(is_repeat)
 
 
 def _by_document(length: int, parcels: pa.Table) -> pa.Table:
@@ -231,8 +238,9 @@ def _by_document(length: int, parcels: pa.Table) -> pa.Table:
         {
             "doc_id": windows.doc_id[opens],
             "variant": windows.variant[opens],
-            "names": as_lists(windows.name, sizes),
-            "starts": as_lists(windows.start, sizes),
+            "windows": sizes,
+            "name": _as_bytes(windows.name, sizes),
+            "start": _as_bytes(windows.start, sizes),
             "spans": as_lists(spans, np.bincount(span_rows, minlength=len(sizes))),
         }
     )
@@ -256,14 +264,21 @@ def _parcels(windows: Windows, hashes: np.ndarray, groups: int, settled: bool) -
     order = np.argsort(targets, kind="stable")
     firsts = np.flatnonzero(opens_run(targets[order]))
     sizes = np.diff(firsts, append=len(order))
-    lists = {name: as_lists(column[order], sizes) for name, column in windows._asdict().items()}
+    arrays = {name: _as_bytes(column[order], sizes) for name, column in windows._asdict().items()}
     group = targets[order[firsts]].astype(np.int64)
-    return pa.record_batch({"group": group, "settled": np.full(len(group), settled), **lists})
+    return pa.record_batch({"group": group, "settled": np.full(len(group), settled), **arrays})
 
 
 def _unpacked(parcels: pa.Table) -> Windows:
-    return Windows(*[_flat(parcels[name]) for name in Windows._fields])
+    return Windows(*[_from_bytes(parcels, name) for name in Windows._fields])
+
+
+def _as_bytes(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Consecutive values cut into raw arrays of the given sizes."""
+    offsets = (np.concatenate([[0], np.cumsum(sizes)]) * values.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(sizes), buffers)
 
 
-def _flat(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return pc.list_flatten(lists).to_numpy(zero_copy_only=False)
+def _from_bytes(rows: pa.Table | pa.RecordBatch, column: str) -> np.ndarray:
+    return np.frombuffer(b"".join(rows[column].to_numpy(zero_copy_only=False)), _TYPES[column])
