@@ -1,4 +1,7 @@
-"""What is said about drugs. A drug is the mention of a DRUG chunk of the posology model."""
+"""What is said about drugs. A drug is the mention of a DRUG chunk of the posology model.
+
+A report that is given the ``backfill_dir`` of stored chunks reads those, and no text.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,7 +15,6 @@ from wardtalk.operators.chunks import (
     PROBLEM,
     drug_terms,
     find_chunks,
-    find_mentions,
     label_tokens,
     merge_runs,
     model_terms,
@@ -22,19 +24,24 @@ from wardtalk.operators.polarity import attach_polarity, with_sentiment
 from wardtalk.operators.posts import POST_KEY, post_texts
 from wardtalk.operators.sequences import with_previous
 from wardtalk.operators.tokens import sentence_tokens
+from wardtalk.plans.reports.mentions import post_mentions
 from wardtalk.sources.storage import materialize
 from wardtalk.sources.tables import Days, read_table
 
 REGIMEN_PARTS = ("strength", "dosage", "form", "route", "frequency", "duration")
 
+_DRUGS, _PROBLEMS = (POSOLOGY, DRUG), (CLINICAL, PROBLEM)
+
 
-def drug_share_of_voice(spark: SparkSession, data_dir: str) -> DataFrame:
+def drug_share_of_voice(
+    spark: SparkSession, data_dir: str, backfill_dir: str | None = None
+) -> DataFrame:
     """Each drug's weekly share of its collection's drug talk, beside that of the week before."""
     week = week_start("batch_date").alias("week_start")
-    texts = post_texts(read_table(spark, data_dir, "posts"), week, collection())
+    posts = read_table(spark, data_dir, "posts")
     market = ["week_start", "collection_name"]
     counts = materialize(
-        find_mentions(texts, _drug_terms(spark, data_dir), POST_KEY)
+        post_mentions(spark, data_dir, backfill_dir, posts, week, collection(), labels=[_DRUGS])
         .groupBy(*market, F.col("mention").alias("drug"))
         .agg(F.count("*").alias("posts"))
     )
@@ -74,22 +81,25 @@ def drug_sentiment(spark: SparkSession, data_dir: str, days: Days = None) -> Dat
 
 
 def drug_problem_signals(
-    spark: SparkSession, data_dir: str, days: Days = None, min_posts: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    days: Days = None,
+    min_posts: int = 3,
+    backfill_dir: str | None = None,
 ) -> DataFrame:
     """Health problems named with one drug out of proportion, as leads for drug safety.
 
     ``reporting_ratio`` is the proportional reporting ratio: the problem's rate in posts with the
     drug, over its rate in the posts that name only other drugs.
     """
-    lexicon = read_table(spark, data_dir, "entity_lexicon")
-    terms = drug_terms(lexicon).unionByName(model_terms(lexicon, CLINICAL, PROBLEM))
+    posts = read_table(spark, data_dir, "posts", days)
 
     def named(label: str) -> Column:
         return F.sort_array(F.collect_set(F.when(F.col("ner_label") == label, F.col("mention"))))
 
     # Posts that name the same drugs and problems, as reposts do, become one weighted report.
     reports = materialize(
-        find_chunks(post_texts(read_table(spark, data_dir, "posts", days)), terms, POST_KEY)
+        post_mentions(spark, data_dir, backfill_dir, posts, labels=[_DRUGS, _PROBLEMS])
         .groupBy(*POST_KEY)
         .agg(named(DRUG).alias("drugs"), named(PROBLEM).alias("problems"))
         .where(F.size("drugs") > 0)
@@ -152,13 +162,12 @@ def drug_regimens(spark: SparkSession, data_dir: str, days: Days = None) -> Data
     )
 
 
-def drug_switches(spark: SparkSession, data_dir: str) -> DataFrame:
+def drug_switches(spark: SparkSession, data_dir: str, backfill_dir: str | None = None) -> DataFrame:
     """How often authors move from one drug to another, over their posts that name exactly one."""
     posts = read_table(spark, data_dir, "posts")
     posts = posts.where((F.col("handle") != "") & F.col("posted_at").isNotNull())
-    texts = post_texts(posts, author(), "posted_at")
     single_drug = materialize(
-        find_chunks(texts, _drug_terms(spark, data_dir), POST_KEY)
+        post_mentions(spark, data_dir, backfill_dir, posts, author(), "posted_at", labels=[_DRUGS])
         .groupBy(*POST_KEY, "author", "posted_at")
         .agg(F.min("mention").alias("drug"), F.max("mention").alias("last_drug"))
         .where(F.col("drug") == F.col("last_drug"))

@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardtalk.functions.labels import author, collection
-from wardtalk.operators.chunks import find_chunks, find_mentions
-from wardtalk.operators.posts import POST_KEY, distinct_posts, post_texts
+from wardtalk.operators.chunks import find_chunks
+from wardtalk.operators.posts import POST_KEY, post_texts
 from wardtalk.operators.ranking import top_rows
-from wardtalk.plans.archive.backfill import ChunkStore, archive_days
+from wardtalk.plans.reports.mentions import post_mentions
 from wardtalk.sources.partitions import owned_days
 from wardtalk.sources.storage import new_folder
 from wardtalk.sources.stored_table import StoredTable
@@ -28,7 +28,7 @@ def entity_daily_counts(
     """How often, in how many posts and by how many authors each entity is mentioned each day."""
     posts = read_table(spark, data_dir, "posts", days)
     return (
-        _mentions(spark, data_dir, backfill_dir, posts, "batch_date", author())
+        post_mentions(spark, data_dir, backfill_dir, posts, "batch_date", author())
         .groupBy("batch_date", "model_name", "mention", "ner_label")
         .agg(
             F.sum("chunks").alias("chunks"),
@@ -48,7 +48,7 @@ def top_entities(
     """The entities in the most posts, for each collection, model and label."""
     group = ["collection_name", "model_name", "ner_label"]
     posts = read_table(spark, data_dir, "posts", days)
-    mentions = _mentions(spark, data_dir, backfill_dir, posts, collection())
+    mentions = post_mentions(spark, data_dir, backfill_dir, posts, collection())
     counts = mentions.groupBy(*group, "mention").agg(F.count("*").alias("posts"))
     top = top_rows(counts, group, [F.desc("posts"), "mention"], places)
     return top.select(*group, "place", "mention", "posts")
@@ -72,7 +72,7 @@ def entity_spikes(
         .rangeBetween(-BASELINE_DAYS, -1)
     )
     return (
-        _mentions(spark, data_dir, backfill_dir, posts, "batch_date")
+        post_mentions(spark, data_dir, backfill_dir, posts, "batch_date")
         .groupBy("batch_date", "model_name", "mention")
         .agg(F.count("*").alias("posts"))
         .withColumn("posts_before", F.coalesce(F.sum("posts").over(week_before), F.lit(0)))
@@ -147,26 +147,3 @@ def approx_entity_reach(
     )
     table.replace(summaries, (day for (day,) in owned_days(posts, days)))
     return combine_reach(on_days(table.read(), days))
-
-
-def _mentions(
-    spark: SparkSession,
-    data_dir: str,
-    backfill_dir: str | None,
-    posts: DataFrame,
-    *columns: Column | str,
-) -> DataFrame:
-    """One row for each post, model and mention, with the given columns of the post."""
-    if backfill_dir is None:
-        lexicon = read_table(spark, data_dir, "entity_lexicon")
-        return find_mentions(post_texts(posts, *columns), lexicon, POST_KEY)
-    store, days = ChunkStore(spark, backfill_dir), archive_days(posts)
-    releases = set(map(store.releases_by_day().get, days))
-    if None in releases or len(releases) > 1:
-        raise ValueError(f"Not all days in {backfill_dir} are finished with one lexicon.")
-    return (
-        store.chunks(days)
-        .groupBy(*POST_KEY, "model_name", "ner_label", F.lower("chunk").alias("mention"))
-        .agg(F.count("*").alias("chunks"))
-        .join(distinct_posts(posts, *columns), list(POST_KEY))
-    )
