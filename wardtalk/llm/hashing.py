@@ -9,6 +9,10 @@ from xxhash import xxh3_64_intdigest
 _GOLDEN, _FIRST_ROUND, _SECOND_ROUND = map(
     np.uint64, (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 )
+_LIMB_BYTES, _SHORT_WORD_BYTES = 8, 32
+_LOW_BYTES = np.array([256**count - 1 for count in range(_LIMB_BYTES + 1)], np.uint64)
+# So many hashes stay in the processor's cache through all the steps of a window.
+_BLOCK_ITEMS = 16_000
 
 
 def split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
@@ -21,20 +25,45 @@ def split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
 
 
 def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """As ``split_words``, with a hash in place of each word."""
-    words, counts = split_words(texts)
-    distinct = words.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxh3_64_intdigest, distinct), np.uint64, len(distinct))
-    return hashes[words.indices.to_numpy()], counts
+    """As ``split_words``, with a hash in place of each word. Words are read where they lie."""
+    encoded = texts.fill_null("").cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    data = b" ".join([b"", *encoded, b" " * _LIMB_BYTES])
+    codes = np.frombuffer(data, np.uint8)
+    is_space = (codes == ord(" ")) | ((codes >= ord("\t")) & (codes <= ord("\r")))
+    edges = np.flatnonzero(is_space[1:] != is_space[:-1])
+    starts, sizes = edges[::2] + 1, edges[1::2] - edges[::2]
+    text_ends = np.cumsum([len(text) + 1 for text in encoded])
+    return _hash_spans(data, starts, sizes), np.diff(np.searchsorted(starts, text_ends), prepend=0)
+
+
+def _hash_spans(data: bytes, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Short spans are hashed all at once, eight bytes at a time, and the few long ones singly."""
+    limbs = np.ndarray(len(data) - _LIMB_BYTES + 1, "<u8", data, strides=1)
+
+    def limb(places: np.ndarray, bytes_left: np.ndarray) -> np.ndarray:
+        return limbs[places] & _LOW_BYTES.take(bytes_left, mode="clip")
+
+    hashes = combine(sizes.view(np.uint64), limb(starts, sizes))
+    longer = np.flatnonzero(sizes > _LIMB_BYTES)
+    for done in range(_LIMB_BYTES, _SHORT_WORD_BYTES, _LIMB_BYTES):
+        hashes[longer] = combine(hashes[longer], limb(starts[longer] + done, sizes[longer] - done))
+        longer = longer[sizes[longer] > done + _LIMB_BYTES]
+    spans = zip(starts[longer].tolist(), sizes[longer].tolist(), strict=True)
+    digests = (xxh3_64_intdigest(data[start : start + size]) for start, size in spans)
+    hashes[longer] = np.fromiter(digests, np.uint64, len(longer))
+    return hashes
 
 
 def hash_windows(hashes: np.ndarray, length: int) -> np.ndarray:
     """The hash of the ``length`` items that start at each place, as far as there are that many."""
-    reached = 1
-    while reached < length:
-        step = min(reached, length - reached)
-        hashes, reached = combine(hashes[:-step], hashes[step:]), reached + step
-    return hashes
+    windows = np.empty(max(len(hashes) - length + 1, 0), np.uint64)
+    for start in range(0, len(windows), _BLOCK_ITEMS):
+        block, reached = hashes[start : start + _BLOCK_ITEMS + length - 1], 1
+        while reached < length:
+            step = min(reached, length - reached)
+            block, reached = combine(block[:-step], block[step:]), reached + step
+        windows[start : start + _BLOCK_ITEMS] = block
+    return windows
 
 
 def combine(left: np.ndarray, right: np.ndarray) -> np.ndarray:

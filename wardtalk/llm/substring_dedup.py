@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from wardtalk.functions.text import matches
 from wardtalk.llm.corpus import text_variant, with_findings, without_ranges
-from wardtalk.llm.hashing import combine, hash_windows, hash_words, opens_run, places_within
+from wardtalk.llm.hashing import combine, hash_windows, hash_words, opens_run
 from wardtalk.llm.tasks import as_lists, map_batches, map_groups, shuffle_partitions, store_step
 from wardtalk.operators.joins import union_all
 from wardtalk.sources.storage import ScratchTable
@@ -183,9 +183,12 @@ def _text_windows(length: int, share: int, shares: int, texts: pa.RecordBatch) -
     """The windows of the texts whose names fall to the given share."""
     hashes, counts = hash_words(texts["text"])
     names = hash_windows(hashes, length)
-    rows, starts = (column[: len(names)] for column in places_within(counts))
-    chosen = (starts + length <= counts[rows]) & (names % np.uint64(shares) == share)
-    return _new_windows(texts, rows[chosen], starts[chosen], names[chosen])
+    places = np.flatnonzero(_remainders(names, shares) == share)
+    ends = np.cumsum(counts)
+    rows = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(places, ends), prepend=0))
+    fits = places <= (ends - length)[rows]
+    rows, places = rows[fits], places[fits]
+    return _new_windows(texts, rows, places - (ends - counts)[rows], names[places])
 
 
 def _extended_windows(step: int, level: pa.RecordBatch) -> Windows:
@@ -260,7 +263,7 @@ def _document_hashes(windows: Windows) -> np.ndarray:
 
 def _parcels(windows: Windows, hashes: np.ndarray, groups: int, settled: bool) -> pa.RecordBatch:
     # The low bits of a name have chosen its pass already.
-    targets = ((hashes >> np.uint64(24)) % np.uint64(groups)).astype(np.min_scalar_type(groups))
+    targets = _remainders(hashes >> np.uint64(24), groups).astype(np.min_scalar_type(groups))
     order = np.argsort(targets, kind="stable")
     firsts = np.flatnonzero(opens_run(targets[order]))
     sizes = np.diff(firsts, append=len(order))
@@ -269,6 +272,11 @@ def _parcels(windows: Windows, hashes: np.ndarray, groups: int, settled: bool) -
     return pa.record_batch({"group": group, "settled": np.full(len(group), settled), **arrays})
 
 
+def _remainders(hashes: np.ndarray, divisor: int) -> np.ndarray:
+    # numpy vectorises division by a constant, but not the % operator.
+    return hashes - hashes // np.uint64(divisor) * np.uint64(divisor)
+
+
 def _unpacked(parcels: pa.Table) -> Windows:
     return Windows(*[_from_bytes(parcels, name) for name in Windows._fields])
 
