@@ -90,8 +90,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _is_job(member: object) -> bool:
-    is_public = inspect.isfunction(member) and not member.__name__.startswith("_")
-    return is_public and list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]
+    """A function that is handed a DataFrame is a step of a job, and no job itself."""
+    if not inspect.isfunction(member) or member.__name__.startswith("_"):
+        return False
+    parameters = inspect.signature(member).parameters
+    is_step = any(parameter.annotation is DataFrame for parameter in parameters.values())
+    return list(parameters)[:2] == ["spark", "data_dir"] and not is_step
 
 
 def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
