@@ -18,8 +18,10 @@ from tests.llm.samples import (
 )
 from tests.support.comparison import in_order, rows_of
 from tests.support.tables import evaluate, frame
+from wardtalk.llm import fingerprints as fingerprints_module
 from wardtalk.llm.corpus import read_documents
 from wardtalk.llm.fingerprints import as_hex, near_fingerprints, with_fingerprint
+from wardtalk.llm.tasks import store_step
 
 SPARK_HASH_SEED = 42
 
@@ -95,3 +97,20 @@ def test_hexadecimal_form(spark):
 def test_fingerprints_take_neither_shuffle_nor_python(spark, sample_dir):
     plan = physical_plan(with_fingerprint(read_documents(spark, sample_dir)))
     assert not re.search("Exchange|Python", plan)
+
+
+def test_the_block_tables_are_never_broadcast(spark, tmp_path, monkeypatch, capsys):
+    def explain_and_store(rows):
+        rows.explain()
+        return store_step(rows)
+
+    monkeypatch.setattr(fingerprints_module, "store_step", explain_and_store)
+    path = str(tmp_path / "fingerprints")
+    frame(spark, "fingerprint long", [(0,), (1,), (-1,)]).write.parquet(path)
+
+    near = near_fingerprints(spark.read.parquet(path))
+
+    assert rows_of(near) == [(0, [1]), (1, [0])]
+    near.explain()
+    plans = capsys.readouterr().out
+    assert "SortMergeJoin" in plans and "Broadcast" not in plans

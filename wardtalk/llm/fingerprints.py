@@ -97,6 +97,9 @@ def near_fingerprints(
     cut into packs of about ``pack_size``, which meet two at a time in separate tasks: that work is
     quadratic in the bucket, but nothing is missed. Other columns are ignored, and an empty table
     gives no rows.
+
+    Nothing is broadcast. Spark estimates the tables as if there were one of them, and would
+    otherwise build them all in memory on a single machine.
     """
     masks = [F.lit(mask).cast("long") for mask in table_masks(radius, blocks)]
     packs = store_step(_packs(rows, masks, pack_size)).rows
@@ -114,7 +117,7 @@ def near_fingerprints(
     compared = F.transform("members", neighbours_of)
     found = F.filter(compared, lambda own: F.size(own["neighbours"]) > 0)
     return (
-        packs.join(others, ["mask", "key"])
+        packs.join(others.hint("merge"), ["mask", "key"])
         .repartition("mask", "key", "pack", "other_pack")
         .select(F.inline(found))
         .groupBy("fingerprint")
@@ -134,7 +137,7 @@ def _packs(rows: DataFrame, masks: list[Column], pack_size: int) -> DataFrame:
     shared = entries.groupBy("mask", "key").count().where(F.col("count") > 1)
     pack = F.pmod(F.xxhash64("fingerprint"), F.ceil(F.col("count") / pack_size))
     return (
-        lookup(entries, shared, ["mask", "key"], "inner")
+        lookup(entries, shared.hint("merge"), ["mask", "key"], "inner")
         .groupBy("mask", "key", pack.alias("pack"))
         .agg(F.collect_list("fingerprint").alias("members"))
     )
