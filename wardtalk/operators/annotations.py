@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardtalk.sources.partitions import spread_texts
+
 ANNOTATION_KEY = ("annotation_id",)
 _SPAN = (*ANNOTATION_KEY, "model_name", "first_char", "last_char", "ner_label")
 
@@ -17,7 +19,7 @@ def checked(annotated: DataFrame) -> DataFrame:
 def annotation_texts(annotated: DataFrame) -> DataFrame:
     """The key, ``model_name`` and ``text``, partitioned by the key."""
     texts = annotated.select(*ANNOTATION_KEY, "model_name", F.col("contents").alias("text"))
-    return texts.repartition(*ANNOTATION_KEY)
+    return spread_texts(texts, *ANNOTATION_KEY)
 
 
 def gold_spans(annotated: DataFrame) -> DataFrame:

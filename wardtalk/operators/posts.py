@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardtalk.functions.text import strip_quotes
+from wardtalk.sources.partitions import tasks_for
 from wardtalk.sources.tables import day_range
 
 POST_KEY = ("post_id",)
@@ -27,8 +28,14 @@ def cleaned_texts(posts: DataFrame, *columns: Column | str) -> DataFrame:
 
 
 def post_texts(posts: DataFrame, *columns: Column | str) -> DataFrame:
-    """``cleaned_texts`` without redelivered rows, partitioned like ``distinct_posts``."""
-    return cleaned_texts(posts, *columns).dropDuplicates(list(POST_KEY))
+    """``cleaned_texts`` without redelivered rows, partitioned like ``distinct_posts``.
+
+    Where Spark's own tasks would each get too much text, it is shared out again among more.
+    """
+    texts = cleaned_texts(posts, *columns)
+    tasks = tasks_for(texts, F.octet_length("text"))
+    distinct = texts.dropDuplicates(list(POST_KEY))
+    return distinct.repartition(tasks, *POST_KEY) if tasks else distinct
 
 
 def is_recent(posts: DataFrame) -> Column:

@@ -2,7 +2,7 @@
 
 A post counts once however often it was delivered, and its text is its contents without double
 quotes. Offsets count code points of that text from 0 and include both ends. The shuffle that drops
-redelivered posts is the only one that a table needs, unless it is stored by day.
+redelivered posts is the only one that a table needs, unless it is large or stored by day.
 """
 
 from pyspark.sql import DataFrame, SparkSession

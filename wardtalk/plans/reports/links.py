@@ -12,6 +12,7 @@ from wardtalk.operators.polarity import score_texts
 from wardtalk.operators.posts import post_texts
 from wardtalk.operators.ranking import greatest_rows, with_shared_places
 from wardtalk.sources.feeds import LINKS, RECENCY, feed_records, read_responses
+from wardtalk.sources.partitions import spread_texts
 from wardtalk.sources.storage import materialize
 from wardtalk.sources.tables import Days, read_table
 
@@ -22,7 +23,8 @@ def link_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entities in the newest title and description of each link."""
     pages = _newest(_links(spark, data_dir).where("has_meta"), *PAGE_TEXTS)
     by_field = F.map_from_arrays(F.lit(list(PAGE_TEXTS)), F.array(*map(strip_quotes, PAGE_TEXTS)))
-    texts = pages.select("url", F.explode(by_field).alias("field", "text"))
+    fields = materialize(pages.select("url", F.explode(by_field).alias("field", "text")))
+    texts = spread_texts(fields, "url")
     counts = [
         F.count_if(F.col("field") == field).cast("int").alias(f"{field}_chunks")
         for field in PAGE_TEXTS

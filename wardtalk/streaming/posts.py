@@ -12,7 +12,7 @@ from wardtalk.operators.polarity import score_documents
 from wardtalk.operators.posts import DAY_AND_POST, POST_KEY, cleaned_texts
 from wardtalk.operators.sequences import merge_intervals
 from wardtalk.sources.formats import PARQUET
-from wardtalk.sources.partitions import spread_by_day
+from wardtalk.sources.partitions import spread_by_day, spread_texts
 from wardtalk.sources.stored_table import StoredTable
 from wardtalk.sources.tables import read_table
 from wardtalk.streaming.job import StreamJob, append_batch
@@ -76,7 +76,7 @@ class EntityCounts(PostStreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         key = ["hour_start", "model_name", "ner_label"]
         hour = time_slot("posted_at", 60).alias("hour_start")
-        texts = cleaned_texts(batch, hour).repartition(*POST_KEY)
+        texts = spread_texts(cleaned_texts(batch, hour), *POST_KEY)
         by_post = (
             find_chunks(texts, self.lookup_table("entity_lexicon"), POST_KEY)
             .groupBy(*POST_KEY, *key)
@@ -101,7 +101,7 @@ class NegativeAlerts(PostStreamJob):
     schema = "window_start timestamp_ntz, drug string, posts bigint, negative_posts bigint"
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        texts = cleaned_texts(batch, "posted_at").repartition(*POST_KEY)
+        texts = spread_texts(cleaned_texts(batch, "posted_at"), *POST_KEY)
         scored = score_documents(texts, self.lookup_table("polarity_lexicon"))
         texts = scored.select(*POST_KEY, "posted_at", "sentiment", F.col("document").alias("text"))
         mentions = find_mentions(texts, drug_terms(self.lookup_table("entity_lexicon")), POST_KEY)
