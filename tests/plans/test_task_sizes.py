@@ -6,9 +6,10 @@ from uuid import uuid4
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.comparison import assert_matches_sql
+from tests.support.comparison import assert_matches_sql, csv_rows, rows_of
 from tests.support.tables import MONDAY, TUESDAY, post
 from wardtalk.operators.posts import post_texts
+from wardtalk.plans.handoff import entities
 from wardtalk.plans.reports import entities as reports
 from wardtalk.plans.reports import sql as report_sql
 from wardtalk.sources.partitions import TEXT_PER_TASK_SETTING
@@ -17,6 +18,7 @@ from wardtalk.sources.tables import read_table
 TEXT = "Acute asthma and a rash. Zorvex 10 mg daily is good"
 TASKS = 20
 POSTS = [post(number, TEXT, (MONDAY, TUESDAY)[number % 2]) for number in range(2 * TASKS)]
+CSV = "IDs|Contents\n" + f"@ann|{TEXT}\n" * len(POSTS)
 
 
 @pytest.fixture
@@ -58,3 +60,16 @@ def test_the_archive_is_tagged_in_bounded_tasks(spark, make_tables, most_tasks,
     data_dir = make_tables(posts=[*POSTS, POSTS[0]])
     assert_matches_sql(job(spark, data_dir), data_dir, statement)
     assert most_tasks() >= TASKS
+
+
+def test_a_csv_file_is_tagged_in_bounded_tasks(spark, make_tables, most_tasks, tmp_path):
+    path, out = tmp_path / "posts.csv", tmp_path / "output"
+    path.write_text(CSV)
+
+    found = entities.extract_entities_from_csv(spark, make_tables(), str(path), MONDAY, str(out))
+
+    folder = f"{out}/entities/export=ner_diseases/batch_date={MONDAY}"
+    written = csv_rows(folder, "IDs|Contents|chunk|ner_label")
+    assert written == [("@ann", TEXT, "Acute asthma", "Disease")] * len(POSTS)
+    assert len(rows_of(found)) == 6 * len(POSTS)
+    assert most_tasks() > TASKS

@@ -22,9 +22,11 @@ from wardtalk.sources.csv_files import read_day_of_csv
 from wardtalk.sources.formats import ENTITY_HEADER, PIPE_CSV, under_header
 from wardtalk.sources.partitions import (
     Partition,
+    carried_bytes,
     deliver_folders,
     owned_days,
     spread_by_day,
+    tasks_for,
     use_all_cores,
 )
 from wardtalk.sources.post_files import RECORD_KEY, file_records
@@ -187,7 +189,8 @@ def folders_for(models: Sequence[str], export_folders: Mapping[str, str] | None)
 def entity_rows(posts: DataFrame, tagger: Tagger, day: str) -> DataFrame:
     """The chunks of CSV records, spread by the column ``day``."""
     key = (day, *RECORD_KEY)
-    texts = spread_by_day(posts.select(*key, *REQUIRED_COLUMNS), *key)
+    tasks = tasks_for(posts, carried_bytes("contents"))
+    texts = spread_by_day(posts.select(*key, *REQUIRED_COLUMNS), *key, tasks=tasks)
     chunks = tagger(texts.withColumn("text", F.col("contents")), key=key)
     return chunks.select("file_id", day, "model_name", *ENTITY_HEADER)
 
