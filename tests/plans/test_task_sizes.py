@@ -53,6 +53,7 @@ def test_the_tasks_grow_with_the_text(spark, make_tables, configure, tasks):
     "job, statement",
     [
         (reports.entity_daily_counts, report_sql.ENTITY_DAILY_COUNTS),
+        (reports.top_entities, report_sql.TOP_ENTITIES),
     ],
     ids=lambda value: getattr(value, "__name__", "sql"),
 )
