@@ -1,6 +1,7 @@
 """More text makes more tasks, not larger ones, and the same rows. All posts here are made up."""
 
 from collections.abc import Callable, Iterator
+from datetime import timedelta
 from uuid import uuid4
 
 import pytest
@@ -74,3 +75,10 @@ def test_a_csv_file_is_tagged_in_bounded_tasks(spark, make_tables, most_tasks, t
     assert written == [("@ann", TEXT, "Acute asthma", "Disease")] * len(POSTS)
     assert len(rows_of(found)) == 6 * len(POSTS)
     assert most_tasks() > TASKS
+
+
+def test_spikes_are_found_in_bounded_tasks(spark, make_tables, most_tasks):
+    spike = [post(-number, "melabin", MONDAY + timedelta(days=7)) for number in range(1, 6)]
+    data_dir = make_tables(posts=[*POSTS, *spike])
+    assert_matches_sql(reports.entity_spikes(spark, data_dir), data_dir, report_sql.ENTITY_SPIKES)
+    assert most_tasks() >= TASKS
