@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.comparison import assert_matches_sql, csv_rows, rows_of
-from tests.support.tables import MONDAY, TUESDAY, post
+from tests.support.tables import MONDAY, TUESDAY, post, post_file
 from wardtalk.operators.posts import post_texts
 from wardtalk.plans.handoff import entities
+from wardtalk.plans.handoff import sql as handoff_sql
 from wardtalk.plans.reports import entities as reports
 from wardtalk.plans.reports import sql as report_sql
 from wardtalk.sources.partitions import TEXT_PER_TASK_SETTING
@@ -82,3 +83,11 @@ def test_spikes_are_found_in_bounded_tasks(spark, make_tables, most_tasks):
     data_dir = make_tables(posts=[*POSTS, *spike])
     assert_matches_sql(reports.entity_spikes(spark, data_dir), data_dir, report_sql.ENTITY_SPIKES)
     assert most_tasks() >= TASKS
+
+
+def test_a_long_upload_counts_for_all_the_chunks_that_repeat_it(spark, make_tables, most_tasks):
+    thread = ". ".join([TEXT] * 8)
+    data_dir = make_tables(post_files=[post_file(1, f"{CSV}@ann|{thread}")])
+    found = entities.extract_entities_daily(spark, data_dir)
+    assert_matches_sql(found, data_dir, handoff_sql.DAILY_ENTITIES)
+    assert most_tasks() > TASKS + 8
