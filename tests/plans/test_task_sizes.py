@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.comparison import assert_matches_sql, csv_rows, rows_of
-from tests.support.tables import MONDAY, TUESDAY, post, post_file
+from tests.support.tables import MONDAY, TUESDAY, post, post_file, response, tweets
 from wardtalk.operators.posts import post_texts
-from wardtalk.plans.handoff import entities
+from wardtalk.plans.handoff import chain, entities
 from wardtalk.plans.handoff import sql as handoff_sql
 from wardtalk.plans.reports import entities as reports
 from wardtalk.plans.reports import sql as report_sql
@@ -91,3 +91,10 @@ def test_a_long_upload_counts_for_all_the_chunks_that_repeat_it(spark, make_tabl
     found = entities.extract_entities_daily(spark, data_dir)
     assert_matches_sql(found, data_dir, handoff_sql.DAILY_ENTITIES)
     assert most_tasks() > TASKS + 8
+
+
+def test_the_chain_tags_in_bounded_tasks(spark, make_tables, most_tasks):
+    data_dir = make_tables(post_responses=[response(1, tweets(*[TEXT] * len(POSTS)))])
+    summary = chain.collect_and_annotate(spark, data_dir)
+    assert_matches_sql(summary, data_dir, handoff_sql.CHAIN_SUMMARY)
+    assert most_tasks() > TASKS

@@ -32,9 +32,11 @@ from wardtalk.sources.formats import (
 )
 from wardtalk.sources.partitions import (
     Partition,
+    carried_bytes,
     replace_partitions,
     spread_by_day,
     spread_for_parsing,
+    tasks_for,
 )
 from wardtalk.sources.quarantine import accepted, write_quarantine
 from wardtalk.sources.storage import exists, materialize, new_folder, read_note, write_note
@@ -91,14 +93,14 @@ class DailyChain:
         folders = {model: model for model in MODELS.values()}
         lexicon = read_table(self.spark, self.data_dir, "entity_lexicon")
         lexicon = lexicon.where(F.col("model_name").isin(*folders))
-        texts = self._texts(days).withColumn("contents", F.col("text"))
+        texts = self._texts(days, carried_bytes("text")).withColumn("contents", F.col("text"))
         chunks = find_chunks(texts, lexicon, _DAY_AND_KEY)
         header = ENTITY_HEADER | {name: name for name in KEY}
         write_entities(chunks, f"{self.folder}/entities", _partitions(days), folders, header)
 
     def score(self, days: Sequence[date]) -> None:
         lexicon = read_table(self.spark, self.data_dir, "polarity_lexicon")
-        scored = score_documents(self._texts(days), lexicon)
+        scored = score_documents(self._texts(days, F.octet_length("text")), lexicon)
         rows = scored.select("document", "sentiment", *KEY, "batch_date")
         self._store(rows, "sentiment", HEADERLESS_PIPE_CSV, days)
 
@@ -132,12 +134,13 @@ class DailyChain:
         except json.JSONDecodeError:
             return {}
 
-    def _texts(self, days: Sequence[date]) -> DataFrame:
+    def _texts(self, days: Sequence[date], text_bytes: Column) -> DataFrame:
         """The days' posts. Whichever stage asks first parses their CSV, for the other one too."""
         with self._parsing:
             if tuple(days) not in self._parsed:
                 self._parsed[tuple(days)] = materialize(self._read_texts(days))
-        return spread_by_day(self._parsed[tuple(days)], *_DAY_AND_KEY)
+        texts = self._parsed[tuple(days)]
+        return spread_by_day(texts, *_DAY_AND_KEY, tasks=tasks_for(texts, text_bytes))
 
     def _read_texts(self, days: Sequence[date]) -> DataFrame:
         posts = self._stored("posts", PIPE_CSV, POST_HEADER.values(), days).select(
