@@ -8,8 +8,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.comparison import assert_matches_sql, csv_rows, rows_of
-from tests.support.tables import MONDAY, TUESDAY, post, post_file, response, tweets
+from tests.support.tables import (
+    LEXICON,
+    MONDAY,
+    TUESDAY,
+    post,
+    post_file,
+    response,
+    tweets,
+)
 from wardtalk.operators.posts import post_texts
+from wardtalk.plans.archive import retag
+from wardtalk.plans.archive import sql as archive_sql
 from wardtalk.plans.handoff import chain, entities
 from wardtalk.plans.handoff import sql as handoff_sql
 from wardtalk.plans.reports import entities as reports
@@ -98,3 +108,11 @@ def test_the_chain_tags_in_bounded_tasks(spark, make_tables, most_tasks):
     summary = chain.collect_and_annotate(spark, data_dir)
     assert_matches_sql(summary, data_dir, handoff_sql.CHAIN_SUMMARY)
     assert most_tasks() > TASKS
+
+
+def test_a_release_is_applied_in_bounded_tasks(spark, make_tables, most_tasks):
+    lexicon = [entry | {"added_in": 2 if entry["term"] == "acute" else 1} for entry in LEXICON]
+    data_dir = make_tables(posts=POSTS, entity_lexicon=lexicon)
+    changes = retag.retag_after_lexicon_release(spark, data_dir)
+    assert_matches_sql(changes, data_dir, archive_sql.RETAGGED_CHUNKS)
+    assert most_tasks() >= TASKS

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardtalk.functions.text import strip_quotes
-from wardtalk.sources.partitions import tasks_for
+from wardtalk.sources.partitions import spread_by_day, tasks_for
 from wardtalk.sources.tables import day_range
 
 POST_KEY = ("post_id",)
@@ -38,6 +38,13 @@ def post_texts(posts: DataFrame, *columns: Column | str) -> DataFrame:
     return distinct.repartition(tasks, *POST_KEY) if tasks else distinct
 
 
+def post_texts_by_day(posts: DataFrame) -> DataFrame:
+    """``post_texts`` with ``batch_date``, spread by day."""
+    texts = cleaned_texts(posts, "batch_date")
+    tasks = tasks_for(texts, F.octet_length("text"))
+    return spread_by_day(texts.dropDuplicates(list(POST_KEY)), *DAY_AND_POST, tasks=tasks)
+
+
 def is_recent(posts: DataFrame) -> Column:
     """Whether a post came in the archive's last seven days, which models are not fitted on."""
     return (F.datediff(day_range(posts).last, "batch_date") < RECENT_DAYS).alias("is_recent")

@@ -11,7 +11,7 @@ from wardtalk.operators.joins import broadcast_if_small, lookup
 from wardtalk.operators.posts import DAY_AND_POST
 from wardtalk.operators.tokens import text_tokens
 from wardtalk.plans.archive.backfill import ChunkStore, Release, archive_days, stored_chunks
-from wardtalk.sources.partitions import spread_by_day
+from wardtalk.sources.partitions import spread_by_day, spread_by_key, tasks_for
 from wardtalk.sources.storage import materialize, new_folder
 from wardtalk.sources.stored_table import StoredTable
 from wardtalk.sources.tables import on_days, read_table
@@ -68,9 +68,12 @@ def _apply_release(
     retagged = materialize(stored_chunks(affected, new.lexicon))
     stored, ids = store.chunks(days), affected.select("post_id").distinct()
 
-    report.replace(_changes(stored.join(ids, "post_id", "left_semi"), retagged), map(str, days))
-    merged = stored.join(ids, "post_id", "left_anti").unionByName(retagged)
-    store.replace_days(archive, days, new, materialize(spread_by_day(merged, *DAY_AND_POST)))
+    before = stored.join(ids, "post_id", "left_semi")
+    changes = _changes(before, retagged, tasks_for(affected, F.octet_length("contents")))
+    report.replace(changes, map(str, days))
+    merged = materialize(stored.join(ids, "post_id", "left_anti").unionByName(retagged))
+    tasks = tasks_for(merged, F.octet_length("chunk"))
+    store.replace_days(archive, days, new, spread_by_day(merged, *DAY_AND_POST, tasks=tasks))
 
 
 def _affected_posts(posts: DataFrame, old_lexicon: DataFrame, new_lexicon: DataFrame) -> DataFrame:
@@ -82,11 +85,11 @@ def _affected_posts(posts: DataFrame, old_lexicon: DataFrame, new_lexicon: DataF
     return hits.select("post_id").distinct()
 
 
-def _changes(before: DataFrame, after: DataFrame) -> DataFrame:
+def _changes(before: DataFrame, after: DataFrame, tasks: int | None) -> DataFrame:
     both = before.withColumn("is_new", F.lit(False)).unionByName(
         after.withColumn("is_new", F.lit(True))
     )
-    both = both.withColumn("mention", F.lower("chunk"))
+    both = spread_by_key(both.withColumn("mention", F.lower("chunk")), "post_id", tasks=tasks)
     counts = both.groupBy(*_MENTION).agg(
         F.count_if(~F.col("is_new")).cast("int").alias("chunks_before"),
         F.count_if("is_new").cast("int").alias("chunks_after"),
