@@ -18,7 +18,7 @@ from tests.support.tables import (
     tweets,
 )
 from wardtalk.operators.posts import post_texts
-from wardtalk.plans.archive import retag
+from wardtalk.plans.archive import annotation, retag
 from wardtalk.plans.archive import sql as archive_sql
 from wardtalk.plans.handoff import chain, entities
 from wardtalk.plans.handoff import sql as handoff_sql
@@ -66,6 +66,7 @@ def test_the_tasks_grow_with_the_text(spark, make_tables, configure, tasks):
     [
         (reports.entity_daily_counts, report_sql.ENTITY_DAILY_COUNTS),
         (reports.top_entities, report_sql.TOP_ENTITIES),
+        (annotation.phrase_entities, archive_sql.PHRASE_ENTITIES),
     ],
     ids=lambda value: getattr(value, "__name__", "sql"),
 )
