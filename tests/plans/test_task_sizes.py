@@ -117,3 +117,9 @@ def test_a_release_is_applied_in_bounded_tasks(spark, make_tables, most_tasks):
     changes = retag.retag_after_lexicon_release(spark, data_dir)
     assert_matches_sql(changes, data_dir, archive_sql.RETAGGED_CHUNKS)
     assert most_tasks() >= TASKS
+
+
+def test_reach_is_summarised_in_bounded_tasks(spark, make_tables, most_tasks):
+    reach = reports.approx_entity_reach(spark, make_tables(posts=POSTS))
+    assert rows_of(reach, "days_seen", "authors") == [(2, 1)] * 6
+    assert most_tasks() >= TASKS
