@@ -68,6 +68,7 @@ def test_the_tasks_grow_with_the_text(spark, make_tables, configure, tasks):
         (reports.top_entities, report_sql.TOP_ENTITIES),
         (annotation.phrase_entities, archive_sql.PHRASE_ENTITIES),
         (annotation.entity_chunks, archive_sql.ENTITY_CHUNKS),
+        (reports.model_overlap, report_sql.MODEL_OVERLAP),
     ],
     ids=lambda value: getattr(value, "__name__", "sql"),
 )
