@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tests.support.comparison import assert_matches_sql
-from tests.support.tables import MONDAY, TUESDAY, post_file, response, tweets
+from tests.support.tables import MONDAY, TUESDAY, post, post_file, response, tweets
 from wardtalk.operators.joins import BROADCAST_LIMIT_SETTING
 from wardtalk.plans.archive import annotation, selection, sql
 from wardtalk.plans.collection import collectors
@@ -112,3 +112,9 @@ def test_chunks_are_written_once(spark, make_tables, written_plans):
 def test_the_chain_parses_its_hand_off_once(spark, make_tables, written_plans):
     chain.collect_and_annotate(spark, make_tables(post_responses=[response(1, tweets("rash"))]))
     assert sum(plan.count("FileScan csv") for plan in written_plans) == 1
+
+
+def test_posts_are_sorted_by_day_before_they_get_their_spans(spark, make_tables, written_plans):
+    annotation.annotate_posts(spark, make_tables(posts=[post(1, "rash")]))
+    (plan,) = written_plans
+    assert plan.index("AS token#") < plan.index("Sort [batch_date#")

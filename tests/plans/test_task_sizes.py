@@ -69,6 +69,7 @@ def test_the_tasks_grow_with_the_text(spark, make_tables, configure, tasks):
         (annotation.phrase_entities, archive_sql.PHRASE_ENTITIES),
         (annotation.entity_chunks, archive_sql.ENTITY_CHUNKS),
         (reports.model_overlap, report_sql.MODEL_OVERLAP),
+        (annotation.annotate_posts, archive_sql.POST_ANNOTATIONS),
     ],
     ids=lambda value: getattr(value, "__name__", "sql"),
 )

@@ -21,7 +21,7 @@ from wardtalk.operators.tokens import (
     text_tokens,
 )
 from wardtalk.sources.formats import PARQUET
-from wardtalk.sources.partitions import owned_days, replace_partitions, spread_by_day
+from wardtalk.sources.partitions import owned_days, replace_partitions, spread_by_day, tasks_for
 from wardtalk.sources.storage import new_folder
 from wardtalk.sources.tables import Days, on_days, read_table
 
@@ -38,7 +38,9 @@ def annotate_posts(
     path = f"{output_dir or new_folder(spark, 'annotations')}/annotations"
     posts = read_table(spark, data_dir, "posts", days)
     texts = distinct_posts(posts, "batch_date", strip_quotes("contents").alias("text"))
-    annotated = annotation_columns(spread_by_day(texts, *DAY_AND_POST))
+    texts = spread_by_day(texts, *DAY_AND_POST, tasks=tasks_for(posts, F.octet_length("contents")))
+    # The write would otherwise sort the spans by day, which are many times the size of the texts.
+    annotated = annotation_columns(texts.sortWithinPartitions("batch_date"))
     replace_partitions(annotated, path, ["batch_date"], owned_days(posts, days), rebalance=False)
     return on_days(PARQUET.read(spark, path, ANNOTATIONS_SCHEMA), days).drop("batch_date")
 
