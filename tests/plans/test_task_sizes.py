@@ -12,6 +12,8 @@ from tests.support.tables import (
     LEXICON,
     MONDAY,
     TUESDAY,
+    day_hash,
+    landed,
     post,
     post_file,
     response,
@@ -20,7 +22,7 @@ from tests.support.tables import (
 from wardtalk.operators.posts import post_texts
 from wardtalk.plans.archive import annotation, retag
 from wardtalk.plans.archive import sql as archive_sql
-from wardtalk.plans.handoff import chain, entities
+from wardtalk.plans.handoff import chain, delivery, entities
 from wardtalk.plans.handoff import sql as handoff_sql
 from wardtalk.plans.reports import entities as reports
 from wardtalk.plans.reports import sql as report_sql
@@ -126,3 +128,10 @@ def test_reach_is_summarised_in_bounded_tasks(spark, make_tables, most_tasks):
     reach = reports.approx_entity_reach(spark, make_tables(posts=POSTS))
     assert rows_of(reach, "days_seen", "authors") == [(2, 1)] * 6
     assert most_tasks() >= TASKS
+
+
+def test_a_delivery_is_tagged_in_bounded_tasks(spark, make_tables, most_tasks):
+    path = f"handoff/account_id=1/batch_date={MONDAY}/{day_hash(MONDAY)}.csv"
+    manifest = delivery.deliver_entity_folders(spark, make_tables(landed_files=[landed(path, CSV)]))
+    assert rows_of(manifest, "chunks") == [(chunks * len(POSTS),) for chunks in (1, 2, 3)]
+    assert most_tasks() > TASKS
