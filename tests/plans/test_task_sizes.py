@@ -19,6 +19,7 @@ from tests.support.tables import (
     response,
     tweets,
 )
+from wardtalk.learning.text_labels import learned_stakeholders
 from wardtalk.operators.posts import post_texts
 from wardtalk.plans.archive import annotation, retag
 from wardtalk.plans.archive import sql as archive_sql
@@ -135,3 +136,11 @@ def test_a_delivery_is_tagged_in_bounded_tasks(spark, make_tables, most_tasks):
     manifest = delivery.deliver_entity_folders(spark, make_tables(landed_files=[landed(path, CSV)]))
     assert rows_of(manifest, "chunks") == [(chunks * len(POSTS),) for chunks in (1, 2, 3)]
     assert most_tasks() > TASKS
+
+
+def test_stakeholders_are_predicted_in_bounded_tasks(spark, make_tables, most_tasks):
+    known = [row | {"stakeholder_categories": "Patient"} for row in POSTS]
+    data_dir = make_tables(posts=[*known, post(-1, TEXT, MONDAY + timedelta(days=9))])
+    predicted = learned_stakeholders(spark, data_dir)
+    assert rows_of(predicted, "category") == [("Patient",)] * (len(POSTS) + 1)
+    assert most_tasks() >= TASKS
