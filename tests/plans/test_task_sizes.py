@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator
 from datetime import timedelta
+from types import SimpleNamespace
 from uuid import uuid4
 
 import pytest
@@ -19,6 +20,7 @@ from tests.support.tables import (
     response,
     tweets,
 )
+from wardtalk.learning import pretrained, taggers
 from wardtalk.learning.text_labels import learned_stakeholders
 from wardtalk.operators.posts import post_texts
 from wardtalk.plans.archive import annotation, retag
@@ -144,3 +146,21 @@ def test_stakeholders_are_predicted_in_bounded_tasks(spark, make_tables, most_ta
     predicted = learned_stakeholders(spark, data_dir)
     assert rows_of(predicted, "category") == [("Patient",)] * (len(POSTS) + 1)
     assert most_tasks() >= TASKS
+
+
+def test_saved_taggers_merge_their_tags_once_and_write_each_day_together(
+    spark, make_tables, monkeypatch, many_tasks, tmp_path, capsys
+):
+    label = F.when(F.col("word") == "rash", "B-PROBLEM").otherwise(taggers.OUTSIDE)
+    tagger = SimpleNamespace(predict=lambda tokens, _: tokens.withColumn("label", label))
+    monkeypatch.setattr(taggers.Classifier, "load", lambda *_: tagger)
+    files = [post_file(1, CSV), post_file(2, CSV, TUESDAY)]
+    data_dir = make_tables(post_files=files, word_vectors=[])
+
+    found = pretrained.pretrained_entities(spark, data_dir, "unused", str(tmp_path), models=["one"])
+
+    assert rows_of(found, "contents", "chunk") == [(TEXT, "rash")] * 2 * len(POSTS)
+    found.explain()
+    assert "token_no" not in capsys.readouterr().out
+    writers = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert len(list(tmp_path.glob("entities/*/*/part-*"))) <= writers + 1

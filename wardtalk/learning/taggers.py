@@ -31,7 +31,7 @@ from wardtalk.operators.annotations import (
 from wardtalk.operators.chunks import model_names
 from wardtalk.operators.joins import lookup, union_all
 from wardtalk.session import run_together
-from wardtalk.sources.partitions import partition_folder
+from wardtalk.sources.partitions import carried_bytes, partition_folder, spread_by_day, tasks_for
 from wardtalk.sources.storage import materialize, new_folder
 from wardtalk.sources.tables import read_table
 
@@ -72,6 +72,9 @@ def predict_chunks(
     A text that brings a ``model_name`` of its own is tagged by that model alone. ``text`` is used
     up, and the other columns are carried along. Running a model costs far more than a join, so it
     sees each distinct context once, and the tags are joined back to the tokens.
+
+    The chunks are stored, so reading the result again shuffles no tokens. They meet their text as
+    one row, and come in ranges of ``key``: spread by day, if a day leads it.
     """
     spark = texts.sparkSession
     own_model = [column for column in texts.columns if column == "model_name"]
@@ -87,7 +90,14 @@ def predict_chunks(
     none = contexts.limit(0).withColumns({"label": F.lit(OUTSIDE), "model_name": F.lit("")})
     parts = run_together(spark, *[partial(tagged, model) for model in models])
     inside = lookup(tokens, materialize(union_all([none, *parts])), contexts.columns, "inner")
-    return merge_tags(inside, key).join(texts.drop("model_name", "text"), list(key))
+    chunks = merge_tags(inside.repartition(*key), key)
+    listed = F.collect_list(F.struct(*chunks.drop(*key).columns)).alias("chunks")
+    by_text = materialize(chunks.groupBy(*key).agg(listed))
+
+    carried = texts.drop("model_name", "text")
+    tasks = tasks_for(texts, carried_bytes("text"))
+    found = spread_by_day(by_text.hint("merge").join(carried, list(key)), *key, tasks=tasks)
+    return found.select(*key, F.inline("chunks"), *carried.drop(*key).columns)
 
 
 def merge_tags(tagged: DataFrame, key: Sequence[str]) -> DataFrame:
