@@ -23,7 +23,7 @@ from tests.support.tables import (
 from wardtalk.learning import pretrained, taggers
 from wardtalk.learning.text_labels import learned_stakeholders
 from wardtalk.operators.posts import post_texts
-from wardtalk.plans.archive import annotation, retag
+from wardtalk.plans.archive import annotation, backfill, retag
 from wardtalk.plans.archive import sql as archive_sql
 from wardtalk.plans.handoff import chain, delivery, entities
 from wardtalk.plans.handoff import sql as handoff_sql
@@ -75,6 +75,7 @@ def test_the_tasks_grow_with_the_text(spark, make_tables, configure, tasks):
         (annotation.entity_chunks, archive_sql.ENTITY_CHUNKS),
         (reports.model_overlap, report_sql.MODEL_OVERLAP),
         (annotation.annotate_posts, archive_sql.POST_ANNOTATIONS),
+        (backfill.backfill_entities, archive_sql.BACKFILL_LEDGER),
     ],
     ids=lambda value: getattr(value, "__name__", "sql"),
 )
