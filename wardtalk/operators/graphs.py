@@ -20,14 +20,15 @@ def page_rank(
 
     Edges are distinct and have a ``weight``. A node without outgoing edges shares its score among
     all nodes. A node with many is cut into shards, each of which gets a copy of the score. Edges
-    are partitioned once; iterations move only scores and pre-summed contributions.
+    are partitioned once; iterations move only scores and pre-summed contributions. Scores are
+    never broadcast, which would gather all of them on one machine in every iteration.
     """
     edges = materialize(edges)
     degrees = ScratchTable(_node_degrees(edges, edges_per_shard))
     nodes, node_count = degrees.rows, max(degrees.total, 1)
     senders = nodes.select(F.col("node").alias("source"), "out_weight", "shards")
     shares = (
-        lookup(edges, senders, "source")
+        lookup(edges, senders.hint("merge"), "source")
         .select(
             "source",
             F.pmod(F.xxhash64("target"), "shards").alias("shard"),
@@ -48,7 +49,7 @@ def page_rank(
                 F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard"),
                 (F.col("received") + even_share).alias("score"),
             )
-            received = shares.join(sent, ["source", "shard"]).select(
+            received = shares.join(sent.hint("merge"), ["source", "shard"]).select(
                 F.col("target").alias("node"), (F.col("score") * F.col("share")).alias("received")
             )
             sums = (
