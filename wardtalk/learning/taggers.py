@@ -31,7 +31,13 @@ from wardtalk.operators.annotations import (
 from wardtalk.operators.chunks import model_names
 from wardtalk.operators.joins import lookup, union_all
 from wardtalk.session import run_together
-from wardtalk.sources.partitions import carried_bytes, partition_folder, spread_by_day, tasks_for
+from wardtalk.sources.partitions import (
+    TASK_NO,
+    carried_bytes,
+    partition_folder,
+    spread_by_day,
+    tasks_for,
+)
 from wardtalk.sources.storage import materialize, new_folder
 from wardtalk.sources.tables import read_table
 
@@ -74,7 +80,8 @@ def predict_chunks(
     sees each distinct context once, and the tags are joined back to the tokens.
 
     The chunks are stored, so reading the result again shuffles no tokens. They meet their text as
-    one row, and come in ranges of ``key``: spread by day, if a day leads it.
+    one row, and come in ranges of ``key``: spread by day, if a day leads it. If ``key`` has the
+    ``TASK_NO`` of ``spread_by_weight``, they come in those tasks instead.
     """
     spark = texts.sparkSession
     own_model = [column for column in texts.columns if column == "model_name"]
@@ -96,7 +103,11 @@ def predict_chunks(
 
     carried = texts.drop("model_name", "text")
     tasks = tasks_for(texts, carried_bytes("text"))
-    found = spread_by_day(by_text.hint("merge").join(carried, list(key)), *key, tasks=tasks)
+    found = by_text.hint("merge").join(carried, list(key))
+    if TASK_NO in key:
+        found = found.repartitionById(tasks or spark.sparkContext.defaultParallelism, TASK_NO)
+    else:
+        found = spread_by_day(found, *key, tasks=tasks)
     return found.select(*key, F.inline("chunks"), *carried.drop(*key).columns)
 
 

@@ -31,12 +31,12 @@ from wardtalk.sources.formats import (
     under_header,
 )
 from wardtalk.sources.partitions import (
+    TASK_NO,
     Partition,
     carried_bytes,
     replace_partitions,
-    spread_by_day,
+    spread_by_weight,
     spread_for_parsing,
-    tasks_for,
 )
 from wardtalk.sources.quarantine import accepted, write_quarantine
 from wardtalk.sources.storage import exists, materialize, new_folder, read_note, write_note
@@ -94,7 +94,7 @@ class DailyChain:
         lexicon = read_table(self.spark, self.data_dir, "entity_lexicon")
         lexicon = lexicon.where(F.col("model_name").isin(*folders))
         texts = self._texts(days, carried_bytes("text")).withColumn("contents", F.col("text"))
-        chunks = find_chunks(texts, lexicon, _DAY_AND_KEY)
+        chunks = find_chunks(texts, lexicon, (*_DAY_AND_KEY, TASK_NO))
         header = ENTITY_HEADER | {name: name for name in KEY}
         write_entities(chunks, f"{self.folder}/entities", _partitions(days), folders, header)
 
@@ -139,8 +139,7 @@ class DailyChain:
         with self._parsing:
             if tuple(days) not in self._parsed:
                 self._parsed[tuple(days)] = materialize(self._read_texts(days))
-        texts = self._parsed[tuple(days)]
-        return spread_by_day(texts, *_DAY_AND_KEY, tasks=tasks_for(texts, text_bytes))
+        return spread_by_weight(self._parsed[tuple(days)], text_bytes, *_DAY_AND_KEY)
 
     def _read_texts(self, days: Sequence[date]) -> DataFrame:
         posts = self._stored("posts", PIPE_CSV, POST_HEADER.values(), days).select(

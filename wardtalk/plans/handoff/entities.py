@@ -21,12 +21,12 @@ from wardtalk.session import run_together
 from wardtalk.sources.csv_files import read_day_of_csv
 from wardtalk.sources.formats import ENTITY_HEADER, PIPE_CSV, under_header
 from wardtalk.sources.partitions import (
+    TASK_NO,
     Partition,
     carried_bytes,
     deliver_folders,
     owned_days,
-    spread_by_day,
-    tasks_for,
+    spread_by_weight,
     use_all_cores,
 )
 from wardtalk.sources.post_files import RECORD_KEY, file_records
@@ -189,9 +189,8 @@ def folders_for(models: Sequence[str], export_folders: Mapping[str, str] | None)
 def entity_rows(posts: DataFrame, tagger: Tagger, day: str) -> DataFrame:
     """The chunks of CSV records, spread by the column ``day``."""
     key = (day, *RECORD_KEY)
-    tasks = tasks_for(posts, carried_bytes("contents"))
-    texts = spread_by_day(posts.select(*key, *REQUIRED_COLUMNS), *key, tasks=tasks)
-    chunks = tagger(texts.withColumn("text", F.col("contents")), key=key)
+    texts = spread_by_weight(posts.select(*key, *REQUIRED_COLUMNS), carried_bytes("contents"), *key)
+    chunks = tagger(texts.withColumn("text", F.col("contents")), key=(*key, TASK_NO))
     return chunks.select("file_id", day, "model_name", *ENTITY_HEADER)
 
 
