@@ -73,3 +73,9 @@ def test_rows_without_a_day_or_a_text_are_kept(spark, rows):
     texts = spark.createDataFrame(rows, "post_id bigint, batch_date date, text string")
     spread = spread_by_weight(texts, F.octet_length("text"), "batch_date", "post_id")
     assert rows_of(spread, *texts.columns) == rows
+
+
+def test_a_delivery_of_threads_is_shared_out(spark, make_tables, tmp_path):
+    files = [landed(f"{day_hash(day)}.csv", as_csv(texts), day) for day, texts in TEXTS.items()]
+    delivery.deliver_entity_folders(spark, make_tables(landed_files=files), str(tmp_path))
+    assert_shared_out(tmp_path / "delivery/folder=20240214ner_diseases")
