@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardtalk.functions.text import TOKEN, matches
-from wardtalk.operators.joins import broadcast_if_small, lookup
+from wardtalk.operators.joins import broadcast_if_small, broadcast_limit, fits_broadcast, lookup
 from wardtalk.sources.formats import PARQUET
+from wardtalk.sources.partitions import spread_by_key, tasks_for
 from wardtalk.sources.storage import materialize
 
 SMOOTHING = 0.3
@@ -18,6 +19,10 @@ SMOOTHING = 0.3
 # label pays for each term of a text; the row of any other term gives back part of that cost.
 _EVERY_TEXT = ""
 _SCHEMA = "term string, label string, weight bigint, term_cost bigint"
+# About what a row of the model takes in a broadcast.
+_WEIGHT_ROW_BYTES = 64
+# The bytes of text whose tokens take about as much memory as the sum for one post and label.
+_SCORE_AS_TEXT = 8
 
 
 def fit_term_bayes(examples: DataFrame, model_dir: str) -> None:
@@ -44,17 +49,53 @@ def predict_by_terms(spark: SparkSession, texts: DataFrame, model_dir: str) -> D
     terms = texts.select("post_id", _terms().alias("terms")).withColumn("size", F.size("terms") - 1)
     terms = terms.select("post_id", "size", F.explode_outer("terms").alias("term"))
     best = (
-        lookup(terms, broadcast_if_small(weights.drop("label")), "term", "inner")
+        _partial_scores(terms, weights.drop("label"))
         .groupBy("post_id", "label_id")
-        .agg(F.sum(F.col("weight") - F.col("size") * F.col("term_cost")).alias("score"))
+        .agg(F.sum("score").alias("score"))
         .groupBy("post_id")
         .agg(F.max(F.struct("score", "label_id"))["label_id"].alias("label_id"))
     )
-    names = weights.where(F.col("term") == _EVERY_TEXT).select("label_id", "label")
+    # Stored apart, since Spark would take the names to be as large as the model.
+    names = materialize(weights.where(F.col("term") == _EVERY_TEXT).select("label_id", "label"))
     labels = best.join(broadcast_if_small(names), "label_id").drop("label_id")
     return texts.drop("text").join(labels, "post_id", "left")
 
 
+def _partial_scores(terms: DataFrame, weights: DataFrame) -> DataFrame:
+    """Rows whose ``score`` adds up to that of each ``post_id`` and ``label_id``.
+
+    A model grows with the vocabulary. Joining a large one by shuffle would scatter a row for every
+    term and label of every post. So its common terms are still summed where the post lies, and only
+    the rare ones, which are most of the model but little of any text, travel to their weights.
+    """
+    score = F.col("weight") - F.col("size") * F.col("term_cost")
+
+    def scored(wanted: DataFrame, model: DataFrame) -> DataFrame:
+        found = lookup(wanted, model, "term", "inner")
+        return found.select("post_id", "label_id", score.alias("score"))
+
+    if fits_broadcast(weights):
+        return scored(terms, F.broadcast(weights))
+    is_rare = F.col("label_id").isNull()
+    sums = materialize(
+        lookup(terms, F.broadcast(_common_weights(weights)), "term")
+        .groupBy("post_id", "size", "label_id", F.when(is_rare, F.col("term")).alias("term"))
+        .agg(F.sum(score).alias("score"))
+    )
+    rare = scored(sums.where(is_rare).select(terms.columns), weights)
+    scores = sums.where(~is_rare).select(rare.columns).unionByName(rare)
+    return spread_by_key(scores, "post_id", tasks=tasks_for(sums, F.lit(_SCORE_AS_TEXT)))
+
+
+def _common_weights(weights: DataFrame) -> DataFrame:
+    """All rows of as many of the commonest terms as fit in a broadcast."""
+    labels = max(weights.where(F.col("term") == _EVERY_TEXT).count(), 1)
+    room = broadcast_limit(weights) // (labels * _WEIGHT_ROW_BYTES)
+    totals = weights.groupBy("term").agg(F.sum("weight").alias("total"))
+    commonest = totals.orderBy(F.desc("total"), "term").limit(room)
+    return weights.join(F.broadcast(commonest), "term", "semi")
+
+
 def _terms() -> Column:
     return F.array_append(F.array_distinct(matches(F.lower("text"), TOKEN)), _EVERY_TEXT)
 
