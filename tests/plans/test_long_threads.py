@@ -7,8 +7,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.comparison import assert_matches_sql, rows_of
-from tests.support.tables import MONDAY, TUESDAY, day_hash, landed, post_file, response, tweets
+from tests.support.tables import (
+    MONDAY,
+    TUESDAY,
+    day_hash,
+    landed,
+    post,
+    post_file,
+    response,
+    tweets,
+)
 from wardtalk.learning import pretrained, taggers
+from wardtalk.plans.archive import backfill
+from wardtalk.plans.archive.sql import BACKFILL_LEDGER
 from wardtalk.plans.handoff import chain, delivery, entities, sql
 from wardtalk.sources.partitions import TEXT_PER_TASK_SETTING, spread_by_weight
 
@@ -79,3 +90,17 @@ def test_a_delivery_of_threads_is_shared_out(spark, make_tables, tmp_path):
     files = [landed(f"{day_hash(day)}.csv", as_csv(texts), day) for day, texts in TEXTS.items()]
     delivery.deliver_entity_folders(spark, make_tables(landed_files=files), str(tmp_path))
     assert_shared_out(tmp_path / "delivery/folder=20240214ner_diseases")
+
+
+@pytest.mark.parametrize("day", [MONDAY, TUESDAY], ids=["among_short_posts", "on_a_quiet_day"])
+def test_archived_threads_are_shared_out_in_a_backfill(spark, make_tables, output_dir, day):
+    short = [post(number, text) for number, text in enumerate(TEXTS[MONDAY])]
+    threads = [post(len(short) + number, THREAD, day) for number in range(THREADS)]
+    data_dir = make_tables(posts=[*short, *threads, threads[0], post(-1, None)])
+
+    ledger = backfill.backfill_entities(spark, data_dir, output_dir)
+
+    assert_matches_sql(ledger, data_dir, BACKFILL_LEDGER)
+    chunks = backfill.ChunkStore(spark, output_dir).chunks().where(F.col("post_id") >= len(short))
+    written = chunks.select("post_id", F.input_file_name().alias("file")).distinct()
+    assert written.groupBy("file").count().agg(F.max("count")).first()[0] <= 2 * THREADS_PER_TASK

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardtalk.functions.text import strip_quotes
-from wardtalk.sources.partitions import spread_by_day, tasks_for
+from wardtalk.sources.partitions import spread_by_weight, tasks_for
 from wardtalk.sources.tables import day_range
 
 POST_KEY = ("post_id",)
@@ -39,10 +39,10 @@ def post_texts(posts: DataFrame, *columns: Column | str) -> DataFrame:
 
 
 def post_texts_by_day(posts: DataFrame) -> DataFrame:
-    """``post_texts`` with ``batch_date``, spread by day."""
+    """``post_texts`` with ``batch_date`` and ``TASK_NO``, spread by day and by weight."""
     texts = cleaned_texts(posts, "batch_date")
-    tasks = tasks_for(texts, F.octet_length("text"))
-    return spread_by_day(texts.dropDuplicates(list(POST_KEY)), *DAY_AND_POST, tasks=tasks)
+    distinct = texts.dropDuplicates(list(POST_KEY))
+    return spread_by_weight(distinct, F.octet_length("text"), *DAY_AND_POST, source=texts)
 
 
 def is_recent(posts: DataFrame) -> Column:

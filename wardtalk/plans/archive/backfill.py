@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from wardtalk.operators.chunks import find_chunks, model_names
 from wardtalk.operators.posts import DAY_AND_POST, post_texts_by_day
 from wardtalk.sources.formats import PARQUET
-from wardtalk.sources.partitions import partitions_of, replace_partitions
+from wardtalk.sources.partitions import TASK_NO, partitions_of, replace_partitions
 from wardtalk.sources.storage import exists, new_folder
 from wardtalk.sources.stored_table import StoredTable
 from wardtalk.sources.tables import SCHEMAS, Days, day_table, on_days, read_table
@@ -96,7 +96,7 @@ def archive_days(archive: DataFrame) -> list[date]:
 
 def stored_chunks(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
     """The posts' chunks in the layout of ``CHUNK_SCHEMA``, spread by day."""
-    return find_chunks(post_texts_by_day(posts), lexicon, DAY_AND_POST).select(
+    return find_chunks(post_texts_by_day(posts), lexicon, (*DAY_AND_POST, TASK_NO)).select(
         "post_id", "sentence_no", "first_token", "chunk", "ner_label", *CHUNK_PARTITIONS
     )
 
