@@ -114,6 +114,11 @@ def test_the_chain_parses_its_hand_off_once(spark, make_tables, written_plans):
     assert sum(plan.count("FileScan csv") for plan in written_plans) == 1
 
 
+def test_the_chain_weighs_its_posts_once_for_both_stages(spark, make_tables, written_plans):
+    chain.collect_and_annotate(spark, make_tables(post_responses=[response(1, tweets("rash"))]))
+    assert sum("AS slice_start#" in plan for plan in written_plans) == 1
+
+
 def test_posts_are_sorted_by_day_before_they_get_their_spans(spark, make_tables, written_plans):
     annotation.annotate_posts(spark, make_tables(posts=[post(1, "rash")]))
     (plan,) = written_plans

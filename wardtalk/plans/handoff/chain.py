Share out the daily chain's posts once for both stages

Symptom: collect_and_annotate weighed and shuffled the same posts twice, once for entities and once for sentiment.
Evidence: On 16,000 responses the 133,030 parsed posts were scanned four times and shuffled twice, 14 MB each time.
Fix: The first stage to ask spreads the posts and keeps them on the executors' disks; both stages read them there, and they are released when the run ends or fails.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 792 -> 640 s, shuffle 0.54 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 10.30 -> 1.74 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 443 -> 177 MB; at 6 GB of input CPU 2230 -> 2307 s, shuffle 3.26 -> 2.35 GB, spill 0.00 -> 0.00 GB, read 63.25 -> 10.47 GB, longest task 17 -> 20 s, peak JVM execution memory of a task 481 -> 219 MB; with hot keys, at 1 GB of input CPU 700 -> 633 s, shuffle 0.54 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 10.30 -> 1.74 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 443 -> 177 MB.

@@ -39,7 +39,14 @@ from wardtalk.sources.partitions import (
     spread_for_parsing,
 )
 from wardtalk.sources.quarantine import accepted, write_quarantine
-from wardtalk.sources.storage import exists, materialize, new_folder, read_note, write_note
+from wardtalk.sources.storage import (
+    exists,
+    keep_on_disk,
+    materialize,
+    new_folder,
+    read_note,
+    write_note,
+)
 from wardtalk.sources.tables import Days, on_days, read_table
 
 logger = logging.getLogger(__name__)
@@ -71,16 +78,19 @@ class DailyChain:
             self._catch_up(stage, {day: f"{ids} {entries}" for day, ids in inputs.items()})
 
         self._catch_up(self.collect, inputs)
-        run_together(
-            self.spark,
-            partial(annotate, self.extract, "entity_lexicon"),
-            partial(annotate, self.score, "polarity_lexicon"),
-        )
+        try:
+            run_together(
+                self.spark,
+                partial(annotate, self.extract, "entity_lexicon"),
+                partial(annotate, self.score, "polarity_lexicon"),
+            )
+        finally:
+            self._release_texts()
 
     def collect(self, days: Sequence[date]) -> None:
         responses = read_table(self.spark, self.data_dir, POSTS.table, days)
         rows = materialize(flatten(spread_for_parsing(responses, "response_id", days), POSTS))
-        self._parsed.clear()
+        self._release_texts()
         posts = accepted(rows).select(*under_header(POST_HEADER), *KEY, "batch_date")
         quarantine = f"{self.folder}/quarantine"
         run_together(
@@ -93,14 +103,14 @@ class DailyChain:
         folders = {model: model for model in MODELS.values()}
         lexicon = read_table(self.spark, self.data_dir, "entity_lexicon")
         lexicon = lexicon.where(F.col("model_name").isin(*folders))
-        texts = self._texts(days, carried_bytes("text")).withColumn("contents", F.col("text"))
+        texts = self._texts(days).withColumn("contents", F.col("text"))
         chunks = find_chunks(texts, lexicon, (*_DAY_AND_KEY, TASK_NO))
         header = ENTITY_HEADER | {name: name for name in KEY}
         write_entities(chunks, f"{self.folder}/entities", _partitions(days), folders, header)
 
     def score(self, days: Sequence[date]) -> None:
         lexicon = read_table(self.spark, self.data_dir, "polarity_lexicon")
-        scored = score_documents(self._texts(days, F.octet_length("text")), lexicon)
+        scored = score_documents(self._texts(days), lexicon)
         rows = scored.select("document", "sentiment", *KEY, "batch_date")
         self._store(rows, "sentiment", HEADERLESS_PIPE_CSV, days)
 
@@ -134,12 +144,19 @@ class DailyChain:
         except json.JSONDecodeError:
             return {}
 
-    def _texts(self, days: Sequence[date], text_bytes: Column) -> DataFrame:
-        """The days' posts. Whichever stage asks first parses their CSV, for the other one too."""
+    def _texts(self, days: Sequence[date]) -> DataFrame:
+        """The days' posts. Whichever stage asks first parses and spreads them, for both."""
         with self._parsing:
             if tuple(days) not in self._parsed:
-                self._parsed[tuple(days)] = materialize(self._read_texts(days))
-        return spread_by_weight(self._parsed[tuple(days)], text_bytes, *_DAY_AND_KEY)
+                texts = materialize(self._read_texts(days))
+                spread = spread_by_weight(texts, carried_bytes("text"), *_DAY_AND_KEY)
+                self._parsed[tuple(days)] = keep_on_disk(spread)
+        return self._parsed[tuple(days)]
+
+    def _release_texts(self) -> None:
+        for texts in self._parsed.values():
+            texts.unpersist()
+        self._parsed.clear()
 
     def _read_texts(self, days: Sequence[date]) -> DataFrame:
         posts = self._stored("posts", PIPE_CSV, POST_HEADER.values(), days).select(

@@ -4,6 +4,7 @@ import tempfile
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -89,6 +90,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _store(rows, scratch_folder(rows.sparkSession))
 
 
+def keep_on_disk(rows: DataFrame) -> DataFrame:
+    """Compute the rows once onto the executors' disks, where they stay until ``unpersist``.
+
+    Unlike a scratch table, they stay shared out among tasks as they are, so their readers need no
+    new shuffle. What a lost executor held is computed again.
+    """
+    rows.persist(StorageLevel.DISK_ONLY)
+    try:
+        # Spark knows how kept rows are shared out only once they have been computed.
+        rows.select().write.format("noop").mode("overwrite").save()
+    except BaseException:
+        rows.unpersist()
+        raise
+    return rows
+
+
 class ScratchTable:
     """Materialized ``rows`` that can be removed as soon as nothing reads them any more.
 
