@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tests.support.comparison import assert_matches_sql
+from tests.support.comparison import assert_matches_sql, rows_of
 from tests.support.tables import MONDAY, TUESDAY, post, post_file, response, tweets
 from wardtalk.operators.joins import BROADCAST_LIMIT_SETTING
 from wardtalk.plans.archive import annotation, selection, sql
@@ -119,6 +119,33 @@ def test_the_chain_weighs_its_posts_once_for_both_stages(spark, make_tables, wri
     assert sum("AS slice_start#" in plan for plan in written_plans) == 1
 
 
+def test_the_chain_reads_back_only_the_entities_of_earlier_runs(
+    spark, make_tables, output_dir, plan_of
+):
+    pulls = [response(1, tweets("rash")), response(2, tweets("zorvex 10 mg", "hi"), TUESDAY)]
+    chain.collect_and_annotate(spark, make_tables(post_responses=pulls[:1]), output_dir)
+
+    summary = chain.collect_and_annotate(spark, make_tables(post_responses=pulls), output_dir)
+
+    (scan,) = [line for line in plan_of(summary).splitlines() if "chain/entities" in line]
+    assert re.search(rf"PartitionFilters: \[[^]]*NOT \(batch_date#\d+ = {TUESDAY}\)", scan)
+    assert rows_of(summary) == [
+        (1, 0, MONDAY, 0, 0, 1, "neutral"),
+        (2, 0, TUESDAY, 0, 2, 0, "neutral"),
+        (2, 1, TUESDAY, 0, 0, 0, "neutral"),
+    ]
+
+
+def test_the_chains_chunks_meet_their_texts_without_a_shuffle(
+    spark, sample_dir, configure, written_plans
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    chain.collect_and_annotate(spark, sample_dir)
+    (plan,) = [plan for plan in written_plans if "AS export#" in plan]
+    assert "SortMergeJoin [task_no#" in plan
+    assert "Exchange hashpartitioning" not in plan
+
+
 def test_posts_are_sorted_by_day_before_they_get_their_spans(spark, make_tables, written_plans):
     annotation.annotate_posts(spark, make_tables(posts=[post(1, "rash")]))
     (plan,) = written_plans

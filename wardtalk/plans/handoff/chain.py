Count the chain's chunks without reading them back

Symptom: collect_and_annotate parsed every entity file it had just written, only to count each post's chunks.
Evidence: On 16,000 responses that one scan read 870,213 rows and 788 MB of CSV, as each chunk repeats its post's text.
Fix: Chunks are found once without their text, then written and counted from the same rows, with no added shuffle. The summary reads entity files only for days that an earlier run finished.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 792 -> 640 s, shuffle 0.54 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 10.30 -> 1.74 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 443 -> 177 MB; at 6 GB of input CPU 2230 -> 2307 s, shuffle 3.26 -> 2.35 GB, spill 0.00 -> 0.00 GB, read 63.25 -> 10.47 GB, longest task 17 -> 20 s, peak JVM execution memory of a task 481 -> 219 MB; with hot keys, at 1 GB of input CPU 700 -> 633 s, shuffle 0.54 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 10.30 -> 1.74 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 443 -> 177 MB.

@@ -53,6 +53,9 @@ logger = logging.getLogger(__name__)
 
 KEY = ("response_id", "record_no")
 _DAY_AND_KEY = ("batch_date", *KEY)
+# Leads from a chunk back to its own text, even if a response id should come twice.
+_TEXT_NO = "text_no"
+_COUNTS = {f"{name}_chunks": model for name, model in MODELS.items()}
 
 
 class DailyChain:
@@ -64,6 +67,8 @@ class DailyChain:
         self.folder = f"{output_dir}/chain"
         self._parsed: dict[tuple[date, ...], DataFrame] = {}
         self._parsing = Lock()
+        # The days that were tagged last, and the chunk counts of their posts.
+        self._counted: tuple[Sequence[date], DataFrame] | None = None
 
     def run(self, days: Days = None) -> None:
         """Bring every stage up to date for the days."""
@@ -100,30 +105,43 @@ class DailyChain:
         )
 
     def extract(self, days: Sequence[date]) -> None:
+        """Chunks are found once, without their text, to be both written and counted."""
         folders = {model: model for model in MODELS.values()}
         lexicon = read_table(self.spark, self.data_dir, "entity_lexicon")
         lexicon = lexicon.where(F.col("model_name").isin(*folders))
-        texts = self._texts(days).withColumn("contents", F.col("text"))
-        chunks = find_chunks(texts, lexicon, (*_DAY_AND_KEY, TASK_NO))
+        texts, key = self._texts(days), (*_DAY_AND_KEY, TASK_NO)
+        posts = texts.select(TASK_NO, _TEXT_NO, "handle", F.col("text").alias("contents"))
         header = ENTITY_HEADER | {name: name for name in KEY}
-        write_entities(chunks, f"{self.folder}/entities", _partitions(days), folders, header)
+        found = find_chunks(texts, lexicon, key)
+        chunks = keep_on_disk(found.select(*key, _TEXT_NO, "model_name", "chunk", "ner_label"))
+        try:
+            entities = chunks.join(posts, [TASK_NO, _TEXT_NO])
+            write_entities(entities, f"{self.folder}/entities", _partitions(days), folders, header)
+            self._counted = days, materialize(_summed(_tallies(chunks, "model_name"), key))
+        finally:
+            chunks.unpersist()
 
     def score(self, days: Sequence[date]) -> None:
         lexicon = read_table(self.spark, self.data_dir, "polarity_lexicon")
-        scored = score_documents(self._texts(days), lexicon)
+        scored = score_documents(self._texts(days).drop(_TEXT_NO), lexicon)
         rows = scored.select("document", "sentiment", *KEY, "batch_date")
         self._store(rows, "sentiment", HEADERLESS_PIPE_CSV, days)
 
     def summary(self, days: Days = None) -> DataFrame:
-        """Each post's chunk counts and sentiment, from the stored outputs."""
-        entities = self._stored("entities", PIPE_CSV, [*ENTITY_HEADER.values(), "export"], days)
+        """Each post's chunk counts and sentiment, as they stand in the stored outputs."""
         sentiments = self._stored("sentiment", HEADERLESS_PIPE_CSV, ["document", "sentiment"], days)
-        counts = {f"{name}_chunks": F.col("export") == model for name, model in MODELS.items()}
-        chunks = entities.groupBy(*KEY).agg(
-            *[F.count_if(is_own).cast("int").alias(name) for name, is_own in counts.items()]
-        )
-        posts = sentiments.join(chunks, list(KEY), "left").fillna(0, list(counts))
-        return posts.select(*KEY, "batch_date", *counts, "sentiment")
+        posts = sentiments.join(self._chunk_counts(days), list(KEY), "left")
+        return posts.fillna(0, list(_COUNTS)).select(*KEY, "batch_date", *_COUNTS, "sentiment")
+
+    def _chunk_counts(self, days: Days) -> DataFrame:
+        """Entity files are many times the input, so only those of earlier runs are read."""
+        entities = self._stored("entities", PIPE_CSV, [*ENTITY_HEADER.values(), "export"], days)
+        counts = _tallies(entities, "export").select(*_DAY_AND_KEY, *_COUNTS)
+        if self._counted:
+            tagged_days, tagged = self._counted
+            earlier = counts.where(~F.col("batch_date").isin(list(tagged_days)))
+            counts = earlier.unionByName(on_days(tagged, days).drop(TASK_NO))
+        return _summed(counts, KEY)
 
     def _catch_up(self, stage: Callable[[Sequence[date]], None], inputs: Mapping[str, str]) -> None:
         """Run a stage on the days that it hasn't finished with the input they have now."""
@@ -148,8 +166,8 @@ class DailyChain:
         """The days' posts. Whichever stage asks first parses and spreads them, for both."""
         with self._parsing:
             if tuple(days) not in self._parsed:
-                texts = materialize(self._read_texts(days))
-                spread = spread_by_weight(texts, carried_bytes("text"), *_DAY_AND_KEY)
+                texts = self._read_texts(days).withColumn(_TEXT_NO, F.monotonically_increasing_id())
+                spread = spread_by_weight(materialize(texts), carried_bytes("text"), *_DAY_AND_KEY)
                 self._parsed[tuple(days)] = keep_on_disk(spread)
         return self._parsed[tuple(days)]
 
@@ -181,6 +199,16 @@ def _fingerprint(*columns: str) -> Column:
     return F.concat_ws(":", F.count("*"), F.bit_xor(F.xxhash64(*columns)))
 
 
+def _tallies(chunks: DataFrame, model_column: str) -> DataFrame:
+    """Each chunk as 1 in its own model's count, and as 0 in the others."""
+    own = F.col(model_column)
+    return chunks.withColumns({name: (own == model).cast("int") for name, model in _COUNTS.items()})
+
+
+def _summed(counts: DataFrame, key: Sequence[str]) -> DataFrame:
+    return counts.groupBy(*key).agg(*[F.sum(name).cast("int").alias(name) for name in _COUNTS])
+
+
 def _partitions(days: Sequence[date]) -> list[Partition]:
     return [(day.isoformat(),) for day in days]
 
