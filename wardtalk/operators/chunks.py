Count each day's authors where their posts are tagged

Symptom: entity_daily_counts shuffled 262 MB for 0.04 GB of posts.
Evidence: On 600,000 posts, 140 MB of that served the distinct author count, which sent on 2,867,308 rows of day, mention and author.
Fix: The shuffle that sizes the tagging tasks now lays posts out by day and author, so a task counts its authors and sends on sums. An author with too much text for one task is split by post and still counted exactly.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 584 -> 612 s, shuffle 2.63 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.57 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 369 -> 227 MB; at 6 GB of input CPU 2747 -> 2567 s, shuffle 16.12 -> 8.21 GB, spill 0.00 -> 0.00 GB, read 3.20 -> 3.42 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 369 -> 319 MB; with hot keys, at 1 GB of input CPU 607 -> 645 s, shuffle 2.48 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.57 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 369 -> 261 MB.

@@ -82,14 +82,26 @@ def find_chunk_spans(texts: DataFrame, lexicon: DataFrame, key: Sequence[str]) -
     return _runs(labelled, key, merged).drop("spaced")
 
 
-def find_mentions(texts: DataFrame, lexicon: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One row for each text, model and distinct ``mention``, with its number of ``chunks``."""
-    carried = texts.drop("text").columns
-    return (
-        find_chunks(texts, lexicon, key)
-        .groupBy(*carried, "model_name", "ner_label", "mention")
-        .agg(F.count("*").alias("chunks"))
-    )
+def find_mentions(
+    texts: DataFrame, lexicon: DataFrame, key: Sequence[str], first_among: Sequence[str] = ()
+) -> DataFrame:
+    """One row for each text, model and distinct ``mention``, with its number of ``chunks``.
+
+    If ``first_among`` names columns, ``is_first`` marks one row of each mention among the texts
+    that agree in them. The sort that this takes also counts the chunks.
+    """
+    carried, mention = texts.drop("text").columns, ["model_name", "ner_label", "mention"]
+    chunks = find_chunks(texts, lexicon, key)
+    if not first_among:
+        return chunks.groupBy(*carried, *mention).agg(F.count("*").alias("chunks"))
+    by_text = Window.partitionBy(*first_among, *mention).orderBy(*key)
+    counted = {
+        "chunks": F.count("*").over(by_text.rangeBetween(Window.currentRow, Window.currentRow)),
+        "is_first": F.row_number().over(by_text) == 1,
+        "opens_text": F.row_number().over(by_text) == F.rank().over(by_text),
+    }
+    mentions = chunks.withColumns(counted).where("opens_text")
+    return mentions.select(*carried, *mention, "chunks", "is_first")
 
 
 def bio_tags(

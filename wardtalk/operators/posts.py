@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardtalk.functions.text import strip_quotes
-from wardtalk.sources.partitions import spread_by_weight, tasks_for
+from wardtalk.sources.partitions import spread_by_group, spread_by_weight, tasks_for
 from wardtalk.sources.tables import day_range
 
 POST_KEY = ("post_id",)
@@ -27,14 +27,18 @@ def cleaned_texts(posts: DataFrame, *columns: Column | str) -> DataFrame:
     return having_text.select(*POST_KEY, *columns, strip_quotes("contents").alias("text"))
 
 
-def post_texts(posts: DataFrame, *columns: Column | str) -> DataFrame:
+def post_texts(posts: DataFrame, *columns: Column | str, together: str | None = None) -> DataFrame:
     """``cleaned_texts`` without redelivered rows, partitioned like ``distinct_posts``.
 
-    Where Spark's own tasks would each get too much text, it is shared out again among more.
+    Where Spark's own tasks would each get too much text, it is shared out again among more. To
+    keep the posts ``together`` that agree in that column and in ``batch_date``, both of which must
+    be among the columns, they are laid out by ``spread_by_group`` instead.
     """
     texts = cleaned_texts(posts, *columns)
-    tasks = tasks_for(texts, F.octet_length("text"))
-    distinct = texts.dropDuplicates(list(POST_KEY))
+    distinct, size = texts.dropDuplicates(list(POST_KEY)), F.octet_length("text")
+    if together:
+        return spread_by_group(distinct, size, "batch_date", together, *POST_KEY, source=texts)
+    tasks = tasks_for(texts, size)
     return distinct.repartition(tasks, *POST_KEY) if tasks else distinct
 
 

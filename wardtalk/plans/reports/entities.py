@@ -12,7 +12,7 @@ from wardtalk.operators.chunks import find_chunks
 from wardtalk.operators.posts import POST_KEY, post_texts
 from wardtalk.operators.ranking import top_rows
 from wardtalk.plans.reports.mentions import post_mentions
-from wardtalk.sources.partitions import owned_days
+from wardtalk.sources.partitions import IS_SPLIT, owned_days
 from wardtalk.sources.storage import new_folder
 from wardtalk.sources.stored_table import StoredTable
 from wardtalk.sources.tables import Days, day_range, on_days, read_table
@@ -25,16 +25,23 @@ SKETCH_PRECISION = 12
 def entity_daily_counts(
     spark: SparkSession, data_dir: str, days: Days = None, backfill_dir: str | None = None
 ) -> DataFrame:
-    """How often, in how many posts and by how many authors each entity is mentioned each day."""
+    """How often, in how many posts and by how many authors each entity is mentioned each day.
+
+    An author's posts of a day are tagged in one task, which counts the author and passes on only
+    sums. Just the authors who write too much for that are shuffled with each of their mentions.
+    """
     posts = read_table(spark, data_dir, "posts", days)
-    return (
-        post_mentions(spark, data_dir, backfill_dir, posts, "batch_date", author())
-        .groupBy("batch_date", "model_name", "mention", "ner_label")
-        .agg(
-            F.sum("chunks").alias("chunks"),
-            F.count("*").alias("posts"),
-            F.count_distinct("author").alias("authors"),
-        )
+    mentions = post_mentions(
+        spark, data_dir, backfill_dir, posts, "batch_date", author(), together="author"
+    )
+    if backfill_dir is None:
+        in_one_task = F.when(~F.col(IS_SPLIT) & F.col("is_first"), F.col("author"))
+        in_many_tasks = F.when(F.col(IS_SPLIT), F.col("author"))
+        authors = F.count(in_one_task) + F.count_distinct(in_many_tasks)
+    else:
+        authors = F.count_distinct("author")
+    return mentions.groupBy("batch_date", "model_name", "mention", "ner_label").agg(
+        F.sum("chunks").alias("chunks"), F.count("*").alias("posts"), authors.alias("authors")
     )
 
 

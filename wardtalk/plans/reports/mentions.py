@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from wardtalk.operators.chunks import find_mentions
 from wardtalk.operators.posts import POST_KEY, distinct_posts, post_texts
 from wardtalk.plans.archive.backfill import ChunkStore, archive_days
+from wardtalk.sources.partitions import TASK_NO
 from wardtalk.sources.tables import read_table
 
 Labels = Sequence[tuple[str, str]]
@@ -22,15 +23,22 @@ def post_mentions(
     posts: DataFrame,
     *columns: Column | str,
     labels: Labels = (),
+    together: str | None = None,
 ) -> DataFrame:
     """One row for each post, model and mention, with its ``chunks`` and these columns of the post.
 
     ``labels`` are the pairs of a model and an entity to look for; without any, all count. With a
     ``backfill_dir`` no text is read, and all the posts' days must be finished with one lexicon.
+    Without one, posts can be kept ``together`` as in ``post_texts``; ``is_first`` then marks one
+    row of each mention among those that lie together.
     """
     if backfill_dir is None:
         lexicon = read_table(spark, data_dir, "entity_lexicon").where(_is_among(labels, "entity"))
-        return find_mentions(post_texts(posts, *columns), lexicon, POST_KEY)
+        texts = post_texts(posts, *columns, together=together)
+        if together:
+            group = (together, "batch_date", TASK_NO)
+            return find_mentions(texts, lexicon, (*POST_KEY, TASK_NO), first_among=group)
+        return find_mentions(texts, lexicon, POST_KEY)
     store, days = ChunkStore(spark, backfill_dir), archive_days(posts)
     releases = set(map(store.releases_by_day().get, days))
     if None in releases or len(releases) > 1:

@@ -9,7 +9,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardtalk.operators.joins import broadcast_if_small
+from wardtalk.operators.joins import broadcast_if_small, lookup
 from wardtalk.sources.formats import PARQUET, Format
 from wardtalk.sources.storage import exists, list_names, materialize, write_note
 from wardtalk.sources.tables import Days, empty_table
@@ -22,10 +22,15 @@ TEXT_PER_TASK_SETTING = "spark.wardtalk.textBytesPerTask"
 # Sorting and grouping the tokens of a text takes up to 50 times its size in memory.
 DEFAULT_TEXT_PER_TASK = 8 * 1024 * 1024
 TASK_NO = "task_no"
+IS_SPLIT = "is_split"
 
 # To keep all cores busy, a task's share of a small input may shrink by up to this factor.
 _MOST_SHRINKING = 16
 _SLICES_PER_DAY = 512
+# A group stays whole only if this many of its size fit in a task's share.
+_GROUPS_PER_TASK = 64
+# Whole groups fill tasks less evenly and are also summed up there, so they get more tasks.
+_ROOM_FOR_GROUPS = 1.5
 # About what a token's row takes in memory without its text.
 _TOKEN_ROW_BYTES = 200
 # The characters that Spark writes as %XX in the name of a partition's folder.
@@ -133,6 +138,44 @@ def spread_by_weight(
     )
 
 
+def spread_by_group(
+    rows: DataFrame, text_bytes: Column, day: str, group: str, *key: str, source: DataFrame
+) -> DataFrame:
+    """Like ``spread_by_day``, but the rows of one ``group`` on one day lie in one task.
+
+    A group with too much text for that is dealt out by ``key``, and marked in ``IS_SPLIT``. Windows
+    and groups that include the added column ``TASK_NO`` need no shuffle.
+
+    The ``source`` holds all the rows, perhaps with copies, and is weighed at once.
+    """
+    spark = rows.sparkSession
+    size, most = F.col("group_size"), _text_per_task(spark)
+    naming = {"group_day": F.concat_ws("", day), "group_hash": F.xxhash64(group)}
+    groups = source.withColumns(naming).groupBy(*naming).agg(F.sum(text_bytes).alias("group_size"))
+    # Only heavy groups keep a row of their own. A day's other groups are summed up in one.
+    if_heavy = F.when(size > most / _GROUPS_PER_TASK, F.col("group_hash"))
+    weights = groups.groupBy("group_day", if_heavy.alias("group_hash"))
+    weights = materialize(weights.agg(F.sum(size).alias("group_size")).fillna(0, "group_size"))
+
+    days = dict(sorted(weights.groupBy("group_day").agg(F.sum(size)).collect()))
+    starts = list(accumulate(days.values(), initial=0.0))
+    total = starts[-1] or 1
+    if_small = min(spark.sparkContext.defaultParallelism, total / most * _MOST_SHRINKING)
+    tasks = math.ceil((tasks_for(weights, size) or if_small) * _ROOM_FOR_GROUPS)
+
+    # The days are laid end to end, and a hash gives each row its place within its day.
+    day_no = F.array_position(F.lit(list(days)).cast("array<string>"), F.col("group_day"))
+    start, end = (F.get(F.lit(starts), number.cast("int")) for number in (day_no - 1, day_no))
+    dealt_by = F.when(size.isNotNull(), F.xxhash64(*key)).otherwise(F.col("group_hash"))
+    place = start + F.pmod(dealt_by, F.lit(2**32)) / 2**32 * (end - start)
+    return (
+        lookup(rows.withColumns(naming), broadcast_if_small(weights), list(naming))
+        .withColumns({IS_SPLIT: size.isNotNull(), TASK_NO: (place / total * tasks).cast("int")})
+        .select(*rows.columns, IS_SPLIT, TASK_NO)
+        .repartitionById(tasks, TASK_NO)
+    )
+
+
 def use_all_cores(scanned: DataFrame, key: str) -> DataFrame:
     """Share out the rows of a scan that is too small to keep all cores busy; leave others be.
 
