@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tests.support.comparison import assert_matches_sql, rows_of
-from tests.support.tables import MONDAY, TUESDAY, post, post_file, response, tweets
+from tests.support.tables import MONDAY, TUESDAY, at, post, post_file, response, tweets
 from wardtalk.operators.joins import BROADCAST_LIMIT_SETTING
 from wardtalk.plans.archive import annotation, selection, sql
 from wardtalk.plans.collection import collectors
@@ -15,6 +15,7 @@ from wardtalk.plans.reports import drugs
 from wardtalk.sources import feeds
 from wardtalk.sources.quarantine import accepted
 from wardtalk.sources.tables import read_table
+from wardtalk.streaming.responses import stream_collect_posts
 
 
 @pytest.fixture
@@ -150,3 +151,16 @@ def test_posts_are_sorted_by_day_before_they_get_their_spans(spark, make_tables,
     annotation.annotate_posts(spark, make_tables(posts=[post(1, "rash")]))
     (plan,) = written_plans
     assert plan.index("AS token#") < plan.index("Sort [batch_date#")
+
+
+def test_a_stream_drops_all_copies_in_one_shuffle_and_most_before_it(
+    spark, make_tables, written_plans
+):
+    pulls = [response(hour, tweets("a", "a"), fetched_at=at(TUESDAY, hour)) for hour in range(3)]
+    assert stream_collect_posts(spark, make_tables(post_responses=pulls)).count() == 1
+
+    assert not any("Join" in plan for plan in written_plans)
+    by_key = [plan.split("Exchange hashpartitioning(digest#")[1:] for plan in written_plans]
+    before_shuffles = [steps for found in by_key for steps in found]
+    assert len(before_shuffles) == len(pulls)
+    assert all(re.search("WindowGroupLimit.*Partial", steps) for steps in before_shuffles)

@@ -6,7 +6,17 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support.comparison import assert_matches_sql, rows_of
-from tests.support.tables import MONDAY, TUESDAY, at, person, post, response, tweets, write_table
+from tests.support.tables import (
+    MONDAY,
+    TUESDAY,
+    at,
+    person,
+    post,
+    response,
+    tweet,
+    tweets,
+    write_table,
+)
 from wardtalk.streaming import posts, responses, sql
 
 STATEMENTS = {
@@ -101,6 +111,48 @@ def test_a_rerun_adds_only_its_new_posts(spark, deliver, output_dir):
     assert rows_of(quarantine, "response_id", "reason") == [(2, "not_json")]
 
 
+def test_redelivered_posts_are_dropped_once_and_add_no_keys(spark, deliver, output_dir):
+    plans = []
+
+    class Recording(responses.PostCollector):
+        def apply(self, batch, batch_id):
+            plans.append(batch._jdf.queryExecution().executedPlan().toString())
+            super().apply(batch, batch_id)
+
+    for number, texts in enumerate(["ab", "abc", "abc"]):
+        collected = deliver(Recording, [response(number, tweets(*texts))])
+
+    assert rows_of(collected, "contents") == [("a",), ("b",), ("c",)]
+    assert spark.read.parquet(f"{output_dir}/collected_posts/seen_keys").count() == 3
+    assert len(plans) == 3 and not any("Join" in plan or "Exchange" in plan for plan in plans)
+
+
+def test_odd_responses_count_once_within_and_across_batches(spark, deliver, configure, output_dir):
+    configure("spark.sql.variant.allowDuplicateKeys", False)
+    records = [{}, tweet(None), tweet(""), tweet("x", stakeholder_categories=[{}])]
+    pulls = [
+        response(1, {"tweets": records}),
+        response(2, None),
+        response(3, tweets()),
+        response(4, '{"page": 1, "page": 2, "tweets": [{"tweet": {"text": "a"}}]}'),
+    ]
+    deliver(responses.PostCollector, pulls * 2)
+
+    assert rows_of(deliver(responses.PostCollector, pulls), "handle", "posted", "contents") == [
+        ("", "", ""),
+        ("", "", "a"),
+        ("@ann", "2024-02-12T08:30:00Z", ""),
+    ]
+    quarantine = spark.read.parquet(f"{output_dir}/collected_posts/quarantine")
+    reasons = rows_of(quarantine, "response_id", "reason")
+    assert reasons == [(1, "category_without_name"), (2, "empty")]
+
+
+def test_a_post_without_a_day_or_a_text_is_passed_over(deliver):
+    arrived = [post(1, "good"), post(2, "good", batch_date=None), post(3, None, TUESDAY)]
+    assert rows_of(deliver(posts.PostSentiment, arrived)) == [(1, MONDAY, "good", "positive")]
+
+
 def test_a_newer_lower_rank_pushes_a_person_off_the_board(deliver):
     eleven = [person(f"Person {rank:02}", rank) for rank in range(1, 12)]
     deliver(responses.InfluencerBoard, [response(1, {"influencers": eleven})])

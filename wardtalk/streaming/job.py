@@ -10,7 +10,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,6 +20,9 @@ from wardtalk.sources.partitions import partitions_of, read_partitions, replace_
 from wardtalk.sources.storage import new_folder
 from wardtalk.sources.tables import SCHEMAS, read_table
 
+# What Spark writes for null in the name of a partition's folder.
+_NO_DAY = "__HIVE_DEFAULT_PARTITION__"
+
 
 class StreamJob(ABC):
     """A job over arriving rows of one input table. Lookups come from ``data_dir``.
@@ -44,7 +47,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def prepare(self, arrivals: DataFrame) -> DataFrame:
-        """The part of the job that works row by row, on the stream itself."""
+        """The part of the job that works row by row. It leaves ``batch_date`` as it is."""
 
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -65,10 +68,11 @@ class StreamJob(ABC):
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
-            self.prepare(reader.parquet(inbox).select(*self.columns))
+            reader.parquet(inbox)
+            .select(*self.columns)
             .writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
-            .foreachBatch(self._apply_unseen if self.key else self.apply)
+            .foreachBatch(self._apply_unseen if self.key else self._apply_all)
             .start()
         )
 
@@ -85,25 +89,51 @@ class StreamJob(ABC):
             self.start(inbox).awaitTermination()
         return self.result()
 
-    def _apply_unseen(self, batch: DataFrame, batch_id: int) -> None:
-        """Store a micro-batch's keys, and apply the rows whose key no earlier one had."""
-        staged, seen_keys = f"{self.folder}/current_batch", f"{self.folder}/seen_keys"
-        batch.dropDuplicates([self.key]).write.mode("overwrite").parquet(staged)
-        arrived = self.spark.read.schema(batch.schema).parquet(staged)
-        keys = arrived.select(self.key, "batch_date")
-        days, _ = run_together(
-            self.spark,
-            lambda: [day for (day,) in partitions_of(keys, "batch_date")],
-            lambda: append_batch(keys, seen_keys, batch_id),
-        )
+    def _apply_all(self, arrivals: DataFrame, batch_id: int) -> None:
+        self.apply(self.prepare(arrivals), batch_id)
 
-        schema = f"{keys.schema.toDDL()}, batch_id bigint"
+    def _apply_unseen(self, arrivals: DataFrame, batch_id: int) -> None:
+        """Apply the rows whose key no earlier micro-batch had, and store their keys.
+
+        One shuffle by key drops both the copies within the batch and those of earlier rows. What
+        is left is staged, so that no output repeats that work.
+        """
+        staged, seen_keys = f"{self.folder}/current_batch", f"{self.folder}/seen_keys"
+        batch, key_and_day = self.prepare(arrivals), [self.key, "batch_date"]
+        # The arrivals tell their days without being parsed.
+        named = arrivals.select(F.col("batch_date").cast("string")).fillna(_NO_DAY)
+        days = [day for (day,) in partitions_of(named, "batch_date")]
+        schema = f"{batch.select(key_and_day).schema.toDDL()}, batch_id bigint"
         seen = read_partitions(self.spark, seen_keys, schema, "batch_date", days)
         earlier = seen.where(F.col("batch_id") < batch_id)
-        self.apply(arrived.join(earlier, self.key, "left_anti"), batch_id)
+
+        unseen = _unseen_rows(batch, earlier, self.key)
+        unseen.write.mode("overwrite").parquet(staged)
+        new_rows = self.spark.read.schema(unseen.schema).parquet(staged)
+        run_together(
+            self.spark,
+            lambda: append_batch(new_rows.select(key_and_day), seen_keys, batch_id),
+            lambda: self.apply(new_rows, batch_id),
+        )
 
 
 def append_batch(rows: DataFrame, path: str, batch_id: int, rebalance: bool = True) -> None:
     """Append to a table by day. A micro-batch has folders of its own, which a replay overwrites."""
     rows = rows.withColumn("batch_id", F.lit(batch_id))
     replace_partitions(rows, path, ["batch_date", "batch_id"], rebalance=rebalance)
+
+
+def _unseen_rows(batch: DataFrame, earlier: DataFrame, key: str) -> DataFrame:
+    """One row of the batch for each key that ``earlier`` doesn't have.
+
+    An earlier key comes without a row, sorts first and so takes its copies' place. A join would
+    need a second sort in each task. Copies are dropped before the shuffle as well as after it.
+    """
+    rows = batch.select(key, F.struct(*batch.drop(key).columns).alias("row"))
+    copies = Window.partitionBy(key).orderBy(F.asc_nulls_first("row"))
+    return (
+        rows.unionByName(earlier.select(key), allowMissingColumns=True)
+        .withColumn("copy_no", F.row_number().over(copies))
+        .where((F.col("copy_no") == 1) & F.isnotnull("row"))
+        .select(key, "row.*")
+    )
